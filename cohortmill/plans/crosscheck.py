@@ -1,0 +1,94 @@
+"""The plans' results stated a second time, as plain SQL for DuckDB, to check them against.
+
+The statements are naive on purpose and share no logic with the Spark code: DuckDB decides for itself
+which rule texts are valid, and evaluates all of them on every row. They suit small tables only.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import cached_property
+from importlib.resources import files
+from pathlib import Path
+from string import Template
+from types import FunctionType
+
+import duckdb
+
+TABLES = (
+    "traveler_profiles",
+    "loyalty_profiles",
+    "segment_definition",
+    "segment_definition_dev",
+    "campaign_definition",
+    "template_definition",
+    "segment_module",
+    "module_definition",
+    "etl_config",
+    "process_config",
+    "central_log",
+    "process_details_log",
+)
+
+RULE_TEXTS_SQL = r"""
+SELECT DISTINCT regexp_replace(translate(segment_criteria, '[]', ''), '\bmember_tier_id\b', 'e_member_tier_id', 'g')
+FROM (FROM segment_definition UNION ALL FROM segment_definition_dev)
+WHERE segment_criteria IS NOT NULL
+ORDER BY 1
+"""
+
+
+def statement_of(plan: FunctionType) -> str | None:
+    """The text of the `.sql` file that lies beside a plan and has its name, if there is one."""
+    file = files(plan.__module__) / f"{plan.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
+
+
+class Crosscheck:
+    """The tables of a local folder as views in DuckDB."""
+
+    def __init__(self, data_dir: str):
+        self.connection = duckdb.connect()
+        for table in TABLES:
+            path = Path(data_dir, f"{table}.parquet")
+            pattern = path / "**" / "*.parquet" if path.is_dir() else path
+            self.connection.execute(f"CREATE VIEW {table} AS FROM read_parquet({_literal(str(pattern))})")
+
+    def complete(self, statement: str) -> str:
+        """A statement preceded by the shared terms of `terms.sql`, with this folder's rules written into them."""
+        return f"{self._terms}\nSELECT * FROM (\n{statement}\n)"
+
+    @cached_property
+    def _terms(self) -> str:
+        texts = [text for (text,) in self.connection.sql(RULE_TEXTS_SQL).fetchall()]
+        shared = "(SELECT * EXCLUDE (extract_date, extract_path) FROM traveler_profiles)"
+        values = {}
+        for name, table in (("profile", shared), ("loyalty", "loyalty_profiles")):
+            valid = [text for text in texts if self._is_valid(text, table)]
+            values[f"{name}_texts"] = f"[{', '.join(map(_literal, valid))}]::VARCHAR[]"
+            values[f"{name}_conditions"] = f"[{', '.join(map(self._lenient, valid))}]::BOOLEAN[]"
+        return Template((files(__package__) / "terms.sql").read_text(encoding="utf-8")).substitute(values)
+
+    @cached_property
+    def _text_columns(self) -> str:
+        described = self.connection.sql("DESCRIBE loyalty_profiles").fetchall()
+        return "|".join(name for name, kind, *_ in described if kind == "VARCHAR")
+
+    def _lenient(self, text: str) -> str:
+        """DuckDB raises where a text column that is compared with a number holds none; rules give null."""
+        compared_with_number = rf"\b({self._text_columns})(?=\s*[<>=!]+\s*\d)"
+        return "(" + re.sub(compared_with_number, r"TRY_CAST(\1 AS DOUBLE)", text, flags=re.IGNORECASE) + "\n)"
+
+    def _is_valid(self, text: str, table: str) -> bool:
+        if re.search(r"\b(select|random|current_date)\b|;", re.sub("'[^']*'", "", text), re.IGNORECASE):
+            return False
+        condition = self._lenient(text)
+        try:
+            described = self.connection.sql(f"DESCRIBE SELECT {condition} FROM {table} WHERE {condition}").fetchall()
+        except duckdb.Error:
+            return False
+        return described[0][1] == "BOOLEAN"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"

@@ -1,0 +1,37 @@
+"""Quick estimates for audience planning. They have error bounds rather than one right answer."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortmill.jobs.membership_stores import store_daily_sketches
+from cohortmill.operators import rule_reports, sketches
+from cohortmill.plans.inputs import profiles_and_rules
+from cohortmill.runtime import fresh_folder
+from cohortmill.sources.catalog import Catalog
+
+
+def approx_segment_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a small sketch per day and segment, and estimate daily and cumulative recipients from those."""
+    folder = output or fresh_folder(spark, "daily-sketches")
+    return sketches.reach(store_daily_sketches(*profiles_and_rules(spark, data_dir), folder))
+
+
+def approx_segment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the combined and the shared audience of every two segments of a tenant."""
+    return sketches.estimated_overlap(sketches.address_sketches(*profiles_and_rules(spark, data_dir)))
+
+
+def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each segment's spend percentiles, as a guide to thresholds in rules."""
+    return sketches.spend_quantiles(*profiles_and_rules(spark, data_dir))
+
+
+def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spot placeholder and agency addresses by their large share of the profile rows."""
+    return sketches.heavy_addresses(Catalog(spark, data_dir).profiles())
+
+
+def approx_rule_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the share of profiles that each dev rule would select."""
+    return rule_reports.preview_shares(*profiles_and_rules(spark, data_dir, "dev"))

@@ -1,0 +1,34 @@
+"""Scores, clusters and rules that are learned from the profiles."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortmill.models import clusters, propensity, rule_learning, tiers
+from cohortmill.sources.catalog import Catalog
+
+
+def loyalty_lookalike_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every traveler by likeness to loyalty members, to widen that audience beyond written rules."""
+    catalog = Catalog(spark, data_dir)
+    return propensity.lookalike_scores(catalog.profiles(), catalog.loyalty_profiles())
+
+
+def opt_out_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score active travelers by the chance that they opt out, as a segment to mail less."""
+    return propensity.opt_out_scores(Catalog(spark, data_dir).profiles())
+
+
+def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the travelers into five groups by their searches, bookings, opens and spend."""
+    return clusters.behaviour_clusters(Catalog(spark, data_dir).profiles())
+
+
+def member_tier_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict a member tier for every traveler, including those who lack one."""
+    return tiers.predicted_tiers(Catalog(spark, data_dir).profiles())
+
+
+def learned_segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a short, readable rule per tenant that picks out travelers about to book."""
+    return rule_learning.booking_rules(Catalog(spark, data_dir).profiles())
