@@ -19,6 +19,10 @@ def expected(crosscheck: Crosscheck, statement: str) -> pa.Table:
     return crosscheck.connection.sql(crosscheck.complete(statement)).to_arrow_table()
 
 
+def expected_rows(crosscheck: Crosscheck, statement: str) -> list[tuple]:
+    return _sorted_rows(expected(crosscheck, statement))
+
+
 def assert_same(frame: DataFrame, wanted: pa.Table) -> None:
     """Both have the same columns, types and rows, repeats included; floats may differ in their last digits."""
     actual = frame.toArrow()

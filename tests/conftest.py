@@ -1,0 +1,47 @@
+"""The session and the tables that the tests share."""
+
+import os
+
+import pytest
+
+from cohortmill.operators.joins import BROADCAST_ROWS_SETTING
+from cohortmill.plans.crosscheck import Crosscheck
+from cohortmill.runtime import build_session, overridden
+
+pytest.register_assert_rewrite("tests.comparing")
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.log.level": "ERROR",
+        }
+    )
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def crosscheck(data_dir):
+    return Crosscheck(data_dir)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Make small rows take the paths of large ones: no broadcasts, and no merging of small partitions."""
+    settings = {
+        BROADCAST_ROWS_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(spark, settings):
+        yield
