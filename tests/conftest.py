@@ -7,6 +7,8 @@ import pytest
 from cohortmill.operators.joins import BROADCAST_ROWS_SETTING
 from cohortmill.plans.crosscheck import Crosscheck
 from cohortmill.runtime import build_session, overridden
+from tests.building import write_tables
+from tests.odd_tables import odd_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -35,6 +37,16 @@ def crosscheck(data_dir):
     return Crosscheck(data_dir)
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def odd_crosscheck(odd_dir):
+    return Crosscheck(odd_dir)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small rows take the paths of large ones: no broadcasts, and no merging of small partitions."""
