@@ -25,7 +25,7 @@ class CurrentMemberships:
     """Who is in which segment now, since when, and when that was last confirmed.
 
     The files hold one row per address with a map of its segments. A merge is then a one-to-one
-    join, on a tenth of the rows that one row per membership would need.
+    join, on far fewer rows than one row per membership would need.
     """
 
     SCHEMA = "tpid bigint, eapid bigint, email_address string, since map<bigint,date>, confirmed_on date"

@@ -10,22 +10,22 @@ from cohortmill.operators.masks import SegmentMasks
 from cohortmill.operators.rulebook import Rulebook
 from cohortmill.runtime import materialize
 
-BAND_BITS = 10
-
 
 def holdout_split(profiles: DataFrame, rulebook: Rulebook, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Mark exactly the whole part of one in `one_in` of every segment's members as `holdout`.
 
     The members with the lowest hashes are held out, which is repeatable and unrelated to anything
-    about them. Hashes fall evenly into 1,024 bands. Counting the bands shows in which one the quota
-    runs out, and only that band, a thousandth of the segment, is ranked.
+    about them. Hashes fall evenly into bands. Counting the bands shows in which one the quota runs
+    out, and only that band is ranked. There are about as many bands as addresses in one, so either
+    window sees the square root of the addresses: a million rows for a trillion.
     """
     masks = SegmentMasks(rulebook)
     addresses = materialize(masks.by_address(profiles.where(is_active())))
+    band_bits = addresses.count().bit_length() // 2 + 1
     members = (
         masks.unfold(addresses)
         .select(*SEGMENT, "email_address", F.xxhash64(F.lit(seed), *SEGMENT, "email_address").alias("draw"))
-        .withColumn("band", F.shiftright("draw", 64 - BAND_BITS))
+        .withColumn("band", F.shiftright("draw", 64 - band_bits))
     )
 
     segment = Window.partitionBy(*SEGMENT)

@@ -1,6 +1,6 @@
 """Sets of segments as bit masks, for every job that has to bring an address's rows together.
 
-A profile is in a dozen or more segments, and one placeholder address may hold a large share of all
+A profile is in many segments at once, and one placeholder address may hold a large share of all
 rows. Masks answer both: a row crosses a shuffle once, as a few numbers, and uniting the rows of an
 address is a `bit_or` that Spark completes largely before the shuffle, however hot the address is.
 """
@@ -14,17 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.bitsets import WORD_BITS, Bitsets
-from cohortmill.functions.id_lists import NO_MATCH
 from cohortmill.functions.profiles import RECIPIENT, SEGMENT, TENANT, has_address, has_tenant
-from cohortmill.operators.rulebook import (
-    NO_IDS,
-    SEGMENT_SCHEMA,
-    Rulebook,
-    Segment,
-    balanced,
-    evaluate,
-    evaluate_by_tenant,
-)
+from cohortmill.operators.rulebook import NO_IDS, SEGMENT_SCHEMA, Rulebook, Segment, balanced, evaluate_by_tenant
 from cohortmill.runtime import local_frame
 
 
@@ -77,18 +68,23 @@ class SegmentMasks(Bitsets):
         return candidates.where(self.overlap(F.col("mask") if mask is None else mask, F.col("bit")))
 
     def with_ids(self, rows: DataFrame, mask: str = "mask", name: str = "segment_ids") -> DataFrame:
-        """Add the ascending segment ids that a mask column stands for."""
-        id_lists = {
-            tenant: f"array({', '.join(f'{segment_id}L' for segment_id in conditions)})"
-            for tenant, conditions in self.rulebook.conditions.items()
-        }
-        picks = ", ".join(
-            f"IF(getbit({mask}.{self.words[n // WORD_BITS]}, {n % WORD_BITS}) = 1Y, _tenant_ids[{n}], {NO_MATCH}L)"
-            for n in range(self.capacity)
-        )
-        listed = evaluate_by_tenant(rows, "_tenant_ids", id_lists, NO_IDS)
-        picked = {"size(_tenant_ids) > 0": f"array_remove(array({picks}), {NO_MATCH}L)"}
-        return evaluate(listed, name, picked, NO_IDS).drop("_tenant_ids")
+        """Add the ascending segment ids that a mask column stands for, looked up a byte at a time."""
+        pieces = []
+        for index, position in enumerate(range(0, self.capacity, 8)):
+            byte = f"int(shiftright({mask}.{self.words[position // WORD_BITS]}, {position % WORD_BITS}) & 255)"
+            pieces.append(f"coalesce(get(ids_by_byte, {256 * index} + {byte}), {NO_IDS})")
+        joined = rows.join(self._ids_by_byte, list(TENANT), "left")
+        return joined.select(*rows.columns, F.expr(f"concat({', '.join(pieces)})").alias(name))
+
+    @cached_property
+    def _ids_by_byte(self) -> DataFrame:
+        """Per tenant, the ids that each value of each byte stands for: at most 32 short lists a segment."""
+        rows = [
+            (*tenant, [ids for start in range(0, len(tests), 8) for ids in _subsets([*tests][start : start + 8])])
+            for tenant, tests in self.rulebook.conditions.items()
+        ]
+        schema = "tpid bigint, eapid bigint, ids_by_byte array<array<bigint>>"
+        return F.broadcast(local_frame(self.rulebook.spark, rows, schema))
 
     def _mask_sql(self, conditions: Sequence[str]) -> str:
         fields = []
@@ -97,3 +93,8 @@ class SegmentMasks(Bitsets):
             bits = [f"IF({condition}, shiftleft(1L, {n}), 0L)" for n, condition in enumerate(part)]
             fields.append(f"'{word}', {balanced('|', bits or ['0L'])}")
         return f"named_struct({', '.join(fields)})"
+
+
+def _subsets(ids: Sequence[int]) -> list[list[int]]:
+    """All subsets, each at the index whose binary digits say which of the ids it has."""
+    return [[id_ for bit, id_ in enumerate(ids) if value >> bit & 1] for value in range(2 ** len(ids))]

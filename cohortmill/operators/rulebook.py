@@ -21,7 +21,7 @@ from cohortmill.sources import schemas
 
 # Rules are code and have to be fetched to be compiled. This limit, enforced on loading, is also
 # what makes every table with a row per rule, segment or tenant safe to broadcast.
-MAX_RULES = 100_000
+MAX_RULES = 20_000
 
 NO_IDS = "CAST(array() AS array<bigint>)"
 SEGMENT_SCHEMA = "tpid bigint, eapid bigint, segment_type_id bigint"

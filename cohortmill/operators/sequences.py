@@ -34,7 +34,7 @@ def carry_forward(rows: DataFrame, key: str, order: Sequence[str], value: str, b
 
 
 def with_preceding(rows: DataFrame, key: str, order: Sequence[str], value: str, count: int, name: str) -> DataFrame:
-    """Add the array of the non-null `value` of the up to `count` rows before each row, oldest first."""
+    """Add the array of the `value`, which must not be null, of the up to `count` rows before each row, oldest first."""
     in_block = Window.partitionBy(key, "_block").orderBy(*order)
     blocks = _in_blocks(rows, key, order)
     from_end = F.row_number().over(Window.partitionBy(key, "_block").orderBy(*map(F.desc, order)))
@@ -48,7 +48,7 @@ def with_preceding(rows: DataFrame, key: str, order: Sequence[str], value: str,
     passed_blocks = Window.partitionBy(key).orderBy("_block").rowsBetween(-count, -1)
     reach_back = _last(F.flatten(F.collect_list("_tail").over(passed_blocks)), count)
     joined = blocks.join(tails.select(key, "_block", reach_back.alias("_carried")), [key, "_block"])
-    nearest = F.collect_list(value).over(in_block.rowsBetween(-count, -1))
+    nearest = F.array_compact(F.array(*[F.lag(value, back).over(in_block) for back in range(count, 0, -1)]))
     return joined.select(*rows.columns, _last(F.concat("_carried", nearest), count).alias(name))
 
 

@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmill.functions.profiles import SEGMENT, TENANT, has_address, is_active
 from cohortmill.operators.rulebook import Rulebook, one_row_per_segment
-from cohortmill.runtime import materialize
+from cohortmill.runtime import materialize, overridden
 
 # 2^15 HyperLogLog registers: at most 32 KB a sketch, for a standard error of about 0.6 percent.
 SKETCH_BITS = 15
+# A KLL sketch of this size keeps about 50 KB and misses a rank by some 0.1 percent.
+QUANTILE_SKETCH_SIZE = 2048
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-QUANTILE_ACCURACY = 1000
+
+# Spark sorts a task's rows once it has met 128 groups. These sketches are small enough to hold many more.
+MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
 
 
 def address_sketches(profiles: DataFrame, rulebook: Rulebook, *keys: str) -> DataFrame:
     """A HyperLogLog `sketch` of the members of each segment, per value of `keys`."""
     # Sketches pass over empty texts, but the empty address counts; hashing first also saves work per segment.
     rows = profiles.where(is_active() & has_address()).withColumn("address_hash", F.xxhash64("email_address"))
-    return (
-        one_row_per_segment(rulebook.assign(rows))
-        .groupBy(*keys, *SEGMENT)
-        .agg(F.hll_sketch_agg("address_hash", SKETCH_BITS).alias("sketch"))
-    )
+    return _summarized(rows, rulebook, keys, F.hll_sketch_agg("address_hash", SKETCH_BITS).alias("sketch"))
 
 
 def reach(daily_sketches: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def estimated_overlap(sketches: DataFrame) -> DataFrame:
 
     The pairs are formed from the ids alone and spread over the tasks before sketches are joined in.
     """
-    sketches = materialize(sketches.withColumn("size", F.hll_sketch_estimate("sketch")))
+    sketches = sketches.withColumn("size", F.hll_sketch_estimate("sketch"))
     a, b = (
         sketches.select(*SEGMENT, "sketch", "size").toDF(*TENANT, f"segment_{side}", f"sketch_{side}", f"size_{side}")
         for side in "ab"
@@ -62,22 +64,16 @@ def estimated_overlap(sketches: DataFrame) -> DataFrame:
 
 
 def spend_quantiles(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
-    """Each segment's spend percentiles: actual values whose rank is off by a thousandth at most."""
+    """Each segment's spend percentiles: actual values whose rank is off by a small fraction of a percent."""
     spend = F.col("spend_12m")
     rows = profiles.where(is_active() & spend.isNotNull()).withColumn("cents", (spend * 100).cast("bigint"))
-    summaries = (
-        one_row_per_segment(rulebook.assign(rows))
-        .groupBy(*SEGMENT)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("cents", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("cents"),
-        )
+    sketch = F.kll_sketch_agg_bigint("cents", QUANTILE_SKETCH_SIZE).alias("sketch")
+    cents = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)) for name, share in QUANTILES.items()}
+    return _summarized(rows, rulebook, (), sketch).select(
+        *SEGMENT,
+        F.kll_sketch_get_n_bigint("sketch").alias("value_count"),
+        *[(amount.cast("decimal(14,0)") / 100).cast("decimal(12,2)").alias(name) for name, amount in cents.items()],
     )
-    amounts = [
-        (F.get("cents", index).cast("decimal(14,0)") / 100).cast("decimal(12,2)").alias(name)
-        for index, name in enumerate(QUANTILES)
-    ]
-    return summaries.select(*SEGMENT, "value_count", *amounts)
 
 
 def heavy_addresses(profiles: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -97,3 +93,9 @@ def heavy_addresses(profiles: DataFrame, one_in: int = 1000) -> DataFrame:
         .where(F.col("suspect").isNotNull() & (F.col("count") * one_in >= F.col("all_rows")))
         .select(F.col("suspect").alias("email_address"), F.col("count").alias("estimated_rows"))
     )
+
+
+def _summarized(profiles: DataFrame, rulebook: Rulebook, keys: Sequence[str], sketch: Column) -> DataFrame:
+    """One sketch per segment and value of `keys`, computed at once."""
+    with overridden(profiles.sparkSession, MANY_SKETCHES):
+        return materialize(one_row_per_segment(rulebook.assign(profiles)).groupBy(*keys, *SEGMENT).agg(sketch))

@@ -20,10 +20,18 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+# A task's rows belong to few partitions, so it keeps a file open for each rather than sorting its
+# rows first. Beyond this number of open files Spark falls back to sorting.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **UNSORTED_WRITES,
 }
 CONCURRENT_CALLS = 8
 

@@ -6,13 +6,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortmill.runtime import concurrently, local_frame, overridden
+from cohortmill.runtime import UNSORTED_WRITES, concurrently, local_frame, overridden
 from cohortmill.sources.files import Folder
 
-# A task's rows belong to few partitions, so it keeps a file open for each rather than sorting its
-# rows first. Beyond this number of open files Spark falls back to sorting.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-
 
 def write_partitioned(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Write a new table; the path must not exist yet."""

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cohortmill.runtime import materialize
+from cohortmill.runtime import UNSORTED_WRITES, materialize, overridden
 from cohortmill.sources.versioned import Snapshot
 
 
@@ -38,11 +38,12 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process what has arrived since the last time, stop, and return the stored result."""
-        query = self.start(*streams, availableNow=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with overridden(self.spark, UNSORTED_WRITES):
+            query = self.start(*streams, availableNow=True)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
         return self.read()
 
 
