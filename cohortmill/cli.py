@@ -49,9 +49,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
-        for parameter in inspect.signature(job).parameters.keys() & JOB_OPTIONS:
-            flag, settings = JOB_OPTIONS[parameter]
-            command.add_argument(flag, dest=parameter, **settings)
+        for parameter, (flag, settings) in JOB_OPTIONS.items():
+            if parameter in inspect.signature(job).parameters:
+                command.add_argument(flag, dest=parameter, **settings)
         _add_deployment_options(command)
         command.set_defaults(command=_run_job, job=job, instant=datetime.now(timezone.utc))
 
@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("plan", choices=PLANS, metavar="PLAN")
     report.add_argument("--tables", required=True, help="the folder of the Parquet tables")
     report.add_argument("--to", help="a new folder for the result; without it the first rows are shown")
+    report.add_argument("--output", help="where a plan that stores something keeps it; the same folder resumes it")
     report.set_defaults(command=_run_plan)
     commands.add_parser("plans", help="List the plans.").set_defaults(command=_list_plans)
     return parser
@@ -103,7 +104,10 @@ def _run_job(arguments: argparse.Namespace) -> int:
 
 
 def _run_plan(arguments: argparse.Namespace) -> int:
-    result = PLANS[arguments.plan](build_session(), arguments.tables)
+    plan = PLANS[arguments.plan]
+    if arguments.output and "output" not in inspect.signature(plan).parameters:
+        raise SystemExit(f"{arguments.plan} stores nothing; use --to for its result")
+    result = plan(build_session(), arguments.tables, **({"output": arguments.output} if arguments.output else {}))
     if arguments.to:
         result.write.parquet(arguments.to)
     else:

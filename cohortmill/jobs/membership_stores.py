@@ -24,6 +24,7 @@ from cohortmill.sources.audit_log import ParquetLog
 from cohortmill.sources.partitions import replace_partitions
 
 MEMBERSHIP_SCHEMA = f"extract_date date, {SEGMENT_SCHEMA}, email_address string"
+PURGE_SCHEMA = "extract_date date, deleted_rows bigint"
 
 
 class MembershipsByDay:
@@ -32,7 +33,7 @@ class MembershipsByDay:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root}/memberships"
-        self.purge_log = ParquetLog(spark, f"{root}/purges", "extract_date date, deleted_rows bigint, purged_at timestamp")
+        self.purge_log = ParquetLog(spark, f"{root}/purges", f"{PURGE_SCHEMA}, purged_at timestamp")
 
     def write(self, profiles: DataFrame, rulebook: Rulebook) -> None:
         """Store the members of the profiles' days, in place of what was stored for those days."""
@@ -43,7 +44,8 @@ class MembershipsByDay:
 
         Only days that lose rows are rewritten. The number deleted per day is logged and returned.
         """
-        opted_out = broadcast_if_small(latest_consent(profiles).where("opted_out").select("folded_address", "opted_out"))
+        consent = latest_consent(profiles).select("folded_address", "opted_out")
+        opted_out = broadcast_if_small(consent.where("opted_out"))
         marked = self.read().withColumn("folded_address", folded_address()).join(opted_out, "folded_address", "left")
         per_day = marked.groupBy("extract_date").agg(F.count("opted_out"))
         deleted = dict(collect_bounded(per_day, MAX_DAYS, "days"))
@@ -51,7 +53,7 @@ class MembershipsByDay:
         if touched:
             kept = marked.where(F.col("extract_date").isin(touched) & F.col("opted_out").isNull())
             _replace_days(kept.select("extract_date", *MEMBER), self.path, touched)
-        record = local_frame(self.spark, deleted.items(), "extract_date date, deleted_rows bigint")
+        record = local_frame(self.spark, deleted.items(), PURGE_SCHEMA)
         self.purge_log.append(record.withColumn("purged_at", F.current_timestamp()).coalesce(1))
         return deleted
 

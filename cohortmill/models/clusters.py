@@ -20,21 +20,22 @@ def behaviour_clusters(profiles: DataFrame, clusters: int = 5, seed: int = 0) ->
     # Idle travelers all share one point. Training on distinct points with weights is less work, and
     # keeps such a crowd from being drawn as several of the starting centres.
     distinct = materialize(points.groupBy(*MEASURES).count())
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01, initSteps=3, weightCol="count", predictionCol="cluster")
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01, initSteps=3, weightCol="count")
+    kmeans.setPredictionCol("cluster")
     assigned = kmeans.fit(distinct.withColumn("features", array_to_vector(F.array(*MEASURES)))).transform(points)
 
     means = assigned.groupBy("cluster").agg(*[F.avg(name).alias(f"mean_{name}") for name in MEASURES])
-    squared = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in MEASURES)
-    return assigned.join(F.broadcast(means), "cluster").select("traveler_id", "cluster", F.sqrt(squared).alias("distance"))
+    distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in MEASURES))
+    return assigned.join(F.broadcast(means), "cluster").select("traveler_id", "cluster", distance.alias("distance"))
 
 
 def _standardized(profiles: DataFrame) -> DataFrame:
     peaks = with_traveler(profiles).groupBy("traveler_id").agg(*peak_values(MEASURES))
     logarithms = materialize(peaks.withColumns({name: F.log1p(name) for name in MEASURES}))
-    moments = logarithms.agg(*[F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in MEASURES])
+    moments = [F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in MEASURES]
     return logarithms.withColumns(
         {
             name: (F.col(name) - mean) / deviation if varies else F.lit(0.0)
-            for name, (mean, deviation, varies) in zip(MEASURES, moments.first(), strict=True)
+            for name, (mean, deviation, varies) in zip(MEASURES, logarithms.agg(*moments).first(), strict=True)
         }
     )

@@ -28,7 +28,11 @@ def opt_out_scores(profiles: DataFrame) -> DataFrame:
         with_traveler(profiles)
         .where(at_start | (is_opted_out() & (day > first_day)))
         .groupBy("traveler_id")
-        .agg(*peak_values(FEATURES, at_start), F.bool_or(at_start).alias("known"), F.bool_or(~at_start).alias("opted_out"))
+        .agg(
+            *peak_values(FEATURES, at_start),
+            F.bool_or(at_start).alias("known"),
+            F.bool_or(~at_start).alias("opted_out"),
+        )
     )
     return scored(travelers.where("known"), "opted_out")
 

@@ -124,7 +124,8 @@ def _layout_targets(layouts: MailLayouts, masks: SegmentMasks) -> DataFrame:
 
 
 def _members(profiles: DataFrame, masks: SegmentMasks) -> DataFrame:
-    return masks.by_address(profiles.where(is_active()), "extract_date").withColumnRenamed("extract_date", "launch_date")
+    addresses = masks.by_address(profiles.where(is_active()), "extract_date")
+    return addresses.withColumnRenamed("extract_date", "launch_date")
 
 
 def _count_recipients(targets: DataFrame, profiles: DataFrame, masks: SegmentMasks) -> DataFrame:

@@ -98,7 +98,6 @@ def discrepancies(detail_log: DataFrame, central_log: DataFrame) -> DataFrame:
     """Completed runs whose final row did not reach both logs exactly once and with the same count."""
     run = ["source_name", "source_id", "start_date", "file_path"]
     in_detail = F.col("in_detail")
-    both = detail_log.withColumn("in_detail", F.lit(True)).unionByName(central_log.withColumn("in_detail", F.lit(False)))
     figures = {
         "detail_rows": F.count_if(in_detail),
         "central_rows": F.count_if(~in_detail),
@@ -112,7 +111,9 @@ def discrepancies(detail_log: DataFrame, central_log: DataFrame) -> DataFrame:
         .when(F.greatest("detail_rows", "central_rows") > 1, "repeated")
     )
     return (
-        both.where(F.col("status") == COMPLETED)
+        detail_log.withColumn("in_detail", F.lit(True))
+        .unionByName(central_log.withColumn("in_detail", F.lit(False)))
+        .where(F.col("status") == COMPLETED)
         .groupBy(*run)
         .agg(*[figure.alias(name) for name, figure in figures.items()])
         .select(*run, finding.alias("finding"), *figures)

@@ -84,6 +84,37 @@ def outcome_counts(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
     return joined.select("rule_id", "segment_type_id", *counts)
 
 
+def input_gaps(profiles: DataFrame, definitions: DataFrame, schema: str = schemas.PROFILE) -> DataFrame:
+    """Per day, tenant and column that the tenant's rules read: in how many active rows it is null.
+
+    A comparison with null matches nothing, so a column that an upstream job stops filling shrinks
+    every segment that depends on it without any error. No rule has to be evaluated to see that.
+    """
+    needs = (
+        compiled_rules(definitions, schema)
+        .select(*SEGMENT, F.explode("columns_read").alias("column_name"))
+        .groupBy(*TENANT, "column_name")
+        .agg(F.sort_array(F.collect_set("segment_type_id")).alias("segment_ids"))
+    )
+    names = StructType.fromDDL(schema).names
+    nulls = [F.struct(F.lit(name.lower()), F.count_if(F.isnull(schemas.quoted(name)))) for name in names]
+    counted = (
+        profiles.where(is_active())
+        .groupBy("extract_date", *TENANT)
+        .agg(F.count("*").alias("active_rows"), F.map_from_entries(F.array(*nulls)).alias("nulls"))
+    )
+    null_rows = F.element_at("nulls", F.col("column_name"))
+    return counted.join(F.broadcast(needs), list(TENANT)).select(
+        "extract_date",
+        *TENANT,
+        "column_name",
+        "segment_ids",
+        "active_rows",
+        null_rows.alias("null_rows"),
+        (null_rows / F.col("active_rows")).alias("null_share"),
+    )
+
+
 def reach_across_tenants(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
     """How many of each tenant's active rows every rule of the whole catalogue would select.
 
@@ -109,7 +140,9 @@ def reach_across_tenants(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
     )
 
 
-def preview_shares(profiles: DataFrame, rulebook: Rulebook, sample_rows: int = PREVIEW_ROWS, seed: int = 0) -> DataFrame:
+def preview_shares(
+    profiles: DataFrame, rulebook: Rulebook, sample_rows: int = PREVIEW_ROWS, seed: int = 0
+) -> DataFrame:
     """Estimate the share of its tenant's active rows that each rule selects, from a sample per tenant.
 
     The rules run on about `sample_rows` rows of a tenant however large it is; smaller tenants are
@@ -142,7 +175,8 @@ def change_impact(profiles: DataFrame, before: Rulebook, after: Rulebook) -> Dat
         old.union_agg(F.col("old")).alias("old"), new.union_agg(F.col("new")).alias("new")
     )
 
-    segments = local_frame(before.spark, [(*key, how) for key, how in changes.items()], f"{SEGMENT_SCHEMA}, change string")
+    labelled = [(*segment, change) for segment, change in changes.items()]
+    segments = local_frame(before.spark, labelled, f"{SEGMENT_SCHEMA}, change string")
     bits = new.with_bit(old.with_bit(segments).withColumnRenamed("bit", "old_bit"))
     was_in = old.overlap(F.col("old"), F.col("old_bit"))
     is_in = F.when(F.col("change") == "same", was_in).otherwise(new.overlap(F.col("new"), F.col("bit")))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.jobs.loyalty_lookup import run_loyalty
+from cohortmill.jobs.loyalty_lookup import run_loyalty, run_nightly
 from cohortmill.jobs.main_lookup import backfill_segments, resume_segments, run_segments
-from cohortmill.jobs.runs import Deployment, written_folders
+from cohortmill.jobs.runs import Deployment, Run, written_folders
 from cohortmill.plans.inputs import DEFAULT_INSTANT, DEFAULT_LOCALE
 from cohortmill.runtime import fresh_folder, local_frame
 from cohortmill.sources.audit_log import LOYALTY_SOURCE, MAIN_SOURCE
@@ -68,6 +69,18 @@ def all_locales_loyalty_run(
     return deployment.store.read(written_folders(run_loyalty(deployment, environment, instant, launch_date)))
 
 
+def nightly_run(
+    spark: SparkSession,
+    data_dir: str,
+    environment: str = "prod",
+    instant: datetime = DEFAULT_INSTANT,
+    launch_date: date | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the main job and then the loyalty job for all locales, and tell what became of each folder."""
+    return _outcomes(spark, run_nightly(_deployment(spark, data_dir, output), environment, instant, launch_date))
+
+
 def segment_run_audit(
     spark: SparkSession, data_dir: str, instant: datetime = DEFAULT_INSTANT, output: str | None = None
 ) -> DataFrame:
@@ -90,9 +103,7 @@ def segment_run_resume(
     spark: SparkSession, data_dir: str, instant: datetime = DEFAULT_INSTANT, output: str | None = None
 ) -> DataFrame:
     """Restart a stopped night, and tell for each locale whether it was skipped, written or failed."""
-    runs = resume_segments(_deployment(spark, data_dir, output), "prod", instant)
-    rows = [(run.locale, run.output_folder, run.action, run.rows_written) for run in runs]
-    return local_frame(spark, rows, "locale string, output_folder string, action string, rows_written bigint")
+    return _outcomes(spark, resume_segments(_deployment(spark, data_dir, output), "prod", instant))
 
 
 def segment_runs_by_environment(
@@ -124,3 +135,8 @@ def segment_backfill(spark: SparkSession, data_dir: str, output: str | None = No
 
 def _deployment(spark: SparkSession, data_dir: str, output: str | None) -> Deployment:
     return Deployment(Catalog(spark, data_dir), output or fresh_folder(spark, "lookups"))
+
+
+def _outcomes(spark: SparkSession, runs: Iterable[Run]) -> DataFrame:
+    rows = [(run.locale, run.output_folder, run.action, run.rows_written) for run in runs]
+    return local_frame(spark, rows, "locale string, output_folder string, action string, rows_written bigint")

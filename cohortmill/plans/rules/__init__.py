@@ -41,6 +41,12 @@ def rule_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_reports.outcome_counts(*profiles_and_rules(spark, data_dir))
 
 
+def rule_input_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each column that a tenant's rules read is missing, day by day, and which segments depend on it."""
+    catalog = Catalog(spark, data_dir)
+    return rule_reports.input_gaps(catalog.profiles(), catalog.table("segment_definition"))
+
+
 def points_rule_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audiences of the point-balance rules that the nightly jobs skip, from the loyalty extract."""
     catalog = Catalog(spark, data_dir)

@@ -82,9 +82,9 @@ class DatabaseLog:
     split_by: str | None = None
 
     def append(self, rows: DataFrame) -> None:
-        headers = self._headers
         declared = schemas.conform(rows, self.schema)
-        self.database.append(declared.toDF(*[headers[schemas.header_key(name)] for name in declared.columns]), self.table)
+        headers = [self._headers[schemas.header_key(name)] for name in declared.columns]
+        self.database.append(declared.toDF(*headers), self.table)
 
     def read(self) -> DataFrame:
         split_by = self._headers.get(schemas.header_key(self.split_by or ""))

@@ -53,10 +53,12 @@ class CurrentSegmentsStream(StreamJob):
     union of their segments.
     """
 
+    SCHEMA = f"{VERSION_SCHEMA}, active boolean, segment_ids array<bigint>"
+
     def __init__(self, spark: SparkSession, root: str, rulebook: Rulebook):
         super().__init__(spark, root)
         self.masks = SegmentMasks(rulebook)
-        self.table = Snapshot(spark, f"{root}/travelers", f"{VERSION_SCHEMA}, active boolean, segment_ids array<bigint>")
+        self.table = Snapshot(spark, f"{root}/travelers", self.SCHEMA)
 
     def writer(self, profiles: DataFrame) -> DataStreamWriter:
         rows = self.masks.attach(profiles.where(has_tenant() & F.col("traveler_id").isNotNull()))

@@ -146,7 +146,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             segment_type_id=[*segment_ids, 159, 999],
             seg_mod_deleted_flag=flags,
         ),
-        "module_definition": rows(70, locale=markets, module_type_id=modules, placement_type=placements, channel=["email"]),
+        "module_definition": rows(
+            70, locale=markets, module_type_id=modules, placement_type=placements, channel=["email"]
+        ),
         "etl_config": rows(
             12,
             job_name=["extract", "", " ", "  "],

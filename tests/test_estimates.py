@@ -84,7 +84,9 @@ def test_rule_preview_is_within_two_points(spark, data_dir, crosscheck):
 def test_holdout_is_an_exact_repeatable_and_even_tenth(spark, data_dir, audiences):
     rows = rows_of(memberships.segment_holdout_split(spark, data_dir))
     assert [row[:5] for row in rows] == [
-        (*segment, address, len(members)) for segment, members in sorted(audiences.items()) for address in sorted(members)
+        (*segment, address, len(members))
+        for segment, members in sorted(audiences.items())
+        for address in sorted(members)
     ]
     flags = defaultdict(list)
     for row in rows:
