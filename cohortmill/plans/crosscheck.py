@@ -7,11 +7,11 @@ which rule texts are valid, and evaluates all of them on every row. They suit sm
 from __future__ import annotations
 
 import re
+import sys
 from functools import cached_property
-from importlib.resources import files
 from pathlib import Path
 from string import Template
-from types import FunctionType
+from types import FunctionType, ModuleType
 
 import duckdb
 
@@ -39,9 +39,16 @@ ORDER BY 1
 
 
 def statement_of(plan: FunctionType) -> str | None:
-    """The text of the `.sql` file that lies beside a plan and has its name, if there is one."""
-    file = files(plan.__module__) / f"{plan.__name__}.sql"
-    return file.read_text(encoding="utf-8") if file.is_file() else None
+    """The statement of a plan's whole result, if it has exactly one right answer."""
+    try:
+        return statement_named(sys.modules[plan.__module__], plan.__name__)
+    except FileNotFoundError:
+        return None
+
+
+def statement_named(topic: ModuleType, name: str) -> str:
+    """The text of a `.sql` file that lies beside the plans of a topic."""
+    return Path(topic.__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
 
 
 class Crosscheck:
@@ -67,7 +74,7 @@ class Crosscheck:
             valid = [text for text in texts if self._is_valid(text, table)]
             values[f"{name}_texts"] = f"[{', '.join(map(_literal, valid))}]::VARCHAR[]"
             values[f"{name}_conditions"] = f"[{', '.join(map(self._lenient, valid))}]::BOOLEAN[]"
-        return Template((files(__package__) / "terms.sql").read_text(encoding="utf-8")).substitute(values)
+        return Template(Path(__file__).with_name("terms.sql").read_text(encoding="utf-8")).substitute(values)
 
     @cached_property
     def _text_columns(self) -> str:

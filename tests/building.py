@@ -66,6 +66,15 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def deliver(folder: Path, table: pa.Table) -> None:
-    """Add one more file to a folder."""
+    """Add one more file to a folder; like a careful upstream job, give it its name only once it is whole."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    name = f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(table, folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change, to tell whether anything was rewritten."""
+    found = {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+    assert found
+    return found

@@ -1,6 +1,7 @@
 """The session and the tables that the tests share."""
 
 import os
+from functools import cache
 
 import pytest
 
@@ -14,10 +15,19 @@ pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def shared_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(shared_dir):
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(shared_dir),
+            "spark.driver.memory": "4g",
+            # Hundreds of different plans generate more code than the JVM keeps compiled by default.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
@@ -33,8 +43,13 @@ def data_dir():
 
 
 @pytest.fixture(scope="session")
-def crosscheck(data_dir):
-    return Crosscheck(data_dir)
+def crosscheck_of():
+    return cache(Crosscheck)
+
+
+@pytest.fixture(scope="session")
+def crosscheck(crosscheck_of, data_dir):
+    return crosscheck_of(data_dir)
 
 
 @pytest.fixture(scope="session")
@@ -43,8 +58,19 @@ def odd_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def odd_crosscheck(odd_dir):
-    return Crosscheck(odd_dir)
+def odd_crosscheck(crosscheck_of, odd_dir):
+    return crosscheck_of(odd_dir)
+
+
+@pytest.fixture(scope="session", params=["data_dir", "odd_dir"])
+def any_dir(request):
+    """The sample tables, and then the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def any_crosscheck(crosscheck_of, any_dir):
+    return crosscheck_of(any_dir)
 
 
 @pytest.fixture

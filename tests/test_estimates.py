@@ -7,15 +7,21 @@ from itertools import combinations
 import pytest
 
 from cohortmill.operators.holdout import holdout_split
+from cohortmill.operators.rule_reports import preview_shares
 from cohortmill.plans import estimates, memberships
+from cohortmill.plans.crosscheck import statement_named
 from cohortmill.plans.inputs import profiles_and_rules
 from tests.comparing import expected_rows, rows_of
 
 
+def exact(crosscheck, name):
+    return expected_rows(crosscheck, statement_named(estimates, name))
+
+
 @pytest.fixture(scope="module")
-def daily_members(crosscheck):
+def daily_members(any_crosscheck):
     members = defaultdict(lambda: defaultdict(set))
-    for day, *segment, address in expected_rows(crosscheck, "FROM members"):
+    for day, *segment, address in exact(any_crosscheck, "daily_members"):
         members[tuple(segment)][day].add(address)
     return members
 
@@ -25,8 +31,8 @@ def audiences(daily_members):
     return {segment: set().union(*days.values()) for segment, days in daily_members.items()}
 
 
-def test_reach_is_within_five_percent(spark, data_dir, daily_members):
-    rows = rows_of(estimates.approx_segment_reach(spark, data_dir))
+def test_reach_is_within_five_percent(spark, any_dir, daily_members):
+    rows = rows_of(estimates.approx_segment_reach(spark, any_dir))
     assert [row[:4] for row in rows] == sorted((day, *key) for key, days in daily_members.items() for day in days)
     for day, *segment, daily, to_date in rows:
         days = daily_members[tuple(segment)]
@@ -35,8 +41,8 @@ def test_reach_is_within_five_percent(spark, data_dir, daily_members):
         assert to_date == pytest.approx(len(so_far), rel=0.05, abs=2)
 
 
-def test_overlap_is_within_five_percent_of_the_union(spark, data_dir, audiences):
-    rows = rows_of(estimates.approx_segment_overlap(spark, data_dir))
+def test_overlap_is_within_five_percent_of_the_union(spark, any_dir, audiences):
+    rows = rows_of(estimates.approx_segment_overlap(spark, any_dir))
     assert [row[:4] for row in rows] == [(*a, b[2]) for a, b in combinations(sorted(audiences), 2) if a[:2] == b[:2]]
     for tpid, eapid, a, b, in_either, in_both in rows:
         first, second = audiences[tpid, eapid, a], audiences[tpid, eapid, b]
@@ -46,13 +52,9 @@ def test_overlap_is_within_five_percent_of_the_union(spark, data_dir, audiences)
         assert 0 <= in_both <= in_either
 
 
-def test_quantiles_are_values_of_about_the_right_rank(spark, data_dir, crosscheck):
-    spends = expected_rows(
-        crosscheck,
-        """SELECT tpid, eapid, segment_type_id, list(spend_12m ORDER BY spend_12m)
-           FROM matches WHERE spend_12m IS NOT NULL GROUP BY ALL""",
-    )
-    for row, (*segment, values) in zip(rows_of(estimates.approx_spend_quantiles(spark, data_dir)), spends, strict=True):
+def test_quantiles_are_values_of_about_the_right_rank(spark, any_dir, any_crosscheck):
+    spends = exact(any_crosscheck, "sorted_spends")
+    for row, (*segment, values) in zip(rows_of(estimates.approx_spend_quantiles(spark, any_dir)), spends, strict=True):
         assert row[:4] == (*segment, len(values))
         slack = 0.01 * len(values) + 1
         for share, value in zip((0.5, 0.9, 0.99), row[4:], strict=True):
@@ -61,28 +63,29 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, data_dir, crosschec
             assert lowest - slack <= share * len(values) <= highest + slack
 
 
-def test_heavy_addresses_are_all_found(spark, data_dir, crosscheck):
-    assert rows_of(estimates.approx_heavy_addresses(spark, data_dir)) == expected_rows(
-        crosscheck,
-        """SELECT email_address, count(*) FROM traveler_profiles WHERE email_address IS NOT NULL GROUP BY ALL
-           HAVING 1000 * count(*) >= (SELECT count(email_address) FROM traveler_profiles)""",
-    )
+def test_heavy_addresses_are_all_found(spark, any_dir, any_crosscheck):
+    found = rows_of(estimates.approx_heavy_addresses(spark, any_dir))
+    assert found == exact(any_crosscheck, "exact_heavy_addresses")
+
+
+def test_rule_preview_is_within_two_points(spark, any_dir, any_crosscheck):
+    shares = exact(any_crosscheck, "exact_rule_shares")
+    for row, wanted in zip(rows_of(estimates.approx_rule_preview(spark, any_dir)), shares, strict=True):
+        assert row[:3] == wanted[:3]
+        assert row[3] == pytest.approx(wanted[3], abs=0.02 if wanted[3] else 0)
 
 
-def test_rule_preview_is_within_two_points(spark, data_dir, crosscheck):
-    shares = expected_rows(
-        crosscheck,
-        """SELECT rule_id, segment_type_id, count(*), count(*) FILTER (outcome) / count(*)
-           FROM active JOIN usable_rules USING (tpid, eapid) JOIN outcomes USING (row_id, profile_text)
-           WHERE environment = 'dev' GROUP BY ALL""",
-    )
-    for row, exact in zip(rows_of(estimates.approx_rule_preview(spark, data_dir)), shares, strict=True):
-        assert row[:3] == exact[:3]
-        assert row[3] == pytest.approx(exact[3], abs=0.02 if exact[3] else 0)
+def test_a_sampled_preview_stays_within_its_sampling_error(spark, data_dir, crosscheck):
+    sample_rows = 400
+    estimated = rows_of(preview_shares(*profiles_and_rules(spark, data_dir, "dev"), sample_rows=sample_rows))
+    shares = exact(crosscheck, "exact_rule_shares")
+    assert [row[:3] for row in estimated] == [row[:3] for row in shares]
+    errors = [abs(row[3] - wanted[3]) for row, wanted in zip(estimated, shares, strict=True)]
+    assert 0 < max(errors) <= 4 * (0.25 / sample_rows) ** 0.5
 
 
-def test_holdout_is_an_exact_repeatable_and_even_tenth(spark, data_dir, audiences):
-    rows = rows_of(memberships.segment_holdout_split(spark, data_dir))
+def test_holdout_is_an_exact_repeatable_and_even_tenth(spark, any_dir, audiences):
+    rows = rows_of(memberships.segment_holdout_split(spark, any_dir))
     assert [row[:5] for row in rows] == [
         (*segment, address, len(members))
         for segment, members in sorted(audiences.items())
@@ -96,5 +99,5 @@ def test_holdout_is_an_exact_repeatable_and_even_tenth(spark, data_dir, audience
     places = [(place + 0.5) / len(held) for held in flags.values() for place, flag in enumerate(held) if flag]
     assert sum(places) / len(places) == pytest.approx(0.5, abs=4 / (12 * len(places)) ** 0.5)
 
-    profiles, rulebook = profiles_and_rules(spark, data_dir)
+    profiles, rulebook = profiles_and_rules(spark, any_dir)
     assert rows_of(holdout_split(profiles.repartition(5), rulebook)) == rows

@@ -4,29 +4,26 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cohortmill.models import clusters, propensity, tiers
 from cohortmill.models.features import FEATURES, MEASURES
 from cohortmill.operators.rule_checks import find_faults
 from cohortmill.plans import learned
+from cohortmill.plans.crosscheck import statement_named
 from cohortmill.sources import schemas
-from tests.comparing import expected
+from tests.building import frame, profile, profiles_of
+from tests.comparing import expected, rows_of
 
-FIRST_DAY = "(SELECT min(extract_date) FROM days)"
-BOOKING_EXAMPLES = f"""
-    SELECT *, traveler_id IN (SELECT traveler_id FROM profiles WHERE traveler_id IS NOT NULL
-                              AND extract_date > {FIRST_DAY} AND last_booking_date >= {FIRST_DAY}) AS positive
-    FROM active WHERE extract_date = {FIRST_DAY} AND tpid + eapid + traveler_id IS NOT NULL
-"""
 
+def facts(crosscheck, name):
+    return expected(crosscheck, statement_named(learned, name)).to_pandas()
 
-def travelers(crosscheck, label, condition="true"):
-    peaks = ", ".join(f"greatest(max({name}), 0)::DOUBLE AS {name}" for name in FEATURES)
-    statement = f"""SELECT traveler_id, {peaks}, {label} AS label FROM profiles
-                    WHERE traveler_id IS NOT NULL AND {condition} GROUP BY traveler_id"""
-    return expected(crosscheck, statement).to_pandas().set_index("traveler_id").sort_index()
 
+def travelers(crosscheck, label, name="travelers"):
+    return facts(crosscheck, name).rename(columns={label: "label"}).set_index("traveler_id").sort_index()
 
-def by_traveler(frame, truth):
-    result = frame.toArrow().to_pandas().set_index("traveler_id").sort_index()
+
+def by_traveler(rows, truth):
+    result = rows.toArrow().to_pandas().set_index("traveler_id").sort_index()
     assert list(result.index) == list(truth.index)
     return result
 
@@ -36,8 +33,8 @@ def area_under_curve(scores, labels):
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * (~labels).sum())
 
 
-def held_out_scores(frame, truth, label):
-    result = by_traveler(frame, truth)
+def held_out_scores(rows, truth, label):
+    result = by_traveler(rows, truth)
     assert (result[label] == truth.label).all()
     assert (result.held_out == (result.index % 5 == 0)).all()
     assert result.score.between(0, 1).all()
@@ -47,38 +44,35 @@ def held_out_scores(frame, truth, label):
 
 
 def test_lookalike_scores_rank_as_well_as_the_best_feature(spark, data_dir, crosscheck):
-    truth = travelers(crosscheck, "coalesce(traveler_id IN (SELECT traveler_id FROM loyalty), false)")
+    truth = travelers(crosscheck, "enrolled")
     unseen = held_out_scores(learned.loyalty_lookalike_scores(spark, data_dir), truth, "enrolled")
     best = max(area_under_curve(unseen[name], unseen.label) for name in FEATURES)
     assert area_under_curve(unseen.score, unseen.label) >= best - 0.01
 
 
 def test_opt_out_scores_rank_as_well_as_few_opened_mails(spark, data_dir, crosscheck):
-    opting_out = f"SELECT traveler_id FROM profiles WHERE mer_status = 0 AND extract_date > {FIRST_DAY}"
-    truth = travelers(
-        crosscheck, f"coalesce(traveler_id IN ({opting_out}), false)", f"mer_status = 1 AND extract_date = {FIRST_DAY}"
-    )
+    truth = travelers(crosscheck, "opted_out", "first_day_travelers")
     unseen = held_out_scores(learned.opt_out_propensity(spark, data_dir), truth, "opted_out")
     baseline = area_under_curve(-unseen.emails_opened_90d, unseen.label)
     assert area_under_curve(unseen.score, unseen.label) >= baseline - 0.02
 
 
 def test_tiers_are_predicted_as_well_as_by_bookings_alone(spark, data_dir, crosscheck):
-    truth = travelers(crosscheck, "max(e_member_tier_id)")
+    truth = travelers(crosscheck, "known_tier")
     result = by_traveler(learned.member_tier_imputation(spark, data_dir), truth)
     pd.testing.assert_series_equal(result.known_tier, truth.label, check_names=False)
     known = truth.assign(predicted=result.predicted_tier).dropna(subset="label")
     training, unseen = known[known.index % 5 != 0], known[known.index % 5 == 0]
     assert set(result.predicted_tier) <= set(training.label)
-    commonest = training.groupby("bookings_12m").label.agg(lambda tiers: tiers.mode().min())
+    commonest = training.groupby("bookings_12m").label.agg(lambda labels: labels.mode().min())
     baseline = unseen.bookings_12m.map(commonest).fillna(training.label.mode().min())
     assert (unseen.predicted == unseen.label).mean() >= (baseline == unseen.label).mean() - 0.04
 
 
-def test_clusters_are_settled_and_tighter_than_bands_of_spend(spark, data_dir, crosscheck):
-    logarithms = np.log1p(travelers(crosscheck, "0")[list(MEASURES)])
+def test_clusters_are_settled_and_tighter_than_bands_of_spend(spark, any_dir, any_crosscheck):
+    logarithms = np.log1p(travelers(any_crosscheck, "enrolled")[list(MEASURES)])
     points = (logarithms - logarithms.mean()) / logarithms.std(ddof=0)
-    result = by_traveler(learned.behaviour_clusters(spark, data_dir), points)
+    result = by_traveler(learned.behaviour_clusters(spark, any_dir), points)
     assert sorted(set(result.cluster)) == [0, 1, 2, 3, 4]
 
     means = points.groupby(result.cluster).mean().to_numpy()
@@ -91,10 +85,10 @@ def test_clusters_are_settled_and_tighter_than_bands_of_spend(spark, data_dir, c
     assert (result.distance**2).sum() <= banded
 
 
-def test_learned_rules_are_valid_counted_exactly_and_beat_any_single_threshold(spark, data_dir, crosscheck):
-    rules = learned.learned_segment_rules(spark, data_dir).collect()
+def test_learned_rules_are_valid_counted_exactly_and_beat_any_single_threshold(spark, any_dir, any_crosscheck):
+    rules = learned.learned_segment_rules(spark, any_dir).collect()
     assert not find_faults(spark, [rule.segment_criteria for rule in rules], schemas.PROFILE)
-    examples = expected(crosscheck, BOOKING_EXAMPLES).to_pandas().astype({"spend_12m": float})
+    examples = facts(any_crosscheck, "booking_examples").astype({"spend_12m": float})
     tenants = {tenant: rows for tenant, rows in examples.groupby(["tpid", "eapid"]) if rows.positive.any()}
     assert sorted((rule.tpid, rule.eapid) for rule in rules) == sorted(tenants)
     for rule in rules:
@@ -106,3 +100,25 @@ def test_learned_rules_are_valid_counted_exactly_and_beat_any_single_threshold(s
         singles = [rows[rows[name] >= value] for name in MEASURES[:3] for value in rows[name].dropna().unique()]
         best = max(2 * single.positive.sum() / (len(single) + rule.positives) for single in singles)
         assert 2 * rule.hits / (rule.matched + rule.positives) >= best
+
+
+def test_scores_owe_nothing_to_the_labels_of_held_out_travelers(spark):
+    odd_values = [None, -3, 0, 2**31 - 1]
+    rows = [profile(traveler_id=n, bookings_12m=n % 7, searches_30d=odd_values[n % 4]) for n in range(-5, 100)]
+    profiles = profiles_of(spark, *rows, *rows[:9], profile(traveler_id=None))
+    learned_from = [row for row in rows if row["bookings_12m"] > 3 and row["traveler_id"] % 5]
+    held_out = [row for row in rows if row["traveler_id"] % 5 == 0]
+    first, second = (
+        dict(rows_of(propensity.lookalike_scores(profiles, frame(spark, "loyalty_profiles", members)), "traveler_id", "score"))
+        for members in (learned_from, learned_from + held_out)
+    )
+    assert first == pytest.approx(second)
+    assert sorted(first) == list(range(-5, 100))
+    assert first[20] > 0.5 > first[35]
+
+
+def test_models_cope_with_nothing_to_learn_from(spark):
+    profiles = profiles_of(spark, profile(traveler_id=1), profile(traveler_id=5, e_member_tier_id=2), profile())
+    assert rows_of(propensity.opt_out_scores(profiles)) == [(1, False, False, 0.0), (5, False, True, 0.0)]
+    assert rows_of(tiers.predicted_tiers(profiles)) == [(1, None, False, None), (5, 2, True, None)]
+    assert rows_of(clusters.behaviour_clusters(profiles)) == [(1, 0, 0.0), (5, 0, 0.0)]
