@@ -14,16 +14,27 @@ from cohortmill.runtime import materialize
 
 
 def shared_addresses(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
-    """Addresses with several rows in one extract folder, and how far those rows disagree."""
-    return (
+    """Addresses with several rows in one extract folder, and how far those rows disagree.
+
+    An address's rows are first grouped by traveler and by set of segments, which spreads a
+    placeholder over all tasks. Counting those groups then gives both distinct counts.
+    """
+    address = ["extract_path", "email_address"]
+    by_traveler = F.grouping("traveler_id") == 0
+    groups = (
         SegmentMasks(rulebook)
         .attach(profiles.where(has_address()))
-        .groupBy("extract_path", "email_address")
+        .withColumn("segment_set", F.when(is_active(), F.col("mask")))
+        .groupingSets([[*address, "traveler_id"], [*address, "segment_set"]], *address, "traveler_id", "segment_set")
+        .agg(F.when(by_traveler, F.count("*")).alias("rows"), F.when(~by_traveler, F.count("*")).alias("set_rows"))
+    )
+    return (
+        groups.groupBy(*address)
         .agg(
-            F.count("*").alias("profile_rows"),
-            F.count_if(is_active()).alias("active_rows"),
-            F.count_distinct("traveler_id").alias("travelers"),
-            F.count_distinct(F.when(is_active(), F.col("mask"))).alias("segment_sets"),
+            F.sum("rows").alias("profile_rows"),
+            F.sum(F.when(F.col("segment_set").isNotNull(), F.col("set_rows")).otherwise(0)).alias("active_rows"),
+            F.count("traveler_id").alias("travelers"),
+            F.count("segment_set").alias("segment_sets"),
         )
         .where(F.col("profile_rows") > 1)
     )

@@ -130,9 +130,10 @@ def _members(profiles: DataFrame, masks: SegmentMasks) -> DataFrame:
 
 def _count_recipients(targets: DataFrame, profiles: DataFrame, masks: SegmentMasks) -> DataFrame:
     """The number of addresses in any segment of each distinct `target` of a tenant and day."""
+    alike = _members(profiles, masks).groupBy(*LAUNCH_DAY, "mask").count()
     return (
-        join_lookup(_members(profiles, masks), targets.select(*LAUNCH_DAY, "target").distinct(), LAUNCH_DAY)
+        join_lookup(alike, targets.select(*LAUNCH_DAY, "target").distinct(), LAUNCH_DAY)
         .where(masks.overlap(F.col("mask"), F.col("target")))
         .groupBy(*LAUNCH_DAY, "target")
-        .agg(F.count("*").alias("recipients"))
+        .agg(F.sum("count").alias("recipients"))
     )

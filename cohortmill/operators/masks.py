@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.bitsets import WORD_BITS, Bitsets
 from cohortmill.functions.profiles import RECIPIENT, SEGMENT, TENANT, has_address, has_tenant
-from cohortmill.operators.rulebook import NO_IDS, SEGMENT_SCHEMA, Rulebook, Segment, balanced, evaluate_by_tenant
+from cohortmill.operators.rulebook import NO_IDS, SEGMENT_SCHEMA, Rulebook, Segment, evaluate_by_tenant
 from cohortmill.runtime import local_frame
 
 
@@ -90,8 +90,8 @@ class SegmentMasks(Bitsets):
         fields = []
         for index, word in enumerate(self.words):
             part = conditions[index * WORD_BITS : (index + 1) * WORD_BITS]
-            bits = [f"IF({condition}, shiftleft(1L, {n}), 0L)" for n, condition in enumerate(part)]
-            fields.append(f"'{word}', {balanced('|', bits or ['0L'])}")
+            bits = [f"IF({condition}, {self.value([n])[0]}L, 0L)" for n, condition in enumerate(part)]
+            fields.append(f"'{word}', {' | '.join(bits) or '0L'}")
         return f"named_struct({', '.join(fields)})"
 
 

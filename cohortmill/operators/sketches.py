@@ -16,6 +16,8 @@ SKETCH_BITS = 15
 # A KLL sketch of this size keeps about 50 KB and misses a rank by some 0.1 percent.
 QUANTILE_SKETCH_SIZE = 2048
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# At most one in this many rare addresses shares its bucket with a heavy one.
+BUCKETS_PER_HEAVY_ADDRESS = 32
 
 # Spark sorts a task's rows once it has met 128 groups. These sketches are small enough to hold many more.
 MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
@@ -79,20 +81,17 @@ def spend_quantiles(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
 def heavy_addresses(profiles: DataFrame, one_in: int = 1000) -> DataFrame:
     """The addresses that hold at least one in `one_in` of the rows that have an address.
 
-    A frequent-items summary of `2 * one_in` counters names suspects, among them every heavy
-    address. A second scan counts only these, so the long tail of addresses is never shuffled.
+    A first scan counts rows per hash bucket. A heavy address lies in a heavy bucket, of which there
+    can be no more than `one_in`. A second scan counts the addresses of those buckets only, so nearly
+    all of the long tail is never shuffled (Fang et al., "Computing Iceberg Queries Efficiently", 1998).
     """
-    address = F.col("email_address")
-    addresses = profiles.where(has_address()).select(address)
-    summary = addresses.freqItems(["email_address"], support=0.5 / one_in).toDF("suspects")
-    suspects = summary.select(F.explode("suspects").alias("suspect"))
-    counts = addresses.join(F.broadcast(suspects), address == F.col("suspect"), "left").groupBy("suspect").count()
-    return (
-        counts.agg(F.collect_list(F.struct("suspect", "count")).alias("counts"), F.sum("count").alias("all_rows"))
-        .select("all_rows", F.inline("counts"))
-        .where(F.col("suspect").isNotNull() & (F.col("count") * one_in >= F.col("all_rows")))
-        .select(F.col("suspect").alias("email_address"), F.col("count").alias("estimated_rows"))
-    )
+    bucket = F.pmod(F.xxhash64("email_address"), F.lit(one_in * BUCKETS_PER_HEAVY_ADDRESS))
+    addresses = profiles.where(has_address()).select("email_address", bucket.alias("bucket"))
+    buckets = materialize(addresses.groupBy("bucket").count())
+    (all_rows,) = buckets.agg(F.sum("count")).first()
+    is_heavy = F.col("count") * one_in >= F.lit(all_rows)
+    suspects = addresses.join(F.broadcast(buckets.where(is_heavy)), "bucket", "left_semi")
+    return suspects.groupBy("email_address").count().where(is_heavy).withColumnRenamed("count", "estimated_rows")
 
 
 def _summarized(profiles: DataFrame, rulebook: Rulebook, keys: Sequence[str], sketch: Column) -> DataFrame:
