@@ -3,6 +3,7 @@
 from cohortmill.jobs.loyalty_lookup import run_loyalty, run_nightly
 from cohortmill.jobs.main_lookup import backfill_segments, resume_segments, run_segments
 from cohortmill.jobs.runs import Deployment, Run
+from cohortmill.jobs.verification import verify_lookups
 from cohortmill.operators.rulebook import Rulebook, one_row_per_segment
 from cohortmill.runtime import build_session
 from cohortmill.sources.audit_log import AuditTrail
@@ -23,4 +24,5 @@ __all__ = [
     "run_loyalty",
     "run_nightly",
     "run_segments",
+    "verify_lookups",
 ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from cohortmill.jobs.loyalty_lookup import run_loyalty, run_nightly
 from cohortmill.jobs.main_lookup import backfill_segments, resume_segments, run_segments
 from cohortmill.jobs.runs import Deployment, Run
+from cohortmill.jobs.verification import SOUND, verify_lookups
 from cohortmill.operators.deliveries import MAIN_BRAND
 from cohortmill.plans.index import PLANS
 from cohortmill.runtime import build_session
@@ -39,7 +40,7 @@ JOB_OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit code is 1 if any locale failed."""
+    """Run a command. The exit code is 1 if a locale failed or its lookup is not sound."""
     arguments = _parser().parse_args(argv)
     return arguments.command(arguments)
 
@@ -48,12 +49,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortmill", description="Rule-driven audience segmentation.")
     commands = parser.add_subparsers(required=True)
     for name, job in JOBS.items():
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
-        for parameter, (flag, settings) in JOB_OPTIONS.items():
-            if parameter in inspect.signature(job).parameters:
-                command.add_argument(flag, dest=parameter, **settings)
-        _add_deployment_options(command)
-        command.set_defaults(command=_run_job, job=job, instant=datetime.now(timezone.utc))
+        _add_job(commands.add_parser(name, help=_summary(job)), job, _run_job)
+    _add_job(commands.add_parser("verify", help=_summary(verify_lookups)), verify_lookups, _verify)
 
     report = commands.add_parser("report", help="Run one of the plans and show or store its result.")
     report.add_argument("plan", choices=PLANS, metavar="PLAN")
@@ -65,6 +62,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_job(command: argparse.ArgumentParser, job: Callable, handler: Callable[[argparse.Namespace], int]) -> None:
+    command.description = inspect.getdoc(job)
+    for parameter, (flag, settings) in JOB_OPTIONS.items():
+        if parameter in inspect.signature(job).parameters:
+            command.add_argument(flag, dest=parameter, **settings)
+    _add_deployment_options(command)
+    command.set_defaults(command=handler, job=job, instant=datetime.now(timezone.utc))
+
+
 def _add_deployment_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--tables", required=True, help="the folder of the Parquet tables")
     command.add_argument("--output", required=True, help="the folder for lookups, logs and rejected rules")
@@ -94,15 +100,27 @@ def _deployment(spark: SparkSession, arguments: argparse.Namespace) -> Deploymen
     return Deployment(catalog, arguments.output, audit_trail, arguments.brand)
 
 
-def _run_job(arguments: argparse.Namespace) -> int:
+def _job_arguments(arguments: argparse.Namespace) -> dict[str, object]:
     parameters = inspect.signature(arguments.job).parameters
     given = {name: value for name, value in vars(arguments).items() if name in parameters and value is not None}
-    runs: list[Run] = arguments.job(_deployment(build_session(), arguments), **given)
+    return {"deployment": _deployment(build_session(), arguments), **given}
+
+
+def _run_job(arguments: argparse.Namespace) -> int:
+    runs: list[Run] = arguments.job(**_job_arguments(arguments))
     for run in runs:
         print(run.output_folder, run.action, run.error or run.rows_written or 0, sep="\t")
     return int(any(run.error for run in runs))
 
 
+def _verify(arguments: argparse.Namespace) -> int:
+    """A night of which there is no trace at all does not pass either."""
+    folders = verify_lookups(**_job_arguments(arguments)).orderBy("output_folder").collect()
+    for folder in folders:
+        print(folder.output_folder, folder.verdict, folder.stored_rows or 0, sep="\t")
+    return int({folder.verdict for folder in folders} != {SOUND})
+
+
 def _run_plan(arguments: argparse.Namespace) -> int:
     plan = PLANS[arguments.plan]
     if arguments.output and "output" not in inspect.signature(plan).parameters:

@@ -24,6 +24,8 @@ STATEMENT_PROGRAM = "MR.CUSTOMMAILMERCH.MERCHREWARDSMONTHLYSTATEMENT.GENERIC"
 PUBLISHED_STATES = ("test published", "active published")
 
 LAYOUT = (*TENANT, "locale", "template_id")
+MODULE = ("module_type_id", "placement_type", "channel")
+MARKET_MODULE = (*TENANT, "locale", *MODULE)
 BROKEN_LINKS = ("no_template", "no_segment_module", "no_module", "no_segment")
 
 
@@ -62,8 +64,7 @@ class MailLayouts:
 
     def stocked_offers(self) -> DataFrame:
         """The offers with each tenant and locale that has the module on hand."""
-        stock = ["module_type_id", "placement_type", "channel"]
-        return self.offers().join(self.modules.select(*stock, *TENANT, "locale"), stock)
+        return self.offers().join(self.modules.select(*MARKET_MODULE), list(MODULE))
 
     def live_rules(self) -> DataFrame:
         return self.rules.where(F.col("segment_deleted_flag") == 0)
@@ -156,22 +157,30 @@ def readiness(campaigns: DataFrame, layouts: MailLayouts) -> DataFrame:
     )
 
 
-def segment_usage(campaigns: DataFrame, layouts: MailLayouts, rulebook: Rulebook) -> DataFrame:
-    """For every segment id with a live rule, whether runs compute it and whether campaigns rely on it."""
-    per_layout = (
-        campaigns.where(is_published())
-        .groupBy(*LAYOUT)
-        .agg(F.count("*").alias("campaigns"), F.min("launch_date").alias("first"), F.max("launch_date").alias("last"))
+def missing_modules(campaigns: DataFrame, layouts: MailLayouts) -> DataFrame:
+    """The modules that published campaigns offer to a segment with a live rule, but that their market lacks.
+
+    Each row is one piece of content to produce, with the campaigns and segments that wait for it.
+    """
+    unstocked = (
+        _use_of_layouts(campaigns)
+        .join(layouts.offers(), "template_id")
+        .join(layouts.live_rules(), list(SEGMENT), "left_semi")
+        .dropna(subset=list(MARKET_MODULE))
+        .join(layouts.modules, list(MARKET_MODULE), "left_anti")
     )
-    used = (
-        per_layout.join(layouts.reach(), list(LAYOUT))
-        .groupBy(*SEGMENT)
-        .agg(
-            F.sum("campaigns").alias("campaigns"),
-            F.min("first").alias("first_launch"),
-            F.max("last").alias("last_launch"),
-        )
+    # A campaign counts once for a module, in however many slots and for however many segments it offers it.
+    return (
+        unstocked.groupBy(*MARKET_MODULE, "template_id", "campaigns", "first_launch", "last_launch")
+        .agg(F.collect_set("segment_type_id").alias("ids"))
+        .groupBy(*MARKET_MODULE)
+        .agg(*_total_use(), F.sort_array(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("segment_ids"))
     )
+
+
+def segment_usage(campaigns: DataFrame, layouts: MailLayouts, rulebook: Rulebook) -> DataFrame:
+    """For every segment id with a live rule, whether runs compute it and whether campaigns rely on it."""
+    used = _use_of_layouts(campaigns).join(layouts.reach(), list(LAYOUT)).groupBy(*SEGMENT).agg(*_total_use())
     computed, mailed = F.col("computed").isNotNull(), F.col("campaigns") > 0
     state = F.when(computed & mailed, "in_use").when(computed, "unused").when(mailed, "not_computed").otherwise("idle")
     return (
@@ -184,3 +193,17 @@ def segment_usage(campaigns: DataFrame, layouts: MailLayouts, rulebook: Rulebook
         .fillna(0, ["campaigns"])
         .select(*SEGMENT, "campaigns", "first_launch", "last_launch", state.alias("state"))
     )
+
+
+def _use_of_layouts(campaigns: DataFrame) -> DataFrame:
+    """Per layout, the number of published `campaigns` and their `first_launch` and `last_launch`."""
+    use = {"campaigns": F.lit(1), "first_launch": F.col("launch_date"), "last_launch": F.col("launch_date")}
+    return campaigns.where(is_published()).withColumns(use).groupBy(*LAYOUT).agg(*_total_use())
+
+
+def _total_use() -> list[Column]:
+    return [
+        F.sum("campaigns").alias("campaigns"),
+        F.min("first_launch").alias("first_launch"),
+        F.max("last_launch").alias("last_launch"),
+    ]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmill.functions import dates, id_lists
-from cohortmill.functions.profiles import has_tenant, is_active, is_well_formed
+from cohortmill.functions.profiles import has_tenant, is_active, is_opted_out, is_well_formed
+from cohortmill.operators.joins import join_lookup
 
 ACCEPTED = "accepted"
 INACTIVE = "inactive"
@@ -39,6 +40,32 @@ def intake_counts(profiles: DataFrame) -> DataFrame:
     )
 
 
+def outdated_versions(profiles: DataFrame) -> DataFrame:
+    """Active versions of a traveler that were delivered with or after a newer one.
+
+    The lookup of that day rests on stale values. If the newest version so far is `opted_out`, it
+    even addresses someone who has withdrawn consent.
+    """
+    traveler_day = ["traveler_id", "extract_date"]
+    dated = profiles.dropna(subset=["traveler_id", "updated_at"])
+    version = F.struct(F.col("updated_at").alias("newest_update"), is_opted_out().eqNullSafe(True).alias("opted_out"))
+    days_so_far = Window.partitionBy("traveler_id").orderBy("extract_date")
+    overtaken = (
+        dated.groupBy(*traveler_day)
+        .agg(F.max(version).alias("newest"), F.min(F.when(is_active(), F.col("updated_at"))).alias("oldest_active"))
+        .withColumn("newest", F.max("newest").over(days_so_far))
+        .where(F.col("oldest_active") < F.col("newest.newest_update"))
+        .select(*traveler_day, "newest.*")
+    )
+    delivered = dated.where(is_active()).groupBy("extract_date", "extract_path", "traveler_id", "updated_at")
+    delivered = delivered.agg(F.count("*").alias("profile_rows"))
+    return (
+        join_lookup(delivered, overtaken, traveler_day)
+        .where(F.col("updated_at") < F.col("newest_update"))
+        .select(*delivered.columns, "newest_update", "opted_out")
+    )
+
+
 def cleaned_id_lists(rows: DataFrame, id_list: str) -> DataFrame:
     """Add a '#'-joined list in both of its cleaned forms."""
     column = F.col(id_list)

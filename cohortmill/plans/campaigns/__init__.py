@@ -31,6 +31,11 @@ def campaign_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.readiness(*campaigns_and_layouts(spark, data_dir))
 
 
+def missing_module_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The content modules that a market lacks, with the published campaigns and the segments that need them."""
+    return campaigns.missing_modules(*campaigns_and_layouts(spark, data_dir))
+
+
 def segment_campaign_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments that are computed but never mailed, and segments that campaigns need but no run computes."""
     return campaigns.segment_usage(*campaigns_and_layouts(spark, data_dir), rules(spark, data_dir))

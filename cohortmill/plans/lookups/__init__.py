@@ -7,12 +7,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortmill.jobs.loyalty_lookup import run_loyalty, run_nightly
 from cohortmill.jobs.main_lookup import backfill_segments, resume_segments, run_segments
 from cohortmill.jobs.runs import Deployment, Run, written_folders
+from cohortmill.jobs.verification import verify_lookups
 from cohortmill.plans.inputs import DEFAULT_INSTANT, DEFAULT_LOCALE
 from cohortmill.runtime import fresh_folder, local_frame
+from cohortmill.sources import schemas
 from cohortmill.sources.audit_log import LOYALTY_SOURCE, MAIN_SOURCE
 from cohortmill.sources.catalog import Catalog
 
@@ -81,6 +84,15 @@ def nightly_run(
     return _outcomes(spark, run_nightly(_deployment(spark, data_dir, output), environment, instant, launch_date))
 
 
+def verified_nightly_run(
+    spark: SparkSession, data_dir: str, instant: datetime = DEFAULT_INSTANT, output: str | None = None
+) -> DataFrame:
+    """Run the whole night, then read every folder back and judge it against the central log."""
+    deployment = _deployment(spark, data_dir, output)
+    run_nightly(deployment, "prod", instant)
+    return verify_lookups(deployment, "prod", instant)
+
+
 def segment_run_audit(
     spark: SparkSession, data_dir: str, instant: datetime = DEFAULT_INSTANT, output: str | None = None
 ) -> DataFrame:
@@ -130,7 +142,7 @@ def segment_backfill(spark: SparkSession, data_dir: str, output: str | None = No
     deployment = _deployment(spark, data_dir, output)
     runs = backfill_segments(deployment, "prod")
     rows = deployment.store.read_with_origin([run.output_folder for run in runs if run.error is None])
-    return rows.select(F.col("folder_date").alias("input_day"), *rows.drop("environment", "folder_date").columns)
+    return rows.select(F.col("folder_date").alias("input_day"), *StructType.fromDDL(schemas.LOOKUP).names)
 
 
 def _deployment(spark: SparkSession, data_dir: str, output: str | None) -> Deployment:

@@ -1,13 +1,2 @@
-WITH actions AS (
-    SELECT locale, 'segmentLookUp/' || nightly_folder AS output_folder,
-           CASE WHEN process_id IS NULL OR profile_rows IS NULL THEN 'failed' ELSE 'written' END AS action,
-           (SELECT count(*) FROM nightly_lookups l WHERE l.locale = u.locale) AS lookup_rows
-    FROM nightly_runs u
-    UNION ALL
-    SELECT locale, 'segmentLookUpLoyalty/' || nightly_folder,
-           CASE WHEN EXISTS (FROM campaigns c WHERE c.tpid = u.tpid AND c.eapid = u.eapid
-                             AND is_statement AND launch_date = DATE '2018-02-08') THEN 'written' ELSE 'skipped' END,
-           (SELECT count(*) FROM loyalty_lookups l WHERE l.locale = u.locale)
-    FROM nightly_runs u WHERE process_id IS NOT NULL AND tpid IS NOT NULL
-)
-SELECT locale, output_folder, action, CASE WHEN action = 'written' THEN lookup_rows END AS rows_written FROM actions
+SELECT locale, output_folder, action, CASE WHEN action = 'written' THEN lookup_rows END AS rows_written
+FROM nightly_actions

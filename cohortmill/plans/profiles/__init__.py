@@ -49,6 +49,11 @@ def shared_address_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return addresses.shared_addresses(*profiles_and_rules(spark, data_dir))
 
 
+def outdated_profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active rows that were already out of date when delivered, and whether they undo an opt-out."""
+    return profile_reports.outdated_versions(Catalog(spark, data_dir).profiles())
+
+
 def loyalty_consent_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loyalty addresses for which the daily extracts show no current consent."""
     catalog = Catalog(spark, data_dir)

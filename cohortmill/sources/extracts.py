@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.runtime import concurrently, local_frame, overridden
-from cohortmill.sources.files import Folder
+from cohortmill.sources.files import Folder, source_folder
 from cohortmill.sources.schemas import require_columns
 
 # Timestamps that were stored without a zone are read without one, whatever the session prefers.
@@ -52,12 +52,6 @@ def read_delivered_folders(spark: SparkSession, root: str, folders: Sequence[str
     return rows.withColumn("extract_path", F.explode(by_uri[source_folder()]))
 
 
-def source_folder() -> Column:
-    """The URI of the folder from which a row was read."""
-    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    return F.left(path, F.length(path) - F.length(name) - 1)
-
-
 def arriving_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder of Parquet files as a stream; a single file is a stream of one delivery."""
     reader = spark.readStream.schema(schema)

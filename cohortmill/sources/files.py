@@ -6,11 +6,18 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def source_folder() -> Column:
+    """The URI of the folder from which a row was read. It is cut as bytes, which needs no pass over the text."""
+    path, name = F.col("_metadata.file_path").cast("binary"), F.col("_metadata.file_name")
+    return F.left(path, F.octet_length(path) - F.octet_length(name) - 1).cast("string")
+
+
 class Folder:
     """A folder; all names are relative to it."""
 
@@ -24,9 +31,9 @@ class Folder:
     def path(self, name: str = "") -> str:
         return f"{self.root}/{name}" if name else self.root
 
-    def uri(self) -> str:
-        """The folder as Spark spells it in `_metadata.file_path`."""
-        qualified = self._file_system.makeQualified(self._at(""))
+    def uri(self, name: str = "") -> str:
+        """A folder as `source_folder` spells it."""
+        qualified = self._file_system.makeQualified(self._at(name))
         return self._hadoop_path(qualified.toString()).toUri().toString()
 
     def exists(self, name: str = "") -> bool:

@@ -26,6 +26,7 @@ SIZE_DEPENDENT_PLANS = [
     "statement_module_eligibility",
     "exclusive_segment_assignment",
     "traveler_identity_groups",
+    "outdated_profile_rows",
     "opt_out_purge",
     "run_load_lineage",
     "run_reconstruction",

@@ -16,6 +16,7 @@ from cohortmill import (
     run_loyalty,
     run_nightly,
     run_segments,
+    verify_lookups,
 )
 from cohortmill.cli import main
 from cohortmill.functions.dates import pacific_now
@@ -23,6 +24,8 @@ from cohortmill.jobs import lookup_steps
 from cohortmill.operators.campaigns import STATEMENT_PROGRAM
 from cohortmill.plans import lookups
 from cohortmill.plans.crosscheck import statement_named
+from cohortmill.runtime import local_frame
+from cohortmill.sources import schemas
 from tests.building import arrow_table, deliver, feb, files_in, frame, profile, rule, write_tables
 from tests.comparing import expected_rows, rows_of
 
@@ -281,6 +284,31 @@ def test_configuration_rules_and_logs_may_live_in_a_database(spark, tmp_path):
     assert rows_of(audit.central.read(), "source_id", "row_counts") == [(1, 1)]
 
 
+def test_verification_finds_lookups_that_were_damaged_after_the_run(spark, deployment):
+    run_nightly(deployment, "prod", INSTANT)
+    root = Path(deployment.output_root)
+    stray_folder = "segmentLookUp/NZ/en_nz/prod/2018-02-09"
+    # Damage made up for the test: a lost marker, doubled rows, altered rows and a folder that no run wrote.
+    (root / DE_FOLDER / "_SUCCESS").unlink()
+    deployment.store.read([US_LOYALTY_FOLDER]).write.parquet(str(root / US_LOYALTY_FOLDER), mode="append")
+    altered = [(None, *US_LOOKUP[0][1:]), (*US_LOOKUP[1][:6], "33#12"), US_LOOKUP[2]]
+    for folder in (US_FOLDER, stray_folder):
+        local_frame(spark, altered, schemas.LOOKUP).write.parquet(str(root / folder), mode="overwrite")
+
+    assert rows_of(verify_lookups(deployment, "prod", INSTANT).where("verdict <> 'sound'")) == [
+        (DE_FOLDER, 1, None, None, "missing"),
+        (stray_folder, None, 3, 3, "unlogged"),
+        (US_FOLDER, 3, 3, 2, "malformed"),
+        (US_LOYALTY_FOLDER, 1, 2, 0, "count_differs"),
+    ]
+
+
+@pytest.mark.parametrize(("environment", "exit_code"), [("prod", 0), ("dev", 1)])
+def test_the_command_line_passes_a_sound_night_but_not_one_that_never_ran(night, environment, exit_code):
+    places = ["--tables", night.catalog.root, "--output", night.output_root]
+    assert main(["verify", *places, "--environment", environment, "--instant", INSTANT.isoformat()]) == exit_code
+
+
 def test_the_command_line_reports_each_locale_and_fails_if_one_does(deployment, capsys):
     places = ["--tables", deployment.catalog.root, "--output", deployment.output_root]
     night = ["--environment", "prod", "--instant", INSTANT.isoformat(), "--locale", "en_us", "--locale", "fi_fi"]
