@@ -37,6 +37,7 @@ JOB_OPTIONS = {
     "days": ("--day", {"action": "append", "type": date.fromisoformat, "help": "repeatable; default: all"}),
     "name": ("--name", {"help": "the folder of this backfill; the same name resumes it"}),
 }
+PLAN_OPTIONS = ("environment", "instant", "launch_date")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -57,6 +58,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--tables", required=True, help="the folder of the Parquet tables")
     report.add_argument("--to", help="a new folder for the result; without it the first rows are shown")
     report.add_argument("--output", help="where a plan that stores something keeps it; the same folder resumes it")
+    for parameter in PLAN_OPTIONS:
+        flag, settings = JOB_OPTIONS[parameter]
+        report.add_argument(flag, dest=parameter, **settings | {"required": False, "help": "for plans that take it"})
     report.set_defaults(command=_run_plan)
     commands.add_parser("plans", help="List the plans.").set_defaults(command=_list_plans)
     return parser
@@ -123,9 +127,10 @@ def _verify(arguments: argparse.Namespace) -> int:
 
 def _run_plan(arguments: argparse.Namespace) -> int:
     plan = PLANS[arguments.plan]
-    if arguments.output and "output" not in inspect.signature(plan).parameters:
-        raise SystemExit(f"{arguments.plan} stores nothing; use --to for its result")
-    result = plan(build_session(), arguments.tables, **({"output": arguments.output} if arguments.output else {}))
+    given = {name: value for name in (*PLAN_OPTIONS, "output") if (value := getattr(arguments, name)) is not None}
+    if unknown := given.keys() - inspect.signature(plan).parameters.keys():
+        raise SystemExit(f"{arguments.plan} takes no {' or '.join(sorted(unknown))}")
+    result = plan(build_session(), arguments.tables, **given)
     if arguments.to:
         result.write.parquet(arguments.to)
     else:

@@ -67,11 +67,13 @@ def _examples(profiles: DataFrame) -> DataFrame:
     booked = travelers.where((day > first_day) & (F.col("last_booking_date") >= first_day))
     bookers = booked.select("traveler_id", F.lit(1).alias("booked")).distinct()
     values = [F.floor(F.col(name) / step) * step for name, step in STEPS.items()]
-    return (
+    variants = (
         travelers.where(is_active() & has_tenant() & (day == first_day))
         .groupBy(*TENANT, "traveler_id", F.array(*[value.cast("bigint") for value in values]).alias("values"))
         .count()
-        .join(bookers.hint("merge"), "traveler_id", "left")
+    )
+    return (
+        join_lookup(variants, bookers, ["traveler_id"], "left")
         .groupBy(*TENANT, "values")
         .agg(F.sum("count").alias("rows"), F.sum(F.col("count") * F.zeroifnull("booked")).alias("bookers"))
     )

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.id_lists import NO_MATCH
@@ -106,7 +106,7 @@ class Rulebook:
         """Each tenant's segment ids, ascending, with the one condition that its rules add up to."""
         grouped: dict[Tenant, dict[int, str]] = {}
         for (tpid, eapid, segment_id), texts in sorted(self.predicates.items()):
-            grouped.setdefault((tpid, eapid), {})[segment_id] = balanced("OR", [*map(enclosed, sorted(texts))])
+            grouped.setdefault((tpid, eapid), {})[segment_id] = any_of([enclosed(text) for text in sorted(texts)])
         return grouped
 
     def changes_to(self, other: Rulebook) -> dict[Segment, str]:
@@ -174,14 +174,20 @@ def one_row_per_segment(assigned: DataFrame) -> DataFrame:
     return unfolded.drop("segment_ids").where(F.col("segment_type_id").isNotNull())
 
 
+def belongs_to(tenants: Iterable[Tenant]) -> Column:
+    """A filter, which sources can push down, for the rows of some tenants."""
+    tests = [f"(tpid = {tpid}L AND eapid = {eapid}L)" for tpid, eapid in sorted(set(tenants))]
+    return F.expr(any_of(tests or ["false"]))
+
+
 def id_or_no_match(conditions: Iterable[tuple[int, str]]) -> str:
     """SQL for an array that holds each id where its condition is true, and 0 where it is not."""
     return f"array({', '.join(f'IF({sql}, {segment_id}L, {NO_MATCH}L)' for segment_id, sql in conditions)})"
 
 
-def balanced(operator: str, operands: Sequence[str]) -> str:
-    """Join SQL operands as a balanced tree, so that long chains do not nest deeply."""
-    if len(operands) == 1:
-        return operands[0]
-    half = len(operands) // 2
-    return f"({balanced(operator, operands[:half])} {operator} {balanced(operator, operands[half:])})"
+def any_of(conditions: Sequence[str]) -> str:
+    """Join SQL conditions by OR as a balanced tree, so that long chains do not nest deeply."""
+    if len(conditions) == 1:
+        return conditions[0]
+    half = len(conditions) // 2
+    return f"({any_of(conditions[:half])} OR {any_of(conditions[half:])})"

@@ -31,6 +31,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The compiled rules should outlast the many small plans between two batches or days.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     **UNSORTED_WRITES,
 }
 CONCURRENT_CALLS = 8

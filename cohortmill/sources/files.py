@@ -58,16 +58,16 @@ class Folder:
                     return f"{name}/{entry}"
         return None
 
-    def write(self, name: str, rows: DataFrame) -> None:
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make the rows the whole content of a subfolder, as Parquet."""
-        rows.write.parquet(self.path(name), mode="overwrite")
+        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         self.mark_whole(name)
         self._written.add(name)
 
     def discard_if_own(self, name: str) -> None:
-        """Remove a subfolder that this very object wrote; anything else is left where it is."""
-        if name in self._written:
-            self._written.remove(name)
+        """Remove a subfolder, or a partition of one, that this very object wrote; anything else is left alone."""
+        if name in self._written or name.rpartition("/")[0] in self._written:
+            self._written.discard(name)
             self._file_system.delete(self._at(name), True)
 
     def mark_whole(self, name: str) -> None:

@@ -7,17 +7,18 @@ writes a table at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortmill.runtime import local_frame
+from cohortmill.runtime import local_frame, materialize
 from cohortmill.sources.files import SUCCESS_MARKER, Folder
 from cohortmill.sources.schemas import conform
 
 
-class Ledger:
-    """A table to which every step adds rows. Rows that were added never change."""
+class VersionedTable:
+    """What the kinds of table share: their numbered folders."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
@@ -27,30 +28,33 @@ class Ledger:
     @property
     def version(self) -> int:
         """The number of the last whole step, or -1 for a new table."""
-        return max(self._versions(), default=-1)
+        return max(map(_number, self._whole_steps()), default=-1)
+
+    def _whole_steps(self) -> list[str]:
+        markers = self.folder.matching(f"version=*/{SUCCESS_MARKER}")
+        return sorted((marker.partition("/")[0] for marker in markers), key=_number)
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self.folder.path, names))
+
+
+class Ledger(VersionedTable):
+    """A table to which every step adds rows. Rows that were added never change."""
 
     def read(self) -> DataFrame:
-        return self._read(self._versions())
+        return self._read(self._whole_steps())
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one step stored."""
-        return self._read([version])
+        return self._read([f"version={version}"])
 
     def advance(self, version: int, step: Callable[[DataFrame], DataFrame]) -> None:
         """Store what `step` makes of the table's present rows, unless this version was stored before."""
         if version > self.version:
             self.folder.write(f"version={version}", conform(step(self.read()), self.schema))
 
-    def _versions(self) -> list[int]:
-        markers = self.folder.matching(f"version=*/{SUCCESS_MARKER}")
-        return sorted(int(marker.removeprefix("version=").partition("/")[0]) for marker in markers)
-
-    def _read(self, versions: list[int]) -> DataFrame:
-        if not versions:
-            return local_frame(self.spark, [], self.schema)
-        paths = [self.folder.path(f"version={version}") for version in versions]
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
 
 class Snapshot(Ledger):
     """A table of which every step stores the whole new state.
@@ -60,9 +64,54 @@ class Snapshot(Ledger):
     """
 
     def read(self) -> DataFrame:
-        return self._read(self._versions()[-1:])
+        return self._read(self._whole_steps()[-1:])
 
     def advance(self, version: int, step: Callable[[DataFrame], DataFrame]) -> None:
         super().advance(version, step)
-        for superseded in self._versions()[:-2]:
-            self.folder.discard_if_own(f"version={superseded}")
+        for superseded in self._whole_steps()[:-2]:
+            self.folder.discard_if_own(superseded)
+
+
+class BucketedSnapshot(VersionedTable):
+    """A table cut into buckets by a hash of `keys`. A step rewrites only the buckets for which rows arrive.
+
+    Each bucket is read from the last step that stored it. Its earlier states are kept as in `Snapshot`.
+    """
+
+    BUCKETS = 64
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, root, schema)
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(self.BUCKETS))
+
+    def read(self) -> DataFrame:
+        return self._read([states[-1] for states in self._states().values()])
+
+    def merge(self, version: int, arrived: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Store what `combine` makes of the arrived rows and the stored ones of their buckets, once per version."""
+        if version <= self.version:
+            return
+        states, touched = self._states(), set()
+        if states:
+            arrived = materialize(arrived)
+            touched = {bucket for (bucket,) in arrived.select(self._bucket).distinct().collect()}
+        stored = self._read([states[bucket][-1] for bucket in touched & states.keys()])
+        merged = conform(combine(arrived, stored), self.schema)
+        self.folder.write(f"version={version}", merged.withColumn("bucket", self._bucket), partition_by="bucket")
+        for names in self._states().values():
+            for superseded in names[:-2]:
+                self.folder.discard_if_own(superseded)
+
+    def _states(self) -> dict[int, list[str]]:
+        """Each bucket's folders in whole steps, oldest first."""
+        whole = set(self._whole_steps())
+        found = (name.split("/") for name in self.folder.matching("version=*/bucket=*"))
+        states: dict[int, list[str]] = {}
+        for step, bucket in sorted(found, key=lambda parts: _number(parts[0])):
+            if step in whole:
+                states.setdefault(_number(bucket), []).append(f"{step}/{bucket}")
+        return states
+
+
+def _number(folder_name: str) -> int:
+    return int(folder_name.partition("=")[2])

@@ -1,8 +1,9 @@
 """Streams of profile files.
 
-The jobs that remember profiles keep their state in Parquet tables, not in Spark's state store. A
-daily extract touches nearly every key, which suits a join better than a lookup per row, and a batch
-can be aggregated before its shuffle, which `dropDuplicates` on a hot address could not.
+The jobs that remember profiles keep their state in Parquet tables, not in Spark's state store. An
+extract touches nearly every key of its tenant, which suits a join better than a lookup per row, and
+a batch can be aggregated before its shuffle, which `dropDuplicates` on a hot address could not. A
+batch is joined with the state of its own tenants, so a small market's file causes little work.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from cohortmill.functions.profiles import RECIPIENT, SEGMENT, TENANT, has_addres
 from cohortmill.operators.assignments import lookup_rows
 from cohortmill.operators.masks import SegmentMasks
 from cohortmill.operators.memberships import MEMBER
-from cohortmill.operators.rulebook import NO_IDS, SEGMENT_SCHEMA, Rulebook, one_row_per_segment
+from cohortmill.operators.rulebook import NO_IDS, SEGMENT_SCHEMA, Rulebook, belongs_to, one_row_per_segment
+from cohortmill.runtime import materialize
 from cohortmill.sources.schemas import conform
-from cohortmill.sources.versioned import Ledger, Snapshot
+from cohortmill.sources.versioned import BucketedSnapshot, Ledger, Snapshot
 from cohortmill.streaming.base import StreamJob
 
 TRAVELER = (*TENANT, "traveler_id")
@@ -58,7 +60,7 @@ class CurrentSegmentsStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, rulebook: Rulebook):
         super().__init__(spark, root)
         self.masks = SegmentMasks(rulebook)
-        self.table = Snapshot(spark, f"{root}/travelers", self.SCHEMA)
+        self.table = BucketedSnapshot(spark, f"{root}/travelers", self.SCHEMA, TENANT)
 
     def writer(self, profiles: DataFrame) -> DataStreamWriter:
         rows = self.masks.attach(profiles.where(has_tenant() & F.col("traveler_id").isNotNull()))
@@ -76,7 +78,7 @@ class CurrentSegmentsStream(StreamJob):
             .agg(F.max(F.struct("updated_at", "active", "mask")).alias("newest"))
             .select(*TRAVELER, "newest.*")
         )
-        self.table.advance(batch_id, lambda stored: self._merged(self.masks.with_ids(newest), stored))
+        self.table.merge(batch_id, self.masks.with_ids(newest), self._merged)
 
     @staticmethod
     def _merged(arrived: DataFrame, stored: DataFrame) -> DataFrame:
@@ -167,7 +169,15 @@ class FirstEntriesStream(StreamJob):
 
 
 def _not_in(known: DataFrame, rows: DataFrame, keys: Sequence[str], masks: SegmentMasks) -> DataFrame:
-    """Take the segments that `known` lists for a key out of its `mask`, and drop the rows left with none."""
+    """Take the segments that `known` lists for a key out of its `mask`, and drop the rows left with none.
+
+    Rows with a segment have a tenant of the rule book, so there are few tenants to fetch and filter by.
+    """
+    rows = rows.where(masks.size(F.col("mask")) > 0)
+    if known.isEmpty():
+        return rows
+    rows = materialize(rows)
+    known = known.where(belongs_to(rows.select(*TENANT).distinct().collect()))
     seen = masks.with_bit(known).groupBy(*keys).agg(masks.union_agg(F.col("bit")).alias("seen"))
     return (
         rows.join(seen.hint("merge"), list(keys), "left")

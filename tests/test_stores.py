@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill import Catalog, Database, runtime
@@ -22,7 +23,7 @@ from cohortmill.plans.logs import log_database_append
 from cohortmill.sources import schemas
 from cohortmill.sources.audit_log import DatabaseLog
 from cohortmill.sources.extracts import read_day_folders, read_extracts
-from cohortmill.sources.versioned import Ledger, Snapshot
+from cohortmill.sources.versioned import BucketedSnapshot, Ledger, Snapshot
 from tests.building import arrow_table, deliver, feb, files_in, frame, profile, profiles_of, rule, rulebook_of
 from tests.comparing import rows_of
 
@@ -93,6 +94,26 @@ def test_a_snapshot_removes_only_old_versions_that_it_wrote_itself(spark, tmp_pa
     assert sorted(path.name for path in tmp_path.iterdir()) == ["version=0", "version=2", "version=3"]
 
 
+def test_a_bucketed_snapshot_rewrites_only_the_buckets_for_which_rows_arrive(spark, tmp_path):
+    table = BucketedSnapshot(spark, str(tmp_path), "id bigint", ["id"])
+    table.merge(0, spark.range(3), DataFrame.unionByName)
+    for version in (1, 2, 2):
+        table.merge(version, spark.range(1), DataFrame.unionByName)
+    table.merge(3, spark.range(0), DataFrame.unionByName)
+    assert rows_of(table.read()) == [(0,), (0,), (0,), (1,), (2,)]
+    assert [len(list(tmp_path.glob(f"version={version}/bucket=*"))) for version in range(4)] == [2, 1, 1, 0]
+
+
+def test_a_bucketed_snapshot_ignores_and_redoes_a_step_that_was_stopped(spark, tmp_path):
+    table = BucketedSnapshot(spark, str(tmp_path), "id bigint", ["id"])
+    for version in (0, 1):
+        table.merge(version, spark.range(2), DataFrame.unionByName)
+    (tmp_path / "version=1" / "_SUCCESS").unlink()
+    assert rows_of(table.read()) == [(0,), (1,)]
+    table.merge(1, spark.range(1), DataFrame.unionByName)
+    assert rows_of(table.read()) == [(0,), (0,), (1,)]
+
+
 def test_a_restarted_merge_goes_on_after_the_last_merged_day(spark, tmp_path, rulebook):
     profiles = profiles_of(
         spark,
