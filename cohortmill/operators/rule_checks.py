@@ -117,7 +117,7 @@ def _faults_in_wording(rows: DataFrame, predicates: list[str]) -> dict[str, str
     relative_day = rf"({as_time})[\s(<>=!]*{RELATIVE_DAY}|{RELATIVE_DAY}\s*[<>=!:]+\s*({as_time})"
 
     def fault(predicate: str) -> str | None:
-        code = re.sub(LITERALS_AND_COMMENTS, " ? ", predicate).replace("`", "").lower()
+        code = _bare_code(predicate)
         if not code.strip():
             return "is empty"
         if re.search(relative_day, predicate.lower()):
@@ -127,6 +127,12 @@ def _faults_in_wording(rows: DataFrame, predicates: list[str]) -> dict[str, str
     return {predicate: fault(predicate) for predicate in predicates}
 
 
+def _bare_code(predicate: str) -> str:
+    """A text in lower case, with a question mark for each literal and a blank for each comment."""
+    code = re.sub(LITERALS_AND_COMMENTS, lambda part: " " if part[0].startswith(("--", "/*")) else " ? ", predicate)
+    return code.replace("`", "").lower()
+
+
 def _faults_in_analysis(rows: DataFrame, predicates: list[str]) -> dict[str, str | None]:
     """Offer each text as the condition of a join that is never run.
 

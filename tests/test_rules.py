@@ -39,6 +39,8 @@ FAULTY = {
     "signup_date < 'today'": "clock",
     "traveler_id IN (SELECT id FROM parquet.`/secret`)": "subquery",
     "EXISTS (VALUES (1))": "subquery",
+    "EXISTS (/* hidden */ TABLE members)": "subquery",
+    "updated_at < now /* hidden */ ()": "clock",
     "assert_true(app_user = 1) IS NULL": "raises",
     "interests RLIKE '('": "PATTERN",
 }
