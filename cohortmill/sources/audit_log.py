@@ -83,18 +83,18 @@ class DatabaseLog:
 
     def append(self, rows: DataFrame) -> None:
         declared = schemas.conform(rows, self.schema)
-        headers = [self._headers[schemas.header_key(name)] for name in declared.columns]
-        self.database.append(declared.toDF(*headers), self.table)
+        headers = self.database.read(self._existing_table).columns
+        renamed = declared.toDF(*[schemas.header_of(name, headers) for name in declared.columns])
+        self.database.append(renamed, self.table)
 
     def read(self) -> DataFrame:
-        split_by = self._headers.get(schemas.header_key(self.split_by or ""))
-        return schemas.conform(self.database.read(self.table, split_by), self.schema)
+        return schemas.conform(self.database.read(self._existing_table, self.split_by), self.schema)
 
     @cached_property
-    def _headers(self) -> dict[str, str]:
-        """The table's own headers; appending nothing creates it if it is not there yet."""
+    def _existing_table(self) -> str:
+        """The table's name; appending nothing creates it if it is not there yet."""
         self.database.append(local_frame(self.database.spark, [], self.schema), self.table)
-        return {schemas.header_key(header): header for header in self.database.read(self.table).columns}
+        return self.table
 
 
 @dataclass(frozen=True)

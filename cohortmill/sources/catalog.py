@@ -16,6 +16,9 @@ from cohortmill.sources.extracts import ZONELESS_TIMES, arriving_files, read_del
 ENVIRONMENTS = ("prod", "dev", "test")
 LOYALTY_FOLDER = "extracts/loyalty"
 
+# The tables that keep growing, with the column by whose ranges they are read from a database in parallel.
+SPLIT_COLUMNS = {"campaign_definition": "id", "central_log": "log_id", "process_details_log": "log_id"}
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -46,7 +49,7 @@ class Catalog:
     def table(self, name: str) -> DataFrame:
         """A rule, campaign, configuration or log table under its declared headers and types."""
         if self.database:
-            stored = self.database.read(self._stored_name(name))
+            stored = self.database.read(self._stored_name(name), SPLIT_COLUMNS.get(name))
         else:
             with overridden(self.spark, ZONELESS_TIMES):
                 stored = self.spark.read.parquet(self._path(name))

@@ -7,10 +7,10 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cohortmill.runtime import is_local
+from cohortmill.sources.schemas import header_of
 
 SETTINGS_PREFIX = "spark.cohortmill.jdbc."
 
@@ -50,12 +50,20 @@ class Database:
         whole = self.spark.read.load(format="jdbc", **options)
         if split_by is None:
             return whole
-        low, high = whole.agg(F.min(split_by), F.max(split_by)).first()
+        header = header_of(split_by, whole.columns)
+        low, high = self._bounds(table, header)
         if low == high:
             return whole
-        ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        ranges = {"partitionColumn": header, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
         return self.spark.read.load(format="jdbc", **{**options, **ranges})
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a table, creating it if need be. Each task commits all of its rows or none."""
         rows.coalesce(self.connections).write.save(format="jdbc", mode="append", **self.options, dbtable=table)
+
+    def _bounds(self, table: str, header: str) -> Row:
+        """A column's least and greatest value. Spark would fetch the whole column through one task to find them."""
+        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.options["url"])
+        column = dialect.quoteIdentifier(header)
+        query = f"SELECT MIN({column}) AS least_value, MAX({column}) AS greatest_value FROM {table}"
+        return self.spark.read.load(format="jdbc", **self.options, query=query).first()

@@ -1,5 +1,7 @@
 """Declared schemas, and the checks that hold a source to them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -54,9 +56,12 @@ class SchemaMismatch(ValueError):
     """A source lacks a declared column or holds it in another type."""
 
 
-def header_key(header: str) -> str:
-    """What is left of a header once padding, case and underscores are ignored."""
-    return header.strip().lower().replace("_", "")
+def header_of(column: str, headers: Sequence[str]) -> str:
+    """The one header that names a column once padding, case and underscores are ignored."""
+    found = [header for header in headers if header.strip().lower().replace("_", "") == column.lower().replace("_", "")]
+    if len(found) != 1:
+        raise SchemaMismatch(f"expected one column {column} among {list(headers)}")
+    return found[0]
 
 
 def quoted(name: str) -> str:
@@ -71,12 +76,10 @@ def conform(frame: DataFrame, schema: str) -> DataFrame:
     and `schedule_times`. Columns that are not declared are dropped.
     """
     headers = frame.columns
-    selected = []
-    for field in StructType.fromDDL(schema):
-        found = [header for header in headers if header_key(header) == header_key(field.name)]
-        if len(found) != 1:
-            raise SchemaMismatch(f"expected one column {field.name} among {headers}")
-        selected.append(f"CAST({quoted(found[0])} AS {field.dataType.simpleString()}) AS {field.name}")
+    selected = [
+        f"CAST({quoted(header_of(field.name, headers))} AS {field.dataType.simpleString()}) AS {field.name}"
+        for field in StructType.fromDDL(schema)
+    ]
     return frame.selectExpr(*selected)
 
 

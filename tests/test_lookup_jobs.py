@@ -264,16 +264,18 @@ def test_delivered_folders_are_read_where_the_log_says_and_a_mistyped_one_fails_
 
 def test_configuration_rules_and_logs_may_live_in_a_database(spark, tmp_path):
     database = Database.embedded(spark)
-    jobs = frame(spark, "etl_config", TABLES["etl_config"]).toDF("ID ", "Job_Name ", "ScheduleTimes ", "Locale", "IsFinal")
+    headers = ["ID ", "Job_Name ", "ScheduleTimes ", "Locale", "IsFinal"]
     for name, rows in {
-        "jobs": jobs,
+        "jobs": frame(spark, "etl_config", TABLES["etl_config"]).toDF(*headers),
         "process_config": frame(spark, "process_config", TABLES["process_config"]),
         "central_log": frame(spark, "central_log", TABLES["central_log"]),
         "rules_dev": frame(spark, "segment_definition", TABLES["segment_definition_dev"]),
     }.items():
-        # The embedded database cannot compare its default text type.
+        # The embedded database cannot compare its default text type, and Spark can send it no null of
+        # another text type. Columns without any value are therefore left out of the insert.
         texts = ", ".join(f"`{column}` VARCHAR(200)" for column, kind in rows.dtypes if kind == "string")
-        Database(spark, {**database.options, "createTableColumnTypes": texts}).append(rows, name)
+        Database(spark, {**database.options, "createTableColumnTypes": texts}).append(rows.limit(0), name)
+        database.append(rows.drop(*[column for column, value in rows.first().asDict().items() if value is None]), name)
     names = {"etl_config": "jobs", "segment_definition": "rules_{environment}"}
     tables = write_tables(tmp_path / "tables", traveler_profiles=TABLES["traveler_profiles"])
     audit = AuditTrail.in_database(database, "detail_log", "central_log_of_runs")
