@@ -88,7 +88,7 @@ def most_specific_segments(profiles: DataFrame, rulebook: Rulebook) -> DataFrame
     that it holds without holding any of these, so its memberships need not be shuffled and ranked.
     """
     masks = SegmentMasks(rulebook)
-    addresses = materialize(masks.by_address(profiles.where(is_active()), "extract_date"))
+    addresses = materialize(masks.members(profiles, "extract_date"))
     tenant_day = ["extract_date", *TENANT]
     ranked_before = (
         Window.partitionBy(*tenant_day)

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortmill.functions.profiles import RECIPIENT, SEGMENT, TENANT, is_active
+from cohortmill.functions.profiles import RECIPIENT, SEGMENT, TENANT
 from cohortmill.operators.campaigns import LAYOUT, MailLayouts, is_published, is_statement, launch_chains, launches
 from cohortmill.operators.deliveries import extract_days
 from cohortmill.operators.joins import join_lookup
@@ -124,8 +124,7 @@ def _layout_targets(layouts: MailLayouts, masks: SegmentMasks) -> DataFrame:
 
 
 def _members(profiles: DataFrame, masks: SegmentMasks) -> DataFrame:
-    addresses = masks.by_address(profiles.where(is_active()), "extract_date")
-    return addresses.withColumnRenamed("extract_date", "launch_date")
+    return masks.members(profiles, "extract_date").withColumnRenamed("extract_date", "launch_date")
 
 
 def _count_recipients(targets: DataFrame, profiles: DataFrame, masks: SegmentMasks) -> DataFrame:

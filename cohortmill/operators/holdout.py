@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortmill.functions.profiles import SEGMENT, is_active
+from cohortmill.functions.profiles import SEGMENT
 from cohortmill.operators.masks import SegmentMasks
 from cohortmill.operators.rulebook import Rulebook
 from cohortmill.runtime import materialize
@@ -20,7 +20,7 @@ def holdout_split(profiles: DataFrame, rulebook: Rulebook, one_in: int = 10, see
     window sees the square root of the addresses: a million rows for a trillion.
     """
     masks = SegmentMasks(rulebook)
-    addresses = materialize(masks.by_address(profiles.where(is_active())))
+    addresses = materialize(masks.members(profiles))
     band_bits = addresses.count().bit_length() // 2 + 1
     members = (
         masks.unfold(addresses)

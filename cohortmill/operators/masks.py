@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.bitsets import WORD_BITS, Bitsets
-from cohortmill.functions.profiles import RECIPIENT, SEGMENT, TENANT, has_address, has_tenant
+from cohortmill.functions.profiles import RECIPIENT, SEGMENT, TENANT, has_address, has_tenant, is_active
 from cohortmill.operators.rulebook import NO_IDS, SEGMENT_SCHEMA, Rulebook, Segment, evaluate_by_tenant
 from cohortmill.runtime import local_frame
 
@@ -36,8 +36,18 @@ class SegmentMasks(Bitsets):
 
     def by_address(self, profiles: DataFrame, *keys: str) -> DataFrame:
         """One row per tenant, address and value of `keys`, with the union of its rows' segments."""
-        rows = self.attach(profiles.where(has_tenant() & has_address()))
-        return rows.groupBy(*keys, *RECIPIENT).agg(self.union_agg(F.col("mask")).alias("mask"))
+        return self._united(self.attach(profiles.where(has_tenant() & has_address())), keys)
+
+    def members(self, profiles: DataFrame, *keys: str) -> DataFrame:
+        """As `by_address`, for the active rows that have a segment. The fewer rules, the less is read and shuffled.
+
+        Rows without a segment are dropped by a generator. Spark would push a filter below the
+        projection, and so evaluate all rules twice.
+        """
+        has_rules = F.col("tpid").isin(sorted({tpid for tpid, _ in self.rulebook.conditions}))
+        rows = self.attach(profiles.where(is_active() & has_rules & has_address()))
+        unless_empty = F.explode(F.when(self.size(F.col("mask")) > 0, F.array("mask")))
+        return self._united(rows.withColumn("mask", unless_empty), keys)
 
     @cached_property
     def bits(self) -> DataFrame:
@@ -86,6 +96,9 @@ class SegmentMasks(Bitsets):
         schema = "tpid bigint, eapid bigint, ids_by_byte array<array<bigint>>"
         return F.broadcast(local_frame(self.rulebook.spark, rows, schema))
 
+    def _united(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*keys, *RECIPIENT).agg(self.union_agg(F.col("mask")).alias("mask"))
+
     def _mask_sql(self, conditions: Sequence[str]) -> str:
         fields = []
         for index, word in enumerate(self.words):

@@ -26,7 +26,7 @@ MEMBER = (*SEGMENT, "email_address")
 def daily_members(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
     """One row per day, segment and distinct address with an active row in the segment."""
     masks = SegmentMasks(rulebook)
-    return masks.unfold(masks.by_address(profiles.where(is_active()), "extract_date")).select("extract_date", *MEMBER)
+    return masks.unfold(masks.members(profiles, "extract_date")).select("extract_date", *MEMBER)
 
 
 def daily_presence(profiles: DataFrame, masks: SegmentMasks) -> DataFrame:
@@ -82,7 +82,7 @@ def retention(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
     days = extract_days(profiles)
     masks, calendar = SegmentMasks(rulebook), Bitsets(len(days))
     addresses = (
-        masks.by_address(profiles.where(is_active()), "extract_date")
+        masks.members(profiles, "extract_date")
         .select(*RECIPIENT, "mask", calendar.single(day_number(F.col("extract_date"), days)).alias("day"))
         .repartition(*RECIPIENT)
     )

@@ -22,7 +22,7 @@ from cohortmill.runtime import local_frame, materialize
 def daily_overlap(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
     """The members that two segments share on a day, also as a share of the members of either."""
     masks = SegmentMasks(rulebook)
-    addresses = masks.by_address(profiles.where(is_active()), "extract_date")
+    addresses = masks.members(profiles, "extract_date")
     return (
         _segment_pairs(addresses, masks, ["extract_date", *TENANT])
         .where(F.col("segment_a") < F.col("segment_b"))
@@ -55,7 +55,7 @@ def containments(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
 def families(profiles: DataFrame, rulebook: Rulebook, min_jaccard: float = 0.5) -> DataFrame:
     """Group the segments of a tenant that are connected through similar audiences."""
     masks = SegmentMasks(rulebook)
-    pairs = materialize(_segment_pairs(masks.by_address(profiles.where(is_active())), masks, TENANT))
+    pairs = materialize(_segment_pairs(masks.members(profiles), masks, TENANT))
     numbered = [(*segment, node) for node, segment in enumerate(rulebook.predicates)]
     nodes = local_frame(rulebook.spark, numbered, f"{SEGMENT_SCHEMA}, node bigint")
 
@@ -84,7 +84,7 @@ def greedy_cover(profiles: DataFrame, rulebook: Rulebook, max_picks: int = 10) -
     the next pick of every tenant, and only the picks, one row per tenant, are fetched.
     """
     masks = SegmentMasks(rulebook)
-    audiences = materialize(masks.by_address(profiles.where(is_active())).groupBy(*TENANT, "mask").count())
+    audiences = materialize(masks.members(profiles).groupBy(*TENANT, "mask").count())
     schema = "tpid bigint, eapid bigint, pick int, segment_type_id bigint, new_addresses bigint"
     picks = []
     for pick in range(1, max_picks + 1):

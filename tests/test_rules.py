@@ -176,3 +176,11 @@ def test_the_lookup_is_one_pruned_scan_that_evaluates_rules_once_and_shuffles_no
     assert plan.count("12345") == 1
     assert "EqualTo(mer_status,1)" in plan
     assert not [word for word in ("Exchange", "Python", "interests") if word in plan]
+
+
+def test_members_are_found_by_evaluating_rules_once_on_the_tenants_that_have_any(spark, data_dir, capsys):
+    profiles, _ = profiles_and_rules(spark, data_dir)
+    SegmentMasks(rulebook_of(spark, rule(5, "searches_30d > 12345"))).members(profiles).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("> 12345") == 1
+    assert "EqualTo(tpid,1)" in plan
