@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,12 +47,35 @@ class StreamJob(ABC):
         return self.read()
 
 
-def upsert_into(table: Snapshot, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A sink for update mode: a batch's rows replace the stored ones with the same keys, exactly once."""
+class SummaryStream(StreamJob):
+    """A running aggregate with few `KEYS`, held in Spark's state store and mirrored in a stored table."""
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        # A stateful batch has to be computed even when it is a replay, or its state is not saved.
-        changed = materialize(changed)
-        table.advance(batch_id, lambda stored: stored.join(changed, list(keys), "left_anti").unionByName(changed))
+    KEYS: ClassVar[tuple[str, ...]]
+    SCHEMA: ClassVar[str]
+
+    # A checkpoint keeps its number of state stores for good. Rows are aggregated before they reach the
+    # stores, so a few will do, where a cluster's shuffle partitions would give thousands of empty ones.
+    STATE_PARTITIONS = 8
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.table = Snapshot(spark, f"{root}/summary", self.SCHEMA)
+
+    @abstractmethod
+    def summary(self, stream: DataFrame) -> DataFrame:
+        """The aggregate, with one row per value of `KEYS`."""
 
-    return upsert
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.summary(stream).writeStream.outputMode("update").foreachBatch(self._upsert)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        with overridden(self.spark, {"spark.sql.shuffle.partitions": str(self.STATE_PARTITIONS)}):
+            return super().start(*streams, **trigger)
+
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        # A stateful batch has to be computed even when it is a replay, or its state is not saved.
+        changed, keys = materialize(changed), list(self.KEYS)
+        self.table.advance(batch_id, lambda stored: stored.join(changed, keys, "left_anti").unionByName(changed))

@@ -15,24 +15,21 @@ from cohortmill.operators.deliveries import is_complete, is_load
 from cohortmill.operators.joins import broadcast_if_small, join_lookup
 from cohortmill.sources.audit_log import FAILED, MAIN_SOURCE, PARAMETERS_OK
 from cohortmill.sources.versioned import Snapshot
-from cohortmill.streaming.base import StreamJob, upsert_into
+from cohortmill.streaming.base import StreamJob, SummaryStream
 
 
-class NewestLoadStream(StreamJob):
+class NewestLoadStream(SummaryStream):
     """Keep every upstream job's newest complete delivery, and whether it has failed since."""
 
+    KEYS = ("source_id",)
     SCHEMA = """
         source_id bigint, log_id bigint, start_date timestamp_ntz, file_path string,
         last_failure timestamp_ntz, failing boolean
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.table = Snapshot(spark, f"{root}/loads", self.SCHEMA)
-
-    def writer(self, central_log: DataFrame) -> DataStreamWriter:
+    def summary(self, central_log: DataFrame) -> DataFrame:
         start, last_failure = F.col("start_date"), F.col("last_failure")
-        jobs = (
+        return (
             central_log.where(is_load())
             .groupBy("source_id")
             .agg(
@@ -42,10 +39,6 @@ class NewestLoadStream(StreamJob):
             .select("source_id", "newest.*", last_failure)
             .withColumn("failing", last_failure.isNotNull() & (start.isNull() | (start < last_failure)))
         )
-        return jobs.writeStream.outputMode("update").foreachBatch(upsert_into(self.table, ["source_id"]))
-
-    def read(self) -> DataFrame:
-        return self.table.read()
 
 
 class UnfinishedRunsStream(StreamJob):
@@ -110,30 +103,25 @@ class UnfinishedRunsStream(StreamJob):
         return F.floor(F.floor(since_epoch) / int(self.patience.total_seconds())).cast("bigint")
 
 
-class LoyaltyTriggersStream(StreamJob):
+class LoyaltyTriggersStream(SummaryStream):
     """Keep, per tenant and launch date, the segments that published statement campaigns need computed."""
 
+    KEYS = (*TENANT, "launch_date")
     SCHEMA = "tpid bigint, eapid bigint, launch_date date, campaigns bigint, segment_ids array<bigint>"
 
     def __init__(self, spark: SparkSession, root: str, layouts: MailLayouts):
         super().__init__(spark, root)
         self.layouts = layouts
-        self.table = Snapshot(spark, f"{root}/launches", self.SCHEMA)
 
-    def writer(self, campaigns: DataFrame) -> DataStreamWriter:
+    def summary(self, campaigns: DataFrame) -> DataFrame:
         reach = self.layouts.chains().groupBy(*LAYOUT).agg(F.collect_set("segment_type_id").alias("reached"))
-        launch = [*TENANT, "launch_date"]
-        launches = (
+        return (
             campaigns.where(is_statement() & is_published() & F.col("launch_date").isNotNull())
             .join(broadcast_if_small(reach), list(LAYOUT))
-            .select(*launch, F.posexplode("reached").alias("position", "segment_type_id"))
-            .groupBy(*launch)
+            .select(*self.KEYS, F.posexplode("reached").alias("position", "segment_type_id"))
+            .groupBy(*self.KEYS)
             .agg(
                 F.count_if(F.col("position") == 0).alias("campaigns"),
                 F.sort_array(F.collect_set("segment_type_id")).alias("segment_ids"),
             )
         )
-        return launches.writeStream.outputMode("update").foreachBatch(upsert_into(self.table, launch))
-
-    def read(self) -> DataFrame:
-        return self.table.read()

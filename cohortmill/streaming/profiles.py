@@ -17,7 +17,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from cohortmill.functions.profiles import RECIPIENT, SEGMENT, TENANT, has_address, has_tenant, is_active
 from cohortmill.operators.assignments import lookup_rows
 from cohortmill.operators.masks import SegmentMasks
-from cohortmill.operators.memberships import MEMBER
 from cohortmill.operators.rulebook import NO_IDS, SEGMENT_SCHEMA, Rulebook, belongs_to, one_row_per_segment
 from cohortmill.runtime import materialize
 from cohortmill.sources.schemas import conform
