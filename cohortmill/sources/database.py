@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.runtime import is_local
 from cohortmill.sources.schemas import header_of
@@ -45,25 +45,34 @@ class Database:
         return cls(spark, {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """A table, with filters pushed to the database; a numeric `split_by` column reads it in parallel."""
-        options = {"fetchsize": "10000", **self.options, "dbtable": table, "preferTimestampNTZ": "true"}
-        whole = self.spark.read.load(format="jdbc", **options)
+        """A table, with filters pushed to the database; a numeric `split_by` column reads it in parallel.
+
+        Padded headers are trimmed by the database, because Spark loses the padding in the filters that it pushes.
+        """
+        whole = self._load(dbtable=table)
+        if any(header != header.strip() for header in whole.columns):
+            trimmed = [f"{self._quoted(header)} AS {self._quoted(header.strip())}" for header in whole.columns]
+            return self.read(f"(SELECT {', '.join(trimmed)} FROM {table}) trimmed", split_by)
         if split_by is None:
             return whole
-        header = header_of(split_by, whole.columns)
-        low, high = self._bounds(table, header)
+        # Spark itself would fetch the whole column through one task to find its bounds.
+        column = self._quoted(header_of(split_by, whole.columns))
+        low, high = self._load(query=f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}").first()
         if low == high:
             return whole
-        ranges = {"partitionColumn": header, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-        return self.spark.read.load(format="jdbc", **{**options, **ranges})
+        return self._load(
+            dbtable=table, partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections
+        )
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a table, creating it if need be. Each task commits all of its rows or none."""
         rows.coalesce(self.connections).write.save(format="jdbc", mode="append", **self.options, dbtable=table)
 
-    def _bounds(self, table: str, header: str) -> Row:
-        """A column's least and greatest value. Spark would fetch the whole column through one task to find them."""
-        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.options["url"])
-        column = dialect.quoteIdentifier(header)
-        query = f"SELECT MIN({column}) AS least_value, MAX({column}) AS greatest_value FROM {table}"
-        return self.spark.read.load(format="jdbc", **self.options, query=query).first()
+    def _load(self, **source: object) -> DataFrame:
+        options = {"fetchsize": "10000", **self.options, "preferTimestampNTZ": "true", **source}
+        return self.spark.read.load(format="jdbc", **options)
+
+    def _quoted(self, header: str) -> str:
+        """A column name in this kind of database's own quotes."""
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.options["url"]).quoteIdentifier(header)
