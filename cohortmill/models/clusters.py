@@ -13,22 +13,30 @@ from cohortmill.runtime import local_frame, materialize
 
 def behaviour_clusters(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Every traveler's `cluster` and `distance` from its mean, over the standardized logarithms of the measures."""
-    points = _standardized(profiles).withColumn("features", array_to_vector(F.array(*MEASURES)))
-    if points.isEmpty():
-        return local_frame(profiles.sparkSession, [], "traveler_id bigint, cluster int, distance double")
-
-    # Idle travelers all share one point. Training on distinct points with weights is less work, and
-    # keeps such a crowd from being drawn as several of the starting centres.
-    distinct = materialize(points.groupBy(*MEASURES).count())
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01, initSteps=3, weightCol="count")
-    kmeans.setPredictionCol("cluster")
-    assigned = kmeans.fit(distinct.withColumn("features", array_to_vector(F.array(*MEASURES)))).transform(points)
-
+    assigned = _with_cluster(_standardized(profiles).withColumn("point", F.array(*MEASURES)), clusters, seed)
     means = assigned.groupBy("cluster").agg(*[F.avg(name).alias(f"mean_{name}") for name in MEASURES])
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in MEASURES))
     return assigned.join(F.broadcast(means), "cluster").select("traveler_id", "cluster", distance.alias("distance"))
 
 
+def _with_cluster(travelers: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Cluster by `point`. If there are no more points than clusters, each is a cluster of its own.
+
+    Idle travelers all share one point. Training on distinct points with weights is less work, and
+    keeps such a crowd from being drawn as several of the starting centres.
+    """
+    distinct = materialize(travelers.groupBy("point").count())
+    few = distinct.select("point").take(clusters + 1)
+    if len(few) <= clusters:
+        numbered = [(point, number) for number, (point,) in enumerate(sorted(few))]
+        own_clusters = local_frame(travelers.sparkSession, numbered, "point array<double>, cluster int")
+        return travelers.join(F.broadcast(own_clusters), "point")
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01, initSteps=3, weightCol="count")
+    features = array_to_vector(F.col("point"))
+    model = kmeans.setPredictionCol("cluster").fit(distinct.withColumn("features", features))
+    return model.transform(travelers.withColumn("features", features))
+
+
 def _standardized(profiles: DataFrame) -> DataFrame:
     peaks = with_traveler(profiles).groupBy("traveler_id").agg(*peak_values(MEASURES))
     logarithms = materialize(peaks.withColumns({name: F.log1p(name) for name in MEASURES}))

@@ -108,10 +108,12 @@ def test_scores_owe_nothing_to_the_labels_of_held_out_travelers(spark):
     profiles = profiles_of(spark, *rows, *rows[:9], profile(traveler_id=None))
     learned_from = [row for row in rows if row["bookings_12m"] > 3 and row["traveler_id"] % 5]
     held_out = [row for row in rows if row["traveler_id"] % 5 == 0]
-    first, second = (
-        dict(rows_of(propensity.lookalike_scores(profiles, frame(spark, "loyalty_profiles", members)), "traveler_id", "score"))
-        for members in (learned_from, learned_from + held_out)
-    )
+
+    def scores(members):
+        scored = propensity.lookalike_scores(profiles, frame(spark, "loyalty_profiles", members))
+        return dict(rows_of(scored, "traveler_id", "score"))
+
+    first, second = scores(learned_from), scores(learned_from + held_out)
     assert first == pytest.approx(second)
     assert sorted(first) == list(range(-5, 100))
     assert first[20] > 0.5 > first[35]
@@ -122,3 +124,8 @@ def test_models_cope_with_nothing_to_learn_from(spark):
     assert rows_of(propensity.opt_out_scores(profiles)) == [(1, False, False, 0.0), (5, False, True, 0.0)]
     assert rows_of(tiers.predicted_tiers(profiles)) == [(1, None, False, None), (5, 2, True, None)]
     assert rows_of(clusters.behaviour_clusters(profiles)) == [(1, 0, 0.0), (5, 0, 0.0)]
+
+
+def test_five_distinct_points_make_five_clusters(spark):
+    profiles = profiles_of(spark, *[profile(traveler_id=number, searches_30d=number % 5) for number in range(12)])
+    assert rows_of(clusters.behaviour_clusters(profiles), "traveler_id", "cluster") == [(n, n % 5) for n in range(12)]
