@@ -87,7 +87,7 @@ def nightly_run(
 def verified_nightly_run(
     spark: SparkSession, data_dir: str, instant: datetime = DEFAULT_INSTANT, output: str | None = None
 ) -> DataFrame:
-    """Run the whole night, then read every folder back and judge it against the central log."""
+    """Run the whole night, then read every folder back and check it against the central log."""
     deployment = _deployment(spark, data_dir, output)
     run_nightly(deployment, "prod", instant)
     return verify_lookups(deployment, "prod", instant)

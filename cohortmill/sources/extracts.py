@@ -64,7 +64,7 @@ def arriving_files(spark: SparkSession, path: str, schema: str, files_per_batch:
 
 
 def _check_layouts(spark: SparkSession, paths: Sequence[str], schema: str, allow_missing: bool) -> None:
-    """Judge each extract by the footer of one of its files."""
+    """Check each extract by the footer of one of its files."""
     with overridden(spark, ZONELESS_TIMES):
         layouts = concurrently(spark, lambda path: spark.read.parquet(path).schema, paths)
     for layout in layouts:

@@ -13,6 +13,9 @@ from tests.odd_tables import odd_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Hundreds of plans run once each on few rows, so code should be compiled quickly rather than well.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def shared_dir(tmp_path_factory):
@@ -26,8 +29,7 @@ def spark(shared_dir):
             "spark.master": "local[*]",
             "spark.checkpoint.dir": str(shared_dir),
             "spark.driver.memory": "4g",
-            # Hundreds of different plans generate more code than the JVM keeps compiled by default.
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
@@ -62,6 +64,11 @@ def odd_crosscheck(crosscheck_of, odd_dir):
     return crosscheck_of(odd_dir)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session", params=["data_dir", "odd_dir"])
 def any_dir(request):
     """The sample tables, and then the odd ones."""

@@ -86,7 +86,8 @@ def test_columns_and_jobs_agree_on_the_calendars_in_any_session_zone(spark, sess
     instants = [start + timedelta(minutes=30 * step) for start in clock_changes for step in range(150)]
 
     def calendars(utc):
-        return F.array(dates.folder_day(utc), dates.output_date(utc).cast("string"), dates.launch_date(utc).cast("string"))
+        days = [dates.folder_day(utc), dates.output_date(utc), dates.launch_date(utc)]
+        return F.array(*[day.cast("string") for day in days])
 
     with overridden(spark, {"spark.sql.session.timeZone": session_zone}):
         found = applied(spark, calendars, instants, "timestamp_ntz")

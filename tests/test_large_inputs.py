@@ -59,7 +59,8 @@ def test_plans_give_the_same_without_broadcasts_and_across_blocks(spark, odd_dir
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_is_joined_by_all_tasks(spark, events, how):
     rows = local_frame(spark, events, "key int, position int, value int")
-    lookup = local_frame(spark, [(1, "hot"), (2, "a"), (2, "b"), (4, "unused"), (None, "null")], "key int, label string")
+    labels = [(1, "hot"), (2, "a"), (2, "b"), (4, "unused"), (None, "null")]
+    lookup = local_frame(spark, labels, "key int, label string")
     joined = join_lookup(rows, lookup, ["key"], how)
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
     assert largest_share(joined) < 0.25
@@ -85,7 +86,8 @@ def test_preceding_values_reach_back_over_several_blocks(spark, events, rows_kep
         wanted[position] = seen[key][-7:]
         seen[key].append(position)
     rows = local_frame(spark, kept, "key int, position int").withColumn("value", F.col("position"))
-    assert dict(rows_of(with_preceding(rows, "key", ["position"], "value", 7, "recent"), "position", "recent")) == wanted
+    looked_back = with_preceding(rows, "key", ["position"], "value", 7, "recent")
+    assert dict(rows_of(looked_back, "position", "recent")) == wanted
 
 
 def test_components_of_a_chain_a_star_and_loose_edges_are_found_by_contraction(spark):

@@ -100,8 +100,8 @@ def deployment(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def night(spark, tmp_path_factory):
-    """A deployment in which one night has been run."""
-    deployment = deployment_in(spark, tmp_path_factory.mktemp("night"))
+    """A deployment in which one night has been run, in a folder whose name needs escaping in a URI."""
+    deployment = deployment_in(spark, tmp_path_factory.mktemp("night") / "100% né")
     run_nightly(deployment, "prod", INSTANT)
     return deployment
 
@@ -324,8 +324,11 @@ def test_the_command_line_reports_each_locale_and_fails_if_one_does(deployment,
 def test_the_command_line_lists_and_runs_plans(spark, deployment, tmp_path, capsys):
     assert main(["plans"]) == 0
     assert "newest_complete_load" in capsys.readouterr().out
-    assert main(["report", "newest_complete_load", "--tables", deployment.catalog.root, "--to", f"{tmp_path}/loads"]) == 0
+    report = ["report", "newest_complete_load", "--tables", deployment.catalog.root]
+    assert main([*report, "--to", f"{tmp_path}/loads"]) == 0
     assert spark.read.parquet(f"{tmp_path}/loads").count() == 5
+    with pytest.raises(SystemExit, match="takes no environment"):
+        main([*report, "--environment", "dev"])
 
 
 @pytest.mark.parametrize(

@@ -1,4 +1,4 @@
-"""Every plan with one right answer returns what its plain SQL statement says."""
+"""Every plan with one right answer returns what its plain SQL statement says, and none needs any rows."""
 
 import pytest
 
@@ -8,12 +8,24 @@ from tests.comparing import assert_same, expected
 
 EXACT_PLANS = [name for name, plan in PLANS.items() if statement_of(plan)]
 
+# Physical operators that pair all rows, put all rows into one task or call Python for each row.
+DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython")
+
 
 @pytest.mark.parametrize("name", EXACT_PLANS)
-def test_on_the_sample_tables(spark, data_dir, crosscheck, name):
-    assert_same(PLANS[name](spark, data_dir), expected(crosscheck, statement_of(PLANS[name])))
+def test_on_the_sample_tables(spark, data_dir, crosscheck, capsys, name):
+    result = PLANS[name](spark, data_dir)
+    assert_same(result, expected(crosscheck, statement_of(PLANS[name])))
+    result.explain()
+    physical_plan = capsys.readouterr().out
+    assert [operator for operator in DO_NOT_SCALE if operator in physical_plan] == []
 
 
 @pytest.mark.parametrize("name", EXACT_PLANS)
 def test_on_odd_rows(spark, odd_dir, odd_crosscheck, name):
     assert_same(PLANS[name](spark, odd_dir), expected(odd_crosscheck, statement_of(PLANS[name])))
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_on_empty_tables(spark, empty_dir, name):
+    assert PLANS[name](spark, empty_dir).collect() == []

@@ -54,7 +54,8 @@ def test_rules_run_across_day_folders_whose_columns_differ(spark, tmp_path):
 
 def test_padded_and_camel_case_headers_are_accepted_but_not_ambiguous_ones(spark, tmp_path):
     jobs = arrow_table("etl_config", [{"job_name": "extract"}])
-    deliver(tmp_path / "etl_config.parquet", jobs.rename_columns(["ID ", "Job_Name ", "ScheduleTimes ", "Locale", "IsFinal"]))
+    headers = ["ID ", "Job_Name ", "ScheduleTimes ", "Locale", "IsFinal"]
+    deliver(tmp_path / "etl_config.parquet", jobs.rename_columns(headers))
     table = Catalog(spark, str(tmp_path)).table("etl_config")
     assert table.columns == jobs.column_names
     assert rows_of(table, "id", "job_name") == [(1, "extract")]
@@ -66,7 +67,9 @@ def test_loading_a_day_again_replaces_it_among_accepted_and_quarantined_rows(spa
     def stored():
         return rows_of(spark.read.parquet(f"{tmp_path}/t"), "area", "extract_date", "email_address", "verdict")
 
-    delivered = profiles_of(spark, profile("a@x", day=7), profile("b@x"), profile("b at x"), profile("c@x", mer_status=0))
+    delivered = profiles_of(
+        spark, profile("a@x", day=7), profile("b@x"), profile("b at x"), profile("c@x", mer_status=0)
+    )
     first = [("accepted", feb(7), "a@x", "accepted"), ("accepted", feb(8), "b@x", "accepted")]
     for _ in range(2):
         load_extracts(delivered, f"{tmp_path}/t")
@@ -123,7 +126,8 @@ def test_a_restarted_merge_goes_on_after_the_last_merged_day(spark, tmp_path, ru
         profile("opts out", day=6, app_user=1),
         profile("opts out", day=8, app_user=1, mer_status=0),
     )
-    assert CurrentMemberships(spark, str(tmp_path)).merge(profiles.where(F.day("extract_date") == 6), rulebook) == [feb(6)]
+    first_day = profiles.where(F.day("extract_date") == 6)
+    assert CurrentMemberships(spark, str(tmp_path)).merge(first_day, rulebook) == [feb(6)]
     restarted = CurrentMemberships(spark, str(tmp_path))
     assert restarted.merge(profiles, rulebook) == [feb(8)]
     assert restarted.merge(profiles, rulebook) == []
@@ -166,7 +170,9 @@ def test_a_purge_rewrites_only_days_that_lose_rows_and_records_how_many(spark, t
 def test_a_rule_release_rewrites_only_changed_segments(spark, tmp_path):
     profiles = profiles_of(spark, profile("app", app_user=1), profile("web", app_user=0))
     before = rulebook_of(spark, *[rule(number, "app_user = 1") for number in (1, 2, 3, 4)])
-    after = rulebook_of(spark, rule(1, "[app_user] = 1"), rule(2, "app_user = 0"), rule(3, "1 = 0"), rule(5, "app_user = 1"))
+    after = rulebook_of(
+        spark, rule(1, "[app_user] = 1"), rule(2, "app_user = 0"), rule(3, "1 = 0"), rule(5, "app_user = 1")
+    )
     store = MembershipsBySegment(spark, str(tmp_path))
     store.write(profiles, before)
     unchanged = files_in(Path(store.path, "tpid=1/eapid=0/segment_type_id=1"))
