@@ -23,7 +23,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # A task's rows belong to few partitions, so it keeps a file open for each rather than sorting its
 # rows first. Beyond this number of open files Spark falls back to sorting.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+OPEN_FILES = 8
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",

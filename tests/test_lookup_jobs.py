@@ -20,7 +20,7 @@ from cohortmill import (
 )
 from cohortmill.cli import main
 from cohortmill.functions.dates import pacific_now
-from cohortmill.jobs import lookup_steps
+from cohortmill.jobs import lookup_steps, loyalty_lookup
 from cohortmill.operators.campaigns import STATEMENT_PROGRAM
 from cohortmill.plans import lookups
 from cohortmill.plans.crosscheck import statement_named
@@ -152,6 +152,15 @@ def test_loyalty_takes_all_members_but_only_the_segments_of_the_statement(night)
     ]
 
 
+def test_loyalty_runs_beyond_the_open_files_of_a_task_take_another_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loyalty_lookup, "OPEN_FILES", 1)
+    profiles = [profile(), profile(extract_path="extracts/US/es_us/2018/02/08")]
+    deployment = deployment_in(spark, tmp_path, traveler_profiles=profiles)
+    runs = run_loyalty(deployment, "prod", INSTANT, locales=["en_us", "es_us"])
+    stored = [rows_of(deployment.store.read([run.output_folder]), "locale", "segment_type_id") for run in runs]
+    assert stored == [[("en_us", "3")], [("es_us", "3")]]
+
+
 def test_without_a_statement_loyalty_logs_an_empty_run(night):
     assert steps_of(night, "de_de", "Segments_loyalty") == [
         (3, 2, 1, "process completed", " ", 0, "segmentLookUpLoyalty/DE/de_de/prod/2018-02-09")
