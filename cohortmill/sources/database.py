@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortmill.runtime import is_local
+from cohortmill.runtime import fresh_folder, is_local
 from cohortmill.sources.schemas import header_of
 
 SETTINGS_PREFIX = "spark.cohortmill.jdbc."
@@ -38,11 +38,13 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """An empty in-memory database for trying things out. Only this process sees it."""
+        """An empty database for trying things out in a local session. Only this process sees it."""
         if not is_local(spark):
             raise RuntimeError(f"executors cannot share an embedded database; set {SETTINGS_PREFIX}url")
         spark.sparkContext.setSystemProperty("derby.stream.error.file", os.devnull)
-        return cls(spark, {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
+        folder = urlparse(fresh_folder(spark, "database"))
+        storage = "directory" if folder.scheme in ("", "file") else "memory"
+        return cls(spark, {"url": f"jdbc:derby:{storage}:{folder.path};create=true"})
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """A table, with filters pushed to the database; a numeric `split_by` column reads it in parallel.
