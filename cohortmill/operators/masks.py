@@ -7,17 +7,28 @@ address is a `bit_or` that Spark completes largely before the shuffle, however h
 
 from __future__ import annotations
 
-from collections.abc import Container, Sequence
+from collections.abc import Callable, Container, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.bitsets import WORD_BITS, Bitsets
 from cohortmill.functions.profiles import RECIPIENT, SEGMENT, TENANT, has_address, has_tenant, is_active
-from cohortmill.operators.rulebook import NO_IDS, SEGMENT_SCHEMA, Rulebook, Segment, evaluate_by_tenant
+from cohortmill.operators.rulebook import (
+    NO_IDS,
+    SEGMENT_SCHEMA,
+    Rulebook,
+    Segment,
+    evaluate_by_tenant,
+    one_row_per_segment,
+)
 from cohortmill.runtime import local_frame
 
+# Masks of up to this many bits are decoded by straight-line code, which is fastest. For wider ones
+# that code would outgrow what the JVM compiles, so they are decoded by a loop over the bits.
+NARROW_BITS = 96
+
 
 class SegmentMasks(Bitsets):
     """Masks in which bit `n` stands for a tenant's `n`-th smallest segment id.
@@ -72,28 +83,37 @@ class SegmentMasks(Bitsets):
         joined = segments.join(self.bits.drop("position"), list(SEGMENT), "left")
         return joined.withColumn("bit", self.or_empty(F.col("bit")))
 
-    def unfold(self, rows: DataFrame, mask: Column | None = None) -> DataFrame:
-        """One row per segment in the mask, with its `segment_type_id` and `bit`."""
+    def unfold(self, rows: DataFrame) -> DataFrame:
+        """One row per segment in the `mask`, with its `segment_type_id` and `bit`."""
+        if self.capacity > NARROW_BITS:
+            return self.with_bit(one_row_per_segment(self.with_ids(rows)))
         candidates = rows.join(self.bits.drop("position"), list(TENANT))
-        return candidates.where(self.overlap(F.col("mask") if mask is None else mask, F.col("bit")))
+        return candidates.where(self.overlap(F.col("mask"), F.col("bit")))
 
     def with_ids(self, rows: DataFrame, mask: str = "mask", name: str = "segment_ids") -> DataFrame:
-        """Add the ascending segment ids that a mask column stands for, looked up a byte at a time."""
+        """Add the ascending segment ids that a mask column stands for."""
+        id_lists, ids = self._bit_by_bit(mask) if self.capacity > NARROW_BITS else self._byte_by_byte(mask)
+        return rows.join(id_lists, list(TENANT), "left").select(*rows.columns, F.expr(ids).alias(name))
+
+    def _byte_by_byte(self, mask: str) -> tuple[DataFrame, str]:
+        """The ids that each value of each byte stands for, and SQL that looks up a mask's bytes in them."""
         pieces = []
         for index, position in enumerate(range(0, self.capacity, 8)):
             byte = f"int(shiftright({mask}.{self.words[position // WORD_BITS]}, {position % WORD_BITS}) & 255)"
-            pieces.append(f"coalesce(get(ids_by_byte, {256 * index} + {byte}), {NO_IDS})")
-        joined = rows.join(self._ids_by_byte, list(TENANT), "left")
-        return joined.select(*rows.columns, F.expr(f"concat({', '.join(pieces)})").alias(name))
-
-    @cached_property
-    def _ids_by_byte(self) -> DataFrame:
-        """Per tenant, the ids that each value of each byte stands for: at most 32 short lists a segment."""
-        rows = [
-            (*tenant, [ids for start in range(0, len(tests), 8) for ids in _subsets([*tests][start : start + 8])])
-            for tenant, tests in self.rulebook.conditions.items()
-        ]
-        schema = "tpid bigint, eapid bigint, ids_by_byte array<array<bigint>>"
+            pieces.append(f"coalesce(get(id_lists, {256 * index} + {byte}), {NO_IDS})")
+        by_byte_value = self._id_lists(lambda ids: [subset for byte in _chunks(ids, 8) for subset in _subsets(byte)])
+        return by_byte_value, f"concat({', '.join(pieces)})"
+
+    def _bit_by_bit(self, mask: str) -> tuple[DataFrame, str]:
+        """The ids of each word, and SQL that keeps those whose bit is set."""
+        words = ", ".join(f"{mask}.{word}" for word in self.words)
+        kept = f"(word, ids) -> IF(word = 0, {NO_IDS}, filter(ids, (id, n) -> getbit(word, n) = 1))"
+        ids = f"coalesce(flatten(zip_with(array({words}), id_lists, {kept})), {NO_IDS})"
+        return self._id_lists(lambda ids: _chunks(ids, WORD_BITS)), ids
+
+    def _id_lists(self, arrange: Callable[[list[int]], list[list[int]]]) -> DataFrame:
+        rows = [(*tenant, arrange(list(conditions))) for tenant, conditions in self.rulebook.conditions.items()]
+        schema = "tpid bigint, eapid bigint, id_lists array<array<bigint>>"
         return F.broadcast(local_frame(self.rulebook.spark, rows, schema))
 
     def _united(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -108,6 +128,10 @@ class SegmentMasks(Bitsets):
         return f"named_struct({', '.join(fields)})"
 
 
+def _chunks(ids: list[int], size: int) -> list[list[int]]:
+    return [ids[start : start + size] for start in range(0, len(ids), size)]
+
+
 def _subsets(ids: Sequence[int]) -> list[list[int]]:
     """All subsets, each at the index whose binary digits say which of the ids it has."""
     return [[id_ for bit, id_ in enumerate(ids) if value >> bit & 1] for value in range(2 ** len(ids))]

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from cohortmill.operators import masks
 from cohortmill.operators.components import connected_components
 from cohortmill.operators.itemsets import frequent_sets
 from cohortmill.operators.joins import join_lookup
@@ -56,6 +57,14 @@ def test_plans_give_the_same_without_broadcasts_and_across_blocks(spark, odd_dir
     assert_same(PLANS[name](spark, odd_dir), expected(odd_crosscheck, statement_of(PLANS[name])))
 
 
+@pytest.mark.parametrize(
+    "name", ["address_segment_sets", "segment_membership_changes", "segment_retention", "segment_sizes"]
+)
+def test_plans_give_the_same_when_masks_count_as_wide(spark, odd_dir, odd_crosscheck, monkeypatch, name):
+    monkeypatch.setattr(masks, "NARROW_BITS", 0)
+    assert_same(PLANS[name](spark, odd_dir), expected(odd_crosscheck, statement_of(PLANS[name])))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_is_joined_by_all_tasks(spark, events, how):
     rows = local_frame(spark, events, "key int, position int, value int")
