@@ -16,6 +16,7 @@ from cohortmill.jobs.verification import SOUND, verify_lookups
 from cohortmill.operators.deliveries import MAIN_BRAND
 from cohortmill.plans.index import PLANS
 from cohortmill.runtime import build_session
+from cohortmill.sources import schemas
 from cohortmill.sources.audit_log import AuditTrail
 from cohortmill.sources.catalog import ENVIRONMENTS, Catalog
 from cohortmill.sources.database import SETTINGS_PREFIX, Database
@@ -79,6 +80,7 @@ def _add_deployment_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--tables", required=True, help="the folder of the Parquet tables")
     command.add_argument("--output", required=True, help="the folder for lookups, logs and rejected rules")
     command.add_argument("--extract-root", help="read delivered profile folders below this folder")
+    command.add_argument("--profile-schema", default=schemas.PROFILE, help="the profile columns, as 'name type, ...'")
     command.add_argument("--brand", default=MAIN_BRAND, help="the brand whose process ids are used")
     command.add_argument(
         "--database", action="store_true", help=f"read all but the profiles from the database of {SETTINGS_PREFIX}*"
@@ -99,6 +101,7 @@ def _deployment(spark: SparkSession, arguments: argparse.Namespace) -> Deploymen
         database=database if arguments.database else None,
         names=dict(arguments.table),
         extract_root=arguments.extract_root,
+        profile_schema=arguments.profile_schema,
     )
     audit_trail = AuditTrail.in_database(database, *arguments.log_tables) if arguments.log_tables else None
     return Deployment(catalog, arguments.output, audit_trail, arguments.brand)

@@ -24,7 +24,7 @@ def verify_lookups(deployment: Deployment, environment: str, instant: datetime)
     A folder's `verdict` is the first that applies: 'unlogged' if no run reports it, 'missing' if
     rows were reported but it is absent or half-written, 'count_differs' from the latest report,
     'malformed' if it has `faulty_rows`, and otherwise 'sound'. A skipped loyalty run reports no
-    rows and leaves no folder, which is sound.
+    rows and leaves no folder, which is sound. A locale that failed before writing is not listed.
     """
     deployment, day = deployment.in_environment(environment), RunDates.at(instant).output_date
     areas = (MAIN_AREA, LOYALTY_AREA)

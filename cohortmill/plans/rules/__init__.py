@@ -14,13 +14,14 @@ from cohortmill.sources.catalog import Catalog
 
 def rule_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A verdict on every rule of prod and dev; the invalid ones are also stored, with text and reason."""
-    prod, dev = (
-        rule_reports.verdicts_on_rules(Catalog(spark, data_dir, environment).table("segment_definition")).withColumn(
-            "environment", F.lit(environment)
-        )
-        for environment in ("prod", "dev")
-    )
-    verdicts = prod.unionByName(dev)
+    catalog = Catalog(spark, data_dir)
+    schema = catalog.confirmed_profile_schema()
+
+    def verdicts_in(environment: str) -> DataFrame:
+        definitions = catalog.in_environment(environment).table("segment_definition")
+        return rule_reports.verdicts_on_rules(definitions, schema).withColumn("environment", F.lit(environment))
+
+    verdicts = verdicts_in("prod").unionByName(verdicts_in("dev"))
     rejected_folder = f"{output or fresh_folder(spark, 'rules')}/rejected_rules"
     verdicts.where(F.col("verdict") == "invalid").write.parquet(rejected_folder, mode="overwrite")
     return verdicts.select("environment", "rule_id", "verdict", "reason")
@@ -28,7 +29,8 @@ def rule_validation(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def rule_compile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rules as runnable conditions, with the profile columns that each one needs."""
-    return rule_reports.compiled_rules(Catalog(spark, data_dir).table("segment_definition"))
+    catalog = Catalog(spark, data_dir)
+    return rule_reports.compiled_rules(catalog.table("segment_definition"), catalog.confirmed_profile_schema())
 
 
 def profile_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

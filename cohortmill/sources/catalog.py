@@ -59,6 +59,11 @@ class Catalog:
         """The daily profile extracts of all markets."""
         return read_extracts(self.spark, [self._path("traveler_profiles")], self.schema("traveler_profiles"))
 
+    def confirmed_profile_schema(self) -> str:
+        """The columns that rules may use, once the daily extracts have been found to hold them. No row is read."""
+        self.profiles()
+        return self.profile_schema
+
     def extracts(self, folders: Sequence[str]) -> DataFrame:
         """The profile rows that were delivered in the given folders, with their `extract_path`."""
         if self.extract_root:

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -330,6 +331,16 @@ def test_the_command_line_reports_each_locale_and_fails_if_one_does(deployment,
     ]
 
 
+def test_rules_may_use_further_columns_once_they_are_declared(deployment, capsys):
+    extract = f"{deployment.catalog.root}/traveler_profiles.parquet"
+    rows = pq.read_table(extract)
+    pq.write_table(rows.append_column("miles", [[1] * len(rows)]), extract)
+    places = ["--tables", deployment.catalog.root, "--output", deployment.output_root]
+    night = ["--environment", "prod", "--instant", INSTANT.isoformat(), "--locale", "en_us"]
+    assert main(["segments", *places, *night, "--profile-schema", f"{schemas.PROFILE}, miles bigint"]) == 0
+    assert capsys.readouterr().out == f"{US_FOLDER}\twritten\t6\n"
+
+
 def test_the_command_line_lists_and_runs_plans(spark, deployment, tmp_path, capsys):
     assert main(["plans"]) == 0
     assert "newest_complete_load" in capsys.readouterr().out
