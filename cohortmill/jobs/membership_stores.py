@@ -19,13 +19,16 @@ from cohortmill.operators.joins import broadcast_if_small
 from cohortmill.operators.memberships import MEMBER, daily_members, membership_changes
 from cohortmill.operators.rulebook import SEGMENT_SCHEMA, Rulebook, Segment
 from cohortmill.operators.sketches import address_sketches
-from cohortmill.runtime import collect_bounded, local_frame
+from cohortmill.runtime import collect_bounded, local_frame, overridden
 from cohortmill.sources.audit_log import ParquetLog
 from cohortmill.sources.partitions import replace_partitions
 
 MEMBERSHIP_SCHEMA = f"extract_date date, {SEGMENT_SCHEMA}, email_address string"
 PURGE_SCHEMA = "extract_date date, deleted_rows bigint"
 
+# A folder per segment takes longer to write than its bytes suggest, so Spark should not merge small tasks.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 class MembershipsByDay:
     """One folder of memberships per day, from which opted-out addresses are purged."""
@@ -86,7 +89,8 @@ class MembershipsBySegment:
     def _replace(self, profiles: DataFrame, rulebook: Rulebook, segments: Iterable[Segment], refreshed: bool) -> None:
         # Rebalancing gives a small segment one file and splits a large one over many tasks.
         members = daily_members(profiles, rulebook).hint("rebalance", *SEGMENT)
-        replace_partitions(members.withColumn("refreshed", F.lit(refreshed)), self.path, SEGMENT, segments)
+        with overridden(self.spark, SMALL_TASKS):
+            replace_partitions(members.withColumn("refreshed", F.lit(refreshed)), self.path, SEGMENT, segments)
 
 
 def publish_changes(profiles: DataFrame, rulebook: Rulebook, path: str) -> DataFrame:
