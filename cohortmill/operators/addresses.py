@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.functions.id_lists import join_ids
 from cohortmill.functions.profiles import folded_address, has_address, is_active, is_opted_out
 from cohortmill.operators.components import connected_components
 from cohortmill.operators.joins import join_lookup
-from cohortmill.operators.masks import SegmentMasks
 from cohortmill.operators.rulebook import Rulebook
 from cohortmill.runtime import materialize
 
@@ -17,14 +17,14 @@ def shared_addresses(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
     """Addresses with several rows in one extract folder, and how far those rows disagree.
 
     An address's rows are first grouped by traveler and by set of segments, which spreads a
-    placeholder over all tasks. Counting those groups then gives both distinct counts.
+    placeholder over all tasks. Counting those groups then gives both distinct counts. A folder may
+    hold rows of several tenants, so sets are compared by their ids rather than as masks.
     """
     address = ["extract_path", "email_address"]
     by_traveler = F.grouping("traveler_id") == 0
     groups = (
-        SegmentMasks(rulebook)
-        .attach(profiles.where(has_address()))
-        .withColumn("segment_set", F.when(is_active(), F.col("mask")))
+        rulebook.assign(profiles.where(has_address()))
+        .withColumn("segment_set", F.when(is_active(), join_ids(F.col("segment_ids"))))
         .groupingSets([[*address, "traveler_id"], [*address, "segment_set"]], *address, "traveler_id", "segment_set")
         .agg(F.when(by_traveler, F.count("*")).alias("rows"), F.when(~by_traveler, F.count("*")).alias("set_rows"))
     )

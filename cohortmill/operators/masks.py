@@ -33,7 +33,8 @@ NARROW_BITS = 96
 class SegmentMasks(Bitsets):
     """Masks in which bit `n` stands for a tenant's `n`-th smallest segment id.
 
-    The meaning of a bit depends on the rule book, so masks are never stored beyond a job.
+    The meaning of a bit depends on the tenant and the rule book, so masks are never compared across
+    tenants or stored beyond a job.
     """
 
     def __init__(self, rulebook: Rulebook):

@@ -97,6 +97,14 @@ def test_a_membership_ends_with_its_attribute_its_consent_or_its_row(spark, rule
     assert rows_of(periods, "valid_from", "valid_to") == [(feb(1), feb(5)), (feb(6), None)]
 
 
+def test_rows_of_two_tenants_in_one_folder_agree_only_if_their_segment_ids_do(spark):
+    rulebook = rulebook_of(spark, *RULES, rule(BOOK, "bookings_12m > 0", tpid=2))
+    foreign = [profile(address, tpid=2, bookings_12m=1) for address in ("ann", "bob")]
+    rows = profiles_of(spark, profile("ann", bookings_12m=1), profile("bob", app_user=1), *foreign)
+    shared = addresses.shared_addresses(rows, rulebook)
+    assert rows_of(shared, "email_address", "segment_sets") == [("ann", 1), ("bob", 2)]
+
+
 def test_travelers_are_grouped_through_handed_on_addresses_but_not_through_empty_ones(spark):
     uses = [(3, "a"), (2, " A "), (2, "b"), (7, "B"), (8, ""), (9, " "), (9, "c")]
     accounts = profiles_of(spark, *[profile(address, traveler_id=traveler) for traveler, address in uses])
