@@ -1,39 +1,68 @@
-"""Joins to a computed table that is broadcast only if a count has shown it to be small."""
+"""Joins to a computed table that is broadcast only if it has been measured and found small."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from cohortmill.runtime import materialize
 
 BROADCAST_ROWS_SETTING = "spark.cohortmill.broadcastRows"
 BROADCAST_ROWS = 200_000
+# Texts and lists count as well: a small table holds at most so many bytes of them per permitted row.
+BYTES_PER_ROW = 128
 SALTS = 1024
 
 
+class Lookup:
+    """A table with few rows per key, computed once and measured, for any number of joins."""
+
+    def __init__(self, table: DataFrame):
+        self.table = materialize(table)
+        self.rows, content_bytes = self.table.agg(F.count("*"), F.sum(_content_bytes(self.table))).first()
+        limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+        self.is_small = self.rows <= limit and (content_bytes or 0) <= limit * BYTES_PER_ROW
+
+    def hinted(self) -> DataFrame:
+        """The table for joins without hot keys: broadcast if small, merged otherwise."""
+        return F.broadcast(self.table) if self.is_small else self.table.hint("merge")
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", salt: Column | None = None) -> DataFrame:
+        """Inner or left join of `rows` to the table, without a task for any hot key.
+
+        Unless the table is broadcast, the rows are salted, by default by their content, so they should
+        be distinct. A table row is copied to those salts only that occur with its key: a hot key
+        spreads over all salts while a rare one costs one copy.
+        """
+        if self.is_small:
+            return rows.join(self.hinted(), list(keys), how)
+        name = unused_name(rows, "_salt")
+        salt = F.xxhash64(*rows.columns) if salt is None else F.xxhash64(salt)
+        salted = materialize(rows.withColumn(name, F.pmod(salt, F.lit(SALTS))))
+        copies = salted.select(*keys, name).distinct().join(self.hinted(), list(keys))
+        return salted.join(copies.hint("merge"), [*keys, name], how).drop(name)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a narrow table once, for joins without hot keys: broadcast if small, merged otherwise."""
-    lookup = materialize(lookup)
-    return F.broadcast(lookup) if _is_small(lookup) else lookup.hint("merge")
+    return Lookup(lookup).hinted()
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join to a narrow table with few rows per key, without a task for any hot key.
-
-    The lookup is computed once and counted, and broadcast if it is small. Otherwise the rows are
-    salted by their content, so they should be distinct, and a lookup row is copied to those salts
-    only that occur with its key: a hot key spreads over all salts while a rare one costs one copy.
-    """
-    lookup = materialize(lookup)
-    if _is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = materialize(rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS))))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), list(keys))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _is_small(lookup: DataFrame) -> bool:
-    return lookup.count() <= int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+    return Lookup(lookup).join(rows, keys, how)
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """A name for a working column that none of the frame's own columns has."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _content_bytes(table: DataFrame) -> Column:
+    unbounded = (StringType, BinaryType, ArrayType, MapType, StructType)
+    columns = [table[field.name] for field in table.schema if isinstance(field.dataType, unbounded)]
+    return F.octet_length(F.concat_ws("", *[column.cast("string") for column in columns]))
