@@ -7,38 +7,33 @@ any graph, a long chain too, in a logarithmic number of passes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.operators.joins import join_lookup
+from cohortmill.operators.joins import Lookup, join_lookup
 from cohortmill.runtime import materialize
 
-LAST_PASS_EDGES = 100_000
+EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, last_pass_edges: int = LAST_PASS_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` that the edges (`a`, `b`) link to another to `component`, its smallest node.
 
-    Once the graph has been counted at no more than `last_pass_edges`, one task contracts what is
-    left, which saves a tail of nearly empty passes.
+    Nodes may be of any type that can be ordered. The graph is contracted until no edge is left.
     """
     passes = []
-    edges = _simplified(edges)
-    while edges.count() > last_pass_edges:
+    edges, remaining = _simplified(edges)
+    while remaining:
         # An order serves two passes: the first gives a hub its leader, the second folds the spokes in.
-        leaders = materialize(_leaders(edges, seed=len(passes) // 2))
-        passes.append(leaders)
-        for end in ("a", "b"):
-            edges = join_lookup(edges, leaders.toDF(end, f"new_{end}"), [end])
-        edges = _simplified(edges.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
-
-    labels = _contract_rest(edges)
-    if not passes:
-        return labels.toDF("node", "component")
+        tasks = _tasks(edges, remaining)
+        leaders = Lookup(_leaders(edges.coalesce(tasks), seed=len(passes) // 2).coalesce(tasks))
+        passes.append(leaders.table)
+        for end, other in (("a", "b"), ("b", "a")):
+            edges = leaders.join(edges.withColumnRenamed(end, "node"), ["node"])
+            edges = edges.select(F.col("leader").alias(end), other)
+        edges, remaining = _simplified(edges, tasks)
+
+    labels = passes.pop() if passes else edges.toDF("node", "leader")
     for leaders in reversed(passes):
         joined = join_lookup(leaders, labels.toDF("leader", "final"), ["leader"], "left")
         labels = joined.select("node", F.coalesce("final", "leader").alias("leader"))
@@ -47,9 +42,16 @@ def connected_components(edges: DataFrame, last_pass_edges: int = LAST_PASS_EDGE
     return join_lookup(labels, smallest, ["leader"]).select("node", "component")
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _tasks(edges: DataFrame, count: int) -> int:
+    """The graph shrinks quickly, and the number of tasks shrinks with it, down to one per core."""
+    return max(edges.sparkSession.sparkContext.defaultParallelism, count // EDGES_PER_TASK)
+
+
+def _simplified(edges: DataFrame, tasks: int | None = None) -> tuple[DataFrame, int]:
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    distinct = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    stored = materialize(distinct.coalesce(tasks) if tasks else distinct)
+    return stored, stored.count()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -58,20 +60,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.explode(F.array("a", "b")).alias("node"), F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("offer")
     )
     return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64("offer", F.lit(seed))).alias("leader"))
-
-
-def _contract_rest(edges: DataFrame) -> DataFrame:
-    """Lead every node of a graph of checked size to the smallest node that it is connected with."""
-
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = np.concatenate([np.empty(0, np.int64), *[batch.to_numpy(np.int64).ravel() for batch in batches]])
-        nodes, indexes = np.unique(ends, return_inverse=True)
-        a, b = indexes[0::2], indexes[1::2]
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "leader": nodes[root]})
-
-    return materialize(edges.coalesce(1).mapInPandas(contract, "node bigint, leader bigint"))

@@ -104,7 +104,7 @@ def test_components_of_a_chain_a_star_and_loose_edges_are_found_by_contraction(s
     chain, star, loose = nodes[:60], nodes[60:120], nodes[120:]
     groups = [chain, star, *zip(loose[0::2], loose[1::2], strict=True)]
     edges = [*zip(chain, chain[1:], strict=False), *[(spoke, star[0]) for spoke in star], *groups[2:], groups[2][::-1]]
-    found = connected_components(local_frame(spark, edges, "a bigint, b bigint"), last_pass_edges=10)
+    found = connected_components(local_frame(spark, edges, "a bigint, b bigint"))
     assert rows_of(found) == sorted((node, min(group)) for group in groups for node in group)
 
 
