@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmill.llm.chat import rotate_perspectives
+from cohortmill.llm.class_lm import ClassBigramModel
 from cohortmill.llm.decontamination import flag_contamination
 from cohortmill.llm.jaccard import link_similar
 from cohortmill.llm.line_templates import LineTemplates
 from cohortmill.llm.mixing import Mixture, cyclic_weights
+from cohortmill.llm.pii import replace_personal_data
 from cohortmill.llm.quality import SubwordClassifier
+from cohortmill.llm.vectors import audit_recall, link_vectors
+from cohortmill.llm.warc import read_records, resolve_revisits, write_archives
+from cohortmill.runtime import fresh_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+SURROGATE_KEY_SETTING = "spark.cohortmill.llm.surrogateSecret"
+# Anyone can test guesses against stand-ins made with this key, so it is good for trying things out only.
+PUBLIC_SURROGATE_KEY = "not a secret"
+CHAT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,11 +47,43 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_mixture(read_table(spark, data_dir, "documents")).plan()
 
 
+def texts_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with its personal data replaced by stand-ins, under the key in `SURROGATE_KEY_SETTING`."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages as web archives, and list the records as they are read back."""
+    folder = output_dir or fresh_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    return resolve_revisits(read_records(spark, folder).drop("payload")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_segments", "problem"
+    )
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents linked by sharing 80 percent of their five-word shingles."""
     return link_similar(read_table(spark, data_dir, "documents"))
 
 
+def chat_perspectives(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each conversation from each speaker's point of view, as text and as tokens with a loss mask."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], CHAT_VOCABULARY)
+    return rotate_perspectives(read_table(spark, data_dir, "conversations"), vocabulary)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is under a class-based model of the six sevenths that are not held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
+    model = ClassBigramModel.fit(docs.where(~held_out))
+    return (
+        model.score(docs)
+        .withColumns({"held_out": held_out, "train_tokens": F.lit(model.train_tokens).cast("bigint")})
+        .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is of good quality, and whether its label was held out of training."""
     docs = read_table(spark, data_dir, "documents")
@@ -57,6 +101,13 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return LineTemplates.mine(docs).strip(docs)
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of vectors linked by a cosine of 0.98 within a label, and the audited `recall` of the search."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    linked = link_vectors(embeddings)
+    return linked.withColumn("recall", F.lit(audit_recall(embeddings, linked)))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
