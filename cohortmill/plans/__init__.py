@@ -3,5 +3,5 @@
 A plan binds tables to an operator or a job. Plans that store something take an `output` folder and
 otherwise use a new one inside `spark.checkpoint.dir`. A `.sql` file with a plan's name states the same
 result in plain SQL, and the other `.sql` files state the exact figures behind estimates, models and
-logs; see `crosscheck`.
+logs. The tests run them in DuckDB.
 """

@@ -1,5 +1,5 @@
 -- Terms that the statements beside the plans build on. The lists of valid rule texts and of the
--- conditions that they stand for are filled in by crosscheck.py.
+-- conditions that they stand for are filled in by tests/crosscheck.py.
 WITH rule_rows AS (
     SELECT environment, id AS rule_id, tpid, eapid, segment_type_id, segment_criteria, segment_deleted_flag,
            regexp_replace(translate(segment_criteria, '[]', ''), '\bmember_tier_id\b', 'e_member_tier_id', 'g') AS predicate,

@@ -33,6 +33,9 @@ TABLES = {
     "segment_definition": """
         id bigint, tpid bigint, eapid bigint, segment_type_id bigint, segment_criteria string,
         segment_deleted_flag int""",
+    "segment_rule_history": """
+        edit_id bigint, rule_id bigint, tpid bigint, eapid bigint, segment_type_id bigint,
+        segment_criteria string, segment_deleted_flag int, effective_at timestamp_ntz""",
     "campaign_definition": """
         id bigint, tpid bigint, eapid bigint, locale string, program_type string, launch_date date,
         template_id bigint, status string""",

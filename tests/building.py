@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortmill.operators.rulebook import Rulebook
-from cohortmill.plans.crosscheck import TABLES
+from tests.crosscheck import TABLES
 from cohortmill.sources import schemas
 
 SCHEMAS = schemas.TABLES | {
@@ -41,7 +41,7 @@ def rule(segment_id: int | None, criteria: str | None, **values: object) -> dict
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of one of the tables; ids count up from 1 and other columns are null where they are left out."""
-    numbered = [{"id": number, "log_id": number, **row} for number, row in enumerate(rows, start=1)]
+    numbered = [dict.fromkeys(["id", "log_id", "edit_id"], number) | row for number, row in enumerate(rows, start=1)]
     return pa.Table.from_pylist(numbered, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
 
 

@@ -7,7 +7,7 @@ import math
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortmill.plans.crosscheck import Crosscheck
+from tests.crosscheck import Crosscheck
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

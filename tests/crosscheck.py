@@ -15,11 +15,14 @@ from types import FunctionType, ModuleType
 
 import duckdb
 
+from cohortmill import plans
+
 TABLES = (
     "traveler_profiles",
     "loyalty_profiles",
     "segment_definition",
     "segment_definition_dev",
+    "segment_rule_history",
     "campaign_definition",
     "template_definition",
     "segment_module",
@@ -32,7 +35,7 @@ TABLES = (
 
 RULE_TEXTS_SQL = r"""
 SELECT DISTINCT regexp_replace(translate(segment_criteria, '[]', ''), '\bmember_tier_id\b', 'e_member_tier_id', 'g')
-FROM (FROM segment_definition UNION ALL FROM segment_definition_dev)
+FROM (FROM segment_definition UNION ALL FROM segment_definition_dev UNION ALL BY NAME FROM segment_rule_history)
 WHERE segment_criteria IS NOT NULL
 ORDER BY 1
 """
@@ -74,7 +77,7 @@ class Crosscheck:
             valid = [text for text in texts if self._is_valid(text, table)]
             values[f"{name}_texts"] = f"[{', '.join(map(_literal, valid))}]::VARCHAR[]"
             values[f"{name}_conditions"] = f"[{', '.join(map(self._lenient, valid))}]::BOOLEAN[]"
-        return Template(Path(__file__).with_name("terms.sql").read_text(encoding="utf-8")).substitute(values)
+        return Template(statement_named(plans, "terms")).substitute(values)
 
     @cached_property
     def _text_columns(self) -> str:

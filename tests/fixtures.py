@@ -6,9 +6,9 @@ from functools import cache
 import pytest
 
 from cohortmill.operators.joins import BROADCAST_ROWS_SETTING
-from cohortmill.plans.crosscheck import Crosscheck
 from cohortmill.runtime import build_session, overridden
 from tests.building import write_tables
+from tests.crosscheck import Crosscheck
 from tests.odd_tables import odd_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -26,7 +26,7 @@ def shared_dir(tmp_path_factory):
 def spark(shared_dir):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": os.environ.get("TEST_SPARK_MASTER", "local[*]"),
             "spark.checkpoint.dir": str(shared_dir),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
@@ -41,6 +41,8 @@ def spark(shared_dir):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -90,3 +92,18 @@ def as_if_large(spark):
     }
     with overridden(spark, settings):
         yield
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The physical plan of every frame that is checkpointed or written during a test."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+
+    def noted(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return frame
+
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: checkpoint(noted(frame)))
+    monkeypatch.setattr(frame_type, "write", property(lambda frame: write(noted(frame))))
+    return plans

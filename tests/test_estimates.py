@@ -9,9 +9,9 @@ import pytest
 from cohortmill.operators.holdout import holdout_split
 from cohortmill.operators.rule_reports import preview_shares
 from cohortmill.plans import estimates, memberships
-from cohortmill.plans.crosscheck import statement_named
 from cohortmill.plans.inputs import profiles_and_rules
 from tests.comparing import expected_rows, rows_of
+from tests.crosscheck import statement_named
 
 
 def exact(crosscheck, name):

@@ -11,11 +11,11 @@ from cohortmill.operators.components import connected_components
 from cohortmill.operators.itemsets import frequent_sets
 from cohortmill.operators.joins import join_lookup
 from cohortmill.operators.sequences import carry_forward, with_preceding
-from cohortmill.plans.crosscheck import statement_of
 from cohortmill.plans.index import PLANS
 from cohortmill.plans.inputs import profiles_and_rules
 from cohortmill.runtime import local_frame
 from tests.comparing import assert_same, expected, rows_of
+from tests.crosscheck import statement_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

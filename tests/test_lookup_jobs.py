@@ -24,11 +24,11 @@ from cohortmill.functions.dates import pacific_now
 from cohortmill.jobs import lookup_steps, loyalty_lookup
 from cohortmill.operators.campaigns import STATEMENT_PROGRAM
 from cohortmill.plans import lookups
-from cohortmill.plans.crosscheck import statement_named
 from cohortmill.runtime import local_frame
 from cohortmill.sources import schemas
 from tests.building import arrow_table, deliver, feb, files_in, frame, profile, rule, write_tables
 from tests.comparing import expected_rows, rows_of
+from tests.crosscheck import statement_named
 
 INSTANT = datetime(2018, 2, 8, 20, tzinfo=timezone.utc)
 US_FOLDER = "segmentLookUp/US/en_us/prod/2018-02-09"

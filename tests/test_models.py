@@ -8,10 +8,10 @@ from cohortmill.models import clusters, propensity, tiers
 from cohortmill.models.features import FEATURES, MEASURES
 from cohortmill.operators.rule_checks import find_faults
 from cohortmill.plans import learned
-from cohortmill.plans.crosscheck import statement_named
 from cohortmill.sources import schemas
 from tests.building import frame, profile, profiles_of
 from tests.comparing import expected, rows_of
+from tests.crosscheck import statement_named
 
 
 def facts(crosscheck, name):

@@ -2,9 +2,9 @@
 
 import pytest
 
-from cohortmill.plans.crosscheck import statement_of
 from cohortmill.plans.index import PLANS
 from tests.comparing import assert_same, expected
+from tests.crosscheck import statement_of
 
 EXACT_PLANS = [name for name, plan in PLANS.items() if statement_of(plan)]
 

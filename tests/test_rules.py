@@ -10,11 +10,11 @@ from cohortmill.operators.assignments import lookup_rows, profile_sets
 from cohortmill.operators.masks import SegmentMasks
 from cohortmill.operators.rule_reports import verdicts_on_rules
 from cohortmill.plans import rules as rule_plans
-from cohortmill.plans.crosscheck import statement_named
 from cohortmill.plans.inputs import profiles_and_rules
 from cohortmill.runtime import overridden
 from tests.building import frame, profile, profiles_of, rule, rulebook_of
 from tests.comparing import expected_rows, rows_of
+from tests.crosscheck import statement_named
 
 # Faulty and hostile rule texts, made up for the tests, with a part of the reason given for each.
 FAULTY = {

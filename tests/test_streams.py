@@ -8,10 +8,10 @@ import pytest
 
 from cohortmill import Catalog
 from cohortmill.plans import streams
-from cohortmill.plans.crosscheck import TABLES, statement_named, statement_of
 from cohortmill.streaming.rule_reload import ReloadingLookupStream
 from tests.building import arrow_table, deliver, frame, profile, rule
 from tests.comparing import assert_same, expected, expected_rows, rows_of
+from tests.crosscheck import TABLES, statement_named, statement_of
 
 STREAMED = {
     streams.stream_segment_lookup: ["traveler_profiles"],
