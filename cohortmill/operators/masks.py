@@ -15,14 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.bitsets import WORD_BITS, Bitsets
 from cohortmill.functions.profiles import RECIPIENT, SEGMENT, TENANT, has_address, has_tenant, is_active
-from cohortmill.operators.rulebook import (
-    NO_IDS,
-    SEGMENT_SCHEMA,
-    Rulebook,
-    Segment,
-    evaluate_by_tenant,
-    one_row_per_segment,
-)
+from cohortmill.operators.rulebook import NO_IDS, SEGMENT_SCHEMA, Rulebook, Segment, one_row_per_segment
 from cohortmill.runtime import local_frame
 
 # Masks of up to this many bits are decoded by straight-line code, which is fastest. For wider ones
@@ -44,7 +37,7 @@ class SegmentMasks(Bitsets):
     def attach(self, profiles: DataFrame, name: str = "mask") -> DataFrame:
         """Add the mask of each row's segments under its own tenant's rules."""
         masks = {tenant: self._mask_sql([*tests.values()]) for tenant, tests in self.rulebook.conditions.items()}
-        return evaluate_by_tenant(profiles, name, masks, self._mask_sql([]))
+        return self.rulebook.evaluate_by_tenant(profiles, name, masks, self._mask_sql([]))
 
     def by_address(self, profiles: DataFrame, *keys: str) -> DataFrame:
         """One row per tenant, address and value of `keys`, with the union of its rows' segments."""

@@ -11,43 +11,44 @@ import re
 import threading
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.logger import PySparkLogger
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DatetimeType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from cohortmill.functions.id_lists import NO_MATCH
 from cohortmill.functions.profiles import SEGMENT, has_tenant
 from cohortmill.functions.rule_text import LITERALS_AND_COMMENTS, needs_point_balance, rewrite
-from cohortmill.runtime import concurrently, overridden
-from cohortmill.sources.schemas import quoted
+from cohortmill.operators.rule_guards import Operation, guarded, needs_guards, outside_influence
+from cohortmill.runtime import concurrently
 
-# How rule texts are read: what cannot be converted or computed is null, names match in any case,
-# and `${...}` is plain text. Spark fixes these choices in a plan when it analyses it.
+# Rules are read in a session of their own, so that they mean the same whatever the caller's settings:
+# names match in any case, `${...}` is plain text, and overflows are errors, which guards turn into null.
 RULE_DIALECT = {
-    "spark.sql.ansi.enabled": "false",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.caseSensitive": "false",
     "spark.sql.variable.substitute": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # The trial has to generate code, as a real run would.
+    "spark.sql.codegen.factoryMode": "CODEGEN_ONLY",
+    "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation",
 }
+# Some conditions, such as `app_user = true`, are well typed only outside ANSI mode.
+LENIENT_DIALECT = RULE_DIALECT | {"spark.sql.ansi.enabled": "false"}
+RULES_PER_TRIAL = 50
 
-# What Spark would accept but a rule must not do, since its outcome has to follow from the row alone.
+# What is refused by its wording, before Spark could follow it to a catalog, a file or a Java method.
 FORBIDDEN = {
     "contains a subquery": r"\bselect\b|\(\s*(values|table|with)\b|(?<!trim)\(\s*from\b",
-    "reads the clock": (
-        r"\b(current_date|current_time|current_timestamp|localtimestamp)\b"
-        r"|\b(now|curdate)\s*\(|\bunix_timestamp\s*\(\s*\)"
-    ),
     "raises errors": r"\b(raise_error|assert_true)\s*\(",
-    "computes a name": r"\bidentifier\s*\(",
+    "computes a name": r"\b(identifier|java_method|reflect|try_reflect)\s*\(",
 }
 
-# Words that Spark turns into the present wherever it reads them as a date or time.
-RELATIVE_DAY = r"""\s*['"]\s*(now|today|tomorrow|yesterday)\s*['"]"""
-
 # Spark's error conditions whose own message would speak of the check rather than of the rule.
 PLAIN_REASONS = {
     "JOIN_CONDITION_IS_NOT_BOOLEAN_TYPE": "is not a true-or-false condition",
@@ -56,15 +57,12 @@ PLAIN_REASONS = {
     "UNSUPPORTED_GENERATOR.OUTSIDE_SELECT": "generates rows",
 }
 
-_dialect_lock = threading.RLock()
-_known_faults: WeakKeyDictionary[SparkSession, dict[tuple[str, str], str | None]] = WeakKeyDictionary()
 
+class Condition(NamedTuple):
+    """A sound rule text as Spark has analysed it. Where `guarded` is not None, it has to run in the text's place."""
 
-@contextmanager
-def rule_dialect(spark: SparkSession) -> Iterator[None]:
-    """Analyse the plans built inside the block as rules; the session's own settings return afterwards."""
-    with _dialect_lock, overridden(spark, RULE_DIALECT):
-        yield
+    operation: Operation
+    guarded: Column | None
 
 
 def enclosed(predicate: str) -> str:
@@ -93,38 +91,85 @@ def screen(definitions: DataFrame) -> DataFrame:
     )
 
 
-def find_faults(spark: SparkSession, predicates: Iterable[str], schema: str) -> dict[str, str]:
-    """The reason for each text that is not one repeatable boolean condition over `schema`.
-
-    Findings are remembered for the session, so reloading a rule table checks only new texts.
-    """
-    predicates = set(predicates)
-    with rule_dialect(spark), _without_error_log():
-        known = _known_faults.setdefault(spark, {})
-        faults = {text: None for text in predicates if (schema, text) not in known}
-        if faults:
-            rows = _trial_rows(spark, schema)
-            for check in (_faults_in_wording, _faults_in_analysis, _faults_in_trial):
-                faults.update(check(rows, [text for text, fault in faults.items() if fault is None]))
-        known.update({(schema, text): fault for text, fault in faults.items()})
-        return {text: known[schema, text] for text in predicates if known[schema, text]}
-
-
-def _faults_in_wording(rows: DataFrame, predicates: list[str]) -> dict[str, str | None]:
-    """Look for what is forbidden first, so that no subquery ever reaches a catalog or a file."""
-    times = [re.escape(field.name.lower()) for field in rows.schema if isinstance(field.dataType, DatetimeType)]
-    as_time = "|".join([*times, "date", r"timestamp\w*", "cast"])
-    relative_day = rf"({as_time})[\s(<>=!]*{RELATIVE_DAY}|{RELATIVE_DAY}\s*[<>=!:]+\s*({as_time})"
-
-    def fault(predicate: str) -> str | None:
+class RuleChecker:
+    """Tells the repeatable boolean conditions over some columns from all other texts, checking each text once."""
+
+    _by_session: WeakKeyDictionary[SparkSession, dict[str, RuleChecker]] = WeakKeyDictionary()
+    _lock = threading.Lock()
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self.columns = StructType.fromDDL(schema).names
+        self._rows, self._lenient_rows = (_null_row(spark, schema, each) for each in (RULE_DIALECT, LENIENT_DIALECT))
+        self._findings: dict[str, Condition | str] = {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, schema: str) -> RuleChecker:
+        """The session's checker for a schema; reloading a rule table thus checks only new texts."""
+        with cls._lock:
+            checkers = cls._by_session.setdefault(spark, {})
+            if schema not in checkers:
+                checkers[schema] = cls(spark, schema)
+            return checkers[schema]
+
+    def faults(self, predicates: Iterable[str]) -> dict[str, str]:
+        """The reason for each of the texts that cannot run."""
+        predicates = set(predicates)
+        with self._lock, _without_error_log():
+            if new := sorted(predicates - self._findings.keys()):
+                session = self._rows.sparkSession
+                findings = dict(zip(new, concurrently(session, self._examine, new), strict=True))
+                guards = [
+                    (text, finding.guarded)
+                    for text, finding in findings.items()
+                    if isinstance(finding, Condition) and finding.guarded is not None
+                ]
+                trials = [guards[start : start + RULES_PER_TRIAL] for start in range(0, len(guards), RULES_PER_TRIAL)]
+                for failures in concurrently(session, self._faults_in_trial, trials):
+                    findings |= failures
+                self._findings |= findings
+        return {text: self._findings[text] for text in predicates if isinstance(self._findings[text], str)}
+
+    def condition(self, predicate: str) -> Condition:
+        if not isinstance(self._findings.get(predicate), Condition) and (faults := self.faults([predicate])):
+            raise ValueError(f"the rule {predicate!r} cannot run: {faults[predicate]}")
+        return self._findings[predicate]
+
+    def _examine(self, predicate: str) -> Condition | str:
         code = _bare_code(predicate)
         if not code.strip():
             return "is empty"
-        if re.search(relative_day, predicate.lower()):
-            return "reads the clock"
-        return next((reason for reason, pattern in FORBIDDEN.items() if re.search(pattern, code)), None)
+        for reason, pattern in FORBIDDEN.items():
+            if re.search(pattern, code):
+                return reason
+        try:
+            operation = self._analysed(predicate)
+            if influence := outside_influence(operation):
+                return influence
+            is_portable = not (re.search(r'"|\$\{', predicate) or needs_guards(operation, self.columns))
+            return Condition(operation, None if is_portable else guarded(operation, self.columns))
+        except (PySparkException, Py4JJavaError) as error:
+            return _reason(error)
+        except RecursionError:
+            return "is nested too deeply"
 
-    return {predicate: fault(predicate) for predicate in predicates}
+    def _analysed(self, predicate: str) -> Operation:
+        try:
+            return _as_join_condition(self._rows, predicate)
+        except PySparkException as error:
+            if not (error.getCondition() or "").startswith("DATATYPE_MISMATCH"):
+                raise
+            return _as_join_condition(self._lenient_rows, predicate)
+
+    def _faults_in_trial(self, guards: list[tuple[str, Column]]) -> dict[str, str]:
+        """Run guarded rules on one row. No guard helps against a malformed pattern or format in the text itself."""
+        try:
+            self._rows.select(F.array(*[column for _, column in guards]).alias("outcomes")).collect()
+        except (PySparkException, Py4JJavaError) as error:
+            if len(guards) == 1:
+                return {guards[0][0]: _reason(error)}
+            half = len(guards) // 2
+            return self._faults_in_trial(guards[:half]) | self._faults_in_trial(guards[half:])
+        return {}
 
 
 def _bare_code(predicate: str) -> str:
@@ -133,49 +178,24 @@ def _bare_code(predicate: str) -> str:
     return code.replace("`", "").lower()
 
 
-def _faults_in_analysis(rows: DataFrame, predicates: list[str]) -> dict[str, str | None]:
-    """Offer each text as the condition of a join that is never run.
+def _as_join_condition(rows: DataFrame, predicate: str) -> Operation:
+    """Offer a text as the condition of a join that is never run.
 
     That is the one place where Spark refuses aggregates, windows, generators, random values and
     anything not boolean. The text has to parse both bare and in brackets, which rules out aliases
     and brackets that would pair up with those of a neighbouring rule.
     """
-    no_columns = rows.sparkSession.range(0).select()
-
-    def fault(predicate: str) -> str | None:
-        try:
-            rows.join(no_columns, F.coalesce(F.expr(predicate), F.expr(enclosed(predicate))))
-        except (PySparkException, Py4JJavaError) as error:
-            return _reason(error)
-        return None
+    joined = rows.join(rows.sparkSession.range(0).select(), F.coalesce(F.expr(predicate), F.expr(enclosed(predicate))))
+    return Operation.of(joined._jdf.queryExecution().analyzed().condition().get().children().head())
 
-    return dict(zip(predicates, concurrently(rows.sparkSession, fault, predicates), strict=True))
 
-
-def _faults_in_trial(rows: DataFrame, predicates: list[str]) -> dict[str, str]:
-    """Evaluate the texts on a few literal rows, which exposes malformed patterns and formats."""
-    try:
-        rows.selectExpr(f"array({', '.join(map(enclosed, predicates))}) AS outcomes").collect()
-    except (PySparkException, Py4JJavaError) as error:
-        if len(predicates) == 1:
-            return {predicates[0]: _reason(error)}
-        half = len(predicates) // 2
-        return _faults_in_trial(rows, predicates[:half]) | _faults_in_trial(rows, predicates[half:])
-    return {}
-
-
-def _trial_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """A full row, and a row per column with all others null, so that AND and OR skip no operand."""
-    fields = StructType.fromDDL(schema).fields
-
-    def cell(field: StructField, filled: bool) -> str:
-        value = "'2001-01-01'" if isinstance(field.dataType, DatetimeType) else "'1'"
-        usable = filled and isinstance(field.dataType, AtomicType)
-        return f"CAST({value if usable else 'NULL'} AS {field.dataType.simpleString()})"
-
-    rows = [", ".join(cell(field, only in (None, field)) for field in fields) for only in (None, *fields)]
-    names = ", ".join(quoted(field.name) for field in fields)
-    return spark.sql(f"VALUES ({'), ('.join(rows)}) AS trial({names})").toDF(*[field.name for field in fields])
+def _null_row(spark: SparkSession, schema: str, settings: dict[str, str]) -> DataFrame:
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    fields = StructType.fromDDL(schema)
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()})" for field in fields)
+    return session.sql(f"VALUES ({nulls})").toDF(*fields.names)
 
 
 def _reason(error: PySparkException | Py4JJavaError) -> str:

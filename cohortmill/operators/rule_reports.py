@@ -9,15 +9,8 @@ from pyspark.sql.types import StructType
 from cohortmill.functions.profiles import RECIPIENT, SEGMENT, TENANT, has_address, has_tenant, is_active
 from cohortmill.functions.rule_text import columns_read
 from cohortmill.operators.masks import SegmentMasks
-from cohortmill.operators.rule_checks import enclosed, screen
-from cohortmill.operators.rulebook import (
-    NO_IDS,
-    SEGMENT_SCHEMA,
-    Rulebook,
-    evaluate,
-    evaluate_by_tenant,
-    id_or_no_match,
-)
+from cohortmill.operators.rule_checks import screen
+from cohortmill.operators.rulebook import NO_IDS, SEGMENT_SCHEMA, Rulebook, id_or_no_match
 from cohortmill.runtime import local_frame
 from cohortmill.sources import schemas
 
@@ -45,17 +38,17 @@ def compiled_rules(definitions: DataFrame, schema: str = schemas.PROFILE) -> Dat
 def verdicts_on_profiles(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
     """Per active profile, one element for each of its tenant's rules: the segment id if true, else 0."""
     verdicts = {
-        tenant: id_or_no_match((rule.segment_type_id, enclosed(rule.predicate)) for rule in rules)
+        tenant: id_or_no_match((rule.segment_type_id, rulebook.operand(rule.predicate)) for rule in rules)
         for tenant, rules in rulebook.by_tenant.items()
     }
-    judged = evaluate_by_tenant(profiles.where(is_active()), "verdicts", verdicts, NO_IDS)
+    judged = rulebook.evaluate_by_tenant(profiles.where(is_active()), "verdicts", verdicts, NO_IDS)
     return judged.select("extract_date", *TENANT, "traveler_id", "email_address", "verdicts")
 
 
 def outcome_counts(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
     """How often each rule is true, false or undecided on its tenant's active rows, and how often it alone is true."""
     outcomes = {
-        tenant: f"array({', '.join(enclosed(rule.predicate) for rule in rules)})"
+        tenant: f"array({', '.join(rulebook.operand(rule.predicate) for rule in rules)})"
         for tenant, rules in rulebook.by_tenant.items()
     }
     outcome = F.col("outcome")
@@ -68,7 +61,7 @@ def outcome_counts(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
         "sole_rows": outcome & F.col("one_true"),
     }
     counted = (
-        evaluate_by_tenant(profiles.where(is_active()), "outcomes", outcomes, NO_OUTCOMES)
+        rulebook.evaluate_by_tenant(profiles.where(is_active()), "outcomes", outcomes, NO_OUTCOMES)
         .withColumn("one_true", F.array_position(later, True) == 0)
         .select(*TENANT, "one_true", F.posexplode_outer("outcomes").alias("position", "outcome"))
         .groupBy(*TENANT, "position")
@@ -122,9 +115,9 @@ def reach_across_tenants(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
     the counts are handed out to the rules afterwards.
     """
     positions = {text: position for position, text in enumerate(sorted({rule.predicate for rule in rulebook.rules}))}
-    outcomes = {"true": f"array({', '.join(map(enclosed, positions))})"}
+    outcomes = {"true": f"array({', '.join(map(rulebook.operand, positions))})"}
     counted = (
-        evaluate(profiles.where(is_active() & has_tenant()), "outcomes", outcomes, NO_OUTCOMES)
+        rulebook.evaluate(profiles.where(is_active() & has_tenant()), "outcomes", outcomes, NO_OUTCOMES)
         .select(*TENANT, F.posexplode_outer("outcomes").alias("position", "outcome"))
         .groupBy(*TENANT, "position")
         .agg(F.count_if("outcome").alias("matched_rows"), F.count("*").alias("active_rows"))

@@ -6,6 +6,7 @@ its tenant and is tested against that tenant's rules only. Nothing is shuffled o
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.id_lists import NO_MATCH
 from cohortmill.functions.profiles import TENANT
-from cohortmill.operators.rule_checks import enclosed, find_faults, rule_dialect, screen
+from cohortmill.operators.rule_checks import RuleChecker, enclosed, screen
+from cohortmill.operators.rule_guards import guarded
 from cohortmill.runtime import collect_bounded, local_frame
 from cohortmill.sources import schemas
 
@@ -23,6 +25,7 @@ from cohortmill.sources import schemas
 # what makes every table with a row per rule, segment or tenant safe to broadcast.
 MAX_RULES = 20_000
 
+GUARD_PREFIX = "_guarded_rule_"
 NO_IDS = "CAST(array() AS array<bigint>)"
 SEGMENT_SCHEMA = "tpid bigint, eapid bigint, segment_type_id bigint"
 
@@ -58,10 +61,19 @@ class RejectedRule(NamedTuple):
 class Rulebook:
     """Checked rules, ready to be applied to batches or streams of profiles."""
 
-    def __init__(self, spark: SparkSession, rules: Iterable[Rule], rejected: Iterable[RejectedRule] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        rules: Iterable[Rule],
+        schema: str = schemas.PROFILE,
+        rejected: Iterable[RejectedRule] = (),
+    ):
         self.spark = spark
         self.rules = sorted(rules)
+        self.schema = schema
         self.rejected = list(rejected)
+        self._checker = RuleChecker.of(spark, schema)
+        self._guards: dict[str, Column] = {}
 
     @classmethod
     def load(cls, definitions: DataFrame, schema: str = schemas.PROFILE, point_rules: bool = False) -> Rulebook:
@@ -72,18 +84,30 @@ class Rulebook:
         """
         wanted = screen(definitions).where(F.col("set_aside").eqNullSafe("skipped" if point_rules else None))
         rows = collect_bounded(wanted.drop("set_aside"), MAX_RULES, "live rules")
-        faults = find_faults(definitions.sparkSession, (row.predicate for row in rows), schema)
+        faults = RuleChecker.of(definitions.sparkSession, schema).faults(row.predicate for row in rows)
         rules, rejected = [], []
         for *key, criteria, predicate in rows:
             if predicate in faults:
                 rejected.append(RejectedRule(*key, criteria, faults[predicate]))
             else:
                 rules.append(Rule(*key, predicate))
-        return cls(definitions.sparkSession, rules, rejected)
+        return cls(definitions.sparkSession, rules, schema, rejected)
 
     def only(self, keep: Callable[[Rule], bool]) -> Rulebook:
         """A book of some of the rules, for jobs that need fewer tenants or segments."""
-        return Rulebook(self.spark, filter(keep, self.rules))
+        return Rulebook(self.spark, filter(keep, self.rules), self.schema)
+
+    def operand(self, predicate: str) -> str:
+        """SQL for a rule's outcome, to be used once in an expression for `evaluate`."""
+        guard = self._checker.condition(predicate).guarded
+        return enclosed(predicate) if guard is None else self._named(guard)
+
+    def conjuncts(self, predicate: str) -> list[str]:
+        """Like `operand`, for each of the conditions that a rule joins by AND."""
+        parts = self._checker.condition(predicate).operation.conjuncts()
+        if len(parts) == 1:
+            return [self.operand(predicate)]
+        return [self._named(guarded(part, self._checker.columns)) for part in parts]
 
     @cached_property
     def by_tenant(self) -> dict[Tenant, list[Rule]]:
@@ -106,7 +130,7 @@ class Rulebook:
         """Each tenant's segment ids, ascending, with the one condition that its rules add up to."""
         grouped: dict[Tenant, dict[int, str]] = {}
         for (tpid, eapid, segment_id), texts in sorted(self.predicates.items()):
-            grouped.setdefault((tpid, eapid), {})[segment_id] = any_of([enclosed(text) for text in sorted(texts)])
+            grouped.setdefault((tpid, eapid), {})[segment_id] = any_of([self.operand(text) for text in sorted(texts)])
         return grouped
 
     def changes_to(self, other: Rulebook) -> dict[Segment, str]:
@@ -127,7 +151,30 @@ class Rulebook:
             owner: f"array_remove({id_or_no_match(conditions.items())}, {NO_MATCH}L)"
             for owner, conditions in self.conditions.items()
         }
-        return evaluate_by_tenant(profiles, "segment_ids", matching, NO_IDS, tenant)
+        return self.evaluate_by_tenant(profiles, "segment_ids", matching, NO_IDS, tenant)
+
+    def evaluate_by_tenant(
+        self, rows: DataFrame, name: str, by_tenant: Mapping[Tenant, str], otherwise: str, tenant: Sequence[str] = TENANT
+    ) -> DataFrame:
+        """Add a column that each tenant's rows compute by an SQL expression of their own."""
+        tpid, eapid = tenant
+        branches = {f"{tpid} = {owner[0]}L AND {eapid} = {owner[1]}L": sql for owner, sql in by_tenant.items()}
+        return self.evaluate(rows, name, branches, otherwise, tenant)
+
+    def evaluate(
+        self, rows: DataFrame, name: str, branches: Mapping[str, str], otherwise: str, tenant: Sequence[str] = TENANT
+    ) -> DataFrame:
+        """Add the value of the first branch whose test holds; rows without a tenant get `otherwise`.
+
+        The test for a missing tenant is a lambda on purpose. It keeps this projection out of
+        whole-stage code generation, which would put hundreds of rules into a single method too large
+        for the JVM to compile. On its own the projection is still compiled, in many small methods.
+        Guarded rules enter as columns; each is used once, so Spark moves it into its branch.
+        """
+        tests = {f"exists(array({', '.join(tenant)}), part -> part IS NULL)": otherwise, **branches}
+        cases = " ".join(f"WHEN {test} THEN {value}" for test, value in tests.items())
+        guards = {used: self._guards[used] for used in re.findall(rf"{GUARD_PREFIX}\d+", cases) if used in self._guards}
+        return rows.withColumns(guards).withColumn(name, F.expr(f"CASE {cases} ELSE {otherwise} END")).drop(*guards)
 
     def rule_table(self) -> DataFrame:
         return local_frame(self.spark, self.rules, f"rule_id bigint, {SEGMENT_SCHEMA}, predicate string")
@@ -139,29 +186,10 @@ class Rulebook:
     def segment_table(self) -> DataFrame:
         return local_frame(self.spark, self.predicates, SEGMENT_SCHEMA)
 
-
-def evaluate_by_tenant(
-    rows: DataFrame, name: str, expressions: Mapping[Tenant, str], otherwise: str, tenant: Sequence[str] = TENANT
-) -> DataFrame:
-    """Add a column that each tenant's rows compute by an SQL expression of their own."""
-    tpid, eapid = tenant
-    branches = {f"{tpid} = {owner[0]}L AND {eapid} = {owner[1]}L": sql for owner, sql in expressions.items()}
-    return evaluate(rows, name, branches, otherwise, tenant)
-
-
-def evaluate(
-    rows: DataFrame, name: str, branches: Mapping[str, str], otherwise: str, tenant: Sequence[str] = TENANT
-) -> DataFrame:
-    """Add the value of the first branch whose test holds; rows without a tenant get `otherwise`.
-
-    The test for a missing tenant is a lambda on purpose. It keeps this projection out of
-    whole-stage code generation, which would put hundreds of rules into a single method too large
-    for the JVM to compile. On its own the projection is still compiled, in many small methods.
-    """
-    tests = {f"exists(array({', '.join(tenant)}), part -> part IS NULL)": otherwise, **branches}
-    cases = " ".join(f"WHEN {test} THEN {value}" for test, value in tests.items())
-    with rule_dialect(rows.sparkSession):
-        return rows.withColumn(name, F.expr(f"CASE {cases} ELSE {otherwise} END"))
+    def _named(self, guard: Column) -> str:
+        name = f"{GUARD_PREFIX}{len(self._guards)}"
+        self._guards[name] = guard
+        return name
 
 
 def one_row_per_segment(assigned: DataFrame) -> DataFrame:

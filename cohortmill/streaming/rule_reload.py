@@ -67,7 +67,7 @@ class ReloadingLookupStream(StreamJob):
                 raise
             logger.warning("the rule table cannot be read, so the last rules stay in force: %s", error)
             adopted = [Rule(*[row[name] for name in Rule._fields]) for row in recorded if row.reason is None]
-            return recorded[0].rule_set, Rulebook(self.spark, adopted)
+            return recorded[0].rule_set, Rulebook(self.spark, adopted, self._schema)
 
         name = hashlib.sha256(repr((rulebook.rules, sorted(rulebook.rejected))).encode()).hexdigest()[:12]
         if not recorded or recorded[0].rule_set != name:

@@ -94,6 +94,13 @@ def outcomes(runs) -> dict[str, tuple]:
     return {run.locale: (run.action, run.rows_written) for run in runs}
 
 
+def damage_german_rows(monkeypatch) -> None:
+    """A fault made up for the tests: a column that only the writing step reads raises an error."""
+    extracts = Catalog.extracts
+    damaged = F.when(F.col("extract_path").contains("de_de"), F.raise_error("unreadable")).otherwise(F.col("test_keys"))
+    monkeypatch.setattr(Catalog, "extracts", lambda *given: extracts(*given).withColumn("test_keys", damaged))
+
+
 @pytest.fixture
 def deployment(spark, tmp_path):
     return deployment_in(spark, tmp_path)
@@ -207,9 +214,14 @@ def test_a_rerun_replaces_its_own_folders_and_adds_to_the_logs(spark, tmp_path,
     assert edited.audit.central.read().count() == 5
 
 
-def test_a_rule_that_fails_on_real_rows_fails_only_its_own_locale(spark, tmp_path):
+def test_a_rule_that_cannot_be_computed_on_some_rows_stops_no_locale(spark, tmp_path):
     rules = [*TABLES["segment_definition"], rule(6, "to_number(value_band, '9') > 0", tpid=2)]
-    deployment = deployment_in(spark, tmp_path, segment_definition=rules)
+    runs = run_segments(deployment_in(spark, tmp_path, segment_definition=rules), "prod", INSTANT, ["en_us", "de_de"])
+    assert outcomes(runs) == {"en_us": ("written", 3), "de_de": ("written", 1)}
+
+
+def test_rows_that_cannot_be_read_fail_only_their_own_locale(deployment, monkeypatch):
+    damage_german_rows(monkeypatch)
     runs = run_segments(deployment, "prod", INSTANT, ["en_us", "de_de"])
     assert outcomes(runs) == {"en_us": ("written", 3), "de_de": ("failed", None)}
     assert deployment.store.folders() == [US_FOLDER]

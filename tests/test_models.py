@@ -6,7 +6,7 @@ import pytest
 
 from cohortmill.models import clusters, propensity, tiers
 from cohortmill.models.features import FEATURES, MEASURES
-from cohortmill.operators.rule_checks import find_faults
+from cohortmill.operators.rule_checks import RuleChecker
 from cohortmill.plans import learned
 from cohortmill.sources import schemas
 from tests.building import frame, profile, profiles_of
@@ -87,7 +87,7 @@ def test_clusters_are_settled_and_tighter_than_bands_of_spend(spark, any_dir, an
 
 def test_learned_rules_are_valid_counted_exactly_and_beat_any_single_threshold(spark, any_dir, any_crosscheck):
     rules = learned.learned_segment_rules(spark, any_dir).collect()
-    assert not find_faults(spark, [rule.segment_criteria for rule in rules], schemas.PROFILE)
+    assert not RuleChecker.of(spark, schemas.PROFILE).faults(rule.segment_criteria for rule in rules)
     examples = facts(any_crosscheck, "booking_examples").astype({"spend_12m": float})
     tenants = {tenant: rows for tenant, rows in examples.groupby(["tpid", "eapid"]) if rows.positive.any()}
     assert sorted((rule.tpid, rule.eapid) for rule in rules) == sorted(tenants)

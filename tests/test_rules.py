@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cohortmill import Catalog
 from cohortmill.operators import rulebook as rulebook_module
 from cohortmill.operators.assignments import lookup_rows, profile_sets
 from cohortmill.operators.masks import SegmentMasks
@@ -12,7 +13,8 @@ from cohortmill.operators.rule_reports import verdicts_on_rules
 from cohortmill.plans import rules as rule_plans
 from cohortmill.plans.inputs import profiles_and_rules
 from cohortmill.runtime import overridden
-from tests.building import frame, profile, profiles_of, rule, rulebook_of
+from cohortmill.streaming.profiles import SegmentLookupStream
+from tests.building import arrow_table, deliver, frame, profile, profiles_of, rule, rulebook_of
 from tests.comparing import expected_rows, rows_of
 from tests.crosscheck import statement_named
 
@@ -37,6 +39,13 @@ FAULTY = {
     "rand() < 0.5": "chance",
     "signup_date < current_date": "clock",
     "signup_date < 'today'": "clock",
+    "last_search_date BETWEEN '2018-01-01' AND 'today'": "clock",
+    "datediff('today', last_search_date) < 5000": "clock",
+    "last_search_date IN ('yesterday')": "clock",
+    "year('now') > 2020": "clock",
+    "signup_date < to_date(concat(' To', 'morrow'))": "clock",
+    "unix_timestamp() > 0": "clock",
+    "current_user() = 'root'": "session",
     "traveler_id IN (SELECT id FROM parquet.`/secret`)": "subquery",
     "EXISTS (VALUES (1))": "subquery",
     "EXISTS (/* hidden */ TABLE members)": "subquery",
@@ -54,8 +63,36 @@ SOUND = [
     "trim(BOTH 'x' FROM locale) = ''",
     "exists(split(interests, ','), tag -> tag = 'ski')",
     "1 / 0 > 1",
+    "app_user = true",
+    "signup_date > 'epoch'",
+    "to_number(value_band, '$99') > 5",
 ]
 
+AWKWARD_PROFILES = [
+    profile("n/a", value_band="n/a", interests="(", home_airport="XA1", bookings_12m=0, searches_30d=3),
+    profile("5.5", value_band="5.5", interests="ski", home_airport="ski", bookings_12m=1, searches_30d=-1),
+    profile("7", value_band="7", traveler_id=2**53 + 1),
+]
+# Rules that fail or mislead on some of those profiles unless they are guarded, with the ones that they match.
+AWKWARD_RULES = {
+    "to_number(value_band, '99') > 5": {"7"},
+    "NOT (to_number(value_band, '99') > 5)": set(),
+    "to_number(value_band, '99') > 5 OR searches_30d = 3": {"n/a", "7"},
+    "to_number(value_band, '99') IS NULL": {"n/a", "5.5"},
+    "element_at(split(interests, ','), bookings_12m) = 'ski'": {"5.5"},
+    "home_airport RLIKE interests": {"5.5"},
+    "exists(array(interests, 'XA.'), tag -> (home_airport) RLIKE tag)": {"n/a", "5.5"},
+    "searches_30d * 1000000000 < 0": {"5.5"},
+    "nvl(1 / bookings_12m, -1) < 0": {"n/a", "7"},
+    "value_band = 5": set(),
+    "value_band > 5": {"5.5", "7"},
+    "value_band BETWEEN 5 AND 6": {"5.5"},
+    "value_band NOT IN (5, 7)": {"5.5"},
+    "bookings_12m < '0.5'": {"n/a"},
+    f"traveler_id > '{2**53}'": {"7"},
+    "CAST(traveler_id AS int) IS NOT NULL OR date_add('2018-02-30', 1) IS NOT NULL": set(),
+}
+
 
 @pytest.fixture(scope="module")
 def reasons(spark):
@@ -153,6 +190,24 @@ def test_what_cannot_be_converted_is_no_match_and_the_session_stays_strict(spark
     assert assigned == [("", []), ("10", [1]), ("9", []), ("n/a", [])]
 
 
+@pytest.mark.parametrize("way", ["assign", "masks", "stream"])
+def test_what_cannot_be_computed_is_null_operand_by_operand(spark, tmp_path, way):
+    texts = dict(enumerate(AWKWARD_RULES, start=1))
+    rulebook = rulebook_of(spark, *[rule(*numbered) for numbered in texts.items()])
+    assert rulebook.rejected == []
+    profiles, masks = profiles_of(spark, *AWKWARD_PROFILES), SegmentMasks(rulebook)
+    if way == "stream":
+        deliver(tmp_path / "traveler_profiles.parquet", arrow_table("traveler_profiles", AWKWARD_PROFILES))
+        arrivals = Catalog(spark, str(tmp_path)).stream("traveler_profiles")
+        matches = SegmentLookupStream(spark, f"{tmp_path}/job", rulebook).catch_up(arrivals)
+    else:
+        matches = masks.unfold(masks.attach(profiles)) if way == "masks" else lookup_rows(profiles, rulebook)
+    found = {text: set() for text in AWKWARD_RULES}
+    for address, number in rows_of(matches, "email_address", "segment_type_id"):
+        found[texts[number]].add(address)
+    assert found == AWKWARD_RULES
+
+
 def test_hundreds_of_rules_in_any_order_give_the_same_ids_as_arrays_and_through_masks(spark):
     segment_ids = range(-3, 300)
     rules = [rule(number, f"traveler_id % 7 = {number % 7}") for number in segment_ids] + [rule(9, "1 = 1", tpid=2)]
@@ -168,12 +223,14 @@ def test_hundreds_of_rules_in_any_order_give_the_same_ids_as_arrays_and_through_
     assert rows_of(masks.with_ids(masks.attach(profiles)), "traveler_id", "segment_ids") == wanted
 
 
-def test_the_lookup_is_one_pruned_scan_that_evaluates_rules_once_and_shuffles_nothing(spark, data_dir, capsys):
+@pytest.mark.parametrize("text", ["searches_30d > 12345", "searches_30d * 2 > 12345"])
+def test_the_lookup_is_one_pruned_scan_that_evaluates_rules_once_and_shuffles_nothing(spark, data_dir, capsys, text):
     profiles, _ = profiles_and_rules(spark, data_dir)
-    lookup_rows(profiles, rulebook_of(spark, rule(5, "searches_30d > 12345"))).explain("formatted")
+    lookup_rows(profiles, rulebook_of(spark, rule(5, text))).explain("formatted")
     plan = capsys.readouterr().out
     assert plan.count("ReadSchema") == 1
-    assert plan.count("12345") == 1
+    assert plan.count("> 12345") == 1
+    assert "_guarded" not in plan
     assert "EqualTo(mer_status,1)" in plan
     assert not [word for word in ("Exchange", "Python", "interests") if word in plan]
 
