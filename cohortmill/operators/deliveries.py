@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from cohortmill.functions.dates import day_array, folder_day
 from cohortmill.functions.locales import country, fill_template, is_run_locale, locale_key
 from cohortmill.functions.profiles import TENANT, has_tenant, is_active
-from cohortmill.runtime import collect_bounded
+from cohortmill.runtime import collect_bounded, local_frame
 
 MAIN_BRAND = "Brand Main"
 LOAD_SOURCE = "ETL"
 MAX_DAYS = 36_600
+MAX_LOCALES = 10_000
 
 
 def is_load() -> Column:
@@ -77,9 +78,15 @@ def newest_loads(central_log: DataFrame) -> DataFrame:
 
 
 def input_folders(locales: DataFrame, etl_config: DataFrame, central_log: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Repeat each locale's row per `input_day`, adding `job_id`, `log_id` and `input_folder` where known."""
-    loads = newest_loads(central_log).select(F.col("source_id").alias("job_id"), "log_id", "file_path")
-    jobs = current_jobs(etl_config).select("locale", "job_id").join(loads, "job_id", "left")
+    """Repeat each locale's row per `input_day`, adding `job_id`, `log_id` and `input_folder` where known.
+
+    The few job ids are fetched first, so that the log's source can filter by them.
+    """
+    wanted = current_jobs(etl_config.join(locales, "locale", "left_semi")).select("locale", "job_id")
+    current = collect_bounded(wanted, MAX_LOCALES, "locales")
+    loads = newest_loads(central_log.where(F.col("source_id").isin([job.job_id for job in current])))
+    loads = loads.select(F.col("source_id").alias("job_id"), "log_id", "file_path")
+    jobs = local_frame(locales.sparkSession, current, wanted.schema).join(loads, "job_id", "left")
     locale = F.col("locale")
     folder = fill_template(F.col("file_path"), country(locale), locale, folder_day(F.col("input_day")))
     return (

@@ -83,6 +83,18 @@ class Folder:
         if self._file_system.exists(target) or not self._file_system.rename(self._at(name), target):
             raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
 
+    def exchange(self, name: str, new_name: str, keep_as: str) -> None:
+        """Like `move`, but a folder that has the new name is kept under another, or put back if the move fails."""
+        is_taken = self.exists(new_name)
+        if is_taken:
+            self.move(new_name, keep_as)
+        try:
+            self.move(name, new_name)
+        except BaseException:
+            if is_taken:
+                self.move(keep_as, new_name)
+            raise
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """The name of a new hidden subfolder, which is removed again when the block ends."""

@@ -23,6 +23,7 @@ from cohortmill.cli import main
 from cohortmill.functions.dates import pacific_now
 from cohortmill.jobs import lookup_steps, loyalty_lookup
 from cohortmill.operators.campaigns import STATEMENT_PROGRAM
+from cohortmill.operators.deliveries import input_folders
 from cohortmill.plans import lookups
 from cohortmill.runtime import local_frame
 from cohortmill.sources import schemas
@@ -214,6 +215,32 @@ def test_a_rerun_replaces_its_own_folders_and_adds_to_the_logs(spark, tmp_path,
     assert edited.audit.central.read().count() == 5
 
 
+@pytest.mark.parametrize("locales", [["en_us"], ["en_us", "de_de"]])
+def test_a_rerun_writes_its_rows_once_and_keeps_the_lookup_that_it_replaces(spark, deployment, stored_plans, locales):
+    run_segments(deployment, "prod", INSTANT, locales)
+    stored_plans.clear()
+    run_segments(deployment, "prod", INSTANT, locales)
+    assert sum("segment_type_id_concat" in plan for plan in stored_plans) == 1
+    assert rows_of(deployment.store.read([US_FOLDER])) == US_LOOKUP
+    (superseded,) = Path(deployment.output_root).glob(f"_superseded/*/{US_FOLDER}")
+    assert rows_of(spark.read.parquet(str(superseded))) == US_LOOKUP
+
+
+def test_a_failed_rerun_of_one_locale_leaves_its_earlier_lookup(deployment, monkeypatch):
+    run_segments(deployment, "prod", INSTANT, ["de_de"])
+    earlier = files_in(Path(deployment.output_root, DE_FOLDER))
+    damage_german_rows(monkeypatch)
+    with pytest.raises(Exception, match="unreadable"):
+        run_segments(deployment, "prod", INSTANT, ["de_de"])
+    assert files_in(Path(deployment.output_root, DE_FOLDER)) == earlier
+
+
+def test_only_the_loads_of_the_wanted_jobs_are_read(spark, deployment, capsys):
+    tables = map(deployment.catalog.table, ("etl_config", "central_log"))
+    input_folders(local_frame(spark, [("de_de",)], "locale string"), *tables, [feb(8)]).explain("formatted")
+    assert "EqualTo(source_id,2)" in capsys.readouterr().out
+
+
 def test_a_rule_that_cannot_be_computed_on_some_rows_stops_no_locale(spark, tmp_path):
     rules = [*TABLES["segment_definition"], rule(6, "to_number(value_band, '9') > 0", tpid=2)]
     runs = run_segments(deployment_in(spark, tmp_path, segment_definition=rules), "prod", INSTANT, ["en_us", "de_de"])
