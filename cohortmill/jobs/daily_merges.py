@@ -1,12 +1,12 @@
 """Tables that are brought up to date by merging in one day's extract after another.
 
 Each day is one version of a snapshot table. A stop during a merge therefore leaves the day before
-readable, and a job that is started again merges only the days after the last stored one.
+readable. Every merged day leaves a marker, so a job that is started again merges exactly the missing ones.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,10 @@ from cohortmill.sources.partitions import write_partitioned
 from cohortmill.sources.versioned import Snapshot
 
 
+class LateDelivery(ValueError):
+    """An extract has arrived after those of later days, and cannot be merged any more."""
+
+
 class CurrentMemberships:
     """Who is in which segment now, since when, and when that was last confirmed.
 
@@ -34,10 +38,30 @@ class CurrentMemberships:
         self.table = Snapshot(spark, root, self.SCHEMA)
 
     def merge(self, profiles: DataFrame, rulebook: Rulebook) -> list[date]:
-        """Merge the days not merged yet and return them. The rules run once, for all of these days."""
-        days = _new_days(self.table, profiles)
-        if not days:
-            return days
+        """Merge the days not merged yet and return them.
+
+        Days only make sense in ascending order. A missing day before the last merged one is reported by
+        raising `LateDelivery` once the later days are in; leave it out, or build the table anew.
+        """
+        last = self.table.version
+        if last >= 0:
+            # The job that stored this version may have stopped just before marking its day.
+            _mark_merged(self.table, datetime.strptime(str(last)[:8], "%Y%m%d").date())
+        missing = _missing_days(self.table, profiles)
+        days = [day for day in missing if _version(day) > last]
+        if days:
+            self._merge_days(days, profiles, rulebook)
+        if late := [str(day) for day in missing if day not in days]:
+            raise LateDelivery(f"later days were merged before {', '.join(late)} arrived")
+        return days
+
+    def read(self) -> DataFrame:
+        """One row per segment and member."""
+        unfolded = self.table.read().select("*", F.explode("since").alias("segment_type_id", "member_since"))
+        return unfolded.select(*MEMBER, "member_since", "confirmed_on")
+
+    def _merge_days(self, days: list[date], profiles: DataFrame, rulebook: Rulebook) -> None:
+        """The rules run once, for all of these days."""
         masks = SegmentMasks(rulebook)
         delivered = masks.with_ids(daily_presence(profiles.where(F.col("extract_date") >= days[0]), masks))
         delivered = delivered.select(*RECIPIENT, "segment_ids", "extract_date")
@@ -46,12 +70,7 @@ class CurrentMemberships:
             staged = self.table.spark.read.schema(delivered.schema).parquet(self.table.folder.path(staging))
             for day in days:
                 self.table.advance(_version(day), partial(self._merged, staged.where(F.col("extract_date") == day)))
-        return days
-
-    def read(self) -> DataFrame:
-        """One row per segment and member."""
-        unfolded = self.table.read().select("*", F.explode("since").alias("segment_type_id", "member_since"))
-        return unfolded.select(*MEMBER, "member_since", "confirmed_on")
+                _mark_merged(self.table, day)
 
     @staticmethod
     def _merged(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -80,14 +99,15 @@ class NewestProfiles:
         self.table = Snapshot(spark, root, self.SCHEMA)
 
     def merge(self, profiles: DataFrame) -> list[date]:
-        """Merge the days not merged yet and return them."""
-        days = _new_days(self.table, profiles)
+        """Merge the days not merged yet and return them. Their order, and merging one twice, do not matter."""
+        days = _missing_days(self.table, profiles)
         for day in days:
-            self.table.advance(_version(day), partial(self._merged, profiles.where(F.col("extract_date") == day)))
+            self.merge_rows(profiles.where(F.col("extract_date") == day))
+            _mark_merged(self.table, day)
         return days
 
-    def merge_late(self, profiles: DataFrame) -> None:
-        """Merge rows of days that have already passed; their order, and merging them twice, do not matter."""
+    def merge_rows(self, profiles: DataFrame) -> None:
+        """Merge rows whatever their days, such as a second delivery for a day that was merged before."""
         self.table.advance(self.table.version + 1, partial(self._merged, profiles))
 
     def read(self) -> DataFrame:
@@ -114,6 +134,10 @@ def _version(day: date) -> int:
     return int(f"{day:%Y%m%d}0000")
 
 
-def _new_days(table: Snapshot, profiles: DataFrame) -> list[date]:
-    merged = table.version
-    return [day for day in extract_days(profiles) if _version(day) > merged]
+def _missing_days(table: Snapshot, profiles: DataFrame) -> list[date]:
+    merged = table.folder.matching("merged/*")
+    return [day for day in extract_days(profiles) if f"merged/{day}" not in merged]
+
+
+def _mark_merged(table: Snapshot, day: date) -> None:
+    table.folder.mark_whole(f"merged/{day}")

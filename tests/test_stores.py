@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill import Catalog, Database, runtime
-from cohortmill.jobs.daily_merges import CurrentMemberships, NewestProfiles
+from cohortmill.jobs.daily_merges import CurrentMemberships, LateDelivery, NewestProfiles
 from cohortmill.jobs.intake import load_extracts
 from cohortmill.jobs.membership_stores import (
     MembershipsByDay,
@@ -20,6 +20,7 @@ from cohortmill.jobs.membership_stores import (
 from cohortmill.operators.segment_reports import matched_rows
 from cohortmill.operators.sketches import reach
 from cohortmill.plans.logs import log_database_append
+from cohortmill.plans.profiles import profile_snapshot_upsert
 from cohortmill.sources import schemas
 from cohortmill.sources.audit_log import DatabaseLog
 from cohortmill.sources.extracts import read_day_folders, read_extracts
@@ -141,11 +142,29 @@ def test_a_restarted_merge_goes_on_after_the_last_merged_day(spark, tmp_path, ru
 def test_late_rows_never_displace_a_newer_profile(spark, tmp_path):
     table = NewestProfiles(spark, str(tmp_path))
     table.merge(profiles_of(spark, profile("new", day=7, traveler_id=1, updated_at=datetime(2018, 2, 1))))
-    table.merge_late(profiles_of(spark, profile("undated", day=5, traveler_id=1)))
+    table.merge_rows(profiles_of(spark, profile("undated", day=5, traveler_id=1)))
     assert table.merge(profiles_of(spark, profile("old", traveler_id=1, updated_at=datetime(2017, 1, 1)))) == [feb(8)]
     assert rows_of(table.read(), "email_address", "first_seen", "last_seen") == [("new", feb(5), feb(8))]
 
 
+def test_days_delivered_in_any_order_over_several_jobs_give_the_profiles_of_one_job(spark, tmp_path, odd_dir):
+    profiles, delivered = Catalog(spark, odd_dir).profiles(), []
+    for arrivals in ([feb(8)], [feb(2), feb(6)], [feb(1), feb(5)], []):
+        delivered += arrivals
+        table = NewestProfiles(spark, str(tmp_path))
+        assert table.merge(profiles.where(F.col("extract_date").isin(delivered))) == arrivals
+    assert rows_of(table.read()) == rows_of(profile_snapshot_upsert(spark, odd_dir))
+
+
+def test_memberships_report_a_day_that_came_too_late_and_still_take_the_later_ones(spark, tmp_path, rulebook):
+    rows = [profile(day=day, app_user=1) for day in (6, 5, 8)]
+    table = CurrentMemberships(spark, str(tmp_path))
+    table.merge(profiles_of(spark, rows[0]), rulebook)
+    with pytest.raises(LateDelivery, match="before 2018-02-05 arrived"):
+        table.merge(profiles_of(spark, *rows), rulebook)
+    assert rows_of(table.read(), "member_since", "confirmed_on") == [(feb(6), feb(8))]
+
+
 def test_a_purge_rewrites_only_days_that_lose_rows_and_records_how_many(spark, tmp_path, rulebook):
     profiles = profiles_of(
         spark,
