@@ -16,9 +16,6 @@ from cohortmill.sources import schemas
 
 NO_OUTCOMES = "CAST(array() AS array<boolean>)"
 
-# With this many sampled rows the standard error of a share is at most a third of a percent.
-PREVIEW_ROWS = 25_000
-
 
 def verdicts_on_rules(definitions: DataFrame, schema: str = schemas.PROFILE) -> DataFrame:
     """Every row of a rule table with its `verdict` and, if that is 'invalid', the `reason`."""
@@ -133,27 +130,14 @@ def reach_across_tenants(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
     )
 
 
-def preview_shares(
-    profiles: DataFrame, rulebook: Rulebook, sample_rows: int = PREVIEW_ROWS, seed: int = 0
-) -> DataFrame:
-    """Estimate the share of its tenant's active rows that each rule selects, from a sample per tenant.
+def preview_shares(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
+    """The share of its tenant's active rows that each rule selects, from one scan of all rows.
 
-    The rules run on about `sample_rows` rows of a tenant however large it is; smaller tenants are
-    evaluated in full.
+    Reading the rows costs more than testing them, so a sample would save next to nothing.
     """
-    active = profiles.where(is_active())
-    owners = local_frame(rulebook.spark, rulebook.by_tenant, "tpid bigint, eapid bigint")
-    counted = active.join(F.broadcast(owners), list(TENANT), "left_semi").groupBy(*TENANT).count()
-    sizes = F.broadcast(local_frame(rulebook.spark, counted.collect(), "tpid bigint, eapid bigint, active_rows bigint"))
-    sample = active.join(sizes, list(TENANT)).where(F.rand(seed) * F.col("active_rows") < sample_rows)
-    sampled_rows = F.col("true_rows") + F.col("false_rows") + F.col("null_rows")
-    rule_sizes = rulebook.rule_table().join(sizes, list(TENANT)).select("rule_id", "active_rows")
-    return (
-        outcome_counts(sample, rulebook)
-        .join(F.broadcast(rule_sizes), "rule_id")
-        .withColumn("estimated_share", F.zeroifnull(F.try_divide("true_rows", sampled_rows)))
-        .select("rule_id", "segment_type_id", "active_rows", "estimated_share")
-    )
+    active_rows = (F.col("true_rows") + F.col("false_rows") + F.col("null_rows")).alias("active_rows")
+    share = F.try_divide("true_rows", active_rows).alias("estimated_share")
+    return outcome_counts(profiles, rulebook).select("rule_id", "segment_type_id", active_rows, share).dropna()
 
 
 def change_impact(profiles: DataFrame, before: Rulebook, after: Rulebook) -> DataFrame:

@@ -33,5 +33,5 @@ def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rule_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the share of profiles that each dev rule would select."""
+    """The share of profiles that each dev rule would select."""
     return rule_reports.preview_shares(*profiles_and_rules(spark, data_dir, "dev"))

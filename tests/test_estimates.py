@@ -75,13 +75,11 @@ def test_rule_preview_is_within_two_points(spark, any_dir, any_crosscheck):
         assert row[3] == pytest.approx(wanted[3], abs=0.02 if wanted[3] else 0)
 
 
-def test_a_sampled_preview_stays_within_its_sampling_error(spark, data_dir, crosscheck):
-    sample_rows = 400
-    estimated = rows_of(preview_shares(*profiles_and_rules(spark, data_dir, "dev"), sample_rows=sample_rows))
-    shares = exact(crosscheck, "exact_rule_shares")
-    assert [row[:3] for row in estimated] == [row[:3] for row in shares]
-    errors = [abs(row[3] - wanted[3]) for row, wanted in zip(estimated, shares, strict=True)]
-    assert 0 < max(errors) <= 4 * (0.25 / sample_rows) ** 0.5
+def test_the_preview_evaluates_every_row_in_one_scan(spark, data_dir, crosscheck, capsys):
+    preview = preview_shares(*profiles_and_rules(spark, data_dir, "dev"))
+    preview.explain("formatted")
+    assert capsys.readouterr().out.count("ReadSchema") == 1
+    assert rows_of(preview) == [pytest.approx(row) for row in exact(crosscheck, "exact_rule_shares")]
 
 
 def test_holdout_is_an_exact_repeatable_and_even_tenth(spark, any_dir, audiences):
