@@ -18,8 +18,8 @@ from cohortmill.plans.index import PLANS
 from cohortmill.runtime import build_session
 from cohortmill.sources import schemas
 from cohortmill.sources.audit_log import AuditTrail
-from cohortmill.sources.catalog import ENVIRONMENTS, Catalog
-from cohortmill.sources.database import SETTINGS_PREFIX, Database
+from cohortmill.sources.catalog import Catalog
+from cohortmill.sources.database import ENVIRONMENTS, SETTINGS_PREFIX, Database
 
 JOBS = {
     "nightly": run_nightly,
@@ -56,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = commands.add_parser("report", help="Run one of the plans and show or store its result.")
     report.add_argument("plan", choices=PLANS, metavar="PLAN")
-    report.add_argument("--tables", required=True, help="the folder of the Parquet tables")
+    _add_catalog_options(report)
     report.add_argument("--to", help="a new folder for the result; without it the first rows are shown")
     report.add_argument("--output", help="where a plan that stores something keeps it; the same folder resumes it")
     for parameter in PLAN_OPTIONS:
@@ -76,35 +76,46 @@ def _add_job(command: argparse.ArgumentParser, job: Callable, handler: Callable[
     command.set_defaults(command=handler, job=job, instant=datetime.now(timezone.utc))
 
 
-def _add_deployment_options(command: argparse.ArgumentParser) -> None:
+def _add_catalog_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--tables", required=True, help="the folder of the Parquet tables")
-    command.add_argument("--output", required=True, help="the folder for lookups, logs and rejected rules")
     command.add_argument("--extract-root", help="read delivered profile folders below this folder")
     command.add_argument("--profile-schema", default=schemas.PROFILE, help="the profile columns, as 'name type, ...'")
-    command.add_argument("--brand", default=MAIN_BRAND, help="the brand whose process ids are used")
     command.add_argument(
         "--database", action="store_true", help=f"read all but the profiles from the database of {SETTINGS_PREFIX}*"
     )
     command.add_argument(
         "--table", action="append", nargs=2, default=[], metavar=("NAME", "STORED"), help="a table's stored name"
     )
+
+
+def _add_deployment_options(command: argparse.ArgumentParser) -> None:
+    _add_catalog_options(command)
+    command.add_argument("--output", required=True, help="the folder for lookups, logs and rejected rules")
+    command.add_argument("--brand", default=MAIN_BRAND, help="the brand whose process ids are used")
     command.add_argument("--log-tables", nargs=2, metavar=("DETAIL", "CENTRAL"), help="log to these database tables")
 
 
-def _deployment(spark: SparkSession, arguments: argparse.Namespace) -> Deployment:
-    database = Database.from_settings(spark)
-    if database is None and (arguments.database or arguments.log_tables):
-        raise SystemExit(f"set {SETTINGS_PREFIX}url to use a database")
-    catalog = Catalog(
+def _databases(spark: SparkSession) -> dict[str, Database]:
+    if databases := Database.by_environment(spark):
+        return databases
+    raise SystemExit(f"set {SETTINGS_PREFIX}url or {SETTINGS_PREFIX}<environment>.url to use a database")
+
+
+def _catalog(spark: SparkSession, arguments: argparse.Namespace) -> Catalog:
+    return Catalog(
         spark,
         arguments.tables,
-        database=database if arguments.database else None,
+        database=_databases(spark) if arguments.database else None,
         names=dict(arguments.table),
         extract_root=arguments.extract_root,
         profile_schema=arguments.profile_schema,
     )
-    audit_trail = AuditTrail.in_database(database, *arguments.log_tables) if arguments.log_tables else None
-    return Deployment(catalog, arguments.output, audit_trail, arguments.brand)
+
+
+def _deployment(spark: SparkSession, arguments: argparse.Namespace) -> Deployment:
+    logged_to = _databases(spark) if arguments.log_tables else {}
+    trails = {name: AuditTrail.in_database(database, *arguments.log_tables) for name, database in logged_to.items()}
+    return Deployment(_catalog(spark, arguments), arguments.output, trails, arguments.brand)
 
 
 def _job_arguments(arguments: argparse.Namespace) -> dict[str, object]:
@@ -133,7 +144,8 @@ def _run_plan(arguments: argparse.Namespace) -> int:
     given = {name: value for name in (*PLAN_OPTIONS, "output") if (value := getattr(arguments, name)) is not None}
     if unknown := given.keys() - inspect.signature(plan).parameters.keys():
         raise SystemExit(f"{arguments.plan} takes no {' or '.join(sorted(unknown))}")
-    result = plan(build_session(), arguments.tables, **given)
+    spark = build_session()
+    result = plan(spark, _catalog(spark, arguments), **given)
     if arguments.to:
         result.write.parquet(arguments.to)
     else:

@@ -1,4 +1,4 @@
-"""Every job and report, ready to run on a folder of Parquet tables: `plan(spark, data_dir) -> DataFrame`.
+"""Every job and report, ready to run on a folder of Parquet tables or a `Catalog`: `plan(spark, tables)`.
 
 A plan binds tables to an operator or a job. Plans that store something take an `output` folder and
 otherwise use a new one inside `spark.checkpoint.dir`. A `.sql` file with a plan's name states the same

@@ -8,59 +8,59 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.operators import audiences, campaigns
 from cohortmill.plans.inputs import DEFAULT_LAUNCH_DATE, campaigns_and_layouts, profiles_and_rules, rules
-from cohortmill.sources.catalog import Catalog
+from cohortmill.sources.catalog import Catalog, Tables
 
 
-def campaign_gate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_gate_calendar(spark: SparkSession, tables: Tables) -> DataFrame:
     """For every tenant and launch date, whether the loyalty job runs or is skipped."""
-    return campaigns.gate_calendar(Catalog(spark, data_dir).table("campaign_definition"))
+    return campaigns.gate_calendar(Catalog.of(spark, tables).table("campaign_definition"))
 
 
-def campaign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_segments(spark: SparkSession, tables: Tables) -> DataFrame:
     """The segments that each published campaign targets through its template, slots and modules."""
-    return campaigns.targeted_segments(*campaigns_and_layouts(spark, data_dir))
+    return campaigns.targeted_segments(*campaigns_and_layouts(spark, tables))
 
 
-def loyalty_rule_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_rule_selection(spark: SparkSession, tables: Tables) -> DataFrame:
     """The rules that the loyalty job has to load for each statement launch date."""
-    return campaigns.statement_rules(*campaigns_and_layouts(spark, data_dir))
+    return campaigns.statement_rules(*campaigns_and_layouts(spark, tables))
 
 
-def campaign_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_readiness(spark: SparkSession, tables: Tables) -> DataFrame:
     """Where each campaign's metadata breaks off, since the loyalty job passes over such campaigns silently."""
-    return campaigns.readiness(*campaigns_and_layouts(spark, data_dir))
+    return campaigns.readiness(*campaigns_and_layouts(spark, tables))
 
 
-def missing_module_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_module_backlog(spark: SparkSession, tables: Tables) -> DataFrame:
     """The content modules that a market lacks, with the published campaigns and the segments that need them."""
-    return campaigns.missing_modules(*campaigns_and_layouts(spark, data_dir))
+    return campaigns.missing_modules(*campaigns_and_layouts(spark, tables))
 
 
-def segment_campaign_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_campaign_usage(spark: SparkSession, tables: Tables) -> DataFrame:
     """Segments that are computed but never mailed, and segments that campaigns need but no run computes."""
-    return campaigns.segment_usage(*campaigns_and_layouts(spark, data_dir), rules(spark, data_dir))
+    return campaigns.segment_usage(*campaigns_and_layouts(spark, tables), rules(spark, tables))
 
 
-def campaign_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_audience_sizes(spark: SparkSession, tables: Tables) -> DataFrame:
     """The number of distinct recipients of every campaign on its launch day."""
-    return audiences.audience_sizes(*campaigns_and_layouts(spark, data_dir), *profiles_and_rules(spark, data_dir))
+    return audiences.audience_sizes(*campaigns_and_layouts(spark, tables), *profiles_and_rules(spark, tables))
 
 
-def campaign_slot_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_slot_fill(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many of a mail's recipients get content in each slot, which shows slots that would stay empty."""
-    return audiences.slot_fill(*campaigns_and_layouts(spark, data_dir), *profiles_and_rules(spark, data_dir))
+    return audiences.slot_fill(*campaigns_and_layouts(spark, tables), *profiles_and_rules(spark, tables))
 
 
-def contact_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_pressure(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many campaigns target each address, in all and on its busiest day, to spot over-mailing."""
-    return audiences.contact_pressure(*campaigns_and_layouts(spark, data_dir), *profiles_and_rules(spark, data_dir))
+    return audiences.contact_pressure(*campaigns_and_layouts(spark, tables), *profiles_and_rules(spark, tables))
 
 
 def statement_module_eligibility(
-    spark: SparkSession, data_dir: str, launch_date: date = DEFAULT_LAUNCH_DATE
+    spark: SparkSession, tables: Tables, launch_date: date = DEFAULT_LAUNCH_DATE
 ) -> DataFrame:
     """The content modules that may fill each slot of a day's statement mail, per loyalty recipient."""
-    members = Catalog(spark, data_dir).loyalty_profiles()
+    members = Catalog.of(spark, tables).loyalty_profiles()
     return audiences.module_eligibility(
-        *campaigns_and_layouts(spark, data_dir), members, rules(spark, data_dir), launch_date
+        *campaigns_and_layouts(spark, tables), members, rules(spark, tables), launch_date
     )

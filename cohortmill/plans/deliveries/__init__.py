@@ -7,36 +7,36 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmill.jobs.intake import load_extracts
 from cohortmill.operators import deliveries
 from cohortmill.runtime import fresh_folder
-from cohortmill.sources.catalog import Catalog
+from cohortmill.sources.catalog import Catalog, Tables
 
 
-def process_config_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def process_config_lookup(spark: SparkSession, tables: Tables) -> DataFrame:
     """The process id under which each locale's runs are logged."""
-    catalog = Catalog(spark, data_dir)
+    catalog = Catalog.of(spark, tables)
     return deliveries.process_ids(deliveries.run_locales(catalog.table("etl_config")), catalog.table("process_config"))
 
 
-def current_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_etl_job(spark: SparkSession, tables: Tables) -> DataFrame:
     """The upstream job that delivers each locale's extract; padded headers in the job list are accepted."""
-    return deliveries.current_jobs(Catalog(spark, data_dir).table("etl_config"))
+    return deliveries.current_jobs(Catalog.of(spark, tables).table("etl_config"))
 
 
-def newest_complete_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def newest_complete_load(spark: SparkSession, tables: Tables) -> DataFrame:
     """The newest complete delivery of every upstream job."""
-    return deliveries.newest_loads(Catalog(spark, data_dir).table("central_log"))
+    return deliveries.newest_loads(Catalog.of(spark, tables).table("central_log"))
 
 
-def extract_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_availability(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each locale's input folder per day, and whether a run could start on it."""
-    catalog = Catalog(spark, data_dir)
+    catalog = Catalog.of(spark, tables)
     return deliveries.availability(catalog.table("etl_config"), catalog.table("central_log"), catalog.profiles())
 
 
-def extract_tenant_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_tenant_check(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each folder's tenant, and how many rows a run would label with it although they name another or none."""
-    return deliveries.folder_contents(Catalog(spark, data_dir).profiles()).drop("profile_rows")
+    return deliveries.folder_contents(Catalog.of(spark, tables).profiles()).drop("profile_rows")
 
 
-def profile_extract_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def profile_extract_load(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Store the mailable profiles, quarantine faulty ones, and count the rows of each folder by verdict."""
-    return load_extracts(Catalog(spark, data_dir).profiles(), output or fresh_folder(spark, "profiles"))
+    return load_extracts(Catalog.of(spark, tables).profiles(), output or fresh_folder(spark, "profiles"))

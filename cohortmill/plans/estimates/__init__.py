@@ -8,30 +8,30 @@ from cohortmill.jobs.membership_stores import store_daily_sketches
 from cohortmill.operators import rule_reports, sketches
 from cohortmill.plans.inputs import profiles_and_rules
 from cohortmill.runtime import fresh_folder
-from cohortmill.sources.catalog import Catalog
+from cohortmill.sources.catalog import Catalog, Tables
 
 
-def approx_segment_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_segment_reach(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Store a small sketch per day and segment, and estimate daily and cumulative recipients from those."""
     folder = output or fresh_folder(spark, "daily-sketches")
-    return sketches.reach(store_daily_sketches(*profiles_and_rules(spark, data_dir), folder))
+    return sketches.reach(store_daily_sketches(*profiles_and_rules(spark, tables), folder))
 
 
-def approx_segment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_segment_overlap(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate the combined and the shared audience of every two segments of a tenant."""
-    return sketches.estimated_overlap(sketches.address_sketches(*profiles_and_rules(spark, data_dir)))
+    return sketches.estimated_overlap(sketches.address_sketches(*profiles_and_rules(spark, tables)))
 
 
-def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_spend_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate each segment's spend percentiles, as a guide to thresholds in rules."""
-    return sketches.spend_quantiles(*profiles_and_rules(spark, data_dir))
+    return sketches.spend_quantiles(*profiles_and_rules(spark, tables))
 
 
-def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_addresses(spark: SparkSession, tables: Tables) -> DataFrame:
     """Spot placeholder and agency addresses by their large share of the profile rows."""
-    return sketches.heavy_addresses(Catalog(spark, data_dir).profiles())
+    return sketches.heavy_addresses(Catalog.of(spark, tables).profiles())
 
 
-def approx_rule_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rule_preview(spark: SparkSession, tables: Tables) -> DataFrame:
     """The share of profiles that each dev rule would select."""
-    return rule_reports.preview_shares(*profiles_and_rules(spark, data_dir, "dev"))
+    return rule_reports.preview_shares(*profiles_and_rules(spark, tables, "dev"))

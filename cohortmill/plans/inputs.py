@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.operators.campaigns import MailLayouts
 from cohortmill.operators.rulebook import Rulebook
-from cohortmill.sources.catalog import Catalog
+from cohortmill.sources.catalog import Catalog, Tables
 
 # The night that plans replay unless they are given another.
 DEFAULT_LOCALE = "en_us"
@@ -16,14 +16,17 @@ DEFAULT_INSTANT = datetime(2018, 2, 8, 20, tzinfo=timezone.utc)
 DEFAULT_LAUNCH_DATE = date(2018, 2, 8)
 
 
-def rules(spark: SparkSession, data_dir: str, environment: str = "prod") -> Rulebook:
-    return Rulebook.load(Catalog(spark, data_dir, environment).table("segment_definition"))
+def rules(spark: SparkSession, tables: Tables, environment: str | None = None) -> Rulebook:
+    catalog = Catalog.of(spark, tables, environment)
+    return Rulebook.load(catalog.table("segment_definition"), catalog.profile_schema)
 
 
-def profiles_and_rules(spark: SparkSession, data_dir: str, environment: str = "prod") -> tuple[DataFrame, Rulebook]:
-    return Catalog(spark, data_dir).profiles(), rules(spark, data_dir, environment)
+def profiles_and_rules(
+    spark: SparkSession, tables: Tables, environment: str | None = None
+) -> tuple[DataFrame, Rulebook]:
+    return Catalog.of(spark, tables).profiles(), rules(spark, tables, environment)
 
 
-def campaigns_and_layouts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, MailLayouts]:
-    catalog = Catalog(spark, data_dir)
+def campaigns_and_layouts(spark: SparkSession, tables: Tables) -> tuple[DataFrame, MailLayouts]:
+    catalog = Catalog.of(spark, tables)
     return catalog.table("campaign_definition"), MailLayouts.of(catalog)

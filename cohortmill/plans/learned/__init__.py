@@ -5,30 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.models import clusters, propensity, rule_learning, tiers
-from cohortmill.sources.catalog import Catalog
+from cohortmill.sources.catalog import Catalog, Tables
 
 
-def loyalty_lookalike_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_lookalike_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """Score every traveler by likeness to loyalty members, to widen that audience beyond written rules."""
-    catalog = Catalog(spark, data_dir)
+    catalog = Catalog.of(spark, tables)
     return propensity.lookalike_scores(catalog.profiles(), catalog.loyalty_profiles())
 
 
-def opt_out_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def opt_out_propensity(spark: SparkSession, tables: Tables) -> DataFrame:
     """Score active travelers by the chance that they opt out, as a segment to mail less."""
-    return propensity.opt_out_scores(Catalog(spark, data_dir).profiles())
+    return propensity.opt_out_scores(Catalog.of(spark, tables).profiles())
 
 
-def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def behaviour_clusters(spark: SparkSession, tables: Tables) -> DataFrame:
     """Divide the travelers into five groups by their searches, bookings, opens and spend."""
-    return clusters.behaviour_clusters(Catalog(spark, data_dir).profiles())
+    return clusters.behaviour_clusters(Catalog.of(spark, tables).profiles())
 
 
-def member_tier_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_tier_imputation(spark: SparkSession, tables: Tables) -> DataFrame:
     """Predict a member tier for every traveler, including those who lack one."""
-    return tiers.predicted_tiers(Catalog(spark, data_dir).profiles())
+    return tiers.predicted_tiers(Catalog.of(spark, tables).profiles())
 
 
-def learned_segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_segment_rules(spark: SparkSession, tables: Tables) -> DataFrame:
     """Learn a short, readable rule per tenant that picks out travelers about to book."""
-    return rule_learning.booking_rules(Catalog(spark, data_dir).profiles())
+    return rule_learning.booking_rules(Catalog.of(spark, tables).profiles())

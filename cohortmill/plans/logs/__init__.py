@@ -8,50 +8,50 @@ from pyspark.sql import functions as F
 from cohortmill.operators import logs
 from cohortmill.sources import schemas
 from cohortmill.sources.audit_log import AuditTrail, DatabaseLog
-from cohortmill.sources.catalog import Catalog
+from cohortmill.sources.catalog import Catalog, Tables
 from cohortmill.sources.database import Database
 
 
-def log_database_append(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+def log_database_append(spark: SparkSession, tables: Tables, database: Database | None = None) -> DataFrame:
     """Append the detail log to the database tables `detail` and `central`, and return both as read back.
 
-    The connection is `database`, or that of the session's settings, or else an embedded one. A task
-    that is retried after its commit inserts its rows twice, so each log id is returned once.
+    The connection is `database`, or that of the session's settings, or else an embedded one. Log ids
+    that a table holds already are not appended again.
     """
     database = database or Database.from_settings(spark) or Database.embedded(spark)
-    tables = [DatabaseLog(database, name, schemas.LOG, split_by="log_id") for name in ("detail", "central")]
-    AuditTrail(spark, *tables).append(Catalog(spark, data_dir).table("process_details_log"))
-    detail, central = (log.read().select(F.lit(log.table).alias("log_table"), "*") for log in tables)
-    return detail.unionByName(central).distinct()
+    targets = [DatabaseLog(database, name, schemas.LOG, id_column="log_id") for name in ("detail", "central")]
+    AuditTrail(spark, *targets).append(Catalog.of(spark, tables).table("process_details_log"))
+    detail, central = (log.read().select(F.lit(log.table).alias("log_table"), "*") for log in targets)
+    return detail.unionByName(central)
 
 
-def run_health_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_health_by_month(spark: SparkSession, tables: Tables) -> DataFrame:
     """Completions, failures, empty runs, rows written and run time per process and month."""
-    return logs.monthly_health(Catalog(spark, data_dir).table("process_details_log"))
+    return logs.monthly_health(Catalog.of(spark, tables).table("process_details_log"))
 
 
-def run_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_reconstruction(spark: SparkSession, tables: Tables) -> DataFrame:
     """Single runs of the main job, pieced together from their step rows, and how each ended."""
-    return logs.runs(Catalog(spark, data_dir).table("process_details_log"))
+    return logs.runs(Catalog.of(spark, tables).table("process_details_log"))
 
 
-def log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_reconciliation(spark: SparkSession, tables: Tables) -> DataFrame:
     """Runs whose final row is missing from one log, is repeated, or has another count in each."""
-    catalog = Catalog(spark, data_dir)
+    catalog = Catalog.of(spark, tables)
     return logs.discrepancies(catalog.table("process_details_log"), catalog.table("central_log"))
 
 
-def run_load_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_load_lineage(spark: SparkSession, tables: Tables) -> DataFrame:
     """The upstream delivery behind every past profile import, and how old it was by then."""
     names = ("process_details_log", "central_log", "process_config", "etl_config")
-    return logs.import_lineage(*map(Catalog(spark, data_dir).table, names))
+    return logs.import_lineage(*map(Catalog.of(spark, tables).table, names))
 
 
-def load_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_outages(spark: SparkSession, tables: Tables) -> DataFrame:
     """The spells in which an upstream job delivered nothing complete, and when it recovered."""
-    return logs.outages(Catalog(spark, data_dir).table("central_log"))
+    return logs.outages(Catalog.of(spark, tables).table("central_log"))
 
 
-def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_volume_anomalies(spark: SparkSession, tables: Tables) -> DataFrame:
     """Deliveries marked complete whose row count is far from their job's recent level."""
-    return logs.volume_anomalies(Catalog(spark, data_dir).table("central_log"))
+    return logs.volume_anomalies(Catalog.of(spark, tables).table("central_log"))

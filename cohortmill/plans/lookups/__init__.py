@@ -17,37 +17,37 @@ from cohortmill.plans.inputs import DEFAULT_INSTANT, DEFAULT_LOCALE
 from cohortmill.runtime import fresh_folder, local_frame
 from cohortmill.sources import schemas
 from cohortmill.sources.audit_log import LOYALTY_SOURCE, MAIN_SOURCE
-from cohortmill.sources.catalog import Catalog
+from cohortmill.sources.catalog import Catalog, Tables
 
 
 def locale_segment_run(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     locale: str = DEFAULT_LOCALE,
     environment: str = "prod",
     instant: datetime = DEFAULT_INSTANT,
     output: str | None = None,
 ) -> DataFrame:
     """Run the main job for one locale and return its lookup of profiles and segments."""
-    deployment = _deployment(spark, data_dir, output)
+    deployment = _deployment(spark, tables, output)
     return deployment.store.read(written_folders(run_segments(deployment, environment, instant, [locale])))
 
 
 def all_locales_segment_run(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     environment: str = "prod",
     instant: datetime = DEFAULT_INSTANT,
     output: str | None = None,
 ) -> DataFrame:
     """Run the main job for all locales in one pass and return their lookups."""
-    deployment = _deployment(spark, data_dir, output)
+    deployment = _deployment(spark, tables, output)
     return deployment.store.read(written_folders(run_segments(deployment, environment, instant)))
 
 
 def locale_loyalty_run(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     locale: str = DEFAULT_LOCALE,
     environment: str = "prod",
     instant: datetime = DEFAULT_INSTANT,
@@ -55,78 +55,78 @@ def locale_loyalty_run(
     output: str | None = None,
 ) -> DataFrame:
     """Run the loyalty job for one locale and return its lookup, which is empty if no statement launches."""
-    deployment = _deployment(spark, data_dir, output)
+    deployment = _deployment(spark, tables, output)
     return deployment.store.read(written_folders(run_loyalty(deployment, environment, instant, launch_date, [locale])))
 
 
 def all_locales_loyalty_run(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     environment: str = "prod",
     instant: datetime = DEFAULT_INSTANT,
     launch_date: date | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Run the loyalty job for all locales and return the lookups of those in which a statement launches."""
-    deployment = _deployment(spark, data_dir, output)
+    deployment = _deployment(spark, tables, output)
     return deployment.store.read(written_folders(run_loyalty(deployment, environment, instant, launch_date)))
 
 
 def nightly_run(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     environment: str = "prod",
     instant: datetime = DEFAULT_INSTANT,
     launch_date: date | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Run the main job and then the loyalty job for all locales, and tell what became of each folder."""
-    return _outcomes(spark, run_nightly(_deployment(spark, data_dir, output), environment, instant, launch_date))
+    return _outcomes(spark, run_nightly(_deployment(spark, tables, output), environment, instant, launch_date))
 
 
 def verified_nightly_run(
-    spark: SparkSession, data_dir: str, instant: datetime = DEFAULT_INSTANT, output: str | None = None
+    spark: SparkSession, tables: Tables, instant: datetime = DEFAULT_INSTANT, output: str | None = None
 ) -> DataFrame:
     """Run the whole night, then read every folder back and check it against the central log."""
-    deployment = _deployment(spark, data_dir, output)
+    deployment = _deployment(spark, tables, output)
     run_nightly(deployment, "prod", instant)
     return verify_lookups(deployment, "prod", instant)
 
 
 def segment_run_audit(
-    spark: SparkSession, data_dir: str, instant: datetime = DEFAULT_INSTANT, output: str | None = None
+    spark: SparkSession, tables: Tables, instant: datetime = DEFAULT_INSTANT, output: str | None = None
 ) -> DataFrame:
     """Run the main job for all locales and return its rows in the detail log."""
-    deployment = _deployment(spark, data_dir, output)
+    deployment = _deployment(spark, tables, output)
     run_segments(deployment, "prod", instant)
     return deployment.audit.detail.read().where(F.col("source_name") == MAIN_SOURCE)
 
 
 def loyalty_run_audit(
-    spark: SparkSession, data_dir: str, instant: datetime = DEFAULT_INSTANT, output: str | None = None
+    spark: SparkSession, tables: Tables, instant: datetime = DEFAULT_INSTANT, output: str | None = None
 ) -> DataFrame:
     """Run the loyalty job for all locales and return the detail log of those that have a tenant."""
-    deployment = _deployment(spark, data_dir, output)
+    deployment = _deployment(spark, tables, output)
     run_loyalty(deployment, "prod", instant)
     return deployment.audit.detail.read().where((F.col("source_name") == LOYALTY_SOURCE) & (F.col("step") > 0))
 
 
 def segment_run_resume(
-    spark: SparkSession, data_dir: str, instant: datetime = DEFAULT_INSTANT, output: str | None = None
+    spark: SparkSession, tables: Tables, instant: datetime = DEFAULT_INSTANT, output: str | None = None
 ) -> DataFrame:
     """Restart a stopped night, and tell for each locale whether it was skipped, written or failed."""
-    return _outcomes(spark, resume_segments(_deployment(spark, data_dir, output), "prod", instant))
+    return _outcomes(spark, resume_segments(_deployment(spark, tables, output), "prod", instant))
 
 
 def segment_runs_by_environment(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     rerun_locale: str = DEFAULT_LOCALE,
     instant: datetime = DEFAULT_INSTANT,
     output: str | None = None,
 ) -> DataFrame:
     """Run prod and dev into one store, run one prod locale again, and count what the store then holds."""
-    deployment = _deployment(spark, data_dir, output)
+    deployment = _deployment(spark, tables, output)
     run_segments(deployment, "prod", instant)
     run_segments(deployment, "dev", instant)
     run_segments(deployment, "prod", instant, [rerun_locale])
@@ -137,16 +137,16 @@ def segment_runs_by_environment(
     )
 
 
-def segment_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def segment_backfill(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Rebuild the lookups of all locales for every extract day and return them."""
-    deployment = _deployment(spark, data_dir, output)
+    deployment = _deployment(spark, tables, output)
     runs = backfill_segments(deployment, "prod")
     rows = deployment.store.read_with_origin([run.output_folder for run in runs if run.error is None])
     return rows.select(F.col("folder_date").alias("input_day"), *StructType.fromDDL(schemas.LOOKUP).names)
 
 
-def _deployment(spark: SparkSession, data_dir: str, output: str | None) -> Deployment:
-    return Deployment(Catalog(spark, data_dir), output or fresh_folder(spark, "lookups"))
+def _deployment(spark: SparkSession, tables: Tables, output: str | None) -> Deployment:
+    return Deployment(Catalog.of(spark, tables), output or fresh_folder(spark, "lookups"))
 
 
 def _outcomes(spark: SparkSession, runs: Iterable[Run]) -> DataFrame:

@@ -9,53 +9,54 @@ from cohortmill.jobs.membership_stores import MembershipsByDay, MembershipsBySeg
 from cohortmill.operators import assignments, holdout, memberships
 from cohortmill.plans.inputs import profiles_and_rules, rules
 from cohortmill.runtime import fresh_folder
+from cohortmill.sources.catalog import Tables
 
 
-def segment_lookup_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def segment_lookup_upsert(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Merge the extracts day by day into one table of current memberships, and return it."""
     table = CurrentMemberships(spark, output or fresh_folder(spark, "current-memberships"))
-    table.merge(*profiles_and_rules(spark, data_dir))
+    table.merge(*profiles_and_rules(spark, tables))
     return table.read()
 
 
-def opt_out_purge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def opt_out_purge(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Store the memberships of all days, delete the addresses that have opted out, and return what is left."""
-    profiles, rulebook = profiles_and_rules(spark, data_dir)
+    profiles, rulebook = profiles_and_rules(spark, tables)
     store = MembershipsByDay(spark, output or fresh_folder(spark, "memberships-by-day"))
     store.write(profiles, rulebook)
     store.purge_opt_outs(profiles)
     return store.read()
 
 
-def rule_change_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rule_change_refresh(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Store the memberships under the prod rules, release the dev rules to the store, and return it."""
-    profiles, rulebook = profiles_and_rules(spark, data_dir)
+    profiles, rulebook = profiles_and_rules(spark, tables)
     store = MembershipsBySegment(spark, output or fresh_folder(spark, "memberships-by-segment"))
     store.write(profiles, rulebook)
-    store.refresh(profiles, rulebook, rules(spark, data_dir, "dev"))
+    store.refresh(profiles, rulebook, rules(spark, tables, "dev"))
     return store.read()
 
 
-def segment_membership_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def segment_membership_changes(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Store and return the daily feed of addresses that entered or left each segment."""
-    return publish_changes(*profiles_and_rules(spark, data_dir), output or fresh_folder(spark, "membership-changes"))
+    return publish_changes(*profiles_and_rules(spark, tables), output or fresh_folder(spark, "membership-changes"))
 
 
-def segment_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_membership_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """Memberships as periods of validity, for looking up any past day."""
-    return memberships.membership_periods(*profiles_and_rules(spark, data_dir))
+    return memberships.membership_periods(*profiles_and_rules(spark, tables))
 
 
-def segment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_retention(spark: SparkSession, tables: Tables) -> DataFrame:
     """The share of a day's members who are still members on each later day: how fast a lookup goes stale."""
-    return memberships.retention(*profiles_and_rules(spark, data_dir))
+    return memberships.retention(*profiles_and_rules(spark, tables))
 
 
-def exclusive_segment_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclusive_segment_assignment(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every address with only its most specific segment, for audiences that do not overlap."""
-    return assignments.most_specific_segments(*profiles_and_rules(spark, data_dir))
+    return assignments.most_specific_segments(*profiles_and_rules(spark, tables))
 
 
-def segment_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_holdout_split(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every segment's members, a repeatable random tenth of them marked as the control group."""
-    return holdout.holdout_split(*profiles_and_rules(spark, data_dir))
+    return holdout.holdout_split(*profiles_and_rules(spark, tables))

@@ -8,66 +8,66 @@ from cohortmill.jobs.daily_merges import NewestProfiles
 from cohortmill.operators import addresses, assignments, profile_reports
 from cohortmill.plans.inputs import profiles_and_rules, rules
 from cohortmill.runtime import fresh_folder
-from cohortmill.sources.catalog import Catalog
+from cohortmill.sources.catalog import Catalog, Tables
 
 
-def profile_segment_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_segment_sets(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every active profile with the set of its segments."""
-    return assignments.profile_sets(*profiles_and_rules(spark, data_dir))
+    return assignments.profile_sets(*profiles_and_rules(spark, tables))
 
 
-def address_segment_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_segment_sets(spark: SparkSession, tables: Tables) -> DataFrame:
     """One row per recipient and day, uniting the segments of all profiles that share the address."""
-    return assignments.address_sets(*profiles_and_rules(spark, data_dir))
+    return assignments.address_sets(*profiles_and_rules(spark, tables))
 
 
-def main_and_loyalty_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def main_and_loyalty_merge(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each recipient's main segments together with those of their loyalty profile."""
-    catalog = Catalog(spark, data_dir)
-    return assignments.merge_with_loyalty(catalog.profiles(), catalog.loyalty_profiles(), rules(spark, data_dir))
+    catalog = Catalog.of(spark, tables)
+    return assignments.merge_with_loyalty(catalog.profiles(), catalog.loyalty_profiles(), rules(spark, tables))
 
 
-def id_list_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def id_list_clean(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every profile's list of test cells as a set, and without stray separators."""
-    lists = Catalog(spark, data_dir).profiles().select("traveler_id", "test_keys")
+    lists = Catalog.of(spark, tables).profiles().select("traveler_id", "test_keys")
     return profile_reports.cleaned_id_lists(lists, "test_keys")
 
 
-def id_list_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def id_list_rows(spark: SparkSession, tables: Tables) -> DataFrame:
     """One row per profile and test cell."""
-    lists = Catalog(spark, data_dir).profiles().select("extract_date", "traveler_id", "email_address", "test_keys")
+    lists = Catalog.of(spark, tables).profiles().select("extract_date", "traveler_id", "email_address", "test_keys")
     return profile_reports.one_row_per_id(lists, "test_keys")
 
 
-def business_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_dates(spark: SparkSession, tables: Tables) -> DataFrame:
     """The input day, output date, log time and launch date of every instant at which a profile changed."""
-    return profile_reports.calendar_of_updates(Catalog(spark, data_dir).profiles())
+    return profile_reports.calendar_of_updates(Catalog.of(spark, tables).profiles())
 
 
-def shared_address_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_address_report(spark: SparkSession, tables: Tables) -> DataFrame:
     """Addresses that occur more than once in a folder, and whether their rows disagree on consent or segments."""
-    return addresses.shared_addresses(*profiles_and_rules(spark, data_dir))
+    return addresses.shared_addresses(*profiles_and_rules(spark, tables))
 
 
-def outdated_profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def outdated_profile_rows(spark: SparkSession, tables: Tables) -> DataFrame:
     """Active rows that were already out of date when delivered, and whether they undo an opt-out."""
-    return profile_reports.outdated_versions(Catalog(spark, data_dir).profiles())
+    return profile_reports.outdated_versions(Catalog.of(spark, tables).profiles())
 
 
-def loyalty_consent_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_consent_conflicts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Loyalty addresses for which the daily extracts show no current consent."""
-    catalog = Catalog(spark, data_dir)
+    catalog = Catalog.of(spark, tables)
     return addresses.consent_conflicts(catalog.loyalty_profiles(), catalog.profiles())
 
 
-def traveler_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def traveler_identity_groups(spark: SparkSession, tables: Tables) -> DataFrame:
     """The groups of accounts that shared addresses tie together, which is how far a merge by address would spread."""
-    catalog = Catalog(spark, data_dir)
+    catalog = Catalog.of(spark, tables)
     return addresses.identity_groups(catalog.profiles().unionByName(catalog.loyalty_profiles(), True))
 
 
-def profile_snapshot_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def profile_snapshot_upsert(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Merge the extracts day by day into a table of every traveler's newest version, and return it."""
     table = NewestProfiles(spark, output or fresh_folder(spark, "newest-profiles"))
-    table.merge(Catalog(spark, data_dir).profiles())
+    table.merge(Catalog.of(spark, tables).profiles())
     return table.read()

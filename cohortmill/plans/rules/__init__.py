@@ -9,12 +9,12 @@ from cohortmill.operators import assignments, rule_reports
 from cohortmill.operators.rulebook import Rulebook
 from cohortmill.plans.inputs import profiles_and_rules, rules
 from cohortmill.runtime import fresh_folder
-from cohortmill.sources.catalog import Catalog
+from cohortmill.sources.catalog import Catalog, Tables
 
 
-def rule_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rule_validation(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """A verdict on every rule of prod and dev; the invalid ones are also stored, with text and reason."""
-    catalog = Catalog(spark, data_dir)
+    catalog = Catalog.of(spark, tables)
     schema = catalog.confirmed_profile_schema()
 
     def verdicts_in(environment: str) -> DataFrame:
@@ -27,40 +27,40 @@ def rule_validation(spark: SparkSession, data_dir: str, output: str | None = Non
     return verdicts.select("environment", "rule_id", "verdict", "reason")
 
 
-def rule_compile(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_compile(spark: SparkSession, tables: Tables) -> DataFrame:
     """The usable rules as runnable conditions, with the profile columns that each one needs."""
-    catalog = Catalog(spark, data_dir)
+    catalog = Catalog.of(spark, tables)
     return rule_reports.compiled_rules(catalog.table("segment_definition"), catalog.confirmed_profile_schema())
 
 
-def profile_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_rule_verdicts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The outcome of each single rule for every active profile, to explain why it is in a segment or not."""
-    return rule_reports.verdicts_on_profiles(*profiles_and_rules(spark, data_dir))
+    return rule_reports.verdicts_on_profiles(*profiles_and_rules(spark, tables))
 
 
-def rule_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_outcome_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """How often each rule is true, false or undecided, which shows dead rules and the cost of missing data."""
-    return rule_reports.outcome_counts(*profiles_and_rules(spark, data_dir))
+    return rule_reports.outcome_counts(*profiles_and_rules(spark, tables))
 
 
-def rule_input_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_input_gaps(spark: SparkSession, tables: Tables) -> DataFrame:
     """How often each column that a tenant's rules read is missing, day by day, and which segments depend on it."""
-    catalog = Catalog(spark, data_dir)
-    return rule_reports.input_gaps(catalog.profiles(), catalog.table("segment_definition"))
+    catalog = Catalog.of(spark, tables)
+    return rule_reports.input_gaps(catalog.profiles(), catalog.table("segment_definition"), catalog.profile_schema)
 
 
-def points_rule_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_rule_audiences(spark: SparkSession, tables: Tables) -> DataFrame:
     """The audiences of the point-balance rules that the nightly jobs skip, from the loyalty extract."""
-    catalog = Catalog(spark, data_dir)
+    catalog = Catalog.of(spark, tables)
     rulebook = Rulebook.load(catalog.table("segment_definition"), catalog.schema("loyalty_profiles"), point_rules=True)
     return assignments.point_audiences(catalog.loyalty_profiles(), rulebook)
 
 
-def cross_tenant_rule_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_tenant_rule_reach(spark: SparkSession, tables: Tables) -> DataFrame:
     """What every rule would select in every market, to find rules worth adopting elsewhere."""
-    return rule_reports.reach_across_tenants(*profiles_and_rules(spark, data_dir))
+    return rule_reports.reach_across_tenants(*profiles_and_rules(spark, tables))
 
 
-def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_change_impact(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many addresses each segment would gain and lose if the dev rules went to prod."""
-    return rule_reports.change_impact(*profiles_and_rules(spark, data_dir), rules(spark, data_dir, "dev"))
+    return rule_reports.change_impact(*profiles_and_rules(spark, tables, "prod"), rules(spark, tables, "dev"))

@@ -6,48 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.operators import itemsets, overlaps, segment_reports
 from cohortmill.plans.inputs import profiles_and_rules
+from cohortmill.sources.catalog import Tables
 
 
-def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_sizes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every segment's daily size, with a flag on swings that should be looked at before mail goes out."""
-    return segment_reports.sizes(*profiles_and_rules(spark, data_dir))
+    return segment_reports.sizes(*profiles_and_rules(spark, tables))
 
 
-def segment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many profiles are in no, one or many segments; those in none are missing from the lookups."""
-    return segment_reports.coverage(*profiles_and_rules(spark, data_dir))
+    return segment_reports.coverage(*profiles_and_rules(spark, tables))
 
 
-def segment_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_value_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each segment's bookings and spend against its tenant's average."""
-    return segment_reports.value_profile(*profiles_and_rules(spark, data_dir))
+    return segment_reports.value_profile(*profiles_and_rules(spark, tables))
 
 
-def segment_test_cell_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_test_cell_balance(spark: SparkSession, tables: Tables) -> DataFrame:
     """Whether the test cells are spread over each segment as they are over its tenant."""
-    return segment_reports.cell_balance(*profiles_and_rules(spark, data_dir))
+    return segment_reports.cell_balance(*profiles_and_rules(spark, tables))
 
 
-def segment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_overlap(spark: SparkSession, tables: Tables) -> DataFrame:
     """The members that any two segments of a tenant share each day."""
-    return overlaps.daily_overlap(*profiles_and_rules(spark, data_dir))
+    return overlaps.daily_overlap(*profiles_and_rules(spark, tables))
 
 
-def redundant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def redundant_segments(spark: SparkSession, tables: Tables) -> DataFrame:
     """Segments that in practice equal another or lie wholly inside one."""
-    return overlaps.containments(*profiles_and_rules(spark, data_dir))
+    return overlaps.containments(*profiles_and_rules(spark, tables))
 
 
-def segment_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_families(spark: SparkSession, tables: Tables) -> DataFrame:
     """Families of segments with similar audiences, whose rules might be merged."""
-    return overlaps.families(*profiles_and_rules(spark, data_dir))
+    return overlaps.families(*profiles_and_rules(spark, tables))
 
 
-def greedy_segment_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def greedy_segment_cover(spark: SparkSession, tables: Tables) -> DataFrame:
     """Up to ten segments per tenant that together reach as many recipients as a greedy choice can."""
-    return overlaps.greedy_cover(*profiles_and_rules(spark, data_dir))
+    return overlaps.greedy_cover(*profiles_and_rules(spark, tables))
 
 
-def frequent_segment_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_segment_sets(spark: SparkSession, tables: Tables) -> DataFrame:
     """Combinations of two to five segments that many profiles hold, as candidates for combined audiences."""
-    return itemsets.frequent_sets(*profiles_and_rules(spark, data_dir))
+    return itemsets.frequent_sets(*profiles_and_rules(spark, tables))

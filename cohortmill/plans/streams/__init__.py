@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmill.operators.campaigns import MailLayouts
 from cohortmill.plans.inputs import rules
 from cohortmill.runtime import fresh_folder
-from cohortmill.sources.catalog import Catalog
+from cohortmill.sources.catalog import Catalog, Tables
 from cohortmill.streaming.monitors import LoyaltyTriggersStream, NewestLoadStream, UnfinishedRunsStream
 from cohortmill.streaming.profiles import (
     CurrentSegmentsStream,
@@ -20,45 +20,45 @@ from cohortmill.streaming.profiles import (
 )
 
 
-def stream_segment_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_segment_lookup(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Assign segments to profile files as they land, appending each lookup row exactly once."""
-    job = SegmentLookupStream(spark, output or fresh_folder(spark, "lookup-stream"), rules(spark, data_dir))
-    return job.catch_up(Catalog(spark, data_dir).stream("traveler_profiles"))
+    job = SegmentLookupStream(spark, output or fresh_folder(spark, "lookup-stream"), rules(spark, tables))
+    return job.catch_up(Catalog.of(spark, tables).stream("traveler_profiles"))
 
 
-def stream_current_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_current_segments(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Keep every traveler's current segments from profile versions that arrive out of order."""
-    job = CurrentSegmentsStream(spark, output or fresh_folder(spark, "current-segments"), rules(spark, data_dir))
-    return job.catch_up(Catalog(spark, data_dir).stream("traveler_profiles"))
+    job = CurrentSegmentsStream(spark, output or fresh_folder(spark, "current-segments"), rules(spark, tables))
+    return job.catch_up(Catalog.of(spark, tables).stream("traveler_profiles"))
 
 
-def stream_segment_daily_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_segment_daily_activity(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Count profile changes per segment and day of change, ignoring versions that are delivered again."""
-    job = DailyActivityStream(spark, output or fresh_folder(spark, "daily-activity"), rules(spark, data_dir))
-    return job.catch_up(Catalog(spark, data_dir).stream("traveler_profiles"))
+    job = DailyActivityStream(spark, output or fresh_folder(spark, "daily-activity"), rules(spark, tables))
+    return job.catch_up(Catalog.of(spark, tables).stream("traveler_profiles"))
 
 
-def stream_segment_first_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_segment_first_entries(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Emit one trigger when an address first enters a segment, so that no welcome mail is sent twice."""
-    job = FirstEntriesStream(spark, output or fresh_folder(spark, "first-entries"), rules(spark, data_dir))
-    return job.catch_up(Catalog(spark, data_dir).stream("traveler_profiles"))
+    job = FirstEntriesStream(spark, output or fresh_folder(spark, "first-entries"), rules(spark, tables))
+    return job.catch_up(Catalog.of(spark, tables).stream("traveler_profiles"))
 
 
-def stream_newest_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_newest_load(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Follow the central log, keeping each upstream job's newest complete delivery and its failures since."""
     job = NewestLoadStream(spark, output or fresh_folder(spark, "newest-loads"))
-    return job.catch_up(Catalog(spark, data_dir).stream("central_log"))
+    return job.catch_up(Catalog.of(spark, tables).stream("central_log"))
 
 
-def stream_unfinished_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_unfinished_runs(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Follow both logs, keeping the runs that started and reported no completion within two hours."""
-    catalog = Catalog(spark, data_dir)
+    catalog = Catalog.of(spark, tables)
     job = UnfinishedRunsStream(spark, output or fresh_folder(spark, "unfinished-runs"))
     return job.catch_up(catalog.stream("process_details_log"), catalog.stream("central_log"))
 
 
-def stream_loyalty_triggers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_loyalty_triggers(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Follow the campaigns, keeping the segments that the loyalty job must compute per tenant and launch date."""
-    catalog = Catalog(spark, data_dir)
+    catalog = Catalog.of(spark, tables)
     job = LoyaltyTriggersStream(spark, output or fresh_folder(spark, "loyalty-triggers"), MailLayouts.of(catalog))
     return job.catch_up(catalog.stream("campaign_definition"))

@@ -74,21 +74,31 @@ class ParquetLog:
 
 @dataclass(frozen=True)
 class DatabaseLog:
-    """A log in a database table, which keeps the columns of `schema` under whatever headers it has."""
+    """A log in a database table, which keeps the columns of `schema` under whatever headers it has.
+
+    With a numeric `id_column` the table is read in parallel, and rows whose id it already holds are
+    not appended again, so a job that was stopped halfway can simply be repeated.
+    """
 
     database: Database
     table: str
     schema: str = schemas.LOG_FIELDS
-    split_by: str | None = None
+    id_column: str | None = None
 
     def append(self, rows: DataFrame) -> None:
-        declared = schemas.conform(rows, self.schema)
+        declared = schemas.conform(self._not_stored(rows) if self.id_column else rows, self.schema)
         headers = self.database.read(self._existing_table).columns
         renamed = declared.toDF(*[schemas.header_of(name, headers) for name in declared.columns])
         self.database.append(renamed, self.table)
 
     def read(self) -> DataFrame:
-        return schemas.conform(self.database.read(self._existing_table, self.split_by), self.schema)
+        return schemas.conform(self.database.read(self._existing_table, self.id_column), self.schema)
+
+    def _not_stored(self, rows: DataFrame) -> DataFrame:
+        """Only stored ids within the range of the new ones are fetched; usually there is none, and no join."""
+        low, high = rows.agg(F.min(self.id_column), F.max(self.id_column)).first()
+        stored = self.read().select(self.id_column).where(F.col(self.id_column).between(low, high))
+        return rows if stored.isEmpty() else rows.join(stored, self.id_column, "left_anti")
 
     @cached_property
     def _existing_table(self) -> str:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from cohortmill.runtime import overridden
 from cohortmill.sources import schemas
-from cohortmill.sources.database import Database
+from cohortmill.sources.database import ENVIRONMENTS, Database
 from cohortmill.sources.extracts import ZONELESS_TIMES, arriving_files, read_delivered_folders, read_extracts
 
-ENVIRONMENTS = ("prod", "dev", "test")
 LOYALTY_FOLDER = "extracts/loyalty"
 
 # The tables that keep growing, with the column by whose ranges they are read from a database in parallel.
@@ -25,7 +24,8 @@ class Catalog:
     """The inputs of one environment. By default every table is `root/<name>.parquet`.
 
     `environment` selects the rules: outside prod, the rule table's name ends in `_<environment>`.
-    `database` holds the rule, campaign, configuration and log tables instead of `root`.
+    `database` holds the rule, campaign, configuration and log tables instead of `root`; it is one for
+    all environments, or one per environment by name.
     `names` gives tables other names, which may contain `{environment}` or `{Environment}`.
     `extract_root` makes the lookup jobs read the delivered folders themselves, not profile tables.
     `profile_schema` declares the profile columns, which are also the ones that rules may use.
@@ -34,7 +34,7 @@ class Catalog:
     spark: SparkSession
     root: str
     environment: str = "prod"
-    database: Database | None = None
+    database: Database | Mapping[str, Database] | None = None
     names: Mapping[str, str] = field(default_factory=dict)
     extract_root: str | None = None
     profile_schema: str = schemas.PROFILE
@@ -43,13 +43,28 @@ class Catalog:
         if self.environment not in ENVIRONMENTS:
             raise ValueError(f"the environment must be one of {ENVIRONMENTS}, got {self.environment!r}")
 
+    @classmethod
+    def of(cls, spark: SparkSession, tables: Tables, environment: str | None = None) -> Catalog:
+        """The given catalog, or the default one of a folder of Parquet tables."""
+        catalog = tables if isinstance(tables, Catalog) else cls(spark, tables)
+        return catalog.in_environment(environment or catalog.environment)
+
     def in_environment(self, environment: str) -> Catalog:
         return replace(self, environment=environment)
 
+    @property
+    def own_database(self) -> Database | None:
+        """This environment's database. It never falls back to another environment's."""
+        if not isinstance(self.database, Mapping):
+            return self.database
+        if self.environment not in self.database:
+            raise ValueError(f"no database is configured for the environment {self.environment}")
+        return self.database[self.environment]
+
     def table(self, name: str) -> DataFrame:
         """A rule, campaign, configuration or log table under its declared headers and types."""
-        if self.database:
-            stored = self.database.read(self._stored_name(name), SPLIT_COLUMNS.get(name))
+        if self.own_database:
+            stored = self.own_database.read(self.stored_name(name), SPLIT_COLUMNS.get(name))
         else:
             with overridden(self.spark, ZONELESS_TIMES):
                 stored = self.spark.read.parquet(self._path(name))
@@ -83,7 +98,7 @@ class Catalog:
         added = {"traveler_profiles": schemas.DELIVERY_COLUMNS, "loyalty_profiles": schemas.LOYALTY_COLUMNS}
         return f"{self.profile_schema}, {added[name]}" if name in added else schemas.TABLES[name]
 
-    def _stored_name(self, name: str) -> str:
+    def stored_name(self, name: str) -> str:
         if name in self.names:
             return self.names[name].format(environment=self.environment, Environment=self.environment.title())
         if name == "segment_definition" and self.environment != "prod":
@@ -91,4 +106,8 @@ class Catalog:
         return name
 
     def _path(self, name: str) -> str:
-        return f"{self.root}/{self._stored_name(name)}.parquet"
+        return f"{self.root}/{self.stored_name(name)}.parquet"
+
+
+# What a plan runs on: a folder of Parquet tables, or a catalog for anything else.
+Tables = str | Catalog

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmill.runtime import fresh_folder, is_local
 from cohortmill.sources.schemas import header_of
 
+ENVIRONMENTS = ("prod", "dev", "test")
 SETTINGS_PREFIX = "spark.cohortmill.jdbc."
 
 
@@ -27,14 +28,27 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database | None:
-        """The database that the `spark.cohortmill.jdbc.*` settings describe, if they name a URL."""
-        options = {
-            key.removeprefix(SETTINGS_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTINGS_PREFIX)
-        }
-        return cls(spark, options) if "url" in options else None
+    def from_settings(cls, spark: SparkSession, environment: str = "prod") -> Database | None:
+        """An environment's database, if the settings name a URL for it.
+
+        `spark.cohortmill.jdbc.<option>` holds for all environments, and
+        `spark.cohortmill.jdbc.<environment>.<option>` replaces it for one.
+        """
+        shared, own = {}, {}
+        for key, value in spark.conf.getAll.items():
+            if key.startswith(SETTINGS_PREFIX):
+                name = key.removeprefix(SETTINGS_PREFIX)
+                scope, _, option = name.partition(".")
+                if scope == environment:
+                    own[option] = value
+                elif scope not in ENVIRONMENTS:
+                    shared[name] = value
+        return cls(spark, shared | own) if "url" in shared | own else None
+
+    @classmethod
+    def by_environment(cls, spark: SparkSession) -> dict[str, Database]:
+        """The databases of all environments for which the settings name one."""
+        return {name: database for name in ENVIRONMENTS if (database := cls.from_settings(spark, name))}
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:

@@ -25,7 +25,8 @@ from cohortmill.jobs import lookup_steps, loyalty_lookup
 from cohortmill.operators.campaigns import STATEMENT_PROGRAM
 from cohortmill.operators.deliveries import input_folders
 from cohortmill.plans import lookups
-from cohortmill.runtime import local_frame
+from cohortmill.plans.rules import rule_validation
+from cohortmill.runtime import local_frame, overridden
 from cohortmill.sources import schemas
 from tests.building import arrow_table, deliver, feb, files_in, frame, profile, rule, write_tables
 from tests.comparing import expected_rows, rows_of
@@ -144,6 +145,18 @@ def test_final_rows_reach_both_logs_and_are_timed_from_the_start_in_pacific_time
     assert abs(pacific_now() - final_end) < timedelta(hours=2)
 
 
+def test_a_step_is_in_the_log_while_the_next_one_runs(deployment, monkeypatch):
+    with_tenants, seen = lookup_steps.with_tenants, []
+
+    def look_at_the_log(*arguments):
+        seen.extend(steps_of(deployment, "en_us"))
+        return with_tenants(*arguments)
+
+    monkeypatch.setattr(lookup_steps, "with_tenants", look_at_the_log)
+    run_segments(deployment, "prod", INSTANT, ["en_us"])
+    assert seen == [(1, 1, 1, "parameters are correct", " ", 0, " ")]
+
+
 def test_invalid_rules_are_filed_with_their_reason(spark, night):
     rejected = spark.read.parquet(f"{night.output_root}/rejectedRules/prod", recursiveFileLookup=True)
     ((criteria, reason),) = set(rows_of(rejected, "segment_criteria", "reason"))
@@ -335,6 +348,33 @@ def test_configuration_rules_and_logs_may_live_in_a_database(spark, tmp_path):
     assert rows_of(audit.central.read(), "source_id", "row_counts") == [(1, 1)]
 
 
+def test_each_environment_reads_and_logs_in_its_own_database_and_plans_can_use_both(spark, tmp_path):
+    # The embedded database cannot compare its default text type, so Spark has to do the filtering.
+    settings = {"spark.cohortmill.jdbc.pushDownPredicate": "false"}
+    for environment, rules in (("prod", "segment_definition"), ("dev", "segment_definition_dev")):
+        database = Database.embedded(spark)
+        settings[f"spark.cohortmill.jdbc.{environment}.url"] = database.options["url"]
+        for name in ("etl_config", "process_config", "central_log", rules):
+            database.append(frame(spark, name, TABLES[name]), name)
+    tables = write_tables(tmp_path / "tables", traveler_profiles=TABLES["traveler_profiles"])
+    job = ["segments", "--tables", tables, "--output", f"{tmp_path}/out", "--database", "--log-tables", "steps", "runs"]
+    with overridden(spark, settings):
+        for environment in ("prod", "dev"):
+            assert main([*job, "--environment", environment, "--instant", INSTANT.isoformat(), "--locale", "en_us"]) == 0
+        databases = Database.by_environment(spark)
+
+    logged = {environment: rows_of(database.read("runs"), "file_path") for environment, database in databases.items()}
+    assert logged == {"prod": [(US_FOLDER,)], "dev": [(US_FOLDER.replace("prod", "dev"),)]}
+    verdicts = rule_validation(spark, Catalog(spark, tables, database=databases))
+    assert rows_of(verdicts.groupBy("environment", "verdict").count()) == [
+        ("dev", "usable", 1),
+        ("prod", "invalid", 1),
+        ("prod", "usable", 3),
+    ]
+    with pytest.raises(ValueError, match="no database is configured for the environment test"):
+        Catalog(spark, tables, "test", databases).table("etl_config")
+
+
 def test_verification_finds_lookups_that_were_damaged_after_the_run(spark, deployment):
     run_nightly(deployment, "prod", INSTANT)
     root = Path(deployment.output_root)

@@ -216,11 +216,12 @@ def test_reach_to_date_comes_from_the_sketches_of_earlier_jobs(spark, tmp_path,
     assert rows_of(reach(sketches), "extract_date", "daily_reach", "reach_to_date") == [(feb(7), 2, 2), (feb(8), 2, 3)]
 
 
-def test_database_logs_keep_earlier_rows_and_take_their_connection_from_the_settings(spark, odd_dir):
+def test_database_logs_keep_earlier_rows_store_each_id_once_and_are_found_by_the_settings(spark, odd_dir):
     database = Database.embedded(spark)
     earlier = frame(spark, "process_details_log", [{"log_id": -1, "status": "written before"}])
     DatabaseLog(database, "detail", schemas.LOG).append(earlier)
     with runtime.overridden(spark, {"spark.cohortmill.jdbc.url": database.options["url"]}):
+        log_database_append(spark, odd_dir)
         stored = log_database_append(spark, odd_dir).where("log_table = 'detail'").drop("log_table")
     assert rows_of(stored) == rows_of(earlier.unionByName(Catalog(spark, odd_dir).table("process_details_log")))
 
