@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,9 +58,12 @@ class Folder:
                     return f"{name}/{entry}"
         return None
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make the rows the whole content of a subfolder, as Parquet."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None, partitions: Iterable = ()) -> None:
+        """Make the rows the whole content of a subfolder, as Parquet; `partitions` get a folder even without rows."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        for value in partitions:
+            self._file_system.mkdirs(self._at(f"{name}/{partition_by}={value}"))
         self.mark_whole(name)
         self._written.add(name)
 

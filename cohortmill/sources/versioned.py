@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.runtime import local_frame, materialize
 from cohortmill.sources.files import SUCCESS_MARKER, Folder
 from cohortmill.sources.schemas import conform
 
+BUCKETS_SETTING = "spark.cohortmill.stateBuckets"
+BUCKETS = 64
+
 
 class VersionedTable:
     """What the kinds of table share: their numbered folders."""
@@ -53,7 +56,12 @@ class Ledger(VersionedTable):
     def advance(self, version: int, step: Callable[[DataFrame], DataFrame]) -> None:
         """Store what `step` makes of the table's present rows, unless this version was stored before."""
         if version > self.version:
-            self.folder.write(f"version={version}", conform(step(self.read()), self.schema))
+            self.add(version, step(self.read()))
+
+    def add(self, version: int, rows: DataFrame) -> None:
+        """Store rows without looking at the present ones, unless this version was stored before."""
+        if version > self.version:
+            self.folder.write(f"version={version}", conform(rows, self.schema))
 
 
 class Snapshot(Ledger):
@@ -72,35 +80,51 @@ class Snapshot(Ledger):
             self.folder.discard_if_own(superseded)
 
 
-class BucketedSnapshot(VersionedTable):
-    """A table cut into buckets by a hash of `keys`. A step rewrites only the buckets for which rows arrive.
+class PartedSnapshot(VersionedTable):
+    """A table cut into parts by the number `bucket`. A step reads and rewrites only those for which rows arrive.
 
     Each bucket is read from the last step that stored it. Its earlier states are kept as in `Snapshot`.
     """
 
-    BUCKETS = 64
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, schema: str, bucket: Column):
         super().__init__(spark, root, schema)
-        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(self.BUCKETS))
+        self._bucket = bucket
 
     def read(self) -> DataFrame:
         return self._read([states[-1] for states in self._states().values()])
 
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a bucket with any of `rows`."""
+        return self._read(list(self._touched(rows).values()))
+
     def merge(self, version: int, arrived: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store what `combine` makes of the arrived rows and the stored ones of their buckets, once per version."""
-        if version <= self.version:
+        last = self.version
+        if version <= last:
             return
-        states, touched = self._states(), set()
-        if states:
-            arrived = materialize(arrived)
-            touched = {bucket for (bucket,) in arrived.select(self._bucket).distinct().collect()}
-        stored = self._read([states[bucket][-1] for bucket in touched & states.keys()])
-        merged = conform(combine(arrived, stored), self.schema)
-        self.folder.write(f"version={version}", merged.withColumn("bucket", self._bucket), partition_by="bucket")
+        arrived = materialize(arrived) if last >= 0 else arrived
+        touched = self._touched(arrived)
+        merged = conform(combine(arrived, self._read(list(touched.values()))), self.schema)
+        by_bucket = merged.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        self.folder.write(f"version={version}", by_bucket, partition_by="bucket", partitions=touched)
+        self._discard_superseded()
+
+    def _touched(self, rows: DataFrame) -> dict[int, str]:
+        """The present folder of each stored bucket that one of the rows belongs to."""
+        states = self._states()
+        if not states:
+            return {}
+        buckets = rows.select(self._bucket.alias("bucket")).where(F.col("bucket").isin(list(states))).distinct()
+        return {bucket: states[bucket][-1] for (bucket,) in buckets.collect()}
+
+    def _discard_superseded(self) -> None:
+        in_use = set()
         for names in self._states().values():
+            in_use |= {name.partition("/")[0] for name in names[-2:]}
             for superseded in names[:-2]:
                 self.folder.discard_if_own(superseded)
+        for step in set(self._whole_steps()[:-2]) - in_use:
+            self.folder.discard_if_own(step)
 
     def _states(self) -> dict[int, list[str]]:
         """Each bucket's folders in whole steps, oldest first."""
@@ -113,5 +137,33 @@ class BucketedSnapshot(VersionedTable):
         return states
 
 
+class BucketedSnapshot(PartedSnapshot):
+    """A `PartedSnapshot` whose buckets follow from a hash of `keys`.
+
+    The number of `buckets` is stored with the table when it is created, and holds from then on. Rows
+    with the same `group` share an eighth of the buckets: enough to spread a large group, and few enough
+    that a delivery for one group leaves most of the table alone.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        keys: Sequence[str],
+        group: Sequence[str] = (),
+        buckets: int | None = None,
+    ):
+        folder = Folder(spark, root)
+        if not folder.matching("buckets=*"):
+            folder.mark_whole(f"buckets={buckets or int(spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))}")
+        (self.buckets,) = map(_number, folder.matching("buckets=*"))
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(self.buckets))
+        if group:
+            first = F.pmod(F.xxhash64(*group), F.lit(self.buckets))
+            bucket = (first + bucket % max(self.buckets // 8, 1)) % self.buckets
+        super().__init__(spark, root, schema, bucket)
+
+
 def _number(folder_name: str) -> int:
     return int(folder_name.partition("=")[2])

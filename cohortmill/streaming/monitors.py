@@ -13,8 +13,9 @@ from cohortmill.functions.profiles import TENANT
 from cohortmill.operators.campaigns import LAYOUT, MailLayouts, is_published, is_statement
 from cohortmill.operators.deliveries import is_complete, is_load
 from cohortmill.operators.joins import broadcast_if_small, join_lookup
+from cohortmill.runtime import materialize
 from cohortmill.sources.audit_log import FAILED, MAIN_SOURCE, PARAMETERS_OK
-from cohortmill.sources.versioned import Snapshot
+from cohortmill.sources.versioned import PartedSnapshot
 from cohortmill.streaming.base import StreamJob, SummaryStream
 
 
@@ -48,17 +49,21 @@ class UnfinishedRunsStream(StreamJob):
     starts. Instead time is cut into slots as long as the `patience`, and only the first and the last
     completion of a slot are kept. A start is answered by the last one of its own slot or the first one
     of the next, if by any, so it is compared with two times however busy its process is.
+
+    Slots and open runs are stored by period, and a batch touches only the periods of its own rows,
+    however late they come.
     """
 
+    SLOTS_PER_PERIOD = 84
+
     def __init__(self, spark: SparkSession, root: str, patience: timedelta = timedelta(hours=2)):
         super().__init__(spark, root)
         self.patience = patience
-        self.slots = Snapshot(
-            spark, f"{root}/completions", "source_id bigint, slot bigint, first timestamp_ntz, last timestamp_ntz"
-        )
-        self.open_runs = Snapshot(
-            spark, f"{root}/unfinished", "source_id bigint, start_date timestamp_ntz, due_at timestamp_ntz"
-        )
+        slots = "source_id bigint, slot bigint, first timestamp_ntz, last timestamp_ntz"
+        runs = "source_id bigint, slot bigint, start_date timestamp_ntz, due_at timestamp_ntz"
+        period = F.floor(F.col("slot") / self.SLOTS_PER_PERIOD)
+        self.slots = PartedSnapshot(spark, f"{root}/completions", slots, period)
+        self.open_runs = PartedSnapshot(spark, f"{root}/unfinished", runs, period)
 
     def writer(self, detail_log: DataFrame, central_log: DataFrame) -> DataStreamWriter:
         of_main_job = F.col("source_name") == MAIN_SOURCE
@@ -68,33 +73,34 @@ class UnfinishedRunsStream(StreamJob):
         return events.writeStream.foreachBatch(self._update)
 
     def read(self) -> DataFrame:
-        return self.open_runs.read()
+        return self.open_runs.read().drop("slot")
 
     def _update(self, events: DataFrame, batch_id: int) -> None:
-        self.slots.advance(batch_id, lambda stored: self._with_completions(stored, events))
-        self.open_runs.advance(batch_id, lambda stored: self._still_open(stored, events))
-
-    def _with_completions(self, slots: DataFrame, events: DataFrame) -> DataFrame:
+        events = materialize(events.withColumn("slot", self._slot(F.coalesce("start_date", "end_date"))))
+        ends = events.where(F.col("end_date").isNotNull())
+        self.slots.merge(batch_id, ends, self._with_completions)
+        # A completion may also answer the starts of the slot before its own.
+        self.open_runs.merge(batch_id, events.union(ends.withColumn("slot", F.col("slot") - 1)), self._still_open)
+
+    @staticmethod
+    def _with_completions(ends: DataFrame, slots: DataFrame) -> DataFrame:
         end = F.col("end_date")
-        arrived = events.where(end.isNotNull()).select(
-            "source_id", self._slot(end).alias("slot"), end.alias("first"), end.alias("last")
-        )
         return (
-            slots.unionByName(arrived)
+            slots.unionByName(ends.select("source_id", "slot", end.alias("first"), end.alias("last")))
             .groupBy("source_id", "slot")
             .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         )
 
-    def _still_open(self, open_runs: DataFrame, events: DataFrame) -> DataFrame:
-        start, due = F.col("start_date"), F.col("due_at")
-        arrived = events.where(start.isNotNull()).select("source_id", start, (start + self.patience).alias("due_at"))
-        own_and_next_slot = F.explode(F.array(self._slot(start), self._slot(start) + 1))
-        starts = open_runs.unionByName(arrived).distinct().withColumn("slot", own_and_next_slot)
+    def _still_open(self, events: DataFrame, open_runs: DataFrame) -> DataFrame:
+        slot, start, due = F.col("slot"), F.col("start_date"), F.col("due_at")
+        arrived = events.where(start.isNotNull()).withColumn("due_at", start + self.patience).drop("end_date")
+        starts = materialize(open_runs.unionByName(arrived).distinct())
+        starts = starts.withColumn("slot", F.explode(F.array(slot, slot + 1)))
         answered = F.col("first").between(start, due) | F.col("last").between(start, due)
         return (
-            join_lookup(starts, self.slots.read(), ["source_id", "slot"], "left")
+            join_lookup(starts, self.slots.read_for(starts), ["source_id", "slot"], "left")
             .groupBy("source_id", start, due)
-            .agg(F.count_if(answered).alias("answers"))
+            .agg(F.min(slot).alias("slot"), F.count_if(answered).alias("answers"))
             .where(F.col("answers") == 0)
         )
 

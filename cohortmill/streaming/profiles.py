@@ -2,25 +2,24 @@
 
 The jobs that remember profiles keep their state in Parquet tables, not in Spark's state store. An
 extract touches nearly every key of its tenant, which suits a join better than a lookup per row, and
-a batch can be aggregated before its shuffle, which `dropDuplicates` on a hot address could not. A
-batch is joined with the state of its own tenants, so a small market's file causes little work.
+a batch can be aggregated before its shuffle, which `dropDuplicates` on a hot address could not. The
+state has one row per key, in buckets, and a batch reads and rewrites only the buckets of its own keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from cohortmill.functions.profiles import RECIPIENT, SEGMENT, TENANT, has_address, has_tenant, is_active
 from cohortmill.operators.assignments import lookup_rows
 from cohortmill.operators.masks import SegmentMasks
-from cohortmill.operators.rulebook import NO_IDS, SEGMENT_SCHEMA, Rulebook, belongs_to, one_row_per_segment
+from cohortmill.operators.rulebook import NO_IDS, SEGMENT_SCHEMA, Rulebook, one_row_per_segment
 from cohortmill.runtime import materialize
 from cohortmill.sources.schemas import conform
-from cohortmill.sources.versioned import BucketedSnapshot, Ledger, Snapshot
+from cohortmill.sources.versioned import BucketedSnapshot, Ledger
 from cohortmill.streaming.base import StreamJob
 
 TRAVELER = (*TENANT, "traveler_id")
@@ -59,7 +58,7 @@ class CurrentSegmentsStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, rulebook: Rulebook):
         super().__init__(spark, root)
         self.masks = SegmentMasks(rulebook)
-        self.table = BucketedSnapshot(spark, f"{root}/travelers", self.SCHEMA, TENANT)
+        self.table = BucketedSnapshot(spark, f"{root}/travelers", self.SCHEMA, TRAVELER, TENANT)
 
     def writer(self, profiles: DataFrame) -> DataStreamWriter:
         rows = self.masks.attach(profiles.where(has_tenant() & F.col("traveler_id").isNotNull()))
@@ -98,20 +97,43 @@ class CurrentSegmentsStream(StreamJob):
         )
 
 
+class SeenSegments:
+    """The segments in which each key has been seen so far."""
+
+    def __init__(self, spark: SparkSession, root: str, key_schema: str):
+        self.keys = StructType.fromDDL(key_schema).names
+        self.table = BucketedSnapshot(spark, root, f"{key_schema}, segment_ids array<bigint>", self.keys, TENANT)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Take the ids seen before out of each row's `segment_ids`, and drop the rows left with none."""
+        has_any = F.size("segment_ids") > 0
+        rows = materialize(rows).where(has_any)
+        if self.table.version < 0:
+            return rows
+        seen = self.table.read_for(rows).withColumnRenamed("segment_ids", "seen")
+        new_ids = F.coalesce(F.array_except("segment_ids", "seen"), "segment_ids")
+        remaining = rows.join(seen, self.keys, "left").withColumn("segment_ids", new_ids).drop("seen")
+        return materialize(remaining.where(has_any))
+
+    def record(self, batch_id: int, unseen: DataFrame) -> None:
+        """To be called last in a batch, so that a replay finds the same rows unseen or has nothing left to do."""
+        self.table.merge(batch_id, unseen.select(*self.keys, "segment_ids"), self._united)
+
+    def _united(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        united = F.flatten(F.collect_list("segment_ids")).alias("segment_ids")
+        return stored.unionByName(arrived).groupBy(*self.keys).agg(united)
+
+
 class DailyActivityStream(StreamJob):
-    """Count profile versions per segment and day of change, each once however often it is delivered.
+    """Count profile versions per segment and day of change, each once however often it is delivered."""
 
-    A ledger holds the segments that each version has been counted for. A batch adds to it what is
-    new, and just those additions to the running counts.
-    """
+    SCHEMA = f"{SEGMENT_SCHEMA}, update_date date, versions bigint, last_update timestamp_ntz"
 
     def __init__(self, spark: SparkSession, root: str, rulebook: Rulebook):
         super().__init__(spark, root)
         self.masks = SegmentMasks(rulebook)
-        self.counted = Ledger(spark, f"{root}/counted", f"{VERSION_SCHEMA}, segment_ids array<bigint>")
-        self.activity = Snapshot(
-            spark, f"{root}/activity", f"{SEGMENT_SCHEMA}, update_date date, versions bigint, last_update timestamp_ntz"
-        )
+        self.counted = SeenSegments(spark, f"{root}/counted", VERSION_SCHEMA)
+        self.activity = BucketedSnapshot(spark, f"{root}/activity", self.SCHEMA, [*TENANT, "update_date"], TENANT)
 
     def writer(self, profiles: DataFrame) -> DataStreamWriter:
         rows = self.masks.attach(profiles.where(is_active()).dropna(subset=list(VERSION)))
@@ -122,21 +144,18 @@ class DailyActivityStream(StreamJob):
 
     def _count(self, batch: DataFrame, batch_id: int) -> None:
         versions = batch.groupBy(*VERSION).agg(self.masks.union_agg(F.col("mask")).alias("mask"))
-        self.counted.advance(
-            batch_id,
-            lambda counted: self.masks.with_ids(_not_in(one_row_per_segment(counted), versions, VERSION, self.masks)),
-        )
-        additions = one_row_per_segment(self.counted.read_version(batch_id)).select(
-            *SEGMENT,
-            F.col("updated_at").cast("date").alias("update_date"),
-            F.lit(1).alias("versions"),
-            F.col("updated_at").alias("last_update"),
-        )
-        self.activity.advance(
-            batch_id,
-            lambda stored: stored.unionByName(additions)
+        uncounted = self.counted.unseen(self.masks.with_ids(versions).drop("mask"))
+        additions = uncounted.withColumn("update_date", F.col("updated_at").cast("date"))
+        self.activity.merge(batch_id, additions, self._added)
+        self.counted.record(batch_id, uncounted)
+
+    @staticmethod
+    def _added(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        additions = one_row_per_segment(arrived).withColumns({"versions": F.lit(1), "last_update": F.col("updated_at")})
+        return (
+            stored.unionByName(additions.select(*stored.columns))
             .groupBy(*SEGMENT, "update_date")
-            .agg(F.sum("versions").alias("versions"), F.max("last_update").alias("last_update")),
+            .agg(F.sum("versions").alias("versions"), F.max("last_update").alias("last_update"))
         )
 
 
@@ -147,6 +166,7 @@ class FirstEntriesStream(StreamJob):
         super().__init__(spark, root)
         self.masks = SegmentMasks(rulebook)
         self.triggers = Ledger(spark, f"{root}/triggers", f"{SEGMENT_SCHEMA}, email_address string, seen_on date")
+        self.entered = SeenSegments(spark, f"{root}/entered", "tpid bigint, eapid bigint, email_address string")
 
     def writer(self, profiles: DataFrame) -> DataStreamWriter:
         rows = self.masks.attach(profiles.where(is_active() & has_tenant() & has_address()))
@@ -164,23 +184,6 @@ class FirstEntriesStream(StreamJob):
             .agg(masks.union_agg(mask).alias("mask"))
             .withColumn("mask", masks.difference(mask, masks.union_agg(mask, earlier_days)))
         )
-        self.triggers.advance(batch_id, lambda sent: masks.unfold(_not_in(sent, firsts, RECIPIENT, masks)))
-
-
-def _not_in(known: DataFrame, rows: DataFrame, keys: Sequence[str], masks: SegmentMasks) -> DataFrame:
-    """Take the segments that `known` lists for a key out of its `mask`, and drop the rows left with none.
-
-    Rows with a segment have a tenant of the rule book, so there are few tenants to fetch and filter by.
-    """
-    rows = rows.where(masks.size(F.col("mask")) > 0)
-    if known.isEmpty():
-        return rows
-    rows = materialize(rows)
-    known = known.where(belongs_to(rows.select(*TENANT).distinct().collect()))
-    seen = masks.with_bit(known).groupBy(*keys).agg(masks.union_agg(F.col("bit")).alias("seen"))
-    return (
-        rows.join(seen.hint("merge"), list(keys), "left")
-        .withColumn("mask", masks.difference(F.col("mask"), masks.or_empty(F.col("seen"))))
-        .where(masks.size(F.col("mask")) > 0)
-        .drop("seen")
-    )
+        entries = self.entered.unseen(masks.with_ids(firsts.where(masks.size(mask) > 0)).drop("mask"))
+        self.triggers.add(batch_id, one_row_per_segment(entries))
+        self.entered.record(batch_id, entries)

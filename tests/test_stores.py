@@ -108,6 +108,13 @@ def test_a_bucketed_snapshot_rewrites_only_the_buckets_for_which_rows_arrive(spa
     assert [len(list(tmp_path.glob(f"version={version}/bucket=*"))) for version in range(4)] == [2, 1, 1, 0]
 
 
+def test_a_bucket_can_be_emptied_and_the_number_of_buckets_stays_with_the_table(spark, tmp_path):
+    BucketedSnapshot(spark, str(tmp_path), "id bigint", ["id"], buckets=1000).merge(0, spark.range(3), DataFrame.union)
+    reopened = BucketedSnapshot(spark, str(tmp_path), "id bigint", ["id"], buckets=2)
+    reopened.merge(1, spark.range(2), lambda gone, stored: stored.subtract(gone))
+    assert (reopened.buckets, rows_of(reopened.read())) == (1000, [(2,)])
+
+
 def test_a_bucketed_snapshot_ignores_and_redoes_a_step_that_was_stopped(spark, tmp_path):
     table = BucketedSnapshot(spark, str(tmp_path), "id bigint", ["id"])
     for version in (0, 1):

@@ -1,6 +1,8 @@
 """The streaming jobs end in the same state however their rows are cut, ordered and interrupted."""
 
 import random
+from collections import Counter
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ import pytest
 
 from cohortmill import Catalog
 from cohortmill.plans import streams
+from cohortmill.sources.versioned import VersionedTable
 from cohortmill.streaming.rule_reload import ReloadingLookupStream
 from tests.building import arrow_table, deliver, frame, profile, rule
 from tests.comparing import assert_same, expected, expected_rows, rows_of
@@ -60,6 +63,45 @@ def test_a_trigger_is_sent_once_on_a_day_of_membership_and_never_withdrawn(spark
     assert [trigger[:4] for trigger in triggers] == sorted({membership[:4] for membership in memberships})
 
 
+def state_of(job: Path, version: int) -> dict[str, int]:
+    """How many buckets each of a job's tables stored in a batch."""
+    return Counter(bucket.parts[-3] for bucket in job.glob(f"*/version={version}/bucket=*"))
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        streams.stream_current_segments,
+        streams.stream_segment_daily_activity,
+        streams.stream_segment_first_entries,
+        streams.stream_unfinished_runs,
+    ],
+)
+def test_a_small_file_reads_and_rewrites_one_bucket_of_a_large_state(spark, tmp_path, monkeypatch, plan):
+    def deliver_days(numbers: range) -> None:
+        times = {number: datetime(2017, 1, 1, 12, number // 300) + timedelta(days=number % 300) for number in numbers}
+        run = {"source_name": "Segments", "source_id": 1, "is_complete": 1, "status": "parameters are correct"}
+        for name, rows in {
+            "traveler_profiles": [profile(f"user{n}", traveler_id=n, updated_at=time) for n, time in times.items()],
+            "process_details_log": [run | {"start_date": time} for time in times.values()],
+            "central_log": [run | {"end_date": time + timedelta(hours=3)} for time in times.values()],
+        }.items():
+            deliver(tmp_path / f"{name}.parquet", arrow_table(name, rows))
+
+    job, read, folders_read = tmp_path / "job", VersionedTable._read, []
+    deliver(tmp_path / "segment_definition.parquet", arrow_table("segment_definition", [rule(1, "1 = 1")]))
+    deliver_days(range(3000))
+    plan(spark, str(tmp_path), str(job))
+    assert min(state_of(job, 0).values()) >= 8
+
+    deliver_days(range(3000, 3001))
+    monkeypatch.setattr(VersionedTable, "_read", lambda table, names: folders_read.append(names) or read(table, names))
+    plan(spark, str(tmp_path), str(job))
+    *during_the_batch, _ = folders_read
+    assert {len(names) for names in during_the_batch} == {1}
+    assert state_of(job, 1) == dict.fromkeys(state_of(job, 0), 1)
+
+
 def test_a_running_query_adopts_edits_sets_broken_ones_aside_and_outlasts_a_lost_rule_table(spark, tmp_path):
     catalog = Catalog(spark, str(tmp_path))
     edits = [[rule(1, "1 = 1")], [rule(2, "1 = 1"), rule(3, "[miles] > 0")], None]
