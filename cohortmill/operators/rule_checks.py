@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from cohortmill.functions.id_lists import NO_MATCH
 from cohortmill.functions.profiles import SEGMENT, has_tenant
 from cohortmill.functions.rule_text import LITERALS_AND_COMMENTS, needs_point_balance, rewrite
-from cohortmill.operators.rule_guards import Operation, guarded, needs_guards, outside_influence
+from cohortmill.operators.rule_guards import Operation, check_patterns, guarded, needs_guards, outside_influence
 from cohortmill.runtime import concurrently
 
 # Rules are read in a session of their own, so that they mean the same whatever the caller's settings:
@@ -34,13 +34,9 @@ RULE_DIALECT = {
     "spark.sql.caseSensitive": "false",
     "spark.sql.variable.substitute": "false",
     "spark.sql.session.timeZone": "UTC",
-    # The trial has to generate code, as a real run would.
-    "spark.sql.codegen.factoryMode": "CODEGEN_ONLY",
-    "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation",
 }
 # Some conditions, such as `app_user = true`, are well typed only outside ANSI mode.
 LENIENT_DIALECT = RULE_DIALECT | {"spark.sql.ansi.enabled": "false"}
-RULES_PER_TRIAL = 50
 
 # What is refused by its wording, before Spark could follow it to a catalog, a file or a Java method.
 FORBIDDEN = {
@@ -116,17 +112,7 @@ class RuleChecker:
         predicates = set(predicates)
         with self._lock, _without_error_log():
             if new := sorted(predicates - self._findings.keys()):
-                session = self._rows.sparkSession
-                findings = dict(zip(new, concurrently(session, self._examine, new), strict=True))
-                guards = [
-                    (text, finding.guarded)
-                    for text, finding in findings.items()
-                    if isinstance(finding, Condition) and finding.guarded is not None
-                ]
-                trials = [guards[start : start + RULES_PER_TRIAL] for start in range(0, len(guards), RULES_PER_TRIAL)]
-                for failures in concurrently(session, self._faults_in_trial, trials):
-                    findings |= failures
-                self._findings |= findings
+                self._findings |= zip(new, concurrently(self._rows.sparkSession, self._examine, new), strict=True)
         return {text: self._findings[text] for text in predicates if isinstance(self._findings[text], str)}
 
     def condition(self, predicate: str) -> Condition:
@@ -143,8 +129,9 @@ class RuleChecker:
                 return reason
         try:
             operation = self._analysed(predicate)
-            if influence := outside_influence(operation):
-                return influence
+            if fault := outside_influence(operation):
+                return fault
+            check_patterns(operation)
             is_portable = not (re.search(r'"|\$\{', predicate) or needs_guards(operation, self.columns))
             return Condition(operation, None if is_portable else guarded(operation, self.columns))
         except (PySparkException, Py4JJavaError) as error:
@@ -160,17 +147,6 @@ class RuleChecker:
                 raise
             return _as_join_condition(self._lenient_rows, predicate)
 
-    def _faults_in_trial(self, guards: list[tuple[str, Column]]) -> dict[str, str]:
-        """Run guarded rules on one row. No guard helps against a malformed pattern or format in the text itself."""
-        try:
-            self._rows.select(F.array(*[column for _, column in guards]).alias("outcomes")).collect()
-        except (PySparkException, Py4JJavaError) as error:
-            if len(guards) == 1:
-                return {guards[0][0]: _reason(error)}
-            half = len(guards) // 2
-            return self._faults_in_trial(guards[:half]) | self._faults_in_trial(guards[half:])
-        return {}
-
 
 def _bare_code(predicate: str) -> str:
     """A text in lower case, with a question mark for each literal and a blank for each comment."""

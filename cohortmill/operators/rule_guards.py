@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from functools import cache, cached_property
 
 from py4j.java_gateway import JavaObject, is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
+from pyspark.errors import PySparkException
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ SESSION_FACTS = {"CurrentCatalog", "CurrentDatabase", "CurrentTimeZone", "Curren
 # Words that Spark turns into the present wherever it reads them as a date or time.
 RELATIVE_DAY = re.compile(r"\W*(now|today|tomorrow|yesterday)\b", re.IGNORECASE)
 
+MALFORMED_PATTERN = re.compile(r"\[[A-Z_.]*(PATTERN|INVALID_FORMAT\.ESC)")
 NUMBER_TYPE = re.compile(r"(tiny|small|big)?int|float|double|decimal\(.*\)")
 
 
@@ -104,6 +107,21 @@ def outside_influence(rule: Operation) -> str | None:
     return None
 
 
+def check_patterns(rule: Operation) -> None:
+    """Raise Spark's error for a malformed pattern in the text itself, which would fail on every row."""
+    literal = _spark_class(f"{EXPRESSIONS}.Literal")
+    for operation in rule.walk():
+        kinds = {operand.kind for operand in operation.operands}
+        if operation.can_fail and {"Literal"} < kinds and "LambdaFunction" not in kinds:
+            operands = [operand.expression for operand in operation.operands]
+            samples = [each if each.foldable() else literal.default(each.dataType()) for each in operands]
+            try:
+                _with_operands(operation, samples).eval(None)
+            except (PySparkException, Py4JJavaError) as error:
+                if MALFORMED_PATTERN.search(str(error)):
+                    raise
+
+
 def needs_guards(rule: Operation, columns: Sequence[str]) -> bool:
     """False for the usual rule, whose text can fail on no row and means the same in every session."""
     return any(
@@ -130,10 +148,14 @@ def _guarded(operation: Operation, spellings: Mapping[str, str]) -> JavaObject:
         operands = [_as_number(operand, wide, spellings) for operand in operation.operands]
     else:
         operands = [_guarded(operand, spellings) for operand in operation.operands]
-    rebuilt = operation.expression.withNewChildren(_spark_class("PythonUtils").toSeq(operands))
+    rebuilt = _with_operands(operation, operands)
     return _spark_class(f"{EXPRESSIONS}.TryEval")(rebuilt) if operation.can_fail else rebuilt
 
 
+def _with_operands(operation: Operation, operands: list[JavaObject]) -> JavaObject:
+    return operation.expression.withNewChildren(_spark_class("PythonUtils").toSeq(operands))
+
+
 def _as_number(operand: Operation, wide: str, spellings: Mapping[str, str]) -> JavaObject:
     value = _column(_guarded(operand.operands[0] if operand.is_read_as_number else operand, spellings))
     if operand.reads_text_as_number:
