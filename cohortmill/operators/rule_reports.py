@@ -10,7 +10,7 @@ from cohortmill.functions.profiles import RECIPIENT, SEGMENT, TENANT, has_addres
 from cohortmill.functions.rule_text import columns_read
 from cohortmill.operators.masks import SegmentMasks
 from cohortmill.operators.rule_checks import screen
-from cohortmill.operators.rulebook import NO_IDS, SEGMENT_SCHEMA, Rulebook, id_or_no_match
+from cohortmill.operators.rulebook import NO_IDS, SEGMENT_SCHEMA, Rule, Rulebook, id_or_no_match
 from cohortmill.runtime import local_frame
 from cohortmill.sources import schemas
 
@@ -74,6 +74,45 @@ def outcome_counts(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
     return joined.select("rule_id", "segment_type_id", *counts)
 
 
+def condition_funnel(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
+    """Per condition that a rule joins by AND: the rows it accepts, those left after it, and those it alone blocks.
+
+    A rule's outcomes on a row form a pattern such as `101`. Rows are counted by pattern first, and only
+    the few patterns are taken apart.
+    """
+    conditions = {rule: rulebook.conjuncts(rule.predicate) for rule in rulebook.rules}
+
+    def pattern_sql(rule: Rule) -> str:
+        return "concat({})".format(", ".join(f"IF({condition}, '1', '0')" for condition in conditions[rule]))
+
+    patterns = {tenant: f"array({', '.join(map(pattern_sql, rules))})" for tenant, rules in rulebook.by_tenant.items()}
+    pattern, position = F.col("pattern"), F.col("position")
+    holds = F.substr(pattern, position, F.lit(1)) == "1"
+    counts = {
+        "true_rows": holds,
+        "remaining_rows": ~F.left(pattern, position).contains("0"),
+        "blocked_rows": ~holds & (F.replace(pattern, F.lit("1")) == "0"),
+    }
+    counted = (
+        rulebook.evaluate_by_tenant(profiles.where(is_active()), "patterns", patterns, "CAST(array() AS array<string>)")
+        .select(*TENANT, F.posexplode_outer("patterns").alias("place", "pattern"))
+        .groupBy(*TENANT, "place", pattern)
+        .count()
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(pattern))))
+        .groupBy(*TENANT, "place", position)
+        .agg(*[F.sum(F.when(test, F.col("count"))).alias(name) for name, test in counts.items()])
+    )
+    places = [
+        (rule.rule_id, *tenant, place, number + 1)
+        for tenant, rules in rulebook.by_tenant.items()
+        for place, rule in enumerate(rules)
+        for number in range(len(conditions[rule]))
+    ]
+    listed = local_frame(rulebook.spark, places, "rule_id bigint, tpid bigint, eapid bigint, place int, position int")
+    joined = listed.join(counted, [*TENANT, "place", "position"], "left").fillna(0, list(counts))
+    return joined.select("rule_id", "position", *counts)
+
+
 def input_gaps(profiles: DataFrame, definitions: DataFrame, schema: str = schemas.PROFILE) -> DataFrame:
     """Per day, tenant and column that the tenant's rules read: in how many active rows it is null.
 

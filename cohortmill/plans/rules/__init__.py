@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.operators import assignments, rule_reports
+from cohortmill.operators import assignments, rule_history, rule_reports
 from cohortmill.operators.rulebook import Rulebook
 from cohortmill.plans.inputs import profiles_and_rules, rules
 from cohortmill.runtime import fresh_folder
@@ -64,3 +64,15 @@ def cross_tenant_rule_reach(spark: SparkSession, tables: Tables) -> DataFrame:
 def rule_change_impact(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many addresses each segment would gain and lose if the dev rules went to prod."""
     return rule_reports.change_impact(*profiles_and_rules(spark, tables, "prod"), rules(spark, tables, "dev"))
+
+
+def rule_condition_funnel(spark: SparkSession, tables: Tables) -> DataFrame:
+    """How each condition of a rule narrows its audience, and how many profiles dropping it would win."""
+    return rule_reports.condition_funnel(*profiles_and_rules(spark, tables))
+
+
+def segment_change_attribution(spark: SparkSession, tables: Tables) -> DataFrame:
+    """How many addresses each segment gained and lost from day to day through new data, and through rule edits."""
+    catalog = Catalog.of(spark, tables)
+    history = catalog.table("segment_rule_history")
+    return rule_history.change_attribution(catalog.profiles(), history, catalog.profile_schema)

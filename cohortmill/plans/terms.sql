@@ -9,6 +9,11 @@ WITH rule_rows AS (
     FROM (SELECT 'prod' AS environment, * FROM segment_definition
           UNION ALL SELECT 'dev', * FROM segment_definition_dev)
 ),
+rule_edits AS (
+    SELECT *, list_position($profile_texts, regexp_replace(
+        translate(segment_criteria, '[]', ''), '\bmember_tier_id\b', 'e_member_tier_id', 'g')) AS profile_text
+    FROM segment_rule_history
+),
 live_rules AS (
     FROM rule_rows WHERE segment_deleted_flag = 0 AND tpid IS NOT NULL AND eapid IS NOT NULL AND segment_type_id <> 0
 ),

@@ -85,7 +85,8 @@ class Crosscheck:
         return "|".join(name for name, kind, *_ in described if kind == "VARCHAR")
 
     def _lenient(self, text: str) -> str:
-        """DuckDB raises where a text column that is compared with a number holds none; rules give null."""
+        """Rules give null where DuckDB raises, for a text that holds no number, or divides by zero."""
+        text = re.sub(r"/ (\w+)", r"/ nullif(\1, 0)", text.replace("CAST(", "TRY_CAST("))
         compared_with_number = rf"\b({self._text_columns})(?=\s*[<>=!]+\s*\d)"
         return "(" + re.sub(compared_with_number, r"TRY_CAST(\1 AS DOUBLE)", text, flags=re.IGNORECASE) + "\n)"
 

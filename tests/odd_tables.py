@@ -161,4 +161,12 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         + rows(6, locale=["en_US", "de_DE", "de_de"], brand=["Brand Main", "Brand Main "]),
         "central_log": rows(300, source_name=["ETL", "ETL", "etl", "Segments"], **log) + sound_loads,
         "process_details_log": rows(200, source_name=["Segments", "Segments", "Segments_loyalty"], **log),
+        "segment_rule_history": rows(
+            150,
+            rule_id=range(30),
+            segment_type_id=segment_ids,
+            segment_criteria=CRITERIA * 3 + BROKEN_CRITERIA,
+            segment_deleted_flag=flags,
+            effective_at=[datetime(2018, 2, day, 20, 0, 0, late) for day in (1, 1, 2, 3, 6, 8) for late in (0, 1)],
+        ),
     }
