@@ -39,6 +39,9 @@ class Bitsets:
     def union(self, left: Column, right: Column) -> Column:
         return self._wordwise(lambda a, b: a.bitwiseOR(b), left, right)
 
+    def intersection(self, left: Column, right: Column) -> Column:
+        return self._wordwise(lambda a, b: a.bitwiseAND(b), left, right)
+
     def difference(self, left: Column, right: Column) -> Column:
         return self._wordwise(lambda a, b: a.bitwiseAND(F.bitwise_not(b)), left, right)
 

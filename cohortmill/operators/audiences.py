@@ -13,7 +13,16 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortmill.functions.profiles import RECIPIENT, SEGMENT, TENANT
+from cohortmill.functions.id_lists import join_ids
+from cohortmill.functions.profiles import (
+    RECIPIENT,
+    SEGMENT,
+    TENANT,
+    folded_address,
+    has_tenant,
+    is_active,
+    is_opted_out,
+)
 from cohortmill.operators.campaigns import LAYOUT, MailLayouts, is_published, is_statement, launch_chains, launches
 from cohortmill.operators.deliveries import extract_days
 from cohortmill.operators.joins import join_lookup
@@ -80,6 +89,34 @@ def contact_pressure(campaigns: DataFrame, layouts: MailLayouts, profiles: DataF
     )
 
 
+def send_list(campaigns: DataFrame, layouts: MailLayouts, profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
+    """The one campaign that each mailbox gets per day and tenant: that with the smallest id that reaches it.
+
+    Spellings of an address that differ in case or padding are one mailbox, and an opt-out under any of
+    them suppresses it. `segment_type_id_concat` has the mailbox's segments that the campaign reaches.
+    """
+    masks, mask = SegmentMasks(rulebook), F.col("mask")
+    offers = (
+        _launching_on(campaigns, extract_days(profiles))
+        .groupBy(*LAYOUT, "launch_date")
+        .agg(F.min("id").alias("campaign_id"))
+        .join(_layout_targets(layouts, masks), list(LAYOUT))
+        .groupBy(*LAUNCH_DAY)
+        .agg(F.array_sort(F.collect_list(F.struct("campaign_id", "template_id", "target"))).alias("offers"))
+    )
+    mailboxes = (
+        masks.attach(profiles.where((is_active() | is_opted_out()) & has_tenant() & (F.trim("email_address") != "")))
+        .groupBy(F.col("extract_date").alias("launch_date"), *TENANT, folded_address().alias("mailbox"))
+        .agg(masks.union_agg(mask).alias("mask"), F.bool_or(is_opted_out()).alias("suppressed"))
+        .where(~F.col("suppressed"))
+    )
+    first_fitting = F.slice(F.filter("offers", lambda offer: masks.overlap(mask, offer["target"])), 1, 1)
+    chosen = join_lookup(mailboxes, offers, LAUNCH_DAY).select(*LAUNCH_DAY, "mailbox", mask, F.inline(first_fitting))
+    reached = masks.with_ids(chosen.withColumn("mask", masks.intersection(mask, F.col("target"))))
+    ids = join_ids(F.col("segment_ids")).alias("segment_type_id_concat")
+    return reached.select("launch_date", *TENANT, "mailbox", "campaign_id", "template_id", ids)
+
+
 def module_eligibility(
     campaigns: DataFrame, layouts: MailLayouts, loyalty_profiles: DataFrame, rulebook: Rulebook, launch_date: date
 ) -> DataFrame:

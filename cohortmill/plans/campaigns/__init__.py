@@ -6,8 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortmill.jobs.send_files import SendFiles
 from cohortmill.operators import audiences, campaigns
+from cohortmill.operators.deliveries import extract_days
 from cohortmill.plans.inputs import DEFAULT_LAUNCH_DATE, campaigns_and_layouts, profiles_and_rules, rules
+from cohortmill.runtime import fresh_folder
 from cohortmill.sources.catalog import Catalog, Tables
 
 
@@ -64,3 +67,11 @@ def statement_module_eligibility(
     return audiences.module_eligibility(
         *campaigns_and_layouts(spark, tables), members, rules(spark, tables), launch_date
     )
+
+
+def campaign_send_files(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Hand each day's recipients to the mail sender as CSV files, one campaign per mailbox, and read them back."""
+    profiles, rulebook = profiles_and_rules(spark, tables)
+    files, days = SendFiles(spark, output or fresh_folder(spark, "send-files")), extract_days(profiles)
+    files.export(audiences.send_list(*campaigns_and_layouts(spark, tables), profiles, rulebook), days)
+    return files.read(days)

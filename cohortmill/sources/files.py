@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def source_folder() -> Column:
     return F.left(path, F.octet_length(path) - F.octet_length(name) - 1).cast("string")
 
 
+def superseded_area() -> str:
+    """A new hidden name, by the present time, under which replaced folders are kept."""
+    return f"_superseded/{datetime.now(timezone.utc):%Y-%m-%dT%H%M%S.%f}"
+
+
 class Folder:
     """A folder; all names are relative to it."""
 
