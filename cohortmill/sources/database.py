@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.runtime import fresh_folder, is_local
@@ -58,7 +60,8 @@ class Database:
         spark.sparkContext.setSystemProperty("derby.stream.error.file", os.devnull)
         folder = urlparse(fresh_folder(spark, "database"))
         storage = "directory" if folder.scheme in ("", "file") else "memory"
-        return cls(spark, {"url": f"jdbc:derby:{storage}:{folder.path};create=true"})
+        # Derby cannot compare the text type that Spark gives its tables, so Spark has to do the filtering.
+        return cls(spark, {"url": f"jdbc:derby:{storage}:{folder.path};create=true", "pushDownPredicate": "false"})
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """A table, with filters pushed to the database; a numeric `split_by` column reads it in parallel.
@@ -84,6 +87,41 @@ class Database:
         """Add rows to a table, creating it if need be. Each task commits all of its rows or none."""
         rows.coalesce(self.connections).write.save(format="jdbc", mode="append", **self.options, dbtable=table)
 
+    def revise(self, table: str, key: str, updates: Sequence[Mapping], inserts: Sequence[Mapping]) -> None:
+        """Change rows by their `key` and add others, all or none. For the few rows of a configuration table."""
+        headers = self._load(dbtable=table).columns
+        names = {name: self._quoted(header_of(name, headers)) for name in set().union(*updates, *inserts)}
+        statements = []
+        for row in updates:
+            changed = {name: value for name, value in row.items() if name != key}
+            settings = ", ".join(f"{names[name]} = ?" for name in changed)
+            statements.append((f"UPDATE {table} SET {settings} WHERE {names[key]} = ?", [*changed.values(), row[key]]))
+        for row in inserts:
+            columns, marks = ", ".join(names[name] for name in row), ", ".join("?" * len(row))
+            statements.append((f"INSERT INTO {table} ({columns}) VALUES ({marks})", row.values()))
+        with self._transaction() as connection:
+            for sql, values in statements:
+                with closing(connection.prepareStatement(sql)) as statement:
+                    for position, value in enumerate(values, start=1):
+                        statement.setObject(position, value)
+                    statement.executeUpdate()
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A plain JDBC connection, since Spark's writer can neither update rows nor span statements."""
+        properties = getattr(self.spark._jvm, "java.util.Properties")()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        manager = getattr(self.spark._jvm, "java.sql.DriverManager")
+        with closing(manager.getConnection(self.options["url"], properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
     def _load(self, **source: object) -> DataFrame:
         options = {"fetchsize": "10000", **self.options, "preferTimestampNTZ": "true", **source}
         return self.spark.read.load(format="jdbc", **options)

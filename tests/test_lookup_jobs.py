@@ -325,7 +325,7 @@ def test_delivered_folders_are_read_where_the_log_says_and_a_mistyped_one_fails_
 
 
 def test_configuration_rules_and_logs_may_live_in_a_database(spark, tmp_path):
-    database = Database.embedded(spark)
+    database = Database(spark, {"url": Database.embedded(spark).options["url"]})
     headers = ["ID ", "Job_Name ", "ScheduleTimes ", "Locale", "IsFinal"]
     for name, rows in {
         "jobs": frame(spark, "etl_config", TABLES["etl_config"]).toDF(*headers),

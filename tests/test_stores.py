@@ -17,6 +17,8 @@ from cohortmill.jobs.membership_stores import (
     publish_changes,
     store_daily_sketches,
 )
+from cohortmill.jobs.rule_promotion import promote_rules
+from cohortmill.jobs.send_files import SEND_SCHEMA, SendFiles
 from cohortmill.operators.segment_reports import matched_rows
 from cohortmill.operators.sketches import reach
 from cohortmill.plans.logs import log_database_append
@@ -25,7 +27,18 @@ from cohortmill.sources import schemas
 from cohortmill.sources.audit_log import DatabaseLog
 from cohortmill.sources.extracts import read_day_folders, read_extracts
 from cohortmill.sources.versioned import BucketedSnapshot, Ledger, Snapshot
-from tests.building import arrow_table, deliver, feb, files_in, frame, profile, profiles_of, rule, rulebook_of
+from tests.building import (
+    arrow_table,
+    deliver,
+    feb,
+    files_in,
+    frame,
+    profile,
+    profiles_of,
+    rule,
+    rulebook_of,
+    write_tables,
+)
 from tests.comparing import rows_of
 
 
@@ -233,6 +246,53 @@ def test_database_logs_keep_earlier_rows_store_each_id_once_and_are_found_by_the
     assert rows_of(stored) == rows_of(earlier.unionByName(Catalog(spark, odd_dir).table("process_details_log")))
 
 
+def test_send_files_keep_any_mailbox_and_a_second_export_replaces_only_its_days(spark, tmp_path):
+    awkward = ['a,"b"@x', "\tÉ\\@x\n", "c\r\nd\r@x", "#e@x"]
+    files = SendFiles(spark, str(tmp_path))
+
+    def export(days, tenants):
+        rows = [(day, tpid, 0, mailbox, 1, 1, "1#2") for day in days for tpid in tenants for mailbox in awkward]
+        files.export(runtime.local_frame(spark, rows, SEND_SCHEMA), days)
+
+    export([feb(7), feb(8)], tenants=[1])
+    export([feb(8)], tenants=[2, 3])
+    folders = [(feb(7), 1), (feb(8), 2), (feb(8), 3)]
+    stored = rows_of(files.read([feb(7), feb(8)]), "launch_date", "tpid", "mailbox")
+    assert stored == [(*folder, mailbox) for folder in folders for mailbox in sorted(awkward)]
+    assert rows_of(files.manifest(feb(8))) == [(feb(8), 2, 0, 4), (feb(8), 3, 0, 4)]
+
+
+def test_a_release_changes_prod_once_or_not_at_all_and_never_dev(spark, tmp_path):
+    databases = {"prod": Database.embedded(spark), "dev": Database.embedded(spark)}
+    catalog = Catalog(spark, write_tables(tmp_path / "tables"), database=databases)
+    prod = [rule(number, "app_user = 1") for number in (1, 2, 3, 4)]
+    dev = [rule(1, "[app_user] = 1"), rule(2, "[app_user] = 0"), rule(3, "1 = 1"), rule(3, "[miles] > 0")]
+    databases["dev"].append(frame(spark, "segment_definition", dev), "segment_definition_dev")
+    for name in ("segment_definition", "campaign_definition", "template_definition", "segment_module", "module_definition"):
+        databases["prod"].append(frame(spark, name, prod if name == "segment_definition" else []), name)
+
+    def stored():
+        return [rows_of(catalog.in_environment(name).table("segment_definition")) for name in databases]
+
+    before = stored()
+    with pytest.raises(Exception, match="Invalid character string format"):
+        databases["prod"].revise("segment_definition", "id", [{"id": 1, "tpid": 9}], [{"id": "not a number"}])
+    assert stored() == before
+
+    assert rows_of(promote_rules(catalog, feb(8), f"{tmp_path}/rejected").drop("tpid", "eapid")) == [
+        (1, "unchanged", ["app_user = 1"]),
+        (2, "released", ["app_user = 0"]),
+        (3, "held_invalid", ["app_user = 1"]),
+        (4, "withdrawn", []),
+    ]
+    after = stored()
+    assert [(row[0], row[-1]) for row in after[0]] == [(1, 0), (2, 1), (3, 0), (4, 1), (5, 0)]
+    assert after[1] == before[1]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rejected/*"), "segment_criteria") == [("[miles] > 0",)]
+    promote_rules(catalog, feb(8), f"{tmp_path}/rejected")
+    assert stored() == after
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark, shared_dir):
     assert runtime.fresh_folder(spark, "trial").startswith(f"{shared_dir}/trial-")
     before = set(shared_dir.glob("*/rdd-*"))
