@@ -8,17 +8,17 @@ from tests.crosscheck import statement_of
 
 EXACT_PLANS = [name for name, plan in PLANS.items() if statement_of(plan)]
 
-# Physical operators that pair all rows, put all rows into one task or call Python for each row.
-DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython")
+# Physical operators that pair all rows, put all rows into one task or call Python.
+DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "Python", "InPandas", "InArrow")
 
 
 @pytest.mark.parametrize("name", EXACT_PLANS)
-def test_on_the_sample_tables(spark, data_dir, crosscheck, capsys, name):
+def test_on_the_sample_tables(spark, data_dir, crosscheck, stored_plans, capsys, name):
     result = PLANS[name](spark, data_dir)
     assert_same(result, expected(crosscheck, statement_of(PLANS[name])))
     result.explain()
-    physical_plan = capsys.readouterr().out
-    assert [operator for operator in DO_NOT_SCALE if operator in physical_plan] == []
+    all_steps = "\n".join([*stored_plans, capsys.readouterr().out])
+    assert [operator for operator in DO_NOT_SCALE if operator in all_steps] == []
 
 
 @pytest.mark.parametrize("name", EXACT_PLANS)
