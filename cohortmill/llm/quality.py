@@ -40,7 +40,7 @@ class Training:
     buckets: int = 1 << 17
     dimensions: int = 8
     epochs: int = 5
-    learning_rate: float = 0.5
+    learning_rate: float = 1.5
     shards: int = 8
     seed: int = 0
 
