@@ -28,7 +28,8 @@ from cohortmill.operators.joins import Lookup, unused_name
 from cohortmill.runtime import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-TOLERANCE = 1e-6
+# The rates have converged when their words are this close to the target, absolutely or relatively.
+TOLERANCE_WORDS, TOLERANCE_SHARE = 0.1, 1e-12
 MAX_ITERATIONS = 100
 # Sums of decimals do not depend on the order in which tasks finish, so reruns agree to the last bit.
 EXACT_SUM = "decimal(38, 9)"
@@ -152,7 +153,7 @@ def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> L
     words = rate * size * F.col("count")
     gradient = F.sum(words.cast(EXACT_SUM)) - target
     curvature = F.sum(F.when(rate < max_copies, words * size).cast(EXACT_SUM))
-    settled = F.abs(gradient) <= F.least(TOLERANCE * F.greatest(target, F.lit(1.0)), F.lit(0.5))
+    settled = F.abs(gradient) <= TOLERANCE_WORDS + TOLERANCE_SHARE * target
     low = F.when(gradient < 0, tilt).otherwise(F.col("low"))
     high = F.when(gradient > 0, tilt).otherwise(F.col("high"))
     newton = tilt - F.try_divide(gradient, curvature)
