@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortmill.llm.arrays import flattened, lists_of, offsets_of, owners_of
+from cohortmill.llm.arrays import contiguous, flattened, hash_strings, lists_of, mix, offsets_of, owners_of, places_of
 from cohortmill.llm.documents import annotate, keyed_texts, text_column
 from cohortmill.llm.tasks import Columns, map_cogroups
 from cohortmill.operators.joins import Lookup, broadcast_if_small, join_lookup
@@ -78,7 +78,8 @@ class LineTemplates:
             F.min("document").alias("first"),
         )
         wordings = templates.select("template_id", "template").distinct()
-        return cls(occurrences, Lookup(counts.where(F.col("n_documents") >= min_documents).join(wordings, "template_id")))
+        recurring = counts.where(F.col("n_documents") >= min_documents).join(wordings, "template_id")
+        return cls(occurrences, Lookup(recurring))
 
     def templates(self) -> DataFrame:
         """Each recurring `template` with its `n_documents`, its `n_lines` and the `first_doc_id` that has it."""
@@ -156,14 +157,14 @@ def _templates(docs: DataFrame, lines: DataFrame, min_documents: int, similarity
         .withColumn("line", F.col("lines")[F.col("number")])
         .drop("lines", "number")
     )
-    cells = F.transform(F.split("line", " "), lambda token, position: F.xxhash64("variant.leaf", position, token))
-    ballots = materialize(_masked(examples)).withColumn("cells", cells)
+    ballots = materialize(_masked(examples))
+    cell = ["leaf", "position", "token"]
     support_in_split_leaves = (
         ballots.where("is_split")
-        .select("block", "votes", F.explode_outer("cells").alias("cell"))
-        .groupBy("cell", "block")
+        .select("block", "votes", "variant.leaf", F.posexplode(F.split("line", " ")).alias("position", "token"))
+        .groupBy(*cell, "block")
         .agg(F.sum("votes").alias("votes"))
-        .withColumn("support", F.sum("votes").over(Window.partitionBy("cell")))
+        .withColumn("support", F.sum("votes").over(Window.partitionBy(*cell)))
         .where(F.col("support") > F.col("votes"))
     )
     generalised = map_cogroups(
@@ -177,14 +178,15 @@ def _templates(docs: DataFrame, lines: DataFrame, min_documents: int, similarity
 
 
 def _generalise(ballots: pa.Table, totals: pa.Table, similarity: float) -> Columns:
-    """The templates of a block's lines; `totals` has the support of the cells that other blocks hold too."""
-    cells, lengths = flattened(ballots["cells"])
-    tokens, _ = flattened(pc.split_pattern(ballots["line"], " "))
+    """The templates of a block's lines; `totals` has the support of the tokens that other blocks hold too."""
+    tokens, lengths = flattened(pc.split_pattern(ballots["line"], " "))
     line, ends = owners_of(lengths), offsets_of(lengths)[1:]
+    leaves = pc.struct_field(ballots["variant"], "leaf").to_numpy()
 
-    distinct, cell = np.unique(cells.to_numpy(), return_inverse=True)
+    distinct, cell = np.unique(_cells(leaves[line], places_of(lengths), tokens), return_inverse=True)
     support = np.bincount(cell, ballots["votes"].to_numpy()[line])
-    support[np.searchsorted(distinct, totals["cell"].to_numpy())] = totals["support"].to_numpy()
+    shared = _cells(totals["leaf"].to_numpy(), totals["position"].to_numpy(), contiguous(totals["token"]))
+    support[np.searchsorted(distinct, shared)] = totals["support"].to_numpy()
     is_literal = pc.not_equal(tokens, VARIABLE).to_numpy(zero_copy_only=False)
     support = np.where(is_literal, support[cell], 0)
 
@@ -192,3 +194,8 @@ def _generalise(ballots: pa.Table, totals: pa.Table, similarity: float) -> Colum
     least_support = support[np.lexsort((support, line))][ends - needed]
     template = pc.if_else(pa.array(support >= least_support[line]), tokens, VARIABLE)
     return {"variant": ballots["variant"], "template": pc.binary_join(lists_of(template, lengths), " ")}
+
+
+def _cells(leaves: np.ndarray, positions: np.ndarray, tokens: pa.Array) -> np.ndarray:
+    """A number for each token at its position in its leaf."""
+    return mix((leaves + positions).view(np.uint64)) + hash_strings(tokens)
