@@ -94,8 +94,8 @@ class ClassBigramModel:
         `score` is the text's log10 probability, and `base_score` that under add-one unigrams, to compare
         it with. Only the words beyond the head are shuffled, and none of those is common in the corpus.
         """
-        added = self.settings.added_count
-        start = partial(_score_head, head=self.head, class_of=self.class_of, class_terms=self._class_terms(), added=added)
+        added, terms = self.settings.added_count, self._class_terms()
+        start = partial(_score_head, head=self.head, class_of=self.class_of, class_terms=terms, added=added)
         schema = "doc_id bigint, n_tokens bigint, known bigint, base double, score double, rare array<string>"
         partial_scores = map_texts(docs.select(id_column(), text_column()), start, schema)
         partial_scores = materialize(partial_scores.withColumn("row", F.monotonically_increasing_id()))

@@ -85,7 +85,8 @@ def winnow(texts: DataFrame, length: int, gram_words: int) -> DataFrame:
     gram = min(gram_words, length)
     grams_per_window = length - gram + 1
     words, hashes, start = F.col("words"), F.col("hashes"), F.col("start")
-    hashed = F.transform(F.sequence(F.lit(1), F.size(words) - gram + 1), lambda at: F.xxhash64(F.slice(words, at, gram)))
+    gram_starts = F.sequence(F.lit(1), F.size(words) - gram + 1)
+    hashed = F.transform(gram_starts, lambda at: F.xxhash64(F.slice(words, at, gram)))
     starts = F.sequence(F.lit(0), F.size(hashes) - grams_per_window)
     fingerprint = F.least(hashes[start], *[hashes[start + step] for step in range(grams_per_window)])
     is_new = (

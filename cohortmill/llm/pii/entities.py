@@ -17,6 +17,7 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 HEXTET = r"\p{XDigit}{1,4}"
 NAME_WORD = r"\p{Lu}(?:\p{Ll}{0,30}['’-]?\p{Lu}){0,2}\p{Ll}{1,30}"
 
+PARTS = ("head", "body", "tail")
 # Kinds whose mentions are the same entity however they are punctuated.
 NUMBERS = ("card", "iban", "ssn", "phone")
 # A phone number is known by its last digits, so that it is the same with and without a country code.
@@ -86,7 +87,7 @@ def classify(mentions: DataFrame, given_names: GivenNames) -> DataFrame:
 
     def parts(form: Form) -> Column:
         whole = f"^({form.head})({form.body})({form.tail})$"
-        pieces = [F.regexp_extract(mention, whole, at).alias(part) for at, part in enumerate(("head", "body", "tail"), 1)]
+        pieces = [F.regexp_extract(mention, whole, at).alias(part) for at, part in enumerate(PARTS, 1)]
         return F.when(mention.rlike(whole), F.struct(F.lit(form.kind).alias("kind"), *pieces))
 
     number = F.lower(shapes.symbols(body))

@@ -41,7 +41,9 @@ def link_vectors(embeddings: DataFrame, min_cosine: float = 0.98, index: Index =
     members = materialize(deal_into_shards(nodes, index.shard_size, radius_of(min_cosine)))
 
     settings = {"index": index, "min_cosine": min_cosine}
-    built = map_groups(members, ["shard"], partial(_build, **settings), "shard bigint, node bigint, edges array<bigint>")
+    built = map_groups(
+        members, ["shard"], partial(_build, **settings), "shard bigint, node bigint, edges array<bigint>"
+    )
     graph = built.groupBy("node").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("edges")))).alias("edges"),
         F.collect_list("shard").alias("shards"),

@@ -63,8 +63,9 @@ def greedy_search(
         fresh = ~seen[active[:, None], frontier]
         seen[active[:, None], frontier] = True
         distances = np.hstack([distances, np.where(fresh, _distances(points, queries[active], frontier), np.inf)])
+        kept, unexpanded = np.hstack([kept, frontier]), np.hstack([unexpanded, fresh])
         best = np.arange(len(active))[:, None], np.argsort(distances, axis=1, kind="stable")[:, :beam]
-        kept, distances, unexpanded = np.hstack([kept, frontier])[best], distances[best], np.hstack([unexpanded, fresh])[best]
+        kept, distances, unexpanded = kept[best], distances[best], unexpanded[best]
 
         goes_on = unexpanded.any(axis=1)
         active, kept, distances, unexpanded = active[goes_on], kept[goes_on], distances[goes_on], unexpanded[goes_on]
@@ -112,7 +113,8 @@ def range_search(points: np.ndarray, adjacency: np.ndarray, index: Index, min_co
     expand_from = 1 - EXPANSION_RADII**2 * (1 - min_cosine) - SINGLE_PRECISION_SLACK
     found = np.zeros((size, size), bool)
     for batch in _batches(size):
-        frontier = _as_matrix(np.column_stack([batch, greedy_search(points, adjacency, entries, batch, index.beam)]), size)
+        trails = greedy_search(points, adjacency, entries, batch, index.beam)
+        frontier = _as_matrix(np.column_stack([batch, trails]), size)
         seen = frontier.copy()
         while frontier.any():
             query, point = np.nonzero(frontier)

@@ -84,7 +84,8 @@ def _place(block: pa.Table, fitted: pa.Table, radius: float) -> Columns:
     scores[rows, nearest] = -np.inf
     second = scores.argmax(axis=1)
     # Of two linked vectors on either side of a border, one is within half their distance of it.
-    near_border = best - scores[rows, second] <= np.linalg.norm(centroids[nearest] - centroids[second], axis=1) * radius / 2
+    apart = np.linalg.norm(centroids[nearest] - centroids[second], axis=1)
+    near_border = best - scores[rows, second] <= apart * radius / 2
     placed = block.take(np.concatenate([rows, rows[near_border]]))
     kept = {name: placed[name] for name in ("cell", "node", "copies", "embedding")}
     return {"centroid": np.concatenate([nearest, second[near_border]]), **kept}

@@ -30,7 +30,13 @@ RECORD_COLUMNS = {
     "n_segments": "int",
     "problem": "string",
 }
-SEGMENT_COLUMNS = {"origin": "string", "number": "bigint", "total_length": "bigint", "block": "binary", "fields": "string"}
+SEGMENT_COLUMNS = {
+    "origin": "string",
+    "number": "bigint",
+    "total_length": "bigint",
+    "block": "binary",
+    "fields": "string",
+}
 BYTES_PER_BATCH = 4 << 20
 
 
