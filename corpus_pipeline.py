@@ -24,10 +24,13 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines of recurring templates, and drop the documents that consisted of nothing else."""
+    """Cut the lines of recurring templates, recount `n_chars`, and drop the documents that consisted of nothing else."""
     dropped = unused_name(docs, "_dropped")
     stripped = LineTemplates.mine(docs).strip(docs, count_as=dropped)
-    return stripped.where((F.col(dropped) == 0) | F.col("text").rlike(r"\S")).drop(dropped)
+    is_whole = F.col(dropped) == 0
+    if "n_chars" in docs.columns:
+        stripped = stripped.withColumn("n_chars", F.when(is_whole, F.col("n_chars")).otherwise(F.length("text")))
+    return stripped.where(is_whole | F.col("text").rlike(r"\S")).drop(dropped)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
