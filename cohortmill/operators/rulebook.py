@@ -154,11 +154,11 @@ class Rulebook:
         return self.evaluate_by_tenant(profiles, "segment_ids", matching, NO_IDS, tenant)
 
     def evaluate_by_tenant(
-        self, rows: DataFrame, name: str, by_tenant: Mapping[Tenant, str], otherwise: str, tenant: Sequence[str] = TENANT
+        self, rows: DataFrame, name: str, values: Mapping[Tenant, str], otherwise: str, tenant: Sequence[str] = TENANT
     ) -> DataFrame:
         """Add a column that each tenant's rows compute by an SQL expression of their own."""
         tpid, eapid = tenant
-        branches = {f"{tpid} = {owner[0]}L AND {eapid} = {owner[1]}L": sql for owner, sql in by_tenant.items()}
+        branches = {f"{tpid} = {owner[0]}L AND {eapid} = {owner[1]}L": sql for owner, sql in values.items()}
         return self.evaluate(rows, name, branches, otherwise, tenant)
 
     def evaluate(

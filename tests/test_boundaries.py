@@ -75,7 +75,8 @@ def test_a_rule_entered_twice_is_never_the_only_true_one(run):
 
 def test_a_load_is_compared_with_the_mean_of_the_middle_two_and_the_limits_are_allowed(run):
     loads = [
-        {"source_name": "ETL", "source_id": last, "is_complete": 1, "start_date": NOON + timedelta(n), "row_counts": rows}
+        {"source_name": "ETL", "source_id": last, "is_complete": 1}
+        | {"start_date": NOON + timedelta(days=n), "row_counts": rows}
         for last in (12, 13, 52, 53)
         for n, rows in enumerate([22, 20, 40, 30, last])
     ]

@@ -360,7 +360,8 @@ def test_each_environment_reads_and_logs_in_its_own_database_and_plans_can_use_b
     job = ["segments", "--tables", tables, "--output", f"{tmp_path}/out", "--database", "--log-tables", "steps", "runs"]
     with overridden(spark, settings):
         for environment in ("prod", "dev"):
-            assert main([*job, "--environment", environment, "--instant", INSTANT.isoformat(), "--locale", "en_us"]) == 0
+            night = ["--environment", environment, "--instant", INSTANT.isoformat(), "--locale", "en_us"]
+            assert main([*job, *night]) == 0
         databases = Database.by_environment(spark)
 
     logged = {environment: rows_of(database.read("runs"), "file_path") for environment, database in databases.items()}

@@ -268,8 +268,9 @@ def test_a_release_changes_prod_once_or_not_at_all_and_never_dev(spark, tmp_path
     prod = [rule(number, "app_user = 1") for number in (1, 2, 3, 4)]
     dev = [rule(1, "[app_user] = 1"), rule(2, "[app_user] = 0"), rule(3, "1 = 1"), rule(3, "[miles] > 0")]
     databases["dev"].append(frame(spark, "segment_definition", dev), "segment_definition_dev")
-    for name in ("segment_definition", "campaign_definition", "template_definition", "segment_module", "module_definition"):
-        databases["prod"].append(frame(spark, name, prod if name == "segment_definition" else []), name)
+    databases["prod"].append(frame(spark, "segment_definition", prod), "segment_definition")
+    for name in ("campaign_definition", "template_definition", "segment_module", "module_definition"):
+        databases["prod"].append(frame(spark, name, []), name)
 
     def stored():
         return [rows_of(catalog.in_environment(name).table("segment_definition")) for name in databases]
