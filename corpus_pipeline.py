@@ -24,7 +24,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines of recurring templates, recount `n_chars`, and drop the documents that consisted of nothing else."""
+    """Cut the lines of recurring templates, recount `n_chars`, and drop documents that had no other line."""
     dropped = unused_name(docs, "_dropped")
     stripped = LineTemplates.mine(docs).strip(docs, count_as=dropped)
     is_whole = F.col(dropped) == 0
