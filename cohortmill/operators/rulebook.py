@@ -57,6 +57,10 @@ class RejectedRule(NamedTuple):
     segment_criteria: str | None
     reason: str
 
+    @property
+    def segment(self) -> Segment:
+        return self.tpid, self.eapid, self.segment_type_id
+
 
 class Rulebook:
     """Checked rules, ready to be applied to batches or streams of profiles."""
