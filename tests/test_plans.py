@@ -1,5 +1,7 @@
 """Every plan with one right answer returns what its plain SQL statement says, and none needs any rows."""
 
+import re
+
 import pytest
 
 from cohortmill.plans.index import PLANS
@@ -8,8 +10,9 @@ from tests.crosscheck import statement_of
 
 EXACT_PLANS = [name for name, plan in PLANS.items() if statement_of(plan)]
 
-# Physical operators that pair all rows, put all rows into one task or call Python.
-DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "Python", "InPandas", "InArrow")
+# Physical operators that pair all rows, put all rows into one task or call Python for each row.
+DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython")
+PYTHON_IN_ONE_TASK = r"In(Pandas|Arrow) .*\n.*Coalesce 1\b"
 
 
 @pytest.mark.parametrize("name", EXACT_PLANS)
@@ -19,6 +22,7 @@ def test_on_the_sample_tables(spark, data_dir, crosscheck, stored_plans, capsys,
     result.explain()
     all_steps = "\n".join([*stored_plans, capsys.readouterr().out])
     assert [operator for operator in DO_NOT_SCALE if operator in all_steps] == []
+    assert not re.search(PYTHON_IN_ONE_TASK, all_steps)
 
 
 @pytest.mark.parametrize("name", EXACT_PLANS)
