@@ -15,7 +15,7 @@ from cohortmill.llm.line_templates import LineTemplates
 from cohortmill.llm.mixing import Mixture, cyclic_weights
 from cohortmill.llm.pii import replace_personal_data
 from cohortmill.llm.quality import SubwordClassifier
-from cohortmill.llm.vectors import audit_recall, link_vectors
+from cohortmill.llm.vectors import link_vectors
 from cohortmill.llm.warc import read_records, resolve_revisits, write_archives
 from cohortmill.runtime import fresh_folder
 
@@ -103,9 +103,7 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of vectors linked by a cosine of 0.98 within a label, and the audited `recall` of the search."""
-    embeddings = read_table(spark, data_dir, "embeddings")
-    linked = link_vectors(embeddings)
-    return linked.withColumn("recall", F.lit(audit_recall(embeddings, linked)))
+    return link_vectors(read_table(spark, data_dir, "embeddings"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

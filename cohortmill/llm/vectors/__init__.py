@@ -4,8 +4,7 @@
 shard, `dedup` runs both over all shards, and `audit` measures the recall against brute force.
 """
 
-from cohortmill.llm.vectors.audit import audit_recall
 from cohortmill.llm.vectors.dedup import link_vectors
 from cohortmill.llm.vectors.graph import Index
 
-__all__ = ["Index", "audit_recall", "link_vectors"]
+__all__ = ["Index", "link_vectors"]

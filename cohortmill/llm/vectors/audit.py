@@ -1,56 +1,50 @@
-"""Measuring how many of the true links a search has found."""
+"""Counting links by brute force, to measure how many of them the search finds."""
 
 from __future__ import annotations
 
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.llm.tasks import Columns, map_cogroups
-from cohortmill.llm.vectors.dedup import usable_vectors
 from cohortmill.llm.vectors.geometry import unit_vectors
 from cohortmill.operators.joins import Lookup
 
 VECTORS_PER_BLOCK = 2048
 
 
-def audit_recall(embeddings: DataFrame, linked: DataFrame, min_cosine: float = 0.98, every: int = 20) -> float:
-    """The share of true links that `link_vectors` found for the vectors whose id is divisible by `every`.
+def count_true_links(nodes: DataFrame, min_cosine: float) -> int:
+    """The links of the audited rows, of which each distinct vector stands for `audited` among its `copies`.
 
-    Those are compared with all vectors of their label, block by block, which is quadratic work: let
-    `every` grow with the table. Found links are verified, so it is enough to compare their numbers.
-    Where there is no true link the recall is 1.
+    They are compared with all vectors of their `space`, one block of each side per task.
     """
-    vectors = usable_vectors(embeddings).where(F.col("space").isNotNull()).drop("digest")
-    is_query = F.col("vec_id") % every == 0
-    layout = vectors.groupBy("space").agg(
+    is_query = F.col("audited") > 0
+    layout = nodes.groupBy("space").agg(
         F.ceil(F.count_if(is_query) / VECTORS_PER_BLOCK).alias("query_blocks"),
         F.ceil(F.count("*") / VECTORS_PER_BLOCK).alias("table_blocks"),
     )
-    vectors = Lookup(layout.where(F.col("query_blocks") > 0)).join(vectors, ["space"], salt=F.col("vec_id"))
+    nodes = Lookup(layout.where(F.col("query_blocks") > 0)).join(nodes, ["space"], salt=F.col("node"))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("vec_id"), f"{own}_blocks").alias(own)
+        block = F.pmod(F.xxhash64("node"), f"{own}_blocks").alias(own)
         partners = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other)
-        return rows.select("space", block, partners, "vec_id", "embedding")
+        return rows.select("space", block, partners, "copies", "audited", "embedding")
 
     matches = map_cogroups(
-        dealt(vectors.where(is_query), "query", "table"),
-        dealt(vectors, "table", "query"),
+        dealt(nodes.where(is_query), "query", "table"),
+        dealt(nodes, "table", "query"),
         ["space", "query", "table"],
-        partial(_count_links, min_cosine=min_cosine),
-        "n_links bigint",
+        partial(_count_matches, min_cosine=min_cosine),
+        "matches bigint",
     )
-    true_links, found_links = (rows.agg(F.sum("n_links")).first()[0] for rows in (matches, linked.where(is_query)))
-    return found_links / true_links if true_links else 1.0
+    # Every audited row matches itself, which is no link.
+    return matches.union(nodes.select(-F.col("audited"))).agg(F.sum("matches")).first()[0] or 0
 
 
-def _count_links(queries: pa.Table, others: pa.Table, min_cosine: float) -> Columns:
+def _count_matches(queries: pa.Table, others: pa.Table, min_cosine: float) -> Columns:
     if not others.num_rows:
-        return {"n_links": [0]}
+        return {"matches": [0]}
     close = unit_vectors(queries["embedding"]) @ unit_vectors(others["embedding"]).T >= min_cosine
-    different = queries["vec_id"].to_numpy()[:, None] != others["vec_id"].to_numpy()
-    return {"n_links": [np.count_nonzero(close & different)]}
+    return {"matches": [queries["audited"].to_numpy() @ close @ others["copies"].to_numpy()]}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from functools import partial
 
@@ -14,69 +15,93 @@ from pyspark.sql.types import ArrayType, FloatType
 from cohortmill.llm import links
 from cohortmill.llm.arrays import flattened, lists_of, owners_of
 from cohortmill.llm.links import met_earlier, summarize
-from cohortmill.llm.tasks import Columns, map_groups
+from cohortmill.llm.tasks import Columns, map_cogroups, map_groups
+from cohortmill.llm.vectors.audit import count_true_links
 from cohortmill.llm.vectors.geometry import cosines, radius_of, unit_vectors
 from cohortmill.llm.vectors.graph import Index, build, padded, range_search
 from cohortmill.llm.vectors.shards import deal_into_shards
 from cohortmill.operators.joins import join_lookup
 from cohortmill.runtime import materialize
 
+logger = logging.getLogger(__name__)
 
-def link_vectors(embeddings: DataFrame, min_cosine: float = 0.98, index: Index = Index()) -> DataFrame:
+MIN_RECALL = 0.9
+
+
+def link_vectors(
+    embeddings: DataFrame, min_cosine: float = 0.98, index: Index = Index(), audit_every: int = 20
+) -> DataFrame:
     """For each vector (`vec_id`, `embedding`, `label`): `n_links`, `component_id`, and whether it is `kept`.
 
     Vectors of equal label and length are linked if the search finds them and their cosine, in double
     precision, is at least `min_cosine`. `component_id` is the smallest id that links lead to, and that
     vector is kept. Every vector is indexed and searched for; equal vectors are indexed once.
 
+    The column `recall` has the share of true links that were found for the vectors whose id is divisible
+    by `audit_every`, or 1 if they have none; below `MIN_RECALL` a warning is logged. The audit compares
+    them with all vectors, which is quadratic work, so let `audit_every` grow with the table.
+
     A vector that is null, empty or zero, has a null or non-finite component or has no label is linked
     with nothing. Neither is a row without an id, which is not kept. Rows that share an id are one
-    vector, for which the greatest usable one stands. Other columns are ignored.
+    vector, for which the usable one with the greatest hash stands. Other columns are ignored, and an
+    empty table gives an empty result.
     """
-    if not -1 < min_cosine < 1:
-        raise ValueError("the cosine has to lie strictly between -1 and 1")
-    vectors = usable_vectors(embeddings)
-    nodes = vectors.where(F.col("space").isNotNull()).groupBy("digest", "space", "embedding")
-    nodes = materialize(nodes.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    members = materialize(deal_into_shards(nodes, index.shard_size, radius_of(min_cosine)))
-
-    settings = {"index": index, "min_cosine": min_cosine}
-    built = map_groups(
-        members, ["shard"], partial(_build, **settings), "shard bigint, node bigint, edges array<bigint>"
-    )
-    graph = built.groupBy("node").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("edges")))).alias("edges"),
-        F.collect_list("shard").alias("shards"),
-    )
-    summaries = map_groups(
-        members.join(graph, "node"), ["shard"], partial(_search, **settings), "node bigint, n_links bigint, root bigint"
+    if not -1 < min_cosine < 1 or audit_every < 1:
+        raise ValueError("the cosine has to lie strictly between -1 and 1, and some vectors have to be audited")
+    is_audited = F.col("vec_id") % audit_every == 0
+    vectors = _usable(embeddings)
+    rows = materialize(vectors.groupBy("vec_id").agg(F.max("digest").alias("digest")))
+    nodes = rows.groupBy("digest").agg(
+        F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.count_if(is_audited).alias("audited")
     )
+    nodes = materialize(vectors.drop("vec_id").dropDuplicates(["digest"]).join(nodes, "digest"))
 
-    grouped = links.combine(nodes.select("digest", "node", "copies"), summaries)
+    grouped = links.combine(nodes.select("digest", "node", "copies"), _search_all(nodes, index, min_cosine))
     component = F.coalesce("component", "vec_id")
-    return join_lookup(vectors.select("vec_id", "digest"), grouped, ["digest"], "left").select(
+    linked = join_lookup(rows, grouped, ["digest"], "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         F.coalesce(component == F.col("vec_id"), F.lit(False)).alias("kept"),
     )
 
+    # Found links are verified, so comparing their number with the true one gives the recall.
+    true_links = count_true_links(nodes, min_cosine)
+    recall = linked.where(is_audited).agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
+    if recall < MIN_RECALL:
+        logger.warning("only %.0f%% of the audited links were found; try larger shards or a wider beam", 100 * recall)
+    return linked.withColumn("recall", F.lit(recall))
 
-def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """Store a row per `vec_id` with its `embedding`, its `space` of label and length, and a `digest` of both.
 
-    All but the id are null for a vector that cannot be linked.
-    """
+def _usable(embeddings: DataFrame) -> DataFrame:
+    """`vec_id`, `embedding`, its `space` of label and length, and a `digest` of both that is null if it cannot link."""
     stored = embeddings.select("embedding").schema[0].dataType
     is_single = isinstance(stored, ArrayType) and stored.elementType == FloatType()
     embedding, label = F.col("embedding").cast("array<float>" if is_single else "array<double>"), F.col("label")
-    is_finite = F.forall(embedding, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    is_usable = F.col("vec_id").isNotNull() & label.isNotNull() & is_finite & F.exists(embedding, lambda v: v != 0)
+    # NaN sorts above all numbers, and a list with a null cannot tell whether it contains a value that it lacks.
+    largest = F.greatest(F.array_max(embedding), -F.array_min(embedding))
+    is_complete = F.array_contains(embedding, math.inf).isNotNull()
+    is_usable = F.col("vec_id").isNotNull() & label.isNotNull() & is_complete & (largest > 0) & (largest < math.inf)
     space = F.xxhash64(label, F.size(embedding))
-    digest = F.array(*[F.xxhash64(F.lit(half), space, embedding) for half in range(2)])
-    vector = F.when(is_usable, F.struct(embedding.alias("embedding"), space.alias("space"), digest.alias("digest")))
-    by_id = embeddings.groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-    return materialize(by_id.agg(F.max(vector).alias("vector")).select("vec_id", "vector.*"))
+    digest = F.when(is_usable, F.array(*[F.xxhash64(F.lit(half), space, embedding) for half in range(2)]))
+    return embeddings.select(F.col("vec_id").cast("bigint"), embedding, space.alias("space"), digest.alias("digest"))
+
+
+def _search_all(nodes: DataFrame, index: Index, min_cosine: float) -> DataFrame:
+    """Build each shard's graph, unite the adjacency lists of a node's shards, and search each shard in the union."""
+    settings = {"index": index, "min_cosine": min_cosine}
+    members = deal_into_shards(nodes, index.shard_size, radius_of(min_cosine))
+    graph = (
+        map_groups(members, ["shard"], partial(_build, **settings), "shard bigint, node bigint, edges array<bigint>")
+        .groupBy("node")
+        .agg(
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("edges")))).alias("edges"),
+            F.collect_list("shard").alias("shards"),
+        )
+        .withColumn("shard", F.explode("shards"))
+    )
+    search = partial(_search, **settings)
+    return map_cogroups(members, graph, ["shard"], search, "node bigint, n_links bigint, root bigint")
 
 
 def _build(shard: pa.Table, index: Index, min_cosine: float) -> Columns:
@@ -87,16 +112,16 @@ def _build(shard: pa.Table, index: Index, min_cosine: float) -> Columns:
     return {"shard": shard["shard"], "node": shard["node"], "edges": edges}
 
 
-def _search(shard: pa.Table, index: Index, min_cosine: float) -> Columns:
+def _search(shard: pa.Table, graph: pa.Table, index: Index, min_cosine: float) -> Columns:
     """Search the part of the united graph that lies within a shard, and verify what no other shard answers for."""
-    shard = shard.sort_by("node")
+    shard, graph = shard.sort_by("node"), graph.sort_by("node")
     nodes, points = shard["node"].to_numpy(), unit_vectors(shard["embedding"])
-    ends, degrees = flattened(shard["edges"])
+    ends, degrees = flattened(graph["edges"])
     targets = np.searchsorted(nodes, ends.to_numpy())
     inside = nodes.take(targets, mode="clip") == ends.to_numpy()
     adjacency = padded(owners_of(degrees)[inside], targets[inside], len(nodes))
 
     found = range_search(points.astype(np.float32), adjacency, index, min_cosine)
-    left, right = np.nonzero(np.triu(found | found.T, 1) & ~met_earlier(shard["shards"], shard["shard"][0].as_py()))
+    left, right = np.nonzero(np.triu(found | found.T, 1) & ~met_earlier(graph["shards"], shard["shard"][0].as_py()))
     verified = cosines(points, left, right) >= min_cosine
     return summarize(shard["node"], shard["copies"].to_numpy(), left[verified], right[verified])

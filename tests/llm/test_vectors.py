@@ -4,10 +4,9 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cohortmill.llm import queries
-from cohortmill.llm.vectors import Index, audit_recall, graph, link_vectors
+from cohortmill.llm.vectors import Index, dedup, graph, link_vectors
 from cohortmill.llm.vectors import audit as audit_module
 from cohortmill.llm.vectors import shards as shards_module
 from cohortmill.runtime import local_frame
@@ -44,7 +43,7 @@ def test_split_shards_find_nearly_all_links_and_no_false_one(spark, cloud, as_if
     monkeypatch.setattr(audit_module, "VECTORS_PER_BLOCK", 60)
     table = embeddings(spark, [(number, vector, 0) for number, vector in enumerate(cloud.tolist())])
     linked = link_vectors(table, index=Index(shard_size=200))
-    _, n_links, component, kept = map(np.array, zip(*rows_of(linked), strict=True))
+    _, n_links, component, kept, recall = map(np.array, zip(*rows_of(linked), strict=True))
 
     links = true_links(cloud, np.zeros(len(cloud)))
     degrees = links.sum(axis=1)
@@ -54,8 +53,14 @@ def test_split_shards_find_nearly_all_links_and_no_false_one(spark, cloud, as_if
     assert (n_links[degrees >= 10] == 450).all()
     assert all(component[number] in group for number, group in enumerate(groups))
     assert (kept == (component == np.arange(len(cloud)))).all()
-    assert audit_recall(table, linked) == n_links[::20].sum() / degrees[::20].sum()
-    assert audit_recall(table, linked.withColumn("n_links", F.lit(0))) == 0
+    assert set(recall) == {n_links[::20].sum() / degrees[::20].sum()}
+
+
+def test_the_audit_notices_links_that_were_missed(spark, monkeypatch, caplog):
+    monkeypatch.setattr(dedup, "deal_into_shards", lambda nodes, *_: nodes.withColumn("shard", nodes.node % 2))
+    table = embeddings(spark, [(0, [1, 0], 0), (20, [1, 0], 0), (1, [1, 0.1], 0), (2, [1, -0.1], 0), (3, [1, 0.05], 0)])
+    assert rows_of(link_vectors(table).where("kept"), "vec_id", "n_links", "recall") == [(0, 2, 0.5), (1, 1, 0.5)]
+    assert "only 50%" in caplog.text
 
 
 def test_every_vector_is_in_a_shard_and_no_shard_is_much_too_large(spark, cloud):
@@ -84,7 +89,7 @@ def test_thresholds_chains_and_odd_rows(spark):
     rows += [(10, [1e300, 0.0], 2), (11, [1e-300, 0.0], 2), (11, [1e-300, 0.0], 2), (11, None, 2), (12, [1.0], 2)]
     rows += [(13, [1.0, 0.0], None), (14, [1.0, 0.0], None), (None, [1.0, 0.0], 1)]
     rows += [(number, vector, 1) for number, vector in enumerate(unusable * 2, start=20)]
-    assert rows_of(link_vectors(with_clashes(embeddings(spark, rows), "kept"))) == [
+    assert rows_of(link_vectors(with_clashes(embeddings(spark, rows), "kept")).drop("recall")) == [
         (None, 0, None, False),
         *[(3, 2, 3, True), (4, 0, 4, True), (5, 1, 3, False), (9, 1, 3, False), (10, 1, 10, True), (11, 1, 10, False)],
         *[(number, 0, number, True) for number in (12, 13, 14, *range(20, 32))],
@@ -92,9 +97,7 @@ def test_thresholds_chains_and_odd_rows(spark):
 
 
 def test_an_empty_table_gives_an_empty_result(spark):
-    table = embeddings(spark, [], "float")
-    linked = link_vectors(table)
-    assert (linked.collect(), audit_recall(table, linked)) == ([], 1.0)
+    assert link_vectors(embeddings(spark, [], "float")).collect() == []
 
 
 def test_the_sample_has_the_links_of_brute_force(spark, data_dir):
