@@ -35,7 +35,8 @@ TABLES = (
 
 RULE_TEXTS_SQL = r"""
 SELECT DISTINCT regexp_replace(translate(segment_criteria, '[]', ''), '\bmember_tier_id\b', 'e_member_tier_id', 'g')
-FROM (FROM segment_definition UNION ALL FROM segment_definition_dev UNION ALL BY NAME FROM segment_rule_history)
+FROM (FROM segment_definition UNION ALL FROM segment_definition_dev
+      UNION ALL BY NAME FROM segment_rule_history WHERE $with_history)
 WHERE segment_criteria IS NOT NULL
 ORDER BY 1
 """
@@ -59,6 +60,7 @@ class Crosscheck:
 
     def __init__(self, data_dir: str):
         self.connection = duckdb.connect()
+        self._terms: dict[bool, str] = {}
         for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
             pattern = path / "**" / "*.parquet" if path.is_dir() else path
@@ -66,11 +68,14 @@ class Crosscheck:
 
     def complete(self, statement: str) -> str:
         """A statement preceded by the shared terms of `terms.sql`, with this folder's rules written into them."""
-        return f"{self._terms}\nSELECT * FROM (\n{statement}\n)"
-
-    @cached_property
-    def _terms(self) -> str:
-        texts = [text for (text,) in self.connection.sql(RULE_TEXTS_SQL).fetchall()]
+        with_history = "rule_edits" in statement
+        if with_history not in self._terms:
+            self._terms[with_history] = self._filled_terms(with_history)
+        return f"{self._terms[with_history]}\nSELECT * FROM (\n{statement}\n)"
+
+    def _filled_terms(self, with_history: bool) -> str:
+        listing = Template(RULE_TEXTS_SQL).substitute(with_history=with_history)
+        texts = [text for (text,) in self.connection.sql(listing).fetchall()]
         shared = "(SELECT * EXCLUDE (extract_date, extract_path) FROM traveler_profiles)"
         values = {}
         for name, table in (("profile", shared), ("loyalty", "loyalty_profiles")):
