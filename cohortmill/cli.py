@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from cohortmill.jobs.loyalty_lookup import run_loyalty, run_nightly
 from cohortmill.jobs.main_lookup import backfill_segments, resume_segments, run_segments
+from cohortmill.jobs.rule_promotion import promote_rules
 from cohortmill.jobs.runs import Deployment, Run
 from cohortmill.jobs.verification import SOUND, verify_lookups
 from cohortmill.operators.deliveries import MAIN_BRAND
@@ -54,6 +55,12 @@ def _parser() -> argparse.ArgumentParser:
         _add_job(commands.add_parser(name, help=_summary(job)), job, _run_job)
     _add_job(commands.add_parser("verify", help=_summary(verify_lookups)), verify_lookups, _verify)
 
+    release = commands.add_parser("release", help="Move the rules of dev into the database of prod.")
+    _add_catalog_options(release)
+    release.add_argument("--output", required=True, help="the folder for rejected rules")
+    release.add_argument("--today", type=date.fromisoformat, default=date.today(), help="campaigns count from this day")
+    release.set_defaults(command=_release)
+
     report = commands.add_parser("report", help="Run one of the plans and show or store its result.")
     report.add_argument("plan", choices=PLANS, metavar="PLAN")
     _add_catalog_options(report)
@@ -139,6 +146,16 @@ def _verify(arguments: argparse.Namespace) -> int:
     return int({folder.verdict for folder in folders} != {SOUND})
 
 
+def _release(arguments: argparse.Namespace) -> int:
+    """Print the segments that changed or were held back; one that is held for a broken rule fails the command."""
+    catalog = _catalog(build_session(), arguments)
+    actions = promote_rules(catalog, arguments.today, f"{arguments.output}/rejectedRules/dev")
+    segments = sorted(actions.where("action <> 'unchanged'").drop("predicates").collect())
+    for segment in segments:
+        print(*segment, sep="\t")
+    return int(any(segment.action == "held_invalid" for segment in segments))
+
+
 def _run_plan(arguments: argparse.Namespace) -> int:
     plan = PLANS[arguments.plan]
     given = {name: value for name in (*PLAN_OPTIONS, "output") if (value := getattr(arguments, name)) is not None}

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill import Catalog, Database, runtime
+from cohortmill.cli import main
 from cohortmill.jobs.daily_merges import CurrentMemberships, LateDelivery, NewestProfiles
 from cohortmill.jobs.intake import load_extracts
 from cohortmill.jobs.membership_stores import (
@@ -262,7 +263,7 @@ def test_send_files_keep_any_mailbox_and_a_second_export_replaces_only_its_days(
     assert rows_of(files.manifest(feb(8))) == [(feb(8), 2, 0, 4), (feb(8), 3, 0, 4)]
 
 
-def test_a_release_changes_prod_once_or_not_at_all_and_never_dev(spark, tmp_path):
+def test_a_release_changes_prod_once_or_not_at_all_and_never_dev(spark, tmp_path, capsys):
     databases = {"prod": Database.embedded(spark), "dev": Database.embedded(spark)}
     catalog = Catalog(spark, write_tables(tmp_path / "tables"), database=databases)
     prod = [rule(number, "app_user = 1") for number in (1, 2, 3, 4)]
@@ -290,7 +291,11 @@ def test_a_release_changes_prod_once_or_not_at_all_and_never_dev(spark, tmp_path
     assert [(row[0], row[-1]) for row in after[0]] == [(1, 0), (2, 1), (3, 0), (4, 1), (5, 0)]
     assert after[1] == before[1]
     assert rows_of(spark.read.parquet(f"{tmp_path}/rejected/*"), "segment_criteria") == [("[miles] > 0",)]
-    promote_rules(catalog, feb(8), f"{tmp_path}/rejected")
+
+    urls = {f"spark.cohortmill.jdbc.{name}.url": database.options["url"] for name, database in databases.items()}
+    with runtime.overridden(spark, urls | {"spark.cohortmill.jdbc.pushDownPredicate": "false"}):
+        assert main(["release", "--tables", catalog.root, "--database", "--output", str(tmp_path)]) == 1
+    assert capsys.readouterr().out == "1\t0\t3\theld_invalid\n"
     assert stored() == after
 
 
