@@ -28,6 +28,8 @@ INFALLIBLE = {
     *("AttributeReference", "Literal", "And", "Or", "Not", "IsNull", "IsNotNull", "Between"),
     *("CaseWhen", "Coalesce", "If", "LambdaFunction", "Length", "Lower", "Upper", "StringTrim", "Month", "Year"),
 }
+# For those that overflow silently outside ANSI mode.
+CHECKED_ARITHMETIC = {"Add": F.try_add, "Subtract": F.try_subtract, "Multiply": F.try_multiply}
 # And for those whose value does not follow from the row.
 CLOCKS = {"CurrentDate", "CurrentTime", "CurrentTimestamp", "LocalTimestamp", "Now"}
 SESSION_FACTS = {"CurrentCatalog", "CurrentDatabase", "CurrentTimeZone", "CurrentUser", "SparkVersion"}
@@ -148,6 +150,8 @@ def _guarded(operation: Operation, spellings: Mapping[str, str]) -> JavaObject:
         operands = [_as_number(operand, wide, spellings) for operand in operation.operands]
     else:
         operands = [_guarded(operand, spellings) for operand in operation.operands]
+    if operation.kind in CHECKED_ARITHMETIC:
+        return _expression(CHECKED_ARITHMETIC[operation.kind](*map(_column, operands)))
     rebuilt = _with_operands(operation, operands)
     return _spark_class(f"{EXPRESSIONS}.TryEval")(rebuilt) if operation.can_fail else rebuilt
 
@@ -161,8 +165,7 @@ def _as_number(operand: Operation, wide: str, spellings: Mapping[str, str]) -> J
     if operand.reads_text_as_number:
         # Failed conversions are slow, and most of them are of words such as 'n/a'.
         value = F.when(value.rlike("[0-9]"), value)
-    converter = getattr(_spark_class("org.apache.spark.sql.classic.ColumnNodeToExpressionConverter$"), "MODULE$")
-    return converter.apply(value.try_cast(wide)._jc.node())
+    return _expression(value.try_cast(wide))
 
 
 def _names_a_relative_day(operation: Operation) -> bool:
@@ -178,6 +181,11 @@ def _column(expression: JavaObject) -> Column:
     return Column(_spark_class("org.apache.spark.sql.classic.ExpressionUtils").column(expression))
 
 
+def _expression(column: Column) -> JavaObject:
+    converter = getattr(_spark_class("org.apache.spark.sql.classic.ColumnNodeToExpressionConverter$"), "MODULE$")
+    return converter.apply(column._jc.node())
+
+
 @cache
 def _spark_class(name: str):
     return getattr(SparkContext._jvm, name)

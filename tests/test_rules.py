@@ -83,6 +83,7 @@ AWKWARD_RULES = {
     "home_airport RLIKE interests": {"5.5"},
     "exists(array(interests, 'XA.'), tag -> (home_airport) RLIKE tag)": {"n/a", "5.5"},
     "searches_30d * 1000000000 < 0": {"5.5"},
+    "bookings_12m = false AND searches_30d * 1000000000 < 0": set(),
     "nvl(1 / bookings_12m, -1) < 0": {"n/a", "7"},
     "value_band = 5": set(),
     "value_band > 5": {"5.5", "7"},
