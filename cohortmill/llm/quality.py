@@ -30,6 +30,8 @@ from cohortmill.runtime import materialize
 
 # Lengths of the character n-grams, in bytes of a word between `<` and `>`.
 GRAM_LENGTHS = (2, 3, 4)
+# The n-grams of a text take about a hundred times its room, so texts are taken in small slices.
+SLICE_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ class SubwordClassifier:
 
         @F.arrow_udf("double")
         def chance(texts: pa.Array) -> pa.Array:
-            slices = text_slices([pa.record_batch({"text": arrays.contiguous(texts)})])
+            slices = text_slices([pa.record_batch({"text": arrays.contiguous(texts)})], SLICE_BYTES)
             return pa.array(np.concatenate([[], *[_chances(part["text"], shared.value) for part in slices]]))
 
         return docs.withColumn(column, chance(text_column()))
@@ -169,7 +171,7 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     shard = F.pmod(F.xxhash64(draw, "text"), F.lit(training.shards)).cast("int")
     dealt = texts.repartitionById(training.shards, shard).sortWithinPartitions(draw, "text")
     schema = "label int, buckets binary, shares binary"
-    return materialize(map_texts(dealt, partial(_bags, buckets=training.buckets), schema))
+    return materialize(map_texts(dealt, partial(_bags, buckets=training.buckets), schema, SLICE_BYTES))
 
 
 def _bags(batch: pa.RecordBatch, buckets: int) -> Columns:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +38,11 @@ def map_batches(frame: DataFrame, work: Callable[[pa.RecordBatch], Columns], sch
     return map_partitions(frame, lambda batches: map(work, batches), schema)
 
 
-def map_texts(frame: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Apply a function to slices of whole rows with about `SLICE_BYTES` in their column `text`."""
-    return map_partitions(frame, lambda batches: map(work, text_slices(batches)), schema)
+def map_texts(
+    frame: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """Apply a function to slices of whole rows with about `slice_bytes` in their column `text`."""
+    return map_partitions(frame, lambda batches: map(work, text_slices(batches, slice_bytes)), schema)
 
 
 def map_groups(frame: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
@@ -62,11 +64,13 @@ def map_cogroups(
     return left.groupBy(*keys).cogroup(renamed.groupBy(*keys)).applyInArrow(run, schema)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for start, length in zip(*runs((np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES), strict=True):
+        for start, length in zip(*runs((np.cumsum(sizes, dtype=np.int64) - sizes) // slice_bytes), strict=True):
             yield batch.slice(start, length)
+        # Workers outlive their tasks, and Arrow would otherwise hold on to the most that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def limit_batches(spark: SparkSession) -> None:
