@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.operators.joins import Lookup, join_lookup
-from cohortmill.runtime import materialize
+from cohortmill.runtime import materialize, shared_folder
+from cohortmill.sources.files import Folder
 
 EDGES_PER_TASK = 500_000
 
@@ -21,19 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes may be of any type that can be ordered. The graph is contracted until no edge is left.
     """
-    passes = []
-    edges, remaining = _simplified(edges)
-    while remaining:
-        # An order serves two passes: the first gives a hub its leader, the second folds the spokes in.
-        tasks = _tasks(edges, remaining)
-        leaders = Lookup(_leaders(edges.coalesce(tasks), seed=len(passes) // 2).coalesce(tasks))
-        passes.append(leaders.table)
-        for end, other in (("a", "b"), ("b", "a")):
-            edges = leaders.join(edges.withColumnRenamed(end, "node"), ["node"])
-            edges = edges.select(F.col("leader").alias(end), other)
-        edges, remaining = _simplified(edges, tasks)
-
-    labels = passes.pop() if passes else edges.toDF("node", "leader")
+    scratch = Folder(edges.sparkSession, shared_folder(edges.sparkSession))
+    with scratch.staging() as staging:
+        passes = _contract(edges, scratch.path(staging))
+    labels = passes.pop() if passes else edges.select("a", "b").limit(0).toDF("node", "leader")
     for leaders in reversed(passes):
         joined = join_lookup(leaders, labels.toDF("leader", "final"), ["leader"], "left")
         labels = joined.select("node", F.coalesce("final", "leader").alias("leader"))
@@ -42,16 +34,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return join_lookup(labels, smallest, ["leader"]).select("node", "component")
 
 
-def _tasks(edges: DataFrame, count: int) -> int:
-    """The graph shrinks quickly, and the number of tasks shrinks with it, down to one per core."""
-    return max(edges.sparkSession.sparkContext.defaultParallelism, count // EDGES_PER_TASK)
+def _contract(edges: DataFrame, folder: str) -> list[DataFrame]:
+    """For each pass, the `leader` into which each remaining `node` was merged."""
+    spark, passes = edges.sparkSession, []
+    while True:
+        # Edges are written as files, whose size Spark can see. A checkpoint would keep the estimated size
+        # of the joins before it, whose digits triple with every pass until planning takes for ever.
+        proper = edges.where(F.col("a") != F.col("b"))
+        edges = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        edges.write.parquet(f"{folder}/{len(passes)}")
+        edges = spark.read.schema(edges.schema).parquet(f"{folder}/{len(passes)}")
+        remaining = edges.count()
+        if not remaining:
+            return passes
 
-
-def _simplified(edges: DataFrame, tasks: int | None = None) -> tuple[DataFrame, int]:
-    proper = edges.where(F.col("a") != F.col("b"))
-    distinct = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    stored = materialize(distinct.coalesce(tasks) if tasks else distinct)
-    return stored, stored.count()
+        # An order serves two passes: the first gives a hub its leader, the second folds the spokes in.
+        tasks = max(spark.sparkContext.defaultParallelism, remaining // EDGES_PER_TASK)
+        leaders = Lookup(_leaders(edges, seed=len(passes) // 2).coalesce(tasks))
+        passes.append(leaders.table)
+        for end, other in (("a", "b"), ("b", "a")):
+            edges = leaders.join(edges.withColumnRenamed(end, "node"), ["node"])
+            edges = edges.select(F.col("leader").alias(end), other)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

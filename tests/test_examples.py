@@ -9,6 +9,7 @@ from cohortmill.operators import (
     assignments,
     audiences,
     campaigns,
+    components,
     logs,
     memberships,
     overlaps,
@@ -112,6 +113,11 @@ def test_travelers_are_grouped_through_handed_on_addresses_but_not_through_empty
     assert groups == [(2, 2, 3, 2), (3, 2, 3, 2), (7, 2, 3, 2), (8, 8, 1, 0), (9, 9, 1, 1)]
 
 
+def test_a_chain_of_thousands_of_links_is_one_component(spark):
+    chain = spark.range(5000).selectExpr("id AS a", "id + 1 AS b")
+    assert rows_of(components.connected_components(chain).groupBy("component").count()) == [(0, 5001)]
+
+
 def test_a_late_row_is_outdated_only_from_the_day_on_which_a_newer_one_was_known(spark):
     consenting = [profile(day=day, traveler_id=1, updated_at=at(1)) for day in (5, 7, 7)]
     deliveries = profiles_of(spark, *consenting, profile(day=6, traveler_id=1, updated_at=at(2), mer_status=0))
