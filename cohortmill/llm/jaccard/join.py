@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from cohortmill.llm.documents import DOCUMENT_KEY, among, keyed_texts, without
 from cohortmill.llm.jaccard.neighbourhoods import describe_sets, with_anchors
 from cohortmill.llm.jaccard.tiles import compare, with_tiles
 from cohortmill.llm.tasks import map_groups
-from cohortmill.operators.joins import join_lookup
+from cohortmill.operators.joins import Lookup, join_lookup
 from cohortmill.runtime import materialize
 
 
@@ -30,7 +31,7 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80)
     component is null. Repeated rows are copies like any others, and rows that share only their id
     are separate documents. Other columns are ignored, and an empty table gives an empty result.
     """
-    linked = _link(docs, shingle_words, min_percent)
+    linked = _link(docs, shingle_words, min_percent, _all_links)
     return linked.select("document.doc_id", "n_shingles", F.col("component.doc_id").alias("component_id"), "n_links")
 
 
@@ -38,15 +39,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     """Keep the document with the smallest id of each component of `link_similar`, with all its columns.
 
     If that document's row is repeated, one of the rows stays. Rows that are linked with nothing all stay.
+    No links have to be counted here, so the work on a large group of near copies grows only with its size.
     """
-    grouped = _link(docs, shingle_words, min_percent).where(F.col("n_links") > 0)
+    grouped = _link(docs, shingle_words, min_percent, _connecting_links).where(F.col("n_links") > 0)
     grouped = materialize(grouped.groupBy("document", "component").count())
     leads, is_repeated = F.col("document") == F.col("component"), F.col("count") > 1
     repeated_leaders = among(docs, grouped.where(leads & is_repeated)).dropDuplicates(["doc_id", "text"])
     return without(docs, grouped.where(~leads | is_repeated)).union(repeated_leaders)
 
 
-def _link(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _link(docs: DataFrame, width: int, percent: int, find_links: Callable[..., DataFrame]) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs a word, and the similarity has to be from 1 to 100 percent")
     texts = keyed_texts(docs)
@@ -56,16 +58,9 @@ def _link(docs: DataFrame, width: int, percent: int) -> DataFrame:
     nodes = rows.where(F.col("digest").isNotNull()).groupBy("digest", "n_shingles")
     nodes = materialize(nodes.agg(F.min("document").alias("node"), F.count("*").alias("copies")))
 
-    placed = materialize(with_tiles(materialize(with_anchors(nodes, texts, sets, width, percent)), percent))
-    # Texts are smaller than their sets, so they are what travels to the tiles.
-    needed = keyed_texts(among(docs, placed.select(F.col("node").alias("document")))).distinct()
-    tiled = placed.join(needed.withColumnRenamed("document", "node"), "node").select("*", F.inline("tiles"))
-    summaries = map_groups(
-        tiled.drop("tiles"),
-        ["anchor", "low", "high"],
-        partial(compare, width=width, percent=percent),
-        f"node {DOCUMENT_KEY}, n_links bigint, root {DOCUMENT_KEY}",
-    )
+    members = materialize(with_anchors(nodes, texts, sets, width, percent))
+    members = members.select("*", F.explode("anchors").alias("anchor"), F.lit(False).alias("settled"))
+    summaries = find_links(docs, members, width, percent)
 
     grouped = links.combine(nodes, summaries).select("digest", "n_links", "component")
     return join_lookup(rows, grouped, ["digest"], "left").select(
@@ -74,3 +69,40 @@ def _link(docs: DataFrame, width: int, percent: int) -> DataFrame:
         F.coalesce("component", "document").alias("component"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+
+
+def _all_links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    return _compared(docs, with_tiles(members, percent), width, percent)
+
+
+def _connecting_links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that give the same components as all links would; their counts mean nothing.
+
+    Each chunk first meets only those beside it, which is all of them in a small neighbourhood and
+    connects most of a large one. The remaining pairs are then compared too, except for those inside
+    the neighbourhood's largest component, which could connect nothing new.
+    """
+    nearby = with_tiles(members, percent, reach=1)
+    found = _compared(docs, nearby, width, percent)
+    crowded = Lookup(nearby.where(F.col("place") > 1).select("anchor").distinct())
+    if not crowded.rows:
+        return found
+
+    found, component = materialize(found), F.coalesce("component", "node")
+    members = materialize(crowded.join(members, ["anchor"]).join(links.components_of(found), "node", "left"))
+    sizes = members.groupBy("anchor", component.alias("largest")).count()
+    largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "largest")).largest.alias("largest"))
+    members = join_lookup(members, largest, ["anchor"]).withColumn("settled", component == F.col("largest"))
+    return found.union(_all_links(docs, members, width, percent))
+
+
+def _compared(docs: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
+    """The summaries of all tiles. Texts are smaller than their sets, so they are what travels there."""
+    needed = keyed_texts(among(docs, placed.select(F.col("node").alias("document")))).distinct()
+    tiled = placed.join(needed.withColumnRenamed("document", "node"), "node").select("*", F.inline("tiles"))
+    return map_groups(
+        tiled.drop("tiles", "place"),
+        ["anchor", "low", "high"],
+        partial(compare, width=width, percent=percent),
+        f"node {DOCUMENT_KEY}, n_links bigint, root {DOCUMENT_KEY}",
+    )

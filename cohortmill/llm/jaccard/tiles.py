@@ -19,39 +19,49 @@ from cohortmill.llm.jaccard.shingles import shingle_sets, sizes_of
 from cohortmill.llm.links import met_earlier, summarize
 from cohortmill.llm.tasks import Columns
 from cohortmill.operators.joins import join_lookup
+from cohortmill.runtime import materialize
 
 SETS_PER_CHUNK = 256
 SHINGLES_PER_CHUNK = 250_000
-# A chunk is numbered by its band and, in the lower bits, its place there.
-CHUNKS_PER_BAND = 1 << 32
+# A chunk is numbered by its shelf and, in the lower bits, its place there.
+CHUNKS_PER_SHELF = 1 << 32
 
 
-def with_tiles(candidates: DataFrame, percent: int) -> DataFrame:
-    """One row per candidate and `anchor` with company, with its `chunk` and the `tiles` that hold that chunk."""
+def with_tiles(members: DataFrame, percent: int, reach: int = CHUNKS_PER_SHELF) -> DataFrame:
+    """Give each member of a neighbourhood (`anchor`) that has company its `chunk` and the `tiles` that hold it.
+
+    A band has two shelves of chunks. Members that are `settled` stand on the second, and are not paired
+    with each other. Nor are chunks whose places on their shelves are more than `reach` apart.
+    """
     # Slightly wider than needed, so that rounding cannot put a band between two similar sets.
-    band = F.floor(F.log("n_shingles") / math.log(100.1 / percent))
-    members = candidates.select("*", band.alias("band"), F.explode("anchors").alias("anchor"))
+    band, settled = F.floor(F.log("n_shingles") / math.log(100.1 / percent)), F.col("settled")
+    members = members.withColumn("shelf", 2 * band + settled.cast("int"))
     needed = F.ceil(F.greatest(F.count("*") / SETS_PER_CHUNK, F.sum("n_shingles") / SHINGLES_PER_CHUNK))
     layouts = (
-        members.groupBy("anchor", "band")
+        members.groupBy("anchor", "shelf")
         .agg(F.count("*").alias("sets"), F.least(needed, F.count("*")).alias("chunks"))
         .groupBy("anchor")
-        .agg(F.sum("sets").alias("sets"), F.collect_list(F.struct("band", "chunks")).alias("bands"))
+        .agg(F.sum("sets").alias("sets"), F.collect_list(F.struct("shelf", "chunks")).alias("shelves"))
         .where(F.col("sets") > 1)
-        .select("anchor", F.map_from_entries("bands").alias("chunks"))
+        .select("anchor", F.map_from_entries("shelves").alias("chunks"))
     )
+    place = F.pmod(F.xxhash64("node"), F.try_element_at("chunks", "shelf"))
+    own = F.col("shelf") * CHUNKS_PER_SHELF + place
 
-    def chunks_of(band: Column) -> Column:
-        first = band * CHUNKS_PER_BAND
-        return F.coalesce(F.sequence(first, first + F.try_element_at("chunks", band) - 1), F.array())
+    def chunks_on(shelf: Column, wanted: Column) -> Column:
+        count, start = F.try_element_at("chunks", shelf), shelf * CHUNKS_PER_SHELF
+        first, last = F.greatest(place - reach, F.lit(0)), F.least(place + reach, count - 1)
+        return F.when(wanted & (first < count), F.sequence(start + first, start + last)).otherwise(F.array())
 
-    own = F.col("band") * CHUNKS_PER_BAND + F.pmod(F.xxhash64("node"), F.try_element_at("chunks", "band"))
-    partners = F.concat(*[chunks_of(F.col("band") + step) for step in (-1, 0, 1)])
+    partners = F.concat(
+        *[chunks_on(2 * (band + step), F.lit(True)) for step in (-1, 0, 1)],
+        *[chunks_on(2 * (band + step) + 1, ~settled) for step in (-1, 0, 1)],
+    )
     tiles = F.transform(
         partners, lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
     )
-    return join_lookup(members, layouts, ["anchor"]).select(
-        "node", "copies", "anchors", "anchor", own.alias("chunk"), tiles.alias("tiles")
+    return materialize(join_lookup(members, layouts, ["anchor"])).select(
+        "node", "copies", "anchors", "anchor", place.alias("place"), own.alias("chunk"), tiles.alias("tiles")
     )
 
 

@@ -44,12 +44,17 @@ def combine(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
     """Of the nodes (`node`, `copies`), those with copies or links, with `n_links` and `component` added."""
     summaries = materialize(summaries)
     counts = summaries.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    components = connected_components(summaries.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    linked = counts.join(components_of(summaries), "node")
     totals = {
         "n_links": F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1,
         "component": F.coalesce("component", "node"),
     }
-    return nodes.join(counts.join(components, "node"), "node", "left").withColumns(totals).where(F.col("n_links") > 0)
+    return nodes.join(linked, "node", "left").withColumns(totals).where(F.col("n_links") > 0)
+
+
+def components_of(summaries: DataFrame) -> DataFrame:
+    """Each linked `node` with its `component`, the smallest node that links lead to."""
+    return connected_components(summaries.select(F.col("node").alias("a"), F.col("root").alias("b")))
 
 
 def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -83,5 +83,27 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert clashes_survive(kept)
 
 
+def test_dropping_copies_skips_most_pairs_of_a_large_group_but_no_link_that_matters(spark, monkeypatch):
+    placements = []
+
+    def counted_tiles(*given, **settings):
+        placed = tiles.with_tiles(*given, **settings)
+        placements.append(placed.selectExpr("sum(size(tiles))").first()[0])
+        return placed
+
+    monkeypatch.setattr(tiles, "SETS_PER_CHUNK", 8)
+    monkeypatch.setattr(join, "with_tiles", counted_tiles)
+    base = prose("base", 100)
+    texts = [" ".join([*base, f"ending{number}"]) for number in range(400)]
+    # Each of these is linked with just one of those, and the last two with each other only.
+    texts += [" ".join([*base[19:], f"ending{number}"]) for number in (5, 170)]
+    texts += [" ".join(base[:79]), " ".join(base[:78])]
+    rows = list(zip(random.Random(0).sample(range(1000), len(texts)), texts, strict=True))
+    wanted = sorted({(component,) for _, _, component, _ in brute_force(rows)})
+    assert rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id") == wanted
+    assert len(wanted) == 2
+    assert sum(placements) < 6 * len(rows)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert link_similar(documents(spark, [])).collect() == []
