@@ -51,11 +51,9 @@ class ReloadingLookupStream(StreamJob):
         return self.lookup.read()
 
     def _assign(self, batch: DataFrame, batch_id: int) -> None:
-        def assigned(_: DataFrame) -> DataFrame:
+        if batch_id > self.lookup.version:
             name, rulebook = self._rules_in_force(batch_id)
-            return lookup_rows(batch, rulebook).withColumn("rule_set", F.lit(name))
-
-        self.lookup.advance(batch_id, assigned)
+            self.lookup.add(batch_id, lookup_rows(batch, rulebook).withColumn("rule_set", F.lit(name)))
 
     def _rules_in_force(self, batch_id: int) -> tuple[str, Rulebook]:
         version = self.rule_sets.version
