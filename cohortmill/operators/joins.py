@@ -15,6 +15,10 @@ BROADCAST_ROWS = 200_000
 # Texts and lists count as well: a small table holds at most so many bytes of them per permitted row.
 BYTES_PER_ROW = 128
 SALTS = 1024
+# A Bloom filter has at most so many 64-bit masks. With the most keys a mask, about half of all strangers pass.
+MAX_MASKS = 1 << 20
+KEYS_PER_MASK, MAX_KEYS_PER_MASK = 4, 32
+BITS_PER_KEY = 3
 
 
 class Lookup:
@@ -54,6 +58,25 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return Lookup(lookup).join(rows, keys, how)
 
 
+def join_wide(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Inner, left, left_semi or left_anti join of rows that are costly to move, such as whole texts.
+
+    A lookup that is too large to broadcast sends a Bloom filter of its keys instead, and only the rows
+    that pass it are shuffled. Where the join keeps the others, they come from a second scan. Once there
+    are too many keys for a filter of `MAX_MASKS`, all rows are shuffled. The result is the same each way.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"cannot join wide rows by {how}")
+    if rows.schema[key].dataType.simpleString() != lookup.schema[key].dataType.simpleString():
+        raise TypeError(f"{key} needs the same type on both sides, or equal keys would not hash alike")
+    measured = Lookup(lookup)
+    if measured.is_small or measured.rows > MAX_MASKS * MAX_KEYS_PER_MASK:
+        return rows.join(measured.hinted(), key, how)
+    candidates, strangers = _sieved(rows, measured, key)
+    joined = candidates.join(measured.hinted(), key, how)
+    return joined.unionByName(strangers, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that none of the frame's own columns has."""
     taken = {column.lower() for column in frame.columns}
@@ -62,6 +85,21 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def _sieved(rows: DataFrame, lookup: Lookup, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the lookup, and those whose key certainly is not."""
+    slot, mask, hashed = unused_name(rows, "_slot"), unused_name(rows, "_mask"), F.xxhash64(key)
+    own_slot = F.shiftrightunsigned(hashed, 32) % min(lookup.rows // KEYS_PER_MASK + 1, MAX_MASKS)
+    one, own_bits = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    for number in range(BITS_PER_KEY):
+        place = F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int")
+        own_bits = own_bits.bitwiseOR(F.call_function("shiftleft", one, place))
+
+    masks = lookup.table.groupBy(own_slot.alias(slot)).agg(F.bit_or(own_bits).alias(mask))
+    marked = rows.join(F.broadcast(masks), own_slot == F.col(slot), "left")
+    passes = F.col(mask).bitwiseAND(own_bits).eqNullSafe(own_bits)
+    return marked.where(passes).drop(slot, mask), marked.where(~passes).drop(slot, mask)
+
+
 def _content_bytes(table: DataFrame) -> Column:
     unbounded = (StringType, BinaryType, ArrayType, MapType, StructType)
     columns = [table[field.name] for field in table.schema if isinstance(field.dataType, unbounded)]
