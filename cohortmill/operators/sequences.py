@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortmill.operators.joins import join_lookup
 from cohortmill.runtime import materialize
 
 
@@ -20,7 +21,7 @@ def carry_forward(rows: DataFrame, key: str, order: Sequence[str], value: str, b
 
     `order` must tell a key's rows apart. Rows without a key are kept as they are.
     """
-    blocks = _in_blocks(rows, key, order)
+    blocks = _in_blocks(rows, key, *order)
     direction, outermost = (F.desc, F.min_by) if backward else (F.asc, F.max_by)
     filled_position = F.when(F.col(value).isNotNull(), F.struct(*order))
     summaries = blocks.groupBy(key, "_block").agg(outermost(value, filled_position).alias("_edge"))
@@ -36,7 +37,7 @@ def carry_forward(rows: DataFrame, key: str, order: Sequence[str], value: str, b
 def with_preceding(rows: DataFrame, key: str, order: Sequence[str], value: str, count: int, name: str) -> DataFrame:
     """Add the array of the `value`, which must not be null, of the up to `count` rows before each row, oldest first."""
     in_block = Window.partitionBy(key, "_block").orderBy(*order)
-    blocks = _in_blocks(rows, key, order)
+    blocks = _in_blocks(rows, key, *order)
     from_end = F.row_number().over(Window.partitionBy(key, "_block").orderBy(*map(F.desc, order)))
     tails = (
         blocks.withColumn("_from_end", from_end)
@@ -52,9 +53,18 @@ def with_preceding(rows: DataFrame, key: str, order: Sequence[str], value: str,
     return joined.select(*rows.columns, _last(F.concat("_carried", nearest), count).alias(name))
 
 
-def _in_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Number ranges of (key, order). The cuts come from a sample, so the result is pinned down."""
-    return materialize(rows.repartitionByRange(key, *order).withColumn("_block", F.spark_partition_id()))
+def with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
+    """Number the rows of each key from 0, or all rows if there are no `keys`. No key may be null."""
+    blocks, block = _in_blocks(rows, *keys, *order), [*keys, "_block"]
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_block")) - F.col("count")
+    offsets = blocks.groupBy(*block).count().select(*block, before.alias("_before"))
+    place = F.col("_before") + F.row_number().over(Window.partitionBy(*block).orderBy(*order)) - 1
+    return join_lookup(blocks, offsets, block).select(*rows.columns, place.alias(name))
+
+
+def _in_blocks(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Number ranges of the order. The cuts come from a sample, so the result is pinned down."""
+    return materialize(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
 
 
 def _last(values: Column, count: int) -> Column:
