@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.llm.documents import document_key, text_column
 from cohortmill.operators.joins import Lookup, unused_name
+from cohortmill.operators.sequences import with_place
 from cohortmill.runtime import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -102,9 +103,9 @@ class Mixture:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources, sorted by code point with null last, the weights of `cycle` in turn."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     sources = docs.select(F.col("source").cast("string")).distinct()
-    return sources.select("source", F.lit([float(weight) for weight in cycle])[place % len(cycle)].alias("weight"))
+    weight = F.lit([float(weight) for weight in cycle])[F.col("place") % len(cycle)]
+    return with_place(sources, [], [F.asc_nulls_last("source")], "place").select("source", weight.alias("weight"))
 
 
 def _origin() -> Column:

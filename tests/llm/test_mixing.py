@@ -89,5 +89,11 @@ def test_sources_are_weighed_by_code_point_with_null_last(spark):
     assert dict(rows_of(cyclic_weights(docs, (5, 2, 1)))) == {"B": 5, "b": 2, "src10": 1, "src2": 5, None: 2}
 
 
+def test_weights_keep_their_turn_across_blocks_of_sources(spark, as_if_large):
+    sources = [*sorted(f"host{number}" for number in range(500)), None]
+    weights = cyclic_weights(sourced(spark, [(0, "", source) for source in reversed(sources)]), (5, 2, 1))
+    assert dict(rows_of(weights)) == dict(zip(sources, (5, 2, 1) * 167, strict=True))
+
+
 def test_an_empty_table_gives_an_empty_plan(spark):
     assert queries.fit_mixture(sourced(spark, [])).plan().collect() == []
