@@ -22,12 +22,13 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.llm.documents import text_column
 from cohortmill.llm.tasks import Columns, map_partitions
-from cohortmill.operators.joins import broadcast_if_small, join_lookup
+from cohortmill.operators.joins import join_lookup, join_wide
+from cohortmill.operators.sequences import with_place
 from cohortmill.runtime import materialize
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -78,7 +79,7 @@ def rotate_perspectives(
     )
     messages = turns.select(message.alias("message"), text_column())
     parts = (
-        messages.join(broadcast_if_small(_later_parts(messages, max_turns)), "message", "left")
+        join_wide(messages, _later_parts(messages, max_turns), "message", "left")
         .groupBy(F.col("message.conversation.id").alias("conv_id"), F.coalesce("part", F.lit(0)).alias("part"))
         .agg(F.array_sort(F.collect_set(F.struct("message", "text"))).alias("turns"))
         .select("conv_id", "part", F.col("turns.message.speaker").alias("speakers"), F.col("turns.text").alias("texts"))
@@ -99,14 +100,8 @@ def _later_parts(messages: DataFrame, max_turns: int) -> DataFrame:
     keys = messages.select("message", "message.conversation")
     long = keys.groupBy("conversation").count().where(F.col("count") > max_turns).drop("count")
     keys = materialize(join_lookup(keys, long, ["conversation"]).distinct())
-    keys = materialize(keys.repartitionByRange("message").withColumn("block", F.spark_partition_id()))
-
-    block = ["conversation", "block"]
-    before = F.sum("count").over(Window.partitionBy("conversation").orderBy("block")) - F.col("count")
-    offsets = keys.groupBy(*block).count().select(*block, before.alias("before"))
-    place = F.col("before") + F.row_number().over(Window.partitionBy(*block).orderBy("message")) - 1
-    numbered = join_lookup(keys, offsets, block).select("message", F.floor(place / max_turns).alias("part"))
-    return numbered.where(F.col("part") > 0)
+    later = with_place(keys, ["conversation"], ["message"], "place").where(F.col("place") >= max_turns)
+    return later.select("message", F.floor(F.col("place") / max_turns).alias("part"))
 
 
 def _render(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[Columns]:
