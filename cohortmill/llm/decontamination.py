@@ -58,15 +58,12 @@ def flag_contamination(
         .groupBy("document")
         .agg(F.sum("fresh_words").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     )
+    # Words are counted before the join, so that a report without the texts never shuffles them.
     n_words = F.regexp_count(text_column(), F.lit(WORD_IN_ANY_CASE))
     return annotate(
-        docs,
+        docs.withColumn("n_words", F.coalesce(n_words, F.lit(0)).cast("bigint")),
         findings,
-        lambda found: {
-            "n_words": F.coalesce(n_words, F.lit(0)).cast("bigint"),
-            "n_hit": F.coalesce(found.n_hit, F.lit(0)),
-            "item_ids": F.coalesce(found.item_ids, F.array()),
-        },
+        lambda found: {"n_hit": F.coalesce(found.n_hit, F.lit(0)), "item_ids": F.coalesce(found.item_ids, F.array())},
     )
 
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.operators.joins import broadcast_if_small, unused_name
+from cohortmill.operators.joins import join_wide, unused_name
 
 DOCUMENT_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
@@ -38,24 +38,28 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def annotate(docs: DataFrame, findings: DataFrame, results: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
     """Add the columns that `results` derives from a document's row of `findings`, a struct that may be null.
 
-    Findings have one row per `document` at most. While they are few, the texts are not shuffled.
+    Findings have one row per `document` at most. While they are few, no text is shuffled, and up to
+    some thirty million of them, mostly the texts that have one.
     """
     name = unused_name(docs, "_finding")
-    found = broadcast_if_small(findings).select(F.struct("*").alias(name))
-    joined = docs.join(found, document_key() == F.col(name).document, "left")
+    finding = F.struct(*findings.drop("document").columns).alias(name)
+    joined = _joined(docs, findings.select("document", finding), "left")
     return joined.withColumns(dict(results(F.col(name)))).drop(name)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose key is not in the column `document` of `unwanted`."""
-    return _sifted(docs, unwanted, "left_anti")
+    return _joined(docs, unwanted.select("document"), "left_anti")
 
 
 def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents whose key is in the column `document` of `wanted`."""
-    return _sifted(docs, wanted, "left_semi")
+    return _joined(docs, wanted.select("document"), "left_semi")
 
 
-def _sifted(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def _joined(docs: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+    """Join to a table with the key in `document` and otherwise only columns that the documents lack."""
+    # As a column the key is hashed once per row, and Spark can prune a text that nothing needs after the join.
     name = unused_name(docs, "_document")
-    return docs.join(broadcast_if_small(keys.select(F.col("document").alias(name))), document_key() == F.col(name), how)
+    keyed = docs.withColumn(name, document_key())
+    return join_wide(keyed, lookup.withColumnRenamed("document", name), name, how).drop(name)

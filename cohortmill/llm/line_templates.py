@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cohortmill.llm.arrays import contiguous, flattened, hash_strings, lists_of, mix, offsets_of, owners_of, places_of
 from cohortmill.llm.documents import annotate, keyed_texts, text_column
 from cohortmill.llm.tasks import Columns, map_cogroups
-from cohortmill.operators.joins import Lookup, broadcast_if_small, join_lookup
+from cohortmill.operators.joins import Lookup, join_lookup, join_wide
 from cohortmill.runtime import materialize
 
 VARIABLE = "<*>"
@@ -150,8 +150,7 @@ def _templates(docs: DataFrame, lines: DataFrame, min_documents: int, similarity
     requests = leaves.join(variants, ["leaf"]).groupBy("example.document").agg(F.collect_list(request).alias("wanted"))
 
     examples = (
-        keyed_texts(docs)
-        .join(broadcast_if_small(requests), "document")
+        join_wide(keyed_texts(docs), requests, "document")
         .withColumn("lines", F.split("text", "\n"))
         .select("lines", F.inline("wanted"))
         .withColumn("line", F.col("lines")[F.col("number")])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.llm.tasks import Columns, map_batches
 from cohortmill.llm.warc.records import cut, format_digest, format_record, format_response
-from cohortmill.operators.joins import broadcast_if_small, join_lookup
+from cohortmill.operators.joins import join_lookup, join_wide
 from cohortmill.runtime import concurrently, materialize
 from cohortmill.sources.files import Folder
 
@@ -52,7 +52,7 @@ def write_archives(pages: DataFrame, path: str, layout: Layout | None = None) ->
     page = F.struct(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.xxhash64(payload))
     page = page.cast("struct<id: bigint, url: string, payload_hash: bigint>")
     captures = pages.select(page.alias("page"), payload.alias("payload"))
-    captures = captures.join(broadcast_if_small(_revisits(captures, layout)), "page", "left")
+    captures = join_wide(captures, _revisits(captures, layout), "page", "left")
     members = map_batches(captures, partial(_members, layout=layout), "member binary")
 
     # Spark's text writer brings the commit protocol that makes retried tasks harmless, on any file system.
