@@ -20,8 +20,9 @@ from cohortmill.llm.documents import annotate, document_key, text_column, withou
 from cohortmill.operators.joins import join_lookup
 from cohortmill.runtime import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Listed one by one, the separators cost Java a single table lookup. Ranges it would try in turn, far more slowly.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{SEPARATORS}]+"
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
 # The benchmark's fingerprints are folded into at most so many 64-bit masks, whatever its size.
@@ -59,7 +60,7 @@ def flag_contamination(
         .agg(F.sum("fresh_words").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     )
     # Words are counted before the join, so that a report without the texts never shuffles them.
-    n_words = F.regexp_count(text_column(), F.lit(WORD_IN_ANY_CASE))
+    n_words = F.regexp_count(text_column(), F.lit(WORD))
     return annotate(
         docs.withColumn("n_words", F.coalesce(n_words, F.lit(0)).cast("bigint")),
         findings,
