@@ -40,8 +40,8 @@ def centroids_of(points: np.ndarray, count: int, min_distance: float) -> np.ndar
     centroids = points[np.random.default_rng(0).permutation(len(points))[:count]]
     for _ in range(KMEANS_ITERATIONS):
         centroids = _spaced(centroids, min_distance)
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, (points @ centroids.T).argmax(axis=1), points)
+        is_member = np.arange(len(centroids))[:, None] == (points @ centroids.T).argmax(axis=1)
+        sums = is_member.astype(points.dtype) @ points
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.divide(sums, lengths, out=centroids, where=lengths > 0)
     return _spaced(centroids, min_distance)

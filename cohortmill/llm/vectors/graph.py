@@ -18,6 +18,9 @@ MEDOIDS = 4
 # A search goes on from points up to this many radii away, since they may lead to further ones in range.
 EXPANSION_RADII = 1.5
 SINGLE_PRECISION_SLACK = 1e-4
+# The lowest bit of an entry of a beam. A vacant entry sorts last and counts as expanded.
+EXPANDED = 1
+VACANT = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -55,25 +58,23 @@ def greedy_search(
 ) -> np.ndarray:
     """The points that each query expands, always the nearest unexpanded one among its `beam` nearest so far."""
     size = len(points)
-    seen = np.zeros((len(queries), size + 1), bool)
-    seen[:, size] = True
+    unseen = np.tile(np.arange(size + 1) < size, len(queries))
     active, frontier, trail = np.arange(len(queries)), np.tile(entries, (len(queries), 1)), []
-    kept, distances, unexpanded = (np.empty((len(queries), 0), kind) for kind in (np.int64, np.float32, bool))
+    kept = np.empty((len(queries), 0), np.int64)
     while len(active):
-        fresh = ~seen[active[:, None], frontier]
-        seen[active[:, None], frontier] = True
-        distances = np.hstack([distances, np.where(fresh, _distances(points, queries[active], frontier), np.inf)])
-        kept, unexpanded = np.hstack([kept, frontier]), np.hstack([unexpanded, fresh])
-        best = np.arange(len(active))[:, None], np.argsort(distances, axis=1, kind="stable")[:, :beam]
-        kept, distances, unexpanded = kept[best], distances[best], unexpanded[best]
-
-        goes_on = unexpanded.any(axis=1)
-        active, kept, distances, unexpanded = active[goes_on], kept[goes_on], distances[goes_on], unexpanded[goes_on]
-        nearest = np.arange(len(active)), unexpanded.argmax(axis=1)
-        unexpanded[nearest] = False
-        frontier = adjacency[kept[nearest]]
+        cells = frontier + (size + 1) * active[:, None]
+        met = np.where(unseen.take(cells), _ranked(_distances(points, queries[active], frontier), frontier), VACANT)
+        unseen[cells] = False
+        kept = np.sort(np.hstack([kept, met]), axis=1)[:, :beam]
+
+        nearest = np.arange(len(active)), (kept & EXPANDED).argmin(axis=1)
+        chosen = kept[nearest]
+        kept[nearest] = chosen | EXPANDED
+        goes_on = chosen & EXPANDED == 0
+        active, kept, point = active[goes_on], kept[goes_on], (chosen[goes_on] & 0xFFFFFFFF) >> 1
+        frontier = adjacency.take(point, axis=0)
         trail.append(np.full(len(queries), size))
-        trail[-1][active] = kept[nearest]
+        trail[-1][active] = point
     return np.stack(trail, axis=1)
 
 
@@ -88,14 +89,14 @@ def robust_prune(
     distances = _distances(points, owners, candidates)
     distances[(candidates == size) | (candidates == owners[:, None])] = np.inf
     vectors = points.take(candidates, axis=0, mode="clip")
-    between = 2 - 2 * vectors @ vectors.transpose(0, 2, 1)
+    between = vectors @ vectors.transpose(0, 2, 1).copy()
     neighbours = np.full((len(owners), degree), size)
     for slot in range(degree):
         if slot == (degree + 1) // 2:
             distances[distances <= 2 - 2 * min_cosine] = np.inf
         nearest = distances.argmin(axis=1)
         neighbours[:, slot] = np.where(np.isfinite(distances[rows, nearest]), candidates[rows, nearest], size)
-        covered = alpha**2 * between[rows, nearest] <= distances
+        covered = alpha**2 * (2 - 2 * between[rows, nearest]) <= distances
         distances[covered | (candidates == neighbours[:, slot, None])] = np.inf
     return neighbours
 
@@ -154,5 +155,10 @@ def _distances(points: np.ndarray, owners: np.ndarray, others: np.ndarray) -> np
     return 2 - 2 * (points.take(others, axis=0, mode="clip") @ points[owners, :, None])[..., 0]
 
 
+def _ranked(distances: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Entries of a beam, which sort by distance: its bits in the upper half, then the point, then `EXPANDED`."""
+    return np.abs(distances, dtype=np.float32).view(np.int32).astype(np.int64) << 32 | points << 1
+
+
 def _batches(size: int) -> list[np.ndarray]:
     return np.array_split(np.arange(size), -(-size // QUERIES_PER_BATCH))
