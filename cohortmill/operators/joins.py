@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from cohortmill.runtime import materialize
+from cohortmill.runtime import collect_bounded, local_frame, materialize
 
 BROADCAST_ROWS_SETTING = "spark.cohortmill.broadcastRows"
 BROADCAST_ROWS = 200_000
 # Texts and lists count as well: a small table holds at most so many bytes of them per permitted row.
 BYTES_PER_ROW = 128
-SALTS = 1024
+# All rows together make at most so many pieces. A key with more than one is hot, so there are fewer hot keys.
+MAX_PIECES = 1 << 14
 # A Bloom filter has at most so many 64-bit masks. With the most keys a mask, about half of all strangers pass.
 MAX_MASKS = 1 << 20
 KEYS_PER_MASK, MAX_KEYS_PER_MASK = 4, 32
@@ -37,17 +38,23 @@ class Lookup:
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", salt: Column | None = None) -> DataFrame:
         """Inner or left join of `rows` to the table, without a task for any hot key.
 
-        Unless the table is broadcast, the rows are salted, by default by their content, so they should
-        be distinct. A table row is copied to those salts only that occur with its key: a hot key
-        spreads over all salts while a rare one costs one copy.
+        Unless the table is broadcast, the keys of the rows are counted. The rows of a hot key are dealt over
+        several salts, by default by their content, so they should be distinct, and its table rows are copied
+        to each. All other rows of both sides are shuffled once.
         """
         if self.is_small:
             return rows.join(self.hinted(), list(keys), how)
         name = unused_name(rows, "_salt")
         salt = F.xxhash64(*rows.columns) if salt is None else F.xxhash64(salt)
-        salted = materialize(rows.withColumn(name, F.pmod(salt, F.lit(SALTS))))
-        copies = salted.select(*keys, name).distinct().join(self.hinted(), list(keys))
-        return salted.join(copies.hint("merge"), [*keys, name], how).drop(name)
+        # Equal keys hash alike only in a type that both sides share.
+        common = rows.select(*keys).union(self.table.select(*keys)).schema
+        hashed = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in common])
+
+        rows = materialize(rows)
+        hot = _hot_keys(rows, hashed)
+        dealt = _salted(rows, hashed, hot, name, lambda pieces: F.pmod(salt, pieces))
+        copies = _salted(self.table, hashed, hot, name, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return dealt.join(copies.hint("merge"), [*keys, name], how).drop(name)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -85,6 +92,23 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def _hot_keys(rows: DataFrame, hashed: Column) -> DataFrame:
+    """The hash of each key with more than one piece of rows, and its number of pieces; under `MAX_PIECES` rows."""
+    piece_rows = rows.count() // MAX_PIECES + 1
+    pieces = F.ceil(F.count("*") / piece_rows).cast("int").alias("pieces")
+    hot = rows.groupBy(hashed.alias("key")).agg(pieces).where(F.col("pieces") > 1)
+    return local_frame(rows.sparkSession, collect_bounded(hot, MAX_PIECES, "hot keys"), hot.schema)
+
+
+def _salted(
+    frame: DataFrame, hashed: Column, hot: DataFrame, name: str, salt_of: Callable[[Column], Column]
+) -> DataFrame:
+    """Add the salt `name`, which `salt_of` derives from the number of pieces of a row's key."""
+    key, pieces = unused_name(frame, "_key"), unused_name(frame, "_pieces")
+    counted = frame.join(F.broadcast(hot.toDF(key, pieces)), hashed == F.col(key), "left")
+    return counted.withColumn(name, salt_of(F.coalesce(pieces, F.lit(1)))).drop(key, pieces)
+
+
 def _sieved(rows: DataFrame, lookup: Lookup, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in the lookup, and those whose key certainly is not."""
     slot, mask, hashed = unused_name(rows, "_slot"), unused_name(rows, "_mask"), F.xxhash64(key)
