@@ -63,6 +63,27 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, tmp_p
     assert mixed.total() == pytest.approx(1.5 * docs.count(), abs=2)
 
 
+def test_the_mix_is_the_same_when_shuffle_output_is_lost_before_every_checkpoint(spark, tmp_path, monkeypatch):
+    texts = {number: f"{story(number)}\nPage {number} of 999" for number in range(30)}
+    texts |= {30: story(1).replace(" ", " inserted ", 1), 31: f"{story(31)} {ITEM}"}
+    folder = write_corpus(tmp_path, texts, dict.fromkeys(range(20), 1))
+    undisturbed = rows_of(corpus_pipeline.run(spark, folder), "doc_id", "text", "copy")
+
+    frame_type, lost = type(spark.range(0)), []
+    checkpoint, tracker = frame_type.checkpoint, spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+
+    def after_a_loss(frame):
+        """Run the frame's shuffles, then forget their output as Spark does when an executor dies."""
+        frame._jdf.queryExecution().toRdd()
+        tracker.removeOutputsOnExecutor("driver")
+        lost.append(frame)
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_type, "checkpoint", after_a_loss)
+    assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "text", "copy") == undisturbed
+    assert undisturbed and len(lost) > len(corpus_pipeline.STAGES)
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, write_corpus(tmp_path, {}, {}))
     assert (mixed.columns, mixed.count()) == ([*DOCUMENTS.names, "copy"], 0)
