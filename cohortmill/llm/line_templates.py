@@ -9,7 +9,8 @@ best supported tokens, and the others become `<*>`:
 
     Posted by Anna on Monday, 3 comments   ->   Posted by <*> on <*> <*> comments
 
-A template that enough documents have is boilerplate.
+A template that enough documents have is boilerplate. Two documents may share a short line by chance,
+but not a passage of over `PASSAGE_TOKENS` tokens, so for those two are enough.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from cohortmill.runtime import materialize
 VARIABLE = "<*>"
 TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 ODD_SPACING = r"\s{2,}|[\t-\r]"
+PASSAGE_TOKENS = 50
 TOKENS_PER_BLOCK = 250_000
 MIN_BLOCKS = 512
 
@@ -52,7 +54,10 @@ class LineTemplates:
     def mine(
         cls, docs: DataFrame, min_documents: int = 3, leading_tokens: int = 2, similarity: float = 0.6
     ) -> LineTemplates:
-        """Find the templates of `min_documents` or more; each keeps `similarity` of a line's unmasked tokens."""
+        """Find the templates of `min_documents` or more, and those of over `PASSAGE_TOKENS` tokens of two or more.
+
+        Each keeps `similarity` of a line's unmasked tokens.
+        """
         if min_documents < 2 or leading_tokens < 0 or not 0 < similarity <= 1:
             raise ValueError("templates need two documents or more, and a similarity above 0 and up to 1")
         line = F.col("line")
@@ -78,7 +83,8 @@ class LineTemplates:
             F.min("document").alias("first"),
         )
         wordings = templates.select("template_id", "template").distinct()
-        recurring = counts.where(F.col("n_documents") >= min_documents).join(wordings, "template_id")
+        shared = counts.where(F.col("n_documents") > 1).join(wordings, "template_id")
+        recurring = shared.where(_recurs(F.col("n_documents"), _token_count(F.col("template")), min_documents))
         return cls(occurrences, Lookup(recurring))
 
     def templates(self) -> DataFrame:
@@ -130,8 +136,12 @@ def _token_count(line: Column) -> Column:
     return F.when(line == "", 0).otherwise(blanks + 1)
 
 
+def _recurs(documents: Column, tokens: Column, min_documents: int) -> Column:
+    return documents >= F.when(tokens > PASSAGE_TOKENS, 2).otherwise(min_documents)
+
+
 def _templates(docs: DataFrame, lines: DataFrame, min_documents: int, similarity: float) -> DataFrame:
-    """`variant`, `template` and `template_id` for each distinct line in a leaf that enough documents reach."""
+    """`variant`, `template` and `template_id` for each distinct line whose template may recur."""
     variants = materialize(
         lines.groupBy("variant", "tokens", "document")
         .agg(F.min("number").alias("number"))
@@ -139,8 +149,9 @@ def _templates(docs: DataFrame, lines: DataFrame, min_documents: int, similarity
         .agg(F.count("*").alias("votes"), F.min(F.struct("document", "number")).alias("example"))
         .withColumn("leaf", F.col("variant.leaf"))
     )
-    leaves = variants.groupBy("leaf").agg(F.sum("votes").alias("all_votes"), F.sum("tokens").alias("leaf_tokens"))
-    leaves = Lookup(leaves.where(F.col("all_votes") >= min_documents))
+    may_recur = _recurs(F.sum("votes"), F.max("tokens"), min_documents)
+    leaves = variants.groupBy("leaf").agg(may_recur.alias("may_recur"), F.sum("tokens").alias("leaf_tokens"))
+    leaves = Lookup(leaves.where("may_recur").drop("may_recur"))
     blocks = max(MIN_BLOCKS, (leaves.table.agg(F.sum("leaf_tokens")).first()[0] or 0) // TOKENS_PER_BLOCK)
 
     # Small leaves share a block, and a large one is dealt over several.
@@ -170,13 +181,13 @@ def _templates(docs: DataFrame, lines: DataFrame, min_documents: int, similarity
         ballots,
         support_in_split_leaves,
         ["block"],
-        partial(_generalise, similarity=similarity),
+        partial(_generalise, min_documents=min_documents, similarity=similarity),
         "variant struct<leaf: bigint, wording: bigint>, template string",
     )
     return generalised.withColumn("template_id", F.unhex(F.md5("template")))
 
 
-def _generalise(ballots: pa.Table, totals: pa.Table, similarity: float) -> Columns:
+def _generalise(ballots: pa.Table, totals: pa.Table, min_documents: int, similarity: float) -> Columns:
     """The templates of a block's lines; `totals` has the support of the tokens that other blocks hold too."""
     tokens, lengths = flattened(pc.split_pattern(ballots["line"], " "))
     line, ends = owners_of(lengths), offsets_of(lengths)[1:]
@@ -192,7 +203,13 @@ def _generalise(ballots: pa.Table, totals: pa.Table, similarity: float) -> Colum
     needed = np.maximum(np.ceil(np.round(similarity * np.bincount(line, is_literal), 9)), 1).astype(np.int64)
     least_support = support[np.lexsort((support, line))][ends - needed]
     template = pc.if_else(pa.array(support >= least_support[line]), tokens, VARIABLE)
-    return {"variant": ballots["variant"], "template": pc.binary_join(lists_of(template, lengths), " ")}
+    template = pc.binary_join(lists_of(template, lengths), " ")
+
+    # A template belongs to one leaf, so unless that is split, no more documents have it than voted for it here.
+    same = template.dictionary_encode().indices.to_numpy()
+    votes = np.bincount(same, ballots["votes"].to_numpy())[same]
+    may_recur = ballots["is_split"].to_numpy() | (votes >= np.where(lengths > PASSAGE_TOKENS, 2, min_documents))
+    return {"variant": ballots["variant"].filter(may_recur), "template": template.filter(may_recur)}
 
 
 def _cells(leaves: np.ndarray, positions: np.ndarray, tokens: pa.Array) -> np.ndarray:

@@ -24,10 +24,14 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines of recurring templates, recount `n_chars`, and drop documents that had no other line."""
+    """Cut the lines of recurring templates, recount `n_chars`, and drop documents that had no other line.
+
+    A near copy that would lose lines is dropped too, since its remainder could no longer be told to be a copy.
+    """
     dropped = unused_name(docs, "_dropped")
-    stripped = LineTemplates.mine(docs).strip(docs, count_as=dropped)
-    is_whole = F.col(dropped) == 0
+    templates, is_whole = LineTemplates.mine(docs), F.col(dropped) == 0
+    shortened = templates.strip(drop_near_duplicates(docs), count_as=dropped).where(~is_whole)
+    stripped = templates.strip(docs, count_as=dropped).where(is_whole).unionByName(shortened)
     if "n_chars" in docs.columns:
         stripped = stripped.withColumn("n_chars", F.when(is_whole, F.col("n_chars")).otherwise(F.length("text")))
     return stripped.where(is_whole | F.col("text").rlike(r"\S")).drop(dropped)

@@ -37,6 +37,25 @@ def test_variable_fields_are_generalised_and_templates_stay_in_their_first_docum
     assert rows_of(mined.strip(blog, keep_first=False), "doc_id", "n_dropped")[0] == (0, 2)
 
 
+def test_a_long_passage_recurs_from_two_documents_on(spark):
+    passage, shorter, form, own = story("passage", 51), story("shorter", 50), story("form", 85), story("own", 60)
+    texts = [
+        f"{story(0)}\n{passage}\n{shorter}",
+        f"{shorter}\n{passage}\n{story(1)}",
+        f"{form} Ada\n{story(2)}",
+        f"{story(3)}\n{form} Bo",
+        f"{own}\n{own}",
+    ]
+    docs = documents(spark, enumerate(texts))
+    assert rows_of(LineTemplates.mine(docs).strip(docs)) == [
+        (0, texts[0], 0),
+        (1, f"{shorter}\n{story(1)}", 1),
+        (2, texts[2], 0),
+        (3, story(3), 1),
+        (4, texts[4], 0),
+    ]
+
+
 def test_a_hot_leaf_gives_the_same_templates_when_it_is_split(spark, request, monkeypatch):
     chance = random.Random(0)
     lines = [f"in the {story(number, 5)}" for number in range(200)]
@@ -80,7 +99,9 @@ def test_in_the_sample_no_line_is_left_in_three_documents_and_unique_texts_are_u
     before = {row["doc_id"]: row["text"] for row in table_rows(data_dir, "documents")}
     after = dict(rows_of(queries.texts_without_boilerplate(spark, data_dir), "doc_id", "text"))
     assert max(map(len, holders(after, str).values())) == 2 < max(map(len, holders(before, str).values()))
+    assert {len(ids) for line, ids in holders(after, str).items() if len(line.split()) > 50} == {1}
     leaves = holders(before, lambda line: (len(line.split()), *line.split()[:2]))
-    clean = before.keys() - {doc_id for ids in leaves.values() if len(ids) > 2 for doc_id in ids}
+    shared = [ids for (tokens, *_), ids in leaves.items() if len(ids) > (1 if tokens > 50 else 2)]
+    clean = before.keys() - set().union(*shared)
     assert len(clean) > len(before) / 3
     assert all(after[doc_id] == before[doc_id] for doc_id in clean)

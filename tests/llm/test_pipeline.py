@@ -14,7 +14,7 @@ from cohortmill.llm import queries
 from cohortmill.llm.jaccard.tiles import compare
 from cohortmill.llm.quality import Features
 from tests.comparing import rows_of
-from tests.llm.corpus import CLASHING_NAMES, prose
+from tests.llm.corpus import CLASHING_NAMES, documents, prose
 
 DOCUMENTS = pa.schema(
     dict.fromkeys(["doc_id", "n_chars"], pa.int64()) | dict.fromkeys(["text", "source", *CLASHING_NAMES], pa.string())
@@ -101,3 +101,10 @@ def test_task_code_loads_where_the_library_is_not_installed(tmp_path):
     loader = "import pickle, sys; sys.modules['cohortmill'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps([compare, Features])
     subprocess.run([sys.executable, "-c", loader], input=shipped, cwd=tmp_path, check=True)
+
+
+def test_a_near_copy_leaves_no_remainder_when_its_passage_is_cut(spark):
+    passage, other = (" ".join(prose(seed, 100)) for seed in ("passage", "other"))
+    docs = documents(spark, [(1, f"{passage}\nfirst"), (2, f"{passage}\nsecond"), (3, f"{passage}\n{other}")])
+    stripped = corpus_pipeline.strip_recurring_lines(spark, docs, "")
+    assert sorted(map(tuple, stripped.collect())) == [(1, f"{passage}\nfirst"), (3, other)]
