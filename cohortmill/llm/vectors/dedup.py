@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -26,6 +27,9 @@ from cohortmill.runtime import materialize
 logger = logging.getLogger(__name__)
 
 MIN_RECALL = 0.9
+# How many cells of a split a vector may join, in one graph search after the other.
+CELLS_PER_SEARCH = (2, 4)
+SUMMARY = "node bigint, n_links bigint, root bigint"
 
 
 def link_vectors(
@@ -38,8 +42,9 @@ def link_vectors(
     vector is kept. Every vector is indexed and searched for; equal vectors are indexed once.
 
     The column `recall` has the share of true links that were found for the vectors whose id is divisible
-    by `audit_every`, or 1 if they have none; below `MIN_RECALL` a warning is logged. The audit compares
-    them with all vectors, which is quadratic work, so let `audit_every` grow with the table.
+    by `audit_every`, or 1 if they have none. Below `MIN_RECALL` a warning is logged and the search is
+    repeated with the vectors in more cells, and at last in a way that misses no link. The audit compares
+    its vectors with all others, which is quadratic work, so let `audit_every` grow with the table.
 
     A vector that is null, empty or zero, has a null or non-finite component or has no label is linked
     with nothing. Neither is a row without an id, which is not kept. Rows that share an id are one
@@ -56,20 +61,22 @@ def link_vectors(
     )
     nodes = materialize(vectors.drop("vec_id").dropDuplicates(["digest"]).join(nodes, "digest"))
 
-    grouped = links.combine(nodes.select("digest", "node", "copies"), _search_all(nodes, index, min_cosine))
+    true_links = count_true_links(nodes, min_cosine)
     component = F.coalesce("component", "vec_id")
-    linked = join_lookup(rows, grouped, ["digest"], "left").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        component.alias("component_id"),
-        F.coalesce(component == F.col("vec_id"), F.lit(False)).alias("kept"),
-    )
+    for summaries in _widening_searches(nodes, index, min_cosine):
+        grouped = links.combine(nodes.select("digest", "node", "copies"), summaries)
+        linked = join_lookup(rows, grouped, ["digest"], "left").select(
+            "vec_id",
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            component.alias("component_id"),
+            F.coalesce(component == F.col("vec_id"), F.lit(False)).alias("kept"),
+        )
 
-    # Found links are verified, so comparing their number with the true one gives the recall.
-    true_links = count_true_links(nodes, min_cosine)
-    recall = linked.where(is_audited).agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
-    if recall < MIN_RECALL:
-        logger.warning("only %.0f%% of the audited links were found; try larger shards or a wider beam", 100 * recall)
+        # Found links are verified, so comparing their number with the true one gives the recall.
+        recall = linked.where(is_audited).agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
+        if recall >= MIN_RECALL:
+            break
+        logger.warning("a search found only %.0f%% of the audited links", 100 * recall)
     return linked.withColumn("recall", F.lit(recall))
 
 
@@ -87,10 +94,20 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return embeddings.select(F.col("vec_id").cast("bigint"), embedding, space.alias("space"), digest.alias("digest"))
 
 
-def _search_all(nodes: DataFrame, index: Index, min_cosine: float) -> DataFrame:
+def _widening_searches(nodes: DataFrame, index: Index, min_cosine: float) -> Iterator[DataFrame]:
+    """What ever costlier searches find. The last keeps no linked pair apart and compares all pairs of a shard."""
+    deal = partial(deal_into_shards, nodes, index.shard_size, radius_of(min_cosine))
+    for cells in CELLS_PER_SEARCH:
+        yield _search_all(deal(cells), index, min_cosine)
+    members = deal(None)
+    places = members.groupBy("node").agg(F.collect_list("shard").alias("shards"))
+    compare = partial(_compare, min_cosine=min_cosine)
+    yield map_cogroups(members, places.withColumn("shard", F.explode("shards")), ["shard"], compare, SUMMARY)
+
+
+def _search_all(members: DataFrame, index: Index, min_cosine: float) -> DataFrame:
     """Build each shard's graph, unite the adjacency lists of a node's shards, and search each shard in the union."""
     settings = {"index": index, "min_cosine": min_cosine}
-    members = deal_into_shards(nodes, index.shard_size, radius_of(min_cosine))
     graph = (
         map_groups(members, ["shard"], partial(_build, **settings), "shard bigint, node bigint, edges array<bigint>")
         .groupBy("node")
@@ -101,7 +118,7 @@ def _search_all(nodes: DataFrame, index: Index, min_cosine: float) -> DataFrame:
         .withColumn("shard", F.explode("shards"))
     )
     search = partial(_search, **settings)
-    return map_cogroups(members, graph, ["shard"], search, "node bigint, n_links bigint, root bigint")
+    return map_cogroups(members, graph, ["shard"], search, SUMMARY)
 
 
 def _build(shard: pa.Table, index: Index, min_cosine: float) -> Columns:
@@ -122,6 +139,17 @@ def _search(shard: pa.Table, graph: pa.Table, index: Index, min_cosine: float) -
     adjacency = padded(owners_of(degrees)[inside], targets[inside], len(nodes))
 
     found = range_search(points.astype(np.float32), adjacency, index, min_cosine)
-    left, right = np.nonzero(np.triu(found | found.T, 1) & ~met_earlier(graph["shards"], shard["shard"][0].as_py()))
+    return _verify(shard, graph, points, found, min_cosine)
+
+
+def _compare(shard: pa.Table, places: pa.Table, min_cosine: float) -> Columns:
+    shard = shard.sort_by("node")
+    points = unit_vectors(shard["embedding"])
+    # The product rounds differently from the verification, which has the last word.
+    return _verify(shard, places.sort_by("node"), points, points @ points.T >= min_cosine - 1e-9, min_cosine)
+
+
+def _verify(shard: pa.Table, places: pa.Table, points: np.ndarray, found: np.ndarray, min_cosine: float) -> Columns:
+    left, right = np.nonzero(np.triu(found | found.T, 1) & ~met_earlier(places["shards"], shard["shard"][0].as_py()))
     verified = cosines(points, left, right) >= min_cosine
     return summarize(shard["node"], shard["copies"].to_numpy(), left[verified], right[verified])

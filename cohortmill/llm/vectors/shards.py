@@ -2,7 +2,7 @@
 
 A cell with too many vectors is split by k-means, fitted on a sample of about `SAMPLE_PER_CENTROID`
 vectors for each of at most `MAX_CENTROIDS`. Every vector then joins its nearest centroid, and the
-second nearest too if it lies close to the border between them. What is still too large in the end,
+next nearest too if it lies close to the border with them. What is still too large in the end,
 such as a tight group of near copies, is cut into chunks of which every two form a shard, so that
 no pair is kept apart for lack of room.
 """
@@ -29,14 +29,17 @@ CENTROIDS_PER_SHARD = 3
 VECTORS_PER_BLOCK = 2048
 
 
-def deal_into_shards(nodes: DataFrame, shard_size: int, radius: float) -> DataFrame:
-    """A row with `shard`, `node`, `copies` and `embedding` for each place of a node; a `space` is never left."""
+def deal_into_shards(nodes: DataFrame, shard_size: int, radius: float, max_cells: int | None = 2) -> DataFrame:
+    """A row with `shard`, `node`, `copies` and `embedding` for each place of a node; a `space` is never left.
+
+    A split puts a vector in at most `max_cells` cells. With None, any two within `radius` share a shard.
+    """
     members = nodes.select(F.col("space").alias("cell"), "node", "copies", "embedding")
     overfull = _overfull(members, shard_size)
     largest = overfull.table.agg(F.max("count")).first()[0] or shard_size
     for _ in range(math.ceil(math.log(largest / shard_size, MAX_CENTROIDS / CENTROIDS_PER_SHARD))):
         counted = overfull.join(members, ["cell"], "left", salt=F.col("node"))
-        split = _split(counted.where(F.col("count").isNotNull()), shard_size, radius)
+        split = _split(counted.where(F.col("count").isNotNull()), shard_size, radius, max_cells)
         members = materialize(counted.where(F.col("count").isNull()).drop("count").unionByName(split))
         overfull = _overfull(members, shard_size)
 
@@ -52,7 +55,7 @@ def _overfull(members: DataFrame, shard_size: int) -> Lookup:
     return Lookup(members.groupBy("cell").count().where(F.col("count") > shard_size))
 
 
-def _split(members: DataFrame, shard_size: int, radius: float) -> DataFrame:
+def _split(members: DataFrame, shard_size: int, radius: float, max_cells: int | None) -> DataFrame:
     count, draw = F.col("count"), F.xxhash64("node", "cell")
     wanted = F.least(F.ceil(CENTROIDS_PER_SHARD * count / shard_size), F.lit(MAX_CENTROIDS))
     blocks = F.ceil(count / VECTORS_PER_BLOCK)
@@ -64,7 +67,7 @@ def _split(members: DataFrame, shard_size: int, radius: float) -> DataFrame:
         members.withColumn("block", F.pmod(draw, blocks)),
         fitted.select("cell", "centroids", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")),
         ["cell", "block"],
-        partial(_place, radius=radius),
+        partial(_place, radius=radius, max_cells=max_cells),
         f"cell bigint, centroid int, node bigint, copies bigint, embedding {embedding}",
     )
     return placed.withColumn("cell", F.xxhash64("cell", "centroid")).drop("centroid")
@@ -76,16 +79,16 @@ def _fit(sample: pa.Table, radius: float) -> Columns:
     return {"cell": sample["cell"][:1], "count": sample["count"][:1], "centroids": [centroids.tobytes()]}
 
 
-def _place(block: pa.Table, fitted: pa.Table, radius: float) -> Columns:
+def _place(block: pa.Table, fitted: pa.Table, radius: float, max_cells: int | None) -> Columns:
     points = unit_vectors(block["embedding"])
     centroids = np.frombuffer(fitted["centroids"][0].as_py(), np.float32).reshape(-1, points.shape[1])
-    scores, rows = points @ centroids.T, np.arange(len(points))
-    nearest, best = scores.argmax(axis=1), scores.max(axis=1)
-    scores[rows, nearest] = -np.inf
-    second = scores.argmax(axis=1)
+    centroids = centroids.astype(np.float64)
+    scores, products = points @ centroids.T, centroids @ centroids.T
+    ranked = np.argsort(-scores, axis=1)[:, :max_cells]
+    scores, nearest = np.take_along_axis(scores, ranked, axis=1), ranked[:, :1]
     # Of two linked vectors on either side of a border, one is within half their distance of it.
-    apart = np.linalg.norm(centroids[nearest] - centroids[second], axis=1)
-    near_border = best - scores[rows, second] <= apart * radius / 2
-    placed = block.take(np.concatenate([rows, rows[near_border]]))
+    apart = np.sqrt(np.abs(products[nearest, nearest] + products[ranked, ranked] - 2 * products[nearest, ranked]))
+    rows, ranks = np.nonzero(scores[:, :1] - scores <= apart * radius / 2)
+    placed = block.take(rows)
     kept = {name: placed[name] for name in ("cell", "node", "copies", "embedding")}
-    return {"centroid": np.concatenate([nearest, second[near_border]]), **kept}
+    return {"centroid": ranked[rows, ranks], **kept}

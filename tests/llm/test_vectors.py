@@ -63,6 +63,25 @@ def test_the_audit_notices_links_that_were_missed(spark, monkeypatch, caplog):
     assert "only 50%" in caplog.text
 
 
+def test_a_low_recall_widens_the_search_until_the_links_are_found(spark, caplog):
+    points = on_sphere(np.random.default_rng(0).normal(size=(400, 16)))
+    table = embeddings(spark, [(number, vector, 0) for number, vector in enumerate(points.tolist())])
+    linked = link_vectors(table, min_cosine=0.6, index=Index(shard_size=40), audit_every=1)
+    _, n_links, recall = map(np.array, zip(*rows_of(linked, "vec_id", "n_links", "recall"), strict=True))
+    degrees = (points @ points.T >= 0.6).sum(axis=1) - 1
+    assert "of the audited links" in caplog.text
+    assert (n_links <= degrees).all()
+    assert recall[0] == n_links.sum() / degrees.sum() >= 0.9
+
+
+def test_the_last_search_finds_every_link_without_the_graphs(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "_search_all", lambda *_: local_frame(spark, [], "node long, n_links long, root long"))
+    points = on_sphere(np.random.default_rng(0).normal(size=(150, 8)))
+    table = embeddings(spark, [(number, vector, 0) for number, vector in enumerate(points.tolist())])
+    linked = link_vectors(table, min_cosine=0.6, index=Index(shard_size=50))
+    assert rows_of(linked, "vec_id", "n_links") == list(enumerate((points @ points.T >= 0.6).sum(axis=1) - 1))
+
+
 def test_every_vector_is_in_a_shard_and_no_shard_is_much_too_large(spark, cloud):
     rows = [(0, number, 1, vector) for number, vector in enumerate(cloud.tolist())]
     nodes = local_frame(spark, rows, "space bigint, node bigint, copies bigint, embedding array<double>")
