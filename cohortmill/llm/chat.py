@@ -53,14 +53,16 @@ class Piece(NamedTuple):
 
 
 def rotate_perspectives(
-    turns: DataFrame, vocabulary_path: str, speaker_column: str = "role", max_turns: int = 128
+    turns: DataFrame, vocabulary_path: str, speaker_column: str = "role", max_turns: int = 128, context_turns: int = 4
 ) -> DataFrame:
     """Render `turns` (`conv_id`, `turn`, the speaker, `text`) once per speaker; see `EXAMPLE` for the columns.
 
     `loss_spans` are offsets in characters of `text`, and `loss_mask` has a flag for each of `token_ids`.
     `vocabulary_path` is a local file of BPE ranks in tiktoken's format; the two markers get the next
     free ids. A conversation is cut into parts of `max_turns`, so that no task gathers a long one whole,
-    and each part is rendered for those who speak in it.
+    and each part is rendered for those who speak in it; for the others it would hold no loss. A later
+    part first repeats the system messages that open the first part and the `context_turns` turns before
+    its own. These count in `n_turns` but not for the loss, so every turn is learned once.
 
     Turns are ordered by number with null last, then by speaker and a hash of the text. A repeated row
     counts once, a null text is empty, and rows without a conversation id form one conversation. The
@@ -68,8 +70,8 @@ def rotate_perspectives(
     view, and a part with nobody else is rendered once, for a null speaker and without any loss. Markers
     inside texts and names lose their bars, so they cannot forge a turn. Other columns are ignored.
     """
-    if max_turns < 1:
-        raise ValueError("a part needs at least one turn")
+    if max_turns < 1 or context_turns < 0:
+        raise ValueError("a part needs at least one turn, and its context cannot be negative")
     message = F.struct(
         F.struct(F.col("conv_id").cast("bigint").alias("id")).alias("conversation"),
         F.col("turn").isNull().alias("is_last"),
@@ -78,11 +80,19 @@ def rotate_perspectives(
         F.xxhash64(text_column()).alias("text_hash"),
     )
     messages = turns.select(message.alias("message"), text_column())
+    placed = _placed_in_parts(messages, max_turns, context_turns)
+    own = join_wide(messages, placed.where(F.col("part") > 0).drop("until"), "message", "left")
+    context = (
+        join_wide(messages, placed.where(F.col("until") > F.col("part")), "message")
+        .distinct()
+        .withColumn("part", F.explode(F.sequence(F.col("part") + 1, "until")))
+    )
     parts = (
-        join_wide(messages, _later_parts(messages, max_turns), "message", "left")
+        own.unionByName(context, allowMissingColumns=True)
         .groupBy(F.col("message.conversation.id").alias("conv_id"), F.coalesce("part", F.lit(0)).alias("part"))
-        .agg(F.array_sort(F.collect_set(F.struct("message", "text"))).alias("turns"))
-        .select("conv_id", "part", F.col("turns.message.speaker").alias("speakers"), F.col("turns.text").alias("texts"))
+        .agg(F.array_sort(F.collect_set(F.struct("message", "text"))).alias("turns"), F.count("until").alias("context"))
+        .withColumns({"speakers": F.col("turns.message.speaker"), "texts": F.col("turns.text")})
+        .drop("turns")
     )
     vocabulary = turns.sparkSession.sparkContext.broadcast(Path(vocabulary_path).read_bytes())
     return map_partitions(parts, partial(_render, vocabulary=vocabulary), EXAMPLE)
@@ -95,20 +105,30 @@ def load_encoding(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=markers)
 
 
-def _later_parts(messages: DataFrame, max_turns: int) -> DataFrame:
-    """The `part` of each `message` beyond the first. Keys are ranked in blocks, so no conversation is one task's."""
+def _placed_in_parts(messages: DataFrame, max_turns: int, context_turns: int) -> DataFrame:
+    """Each `message` of a long conversation with its own `part`, and the part `until` which it is repeated.
+
+    Keys are ranked in blocks, so no conversation is one task's.
+    """
     keys = messages.select("message", "message.conversation")
     long = keys.groupBy("conversation").count().where(F.col("count") > max_turns).drop("count")
     keys = materialize(join_lookup(keys, long, ["conversation"]).distinct())
-    later = with_place(keys, ["conversation"], ["message"], "place").where(F.col("place") >= max_turns)
-    return later.select("message", F.floor(F.col("place") / max_turns).alias("part"))
+    ranked, place = materialize(with_place(keys, ["conversation"], ["message"], "place")), F.col("place")
+    first_spoken = F.min(F.when(~F.col("message.speaker").eqNullSafe(SYSTEM), place))
+    extents = ranked.groupBy("conversation").agg(
+        F.least(first_spoken, F.lit(max_turns)).alias("opening"), F.max(place).alias("last")
+    )
+    reach = F.when(place < F.col("opening"), F.col("last")).otherwise(F.least(place + context_turns, "last"))
+    return join_lookup(ranked, extents, ["conversation"]).select(
+        "message", F.floor(place / max_turns).alias("part"), F.floor(reach / max_turns).alias("until")
+    )
 
 
 def _render(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[Columns]:
     template, pending, tokens = None, [], 0
     for part in (row for batch in batches for row in batch.to_pylist()):
         template = template or Template(load_encoding(vocabulary.value))
-        for example in template.perspectives(part["speakers"], part["texts"]):
+        for example in template.perspectives(part["speakers"], part["texts"], part["context"]):
             if tokens >= TOKENS_PER_BATCH:
                 yield _columns(pending)
                 pending, tokens = [], 0
@@ -129,14 +149,15 @@ class Template:
         self._encoding = encoding
         self._frame = lru_cache(maxsize=1024)(self._with_markers)
 
-    def perspectives(self, speakers: list[str | None], texts: list[str | None]) -> Iterator[dict]:
+    def perspectives(self, speakers: list[str | None], texts: list[str | None], context: int = 0) -> Iterator[dict]:
+        """A rendering for each who speaks after the first `context` turns, which never count for the loss."""
         contents = [self._content(text or "") for text in texts]
-        for assistant in sorted(set(speakers) - {SYSTEM, None}) or [None]:
+        for assistant in sorted(set(speakers[context:]) - {SYSTEM, None}) or [None]:
             pieces = []
-            for speaker, content in zip(speakers, contents, strict=True):
+            for place, (speaker, content) in enumerate(zip(speakers, contents, strict=True)):
                 own = speaker is not None and speaker == assistant
                 header = self._frame(f"{START}{'assistant' if own else _role(speaker)}\n")
-                pieces += [header, content._replace(in_loss=own), self._frame("\n")]
+                pieces += [header, content._replace(in_loss=own and place >= context), self._frame("\n")]
             ends = np.cumsum([len(piece.text) for piece in pieces])
             yield {
                 "speaker": assistant,

@@ -89,10 +89,21 @@ def test_long_conversations_are_cut_into_full_parts_that_lose_no_turn(rotate, as
     assert [learned(examples[1, part, "b"]) for part in range(10)] == [
         [str(number) for number in range(10 * part + 1, min(10 * part + 10, 95), 2)] for part in range(10)
     ]
-    assert [examples[None, part, "a"].n_turns for part in range(3)] == [10, 10, 5]
+    assert [examples[None, part, "a"].n_turns for part in range(3)] == [10, 4 + 10, 4 + 5]
+    assert [len(learned(examples[None, part, "a"])) for part in range(3)] == [10, 10, 5]
     assert len(examples) == 20 + 3 + 1
 
 
+def test_later_parts_repeat_the_system_messages_and_the_turns_before_without_loss(rotate):
+    turns = [("system", "Be brief."), ("system", "Be kind."), *zip("abababac" + "ab" * 5, map(str, range(2, 20)))]
+    examples = rotate([(1, number, *turn) for number, turn in enumerate(turns)] * 2, max_turns=5)
+    assert sorted(examples) == sorted([(1, 1, "c"), *[(1, part, who) for part in range(4) for who in "ab"]])
+    for (_, part, who), row in examples.items():
+        start, stop = 5 * part, 5 * part + 5
+        assert row.text.splitlines()[1::2] == [text + END for _, text in turns[:2] + turns[max(start - 4, 2) : stop]]
+        assert learned(row) == [text for speaker, text in turns[start:stop] if speaker == who]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary files")
 def test_every_turn_of_the_sample_is_learned_once(spark, data_dir):
     examples = queries.chat_perspectives(spark, data_dir).collect()
