@@ -1,6 +1,6 @@
 """A class-based bigram language model (Brown and others, 1992) for scoring texts by perplexity.
 
-`vocabulary` counts the words, `exchange` sorts them into classes, and `model` puts both together.
+`vocabulary` counts the words, `exchange` and `tail` sort them into classes, and `model` puts it all together.
 """
 
 from cohortmill.llm.class_lm.model import ClassBigramModel, Settings

@@ -132,6 +132,13 @@ def _moves(
         np.add.at(profiles.reshape(-1), cells, counts[wanted])
         present[units] = True
 
+    targets = exchanged(profiles, class_of, transitions, np.flatnonzero(present))
+    moved = np.flatnonzero(targets != class_of)
+    yield {"unit": moved, "target": targets[moved]}
+
+
+def exchanged(profiles: np.ndarray, class_of: np.ndarray, transitions: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """The classes after each of `units` in turn has moved to the one in which the corpus is likeliest."""
     transitions, targets = transitions.copy(), class_of.copy()
 
     def book(unit: int, sign: int) -> None:
@@ -140,15 +147,14 @@ def _moves(
         transitions[:, targets[unit]] += before
         transitions[targets[unit], targets[unit]] += itself.sum()
 
-    for unit in np.flatnonzero(present):
+    for unit in units:
         book(unit, -1)
         gain = gains(transitions, profiles[unit, AFTER], profiles[unit, BEFORE], profiles[unit, ITSELF].sum())
         gain[END_CLASS] = -np.inf
         if gain.max() > gain[targets[unit]]:
             targets[unit] = gain.argmax()
         book(unit, +1)
-    moved = np.flatnonzero(targets != class_of)
-    yield {"unit": moved, "target": targets[moved]}
+    return targets
 
 
 def _xlogx(counts: np.ndarray) -> np.ndarray:

@@ -19,21 +19,30 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.llm.arrays import lists_of, offsets_of, runs
-from cohortmill.llm.class_lm.exchange import END_CLASS, UNIT_BITS, cluster
+from cohortmill.llm.arrays import offsets_of, runs
+from cohortmill.llm.class_lm.exchange import END_CLASS, UNIT_BITS, cluster, log_likelihood
+from cohortmill.llm.class_lm.tail import (
+    RARE,
+    changed_transitions,
+    classes_of,
+    count_transitions,
+    moved_words,
+    rare_tokens,
+)
 from cohortmill.llm.class_lm.vocabulary import ENDING_UNITS, Head, count_words, encode, head_of, words_per_unit
 from cohortmill.llm.documents import id_column, text_column
 from cohortmill.llm.tasks import Columns, map_partitions, map_texts, text_slices
-from cohortmill.runtime import materialize
+from cohortmill.runtime import local_frame, materialize
 
 PAIRS_PER_TALLY = 4_000_000
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Up to `clustered_words` words of `min_count` or more are placed singly, all others by their ending.
+    """All words of `min_count` or more are placed singly, and the rarer ones by their ending.
 
-    Every word keeps its own exact count. `head_words` only says how many of the counts are broadcast
+    The `clustered_words` commonest form the classes over `steps`; one more pass places the rest. Every
+    word keeps its own exact count. `head_words` only says how many of the counts and classes are broadcast
     rather than joined, and does not change a score.
     """
 
@@ -58,6 +67,8 @@ class ClassBigramModel:
     vocabulary: DataFrame
     head: Broadcast
     class_of: np.ndarray
+    moved: DataFrame
+    head_moves: np.ndarray
     transitions: np.ndarray
     words_per_class: np.ndarray
     train_tokens: int
@@ -69,7 +80,7 @@ class ClassBigramModel:
         """Count the words and bigrams of all texts, and cluster the words."""
         most_words = min(settings.head_words, 2**UNIT_BITS - ENDING_UNITS - 1)
         if settings.classes < 2 or settings.clustered_words > most_words:
-            raise ValueError(f"at least 2 classes are needed, and at most {most_words} words can be placed singly")
+            raise ValueError(f"at least 2 classes are needed, and at most {most_words} words can form them")
         texts = docs.select(text_column())
         vocabulary = count_words(texts)
         tokens, distinct = vocabulary.agg(F.sum("count"), F.count("*")).first()
@@ -80,11 +91,29 @@ class ClassBigramModel:
         bigrams = bigrams.groupBy("pair").agg(F.sum("count").alias("count"))
         units = head.own_units + ENDING_UNITS
         class_of, transitions = cluster(bigrams, units, settings.classes, settings.steps, settings.shards)
+
+        # Buckets do not see each other's moves. If together they made the corpus less likely, ever fewer count.
+        proposal = moved_words(texts, vocabulary, shared, class_of, transitions, settings.min_count)
+        for bits in range(32, -2, -1):
+            moved = proposal.where(F.crc32("word") + 1 <= 2**bits)
+            head_moves = np.full(len(head.words), -1, np.int16)
+            if moved.isEmpty():
+                break
+            in_head = moved.where(F.col("rank") >= 0).select("rank", "target").toArrow()
+            head_moves[in_head["rank"].to_numpy()] = in_head["target"].to_numpy()
+            proposed = count_transitions(texts, shared, class_of, head_moves, moved, settings.classes)
+            if log_likelihood(proposed) >= log_likelihood(transitions):
+                transitions = proposed
+                break
+
         words = np.bincount(class_of, words_per_unit(vocabulary, head), settings.classes)
-        return cls(vocabulary, shared, class_of, transitions, words, tokens or 0, distinct, settings)
+        for source, target, count in moved.groupBy("source", "target").count().collect():
+            words[source] -= count
+            words[target] += count
+        return cls(vocabulary, shared, class_of, moved, head_moves, transitions, words, tokens or 0, distinct, settings)
 
     def word_classes(self) -> dict[str, int]:
-        """The class of each word that was placed singly."""
+        """The class of each of the `clustered_words`; `moved` has the other words that left their ending's class."""
         head = Head(*self.head.value)
         return dict(zip(head.words[1 : head.own_units].to_pylist(), self.class_of[1:].tolist(), strict=False))
 
@@ -95,15 +124,16 @@ class ClassBigramModel:
         it with. Only the words beyond the head are shuffled, and none of those is common in the corpus.
         """
         added, terms = self.settings.added_count, self._class_terms()
-        start = partial(_score_head, head=self.head, class_of=self.class_of, class_terms=terms, added=added)
-        schema = "doc_id bigint, n_tokens bigint, known bigint, base double, score double, rare array<string>"
+        placing = {"head": self.head, "class_of": self.class_of, "head_moves": self.head_moves}
+        start = partial(_score_head, class_terms=terms, added=added, **placing)
+        schema = f"doc_id bigint, n_tokens bigint, known bigint, base double, score double, {RARE}"
         partial_scores = map_texts(docs.select(id_column(), text_column()), start, schema)
         partial_scores = materialize(partial_scores.withColumn("row", F.monotonically_increasing_id()))
 
         # So far the rare words count as unseen; those that the vocabulary has are now corrected.
         count = F.col("count")
         corrections = (
-            partial_scores.select("row", F.explode("rare").alias("word"))
+            partial_scores.select("row", F.explode("rare.word").alias("word"))
             .join(self.vocabulary, "word")
             .groupBy("row")
             .agg(
@@ -112,11 +142,20 @@ class ClassBigramModel:
                 F.sum(F.log10(count / added + 1)).alias("more_score"),
             )
         )
+        # They also count in the class of their ending, which some of them have left.
+        cells = local_frame(docs.sparkSession, enumerate(terms.ravel().tolist()), "cell int, term double")
+        class_corrections = (
+            changed_transitions(partial_scores, self.moved, len(terms))
+            .join(F.broadcast(cells), "cell")
+            .groupBy("row")
+            .agg(F.sum(count * F.col("term")).alias("more_terms"))
+        )
         base_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
-        score = F.col("score") + F.col("more_score")
+        score = F.col("score") + F.col("more_score") + F.col("more_terms")
         return (
             partial_scores.join(corrections, "row", "left")
-            .fillna(0, ["more_known", "more_base", "more_score"])
+            .join(class_corrections, "row", "left")
+            .fillna(0, ["more_known", "more_base", "more_score", "more_terms"])
             .select(
                 "doc_id",
                 "n_tokens",
@@ -158,23 +197,27 @@ def _tally(parts: list[np.ndarray]) -> Iterator[Columns]:
 
 
 def _score_head(
-    batch: pa.RecordBatch, head: Broadcast, class_of: np.ndarray, class_terms: np.ndarray, added: float
+    batch: pa.RecordBatch,
+    head: Broadcast,
+    class_of: np.ndarray,
+    head_moves: np.ndarray,
+    class_terms: np.ndarray,
+    added: float,
 ) -> Columns:
     """The scores as if all words beyond the head were unseen, and those words."""
     known = Head(*head.value)
     tokens = encode(batch["text"], known)
-    starts, classes = offsets_of(tokens.lengths)[:-1], class_of[tokens.units]
+    starts, classes = offsets_of(tokens.lengths)[:-1], classes_of(tokens, class_of, head_moves)
     counts = np.where(tokens.rank >= 0, known.counts[tokens.rank], 0)
 
     def summed(per_word: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_word[tokens.word_of], starts)
 
-    is_rare = tokens.rank < 0
     return {
         "doc_id": batch["doc_id"],
         "n_tokens": tokens.lengths,
         "known": summed(np.sign(counts)),
         "base": summed(np.log10(counts + 1)),
         "score": summed(np.log10(counts + added)) + np.add.reduceat(class_terms[np.roll(classes, 1), classes], starts),
-        "rare": lists_of(tokens.words.take(tokens.word_of[is_rare[tokens.word_of]]), summed(is_rare.astype(np.int64))),
+        "rare": rare_tokens(tokens, classes),
     }

@@ -2,7 +2,7 @@
 
 The whole vocabulary grows with the corpus and stays a table. Only its *head*, a bounded number of the
 commonest words, is broadcast. Each of the first words of the head is a *unit*; all other words, unseen
-ones too, are too rare to place on their own and share a unit with those that end alike.
+ones too, share a unit with those that end alike, from whose class `tail` moves those that are common enough.
 """
 
 from __future__ import annotations

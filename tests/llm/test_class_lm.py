@@ -7,11 +7,13 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortmill.llm import queries
 from cohortmill.llm.class_lm import ClassBigramModel, Settings
 from cohortmill.llm.class_lm.exchange import gains, log_likelihood
+from cohortmill.llm.class_lm.vocabulary import Head, encode
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, prose, table_rows, with_clashes, words_of
 
@@ -90,6 +92,32 @@ def test_counts_that_are_joined_give_the_same_scores_as_those_that_are_broadcast
     assert np.allclose([row[1:] for row in joined], [row[1:] for row in broadcast])
 
 
+@pytest.mark.parametrize("head_words", [23, 27, 100])
+def test_words_beyond_the_clustered_ones_get_their_class_from_their_own_contexts(spark, corpus, head_words):
+    # Made-up nouns and verbs that are rarer than all others and end alike.
+    nouns, verbs = ([f"{word}ing" for word in prose(seed, 4)] for seed in ("rare noun", "rare verb"))
+    texts = [f"{sentence(seed, 1)} {noun} {PARTS_OF_SPEECH[2][seed]}" for noun in nouns for seed in range(6)]
+    texts += [f"{sentence(seed, 2)} {verb} {sentence(seed, 3)}" for verb in verbs for seed in range(6)]
+    texts += [f"{sentence(0, 1)} {nouns[0]} {nouns[0]} {verbs[0]}", *[text for _, text in corpus]]
+    docs = documents(spark, enumerate(texts))
+    model = ClassBigramModel.fit(docs, replace(SMALL, clustered_words=23, head_words=head_words))
+    probes = [f"{sentence(0, 1)} {a} {b}" for a, b in ((nouns[1], verbs[1]), (verbs[1], nouns[1]))]
+    right, wrong = (score for _, score in rows_of(model.score(documents(spark, enumerate(probes))), "doc_id", "score"))
+    assert right > wrong + 3
+
+    stream = [token for text in texts for token in tokens(text)]
+    class_of = dict(zip(stream, model.class_of[encode(pa.array(texts), Head(*model.head.value)).units], strict=True))
+    class_of |= dict(rows_of(model.moved, "word", "target"))
+    classes, pairs = [class_of[token] for token in stream], np.zeros_like(model.transitions)
+    np.add.at(pairs, (np.roll(classes, 1), classes), 1)
+    assert (model.transitions == pairs).all()
+    assert (model.words_per_class == np.bincount([*class_of.values()], minlength=SMALL.classes)).all()
+    own, terms = tokens(probes[0]), model._class_terms()
+    steps = zip(["", *own], own, strict=False)
+    wanted = sum(terms[class_of[a], class_of[b]] + math.log10(stream.count(b) + 0.5) for a, b in steps)
+    assert right == pytest.approx(wanted)
+
+
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
     chance = np.random.default_rng(0)
     stream, class_of = chance.integers(0, 12, 400), chance.integers(0, 4, 12)
