@@ -16,25 +16,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.llm.arrays import packed, runs, unpacked
+from cohortmill.llm.arrays import mix, packed, runs, unpacked
 from cohortmill.llm.class_lm.vocabulary import END_UNIT
-from cohortmill.llm.tasks import Columns, map_partitions
+from cohortmill.llm.tasks import Columns, map_groups, map_partitions
 from cohortmill.runtime import materialize
 
 UNIT_BITS = 16
 END_CLASS = 0
-BIGRAMS_PER_ROW_GROUP = 500_000
+# A tally has a pair of units in its upper half and a count in its lower. Those of one pair share a bucket.
+TALLIES = "bucket int, tallies binary"
+PAIR_BITS = 2 * UNIT_BITS
 # Columns of a unit's profile: the classes after it, the classes before it, and how often it follows itself.
 AFTER, BEFORE, ITSELF = range(3)
 
 
+def tallied(pairs: np.ndarray, buckets: int) -> Columns:
+    """The `TALLIES` of some pairs of units, as one row per bucket."""
+    pairs = np.sort(pairs)
+    starts, counts = runs(pairs)
+    pairs = pairs[starts].astype(np.uint64)
+    bucket_of = (mix(pairs) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket_of, kind="stable")
+    starts, lengths = runs(bucket_of[order])
+    tallies = pairs << PAIR_BITS | counts.view(np.uint64)
+    return {"bucket": bucket_of[order[starts]], "tallies": packed(tallies[order], lengths)}
+
+
 def cluster(bigrams: DataFrame, units: int, classes: int, steps: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and the counts of class bigrams, from each distinct `pair` of units and its `count`.
+    """The class of each unit, and the counts of class bigrams, from the `TALLIES` of all bigrams.
 
     The end token has a class to itself.
     """
     schema = "shard int, side int, units binary, others binary, counts binary"
-    dealt = map_partitions(bigrams, partial(_deal, shards=shards), schema)
+    dealt = map_groups(bigrams, ["bucket"], partial(_deal, shards=shards), schema)
     table = materialize(dealt.repartitionById(shards, F.col("shard")))
 
     class_of = 1 + np.arange(units) % (classes - 1)
@@ -73,32 +87,26 @@ def gains(transitions: np.ndarray, after: np.ndarray, before: np.ndarray, itself
     return gain - 2 * (_xlogx(totals + before.sum() + itself) - _xlogx(totals))
 
 
-def _deal(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
-    """Send each bigram to the shards of both its units, packed into a few long rows."""
-    for group in _regrouped(batches):
-        pairs, counts = group["pair"].to_numpy(), group["count"].to_numpy().astype(np.float32)
-        first, second = (pairs >> UNIT_BITS).astype(np.uint16), pairs.astype(np.uint16)
-        for side, units, others in ((AFTER, first, second), (BEFORE, second, first)):
-            order = np.lexsort((counts, units, units % shards))
-            starts, lengths = runs(units[order] % shards)
-            yield {
-                "shard": units[order[starts]] % shards,
-                "side": np.full(len(starts), side),
-                "units": packed(units[order], lengths),
-                "others": packed(others[order], lengths),
-                "counts": packed(counts[order], lengths),
-            }
-
-
-def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    pending = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(map(len, pending)) >= BIGRAMS_PER_ROW_GROUP:
-            yield pa.Table.from_batches(pending)
-            pending = []
-    if pending:
-        yield pa.Table.from_batches(pending)
+def _deal(bucket: pa.Table, shards: int) -> Columns:
+    """Add up each bigram's tallies and send it to the shards of both its units, packed into a few long rows."""
+    tallies = np.sort(unpacked(bucket["tallies"], np.uint64))
+    starts, _ = runs(tallies >> PAIR_BITS)
+    pairs = tallies[starts] >> PAIR_BITS
+    first, second = (pairs >> UNIT_BITS).astype(np.uint16), pairs.astype(np.uint16)
+    counts = np.tile(np.add.reduceat(tallies.astype(np.uint32), starts, dtype=np.int64).astype(np.float32), 2)
+    units, others = np.concatenate([first, second]), np.concatenate([second, first])
+    sides = np.repeat(np.array([AFTER, BEFORE], np.int8), len(pairs))
+
+    order = np.lexsort((counts, units, units % shards, sides))
+    units, sides = units[order], sides[order].astype(np.int32)
+    starts, lengths = runs(sides * shards + units % shards)
+    return {
+        "shard": units[starts] % shards,
+        "side": sides[starts],
+        "units": packed(units, lengths),
+        "others": packed(others[order], lengths),
+        "counts": packed(counts[order], lengths),
+    }
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:

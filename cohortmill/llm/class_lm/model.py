@@ -19,20 +19,23 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.llm.arrays import offsets_of, runs
-from cohortmill.llm.class_lm.exchange import END_CLASS, UNIT_BITS, cluster, log_likelihood
+from cohortmill.llm.arrays import offsets_of
+from cohortmill.llm.class_lm.exchange import END_CLASS, TALLIES, UNIT_BITS, cluster, log_likelihood, tallied
 from cohortmill.llm.class_lm.tail import (
+    MIN_BUCKETS,
     RARE,
+    TOKENS_PER_BUCKET,
     changed_transitions,
     classes_of,
-    count_transitions,
+    count_buckets,
     moved_words,
     rare_tokens,
+    with_gains,
 )
 from cohortmill.llm.class_lm.vocabulary import ENDING_UNITS, Head, count_words, encode, head_of, words_per_unit
 from cohortmill.llm.documents import id_column, text_column
 from cohortmill.llm.tasks import Columns, map_partitions, map_texts, text_slices
-from cohortmill.runtime import local_frame, materialize
+from cohortmill.runtime import materialize
 
 PAIRS_PER_TALLY = 4_000_000
 
@@ -87,24 +90,26 @@ class ClassBigramModel:
         head = head_of(vocabulary, settings.head_words, settings.clustered_words, settings.min_count)
         shared = docs.sparkSession.sparkContext.broadcast(tuple(head))
 
-        bigrams = map_partitions(texts, partial(_count_pairs, head=shared), "pair bigint, count bigint")
-        bigrams = bigrams.groupBy("pair").agg(F.sum("count").alias("count"))
+        count_pairs = partial(_count_pairs, head=shared, buckets=max(MIN_BUCKETS, (tokens or 0) // TOKENS_PER_BUCKET))
+        bigrams = map_partitions(texts, count_pairs, TALLIES)
         units = head.own_units + ENDING_UNITS
         class_of, transitions = cluster(bigrams, units, settings.classes, settings.steps, settings.shards)
 
         # Buckets do not see each other's moves. If together they made the corpus less likely, ever fewer count.
-        proposal = moved_words(texts, vocabulary, shared, class_of, transitions, settings.min_count)
+        buckets = count_buckets(vocabulary, head, settings.min_count)
+        proposal = moved_words(texts, vocabulary, shared, class_of, transitions, settings.min_count, buckets)
         for bits in range(32, -2, -1):
             moved = proposal.where(F.crc32("word") + 1 <= 2**bits)
-            head_moves = np.full(len(head.words), -1, np.int16)
             if moved.isEmpty():
                 break
-            in_head = moved.where(F.col("rank") >= 0).select("rank", "target").toArrow()
-            head_moves[in_head["rank"].to_numpy()] = in_head["target"].to_numpy()
-            proposed = count_transitions(texts, shared, class_of, head_moves, moved, settings.classes)
+            proposed = transitions + changed_transitions(moved, settings.classes, buckets)
             if log_likelihood(proposed) >= log_likelihood(transitions):
                 transitions = proposed
                 break
+        moved = materialize(moved.drop("bucket", "contexts"))
+        in_head = moved.where(F.col("rank") >= 0).select("rank", "target").toArrow()
+        head_moves = np.full(len(head.words), -1, np.int16)
+        head_moves[in_head["rank"].to_numpy()] = in_head["target"].to_numpy()
 
         words = np.bincount(class_of, words_per_unit(vocabulary, head), settings.classes)
         for source, target, count in moved.groupBy("source", "target").count().collect():
@@ -130,32 +135,23 @@ class ClassBigramModel:
         partial_scores = map_texts(docs.select(id_column(), text_column()), start, schema)
         partial_scores = materialize(partial_scores.withColumn("row", F.monotonically_increasing_id()))
 
-        # So far the rare words count as unseen; those that the vocabulary has are now corrected.
+        # So far the rare words count as unseen and in the class of their ending; the known ones are now corrected.
+        known = partial_scores.select("row", F.inline("rare")).join(self.vocabulary, "word")
         count = F.col("count")
         corrections = (
-            partial_scores.select("row", F.explode("rare.word").alias("word"))
-            .join(self.vocabulary, "word")
+            with_gains(known, self.moved, terms)
             .groupBy("row")
             .agg(
                 F.count("*").alias("more_known"),
                 F.sum(F.log10(count + 1)).alias("more_base"),
-                F.sum(F.log10(count / added + 1)).alias("more_score"),
+                F.sum(F.log10(count / added + 1) + F.col("gain")).alias("more_score"),
             )
         )
-        # They also count in the class of their ending, which some of them have left.
-        cells = local_frame(docs.sparkSession, enumerate(terms.ravel().tolist()), "cell int, term double")
-        class_corrections = (
-            changed_transitions(partial_scores, self.moved, len(terms))
-            .join(F.broadcast(cells), "cell")
-            .groupBy("row")
-            .agg(F.sum(count * F.col("term")).alias("more_terms"))
-        )
         base_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
-        score = F.col("score") + F.col("more_score") + F.col("more_terms")
+        score = F.col("score") + F.col("more_score")
         return (
             partial_scores.join(corrections, "row", "left")
-            .join(class_corrections, "row", "left")
-            .fillna(0, ["more_known", "more_base", "more_score", "more_terms"])
+            .fillna(0, ["more_known", "more_base", "more_score"])
             .select(
                 "doc_id",
                 "n_tokens",
@@ -175,25 +171,17 @@ class ClassBigramModel:
         return np.log10(transitions / (totals + self.settings.added_count * (self.words_per_class + unseen)))
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], head: Broadcast) -> Iterator[Columns]:
+def _count_pairs(batches: Iterator[pa.RecordBatch], head: Broadcast, buckets: int) -> Iterator[Columns]:
     """Each text ends with the end token, which thus also precedes the first word of the next."""
     pending = []
     for batch in text_slices(batches):
         units = encode(batch["text"], Head(*head.value)).units.astype(np.uint32)
         pending.append(np.roll(units, 1) << UNIT_BITS | units)
         if sum(map(len, pending)) >= PAIRS_PER_TALLY:
-            yield from _tally(pending)
+            yield tallied(np.concatenate(pending), buckets)
             pending = []
     if pending:
-        yield from _tally(pending)
-
-
-def _tally(parts: list[np.ndarray]) -> Iterator[Columns]:
-    pairs = np.concatenate(parts)
-    pairs.sort()
-    for stretch in np.array_split(pairs, len(parts)):
-        starts, counts = runs(stretch)
-        yield {"pair": stretch[starts].astype(np.int64), "count": counts}
+        yield tallied(np.concatenate(pending), buckets)
 
 
 def _score_head(

@@ -3,11 +3,11 @@
 They start in the class of their ending. Their occurrences are dealt to buckets, whose number grows with
 the corpus, and each bucket makes one exchange pass over its words' counts of neighbouring classes. The
 classes of the head are broadcast and all others stay a table, so the number of words has no limit.
+A word that moves keeps its contexts, from which the class bigrams are corrected without reading a text again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -17,21 +17,33 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortmill.llm.arrays import contiguous, hash_strings, lists_of, offsets_of, packed, runs, unpacked
+from cohortmill.llm.arrays import bytes_of, contiguous, hash_strings, lists_of, offsets_of, packed, runs, unpacked
 from cohortmill.llm.class_lm.exchange import AFTER, BEFORE, ITSELF, exchanged
 from cohortmill.llm.class_lm.vocabulary import Head, Tokens, encode
-from cohortmill.llm.tasks import Columns, map_batches, map_cogroups, map_partitions, map_texts, text_slices
-from cohortmill.operators.joins import join_wide
-from cohortmill.runtime import materialize
+from cohortmill.llm.tasks import Columns, map_batches, map_cogroups, map_texts
+from cohortmill.runtime import local_frame, materialize
+
+Bigrams = list[tuple[np.ndarray, np.ndarray]]
 
 MIN_BUCKETS = 128
 TOKENS_PER_BUCKET = 500_000
 WORDS_PER_BUCKET = 10_000
-# A word's hash and its neighbours' classes, or `SAME_WORD` where it stands next to itself.
-OCCURRENCE = np.dtype([("word", np.uint64), ("before", np.int16), ("after", np.int16)])
-SAME_WORD = -1
-# The tokens beyond the head, with the classes that they and their neighbours have as far as the head knows.
-RARE = "rare array<struct<word: string, place: int, before: int, own: int, after: int>>"
+# The neighbours' classes, or `SAME_WORD` where a word stands next to itself, and the hash of the word before
+# it, or `STAYS` unless that is another word that may move.
+CONTEXT = np.dtype([("before", np.int16), ("after", np.int16), ("previous", np.uint64)])
+SAME_WORD, STAYS = -1, 0
+OCCURRENCE = np.dtype([("word", np.uint64), ("context", CONTEXT)])
+# A word's hash, and the move of a word that follows it.
+FOLLOWER = np.dtype([("word", np.uint64), ("source", np.int16), ("target", np.int16)])
+# The tokens beyond the head, with the classes that their neighbours have as far as the head knows.
+RARE = "rare array<struct<word: string, place: int, before: int, after: int>>"
+
+
+def count_buckets(vocabulary: DataFrame, head: Head, min_count: int) -> int:
+    """Enough buckets to bound both the words and the occurrences of each; none if no word may move."""
+    words, tokens = vocabulary.where(F.col("count") >= min_count).agg(F.count("*"), F.sum("count")).first()
+    tokens = (tokens or 0) - sum(count for count in head.counts[: head.own_units].tolist() if count >= min_count)
+    return max(MIN_BUCKETS, words // WORDS_PER_BUCKET, tokens // TOKENS_PER_BUCKET) if tokens else 0
 
 
 def moved_words(
@@ -41,64 +53,56 @@ def moved_words(
     class_of: np.ndarray,
     transitions: np.ndarray,
     min_count: int,
+    buckets: int,
 ) -> DataFrame:
-    """Each `word` that leaves its `source` class for a likelier `target`, with its `rank` in the head or -1."""
-    common = vocabulary.where(F.col("count") >= min_count)
-    words, tokens = common.agg(F.count("*"), F.sum("count")).first()
-    known = Head(*head.value)
-    tokens = (tokens or 0) - sum(count for count in known.counts[: known.own_units].tolist() if count >= min_count)
-    buckets = max(MIN_BUCKETS, words // WORDS_PER_BUCKET, tokens // TOKENS_PER_BUCKET)
+    """Each `word` that leaves its `source` class for a likelier `target`.
 
+    With it come its `rank` in the head or -1, its `bucket`, and the `contexts` of all its occurrences.
+    """
+    schema = "word string, rank int, source int, target int, bucket int, contexts binary"
+    if not buckets:
+        return local_frame(texts.sparkSession, [], schema)
+    common = vocabulary.where(F.col("count") >= min_count)
     settings = {"head": head, "class_of": class_of, "buckets": buckets}
     movable = map_batches(common, partial(_movable, **settings), "bucket int, word string, rank int, source int")
     deal = partial(_occurrences, min_count=min_count, **settings)
-    occurrences = map_texts(texts if tokens else texts.limit(0), deal, "bucket int, occurrences binary")
+    occurrences = map_texts(texts, deal, "bucket int, occurrences binary")
     move = partial(_move, transitions=transitions)
-    schema = "word string, rank int, source int, target int"
     return materialize(map_cogroups(movable, occurrences, ["bucket"], move, schema))
 
 
-def count_transitions(
-    texts: DataFrame, head: Broadcast, class_of: np.ndarray, head_moves: np.ndarray, moved: DataFrame, classes: int
-) -> np.ndarray:
-    """The counts of class bigrams once the `moved` words are in their new classes."""
+def changed_transitions(moved: DataFrame, classes: int, buckets: int) -> np.ndarray:
+    """What the `moved` words add to the counts of class bigrams, and take from them.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        cells = np.zeros(classes * classes, np.int64)
-        for batch in text_slices(batches):
-            own = classes_of(encode(batch["text"], Head(*head.value)), class_of, head_moves)
-            cells += np.bincount(np.roll(own, 1) * classes + own, minlength=len(cells))
-        yield {"cell": np.flatnonzero(cells), "count": cells[cells > 0]}
-
-    def list_rare(batch: pa.RecordBatch) -> Columns:
-        tokens = encode(batch["text"], Head(*head.value))
-        return {"row": batch["row"], "rare": rare_tokens(tokens, classes_of(tokens, class_of, head_moves))}
-
-    counts = map_partitions(texts, count, "cell bigint, count bigint")
-    if not moved.where(F.col("rank") < 0).isEmpty():
-        rows = map_texts(texts.withColumn("row", F.monotonically_increasing_id()), list_rare, f"row bigint, {RARE}")
-        counts = counts.unionByName(changed_transitions(rows, moved, classes).drop("row"))
-    totals = counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    Each move is first booked as if the neighbours stayed. The bucket of the word before then corrects that
+    for the bigrams of which both words moved.
+    """
+    schema = "cell bigint, count bigint"
+    alone = map_batches(moved, partial(_changes_alone, classes=classes), schema)
+    followers = map_batches(moved, partial(_followers, buckets=buckets), "bucket int, followers binary")
+    correct = partial(_changes_together, classes=classes)
+    together = map_cogroups(moved.drop("contexts"), followers, ["bucket"], correct, schema)
+    totals = alone.unionByName(together).groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     return np.bincount(totals["cell"].to_numpy(), totals["count"].to_numpy(), classes * classes).reshape(classes, -1)
 
 
-def changed_transitions(rows: DataFrame, moved: DataFrame, classes: int) -> DataFrame:
-    """For each `row`, the `count` of 1 or -1 that its moved `rare` words add to a `cell` of the class bigrams."""
-    targets = moved.where(F.col("rank") < 0).select("word", "target")
-    tokens = join_wide(rows.select("row", F.inline("rare")), targets, "word")
-    place, own, target, after = map(F.col, ("place", "own", "target", "after"))
+def with_gains(tokens: DataFrame, moved: DataFrame, terms: np.ndarray) -> DataFrame:
+    """Give each `RARE` token of a `row` the `gain` in the `terms` of its two bigrams if its word has moved, else 0."""
+    moves = moved.where(F.col("rank") < 0).select("word", "source", "target")
+    place, source, target, before, after = map(F.col, ("place", "source", "target", "before", "after"))
     in_text = Window.partitionBy("row").orderBy(place)
-    # A bigram of two moved words is changed by the second.
-    before = F.when(F.lag(place).over(in_text) == place - 1, F.lag(target).over(in_text)).otherwise(F.col("before"))
-    is_last = (~F.lead(place).over(in_text).eqNullSafe(place + 1)).cast("int")
-    changes = [
-        (F.col("before") * classes + own, F.lit(-1)),
-        (before * classes + target, F.lit(1)),
-        (own * classes + after, -is_last),
-        (target * classes + after, is_last),
-    ]
-    listed = F.array(*[F.struct(cell.alias("cell"), count.alias("count")) for cell, count in changes])
-    return tokens.select("row", listed.alias("changes")).select("row", F.inline("changes"))
+    # Tokens move from left to right, so the one before has its new class and the one after still its old.
+    moved_before = F.when(F.lag(place).over(in_text) == place - 1, F.lag(target).over(in_text))
+    tokens = tokens.join(moves, "word", "left").withColumn("before", F.coalesce(moved_before, before))
+
+    cells = local_frame(tokens.sparkSession, enumerate(terms.ravel().tolist()), "cell int, term double")
+    bigrams = {"new_in": (before, target), "old_in": (before, source)}
+    bigrams |= {"new_out": (target, after), "old_out": (source, after)}
+    for name, (first, second) in bigrams.items():
+        tokens = tokens.withColumn("cell", first * len(terms) + second)
+        tokens = tokens.join(F.broadcast(cells.toDF("cell", name)), "cell", "left")
+    gain = F.col("new_in") - F.col("old_in") + F.col("new_out") - F.col("old_out")
+    return tokens.withColumn("gain", F.coalesce(gain, F.lit(0.0))).drop("cell", *bigrams)
 
 
 def classes_of(tokens: Tokens, class_of: np.ndarray, head_moves: np.ndarray) -> np.ndarray:
@@ -111,7 +115,7 @@ def rare_tokens(tokens: Tokens, classes: np.ndarray) -> pa.ListArray:
     """The column `RARE`. The end token is in the head, so each rare token has one after it."""
     is_rare = (tokens.rank < 0)[tokens.word_of]
     places = np.flatnonzero(is_rare)
-    numbers = {"place": places, "before": classes[places - 1], "own": classes[places], "after": classes[places + 1]}
+    numbers = {"place": places, "before": classes[places - 1], "after": classes[places + 1]}
     fields = [tokens.words.take(tokens.word_of[places]), *[pa.array(each, pa.int32()) for each in numbers.values()]]
     lengths = np.add.reduceat(is_rare, offsets_of(tokens.lengths)[:-1], dtype=np.int64)
     return lists_of(pa.StructArray.from_arrays(fields, ["word", *numbers]), lengths)
@@ -142,26 +146,82 @@ def _occurrences(batch: pa.RecordBatch, head: Broadcast, class_of: np.ndarray, b
     words = tokens.word_of[places]
 
     found = np.empty(len(places), OCCURRENCE)
-    found["word"] = hashes[words]
+    found["word"], context = hashes[words], found["context"]
     for side, neighbours in (("before", places - 1), ("after", places + 1)):
-        found[side] = np.where(tokens.word_of[neighbours] == words, SAME_WORD, class_of[tokens.units[neighbours]])
+        context[side] = np.where(tokens.word_of[neighbours] == words, SAME_WORD, class_of[tokens.units[neighbours]])
+    previous = tokens.word_of[places - 1]
+    context["previous"] = np.where(is_movable[previous] & (previous != words), hashes[previous], STAYS)
     starts, lengths = runs(found["word"] % buckets)
     return {"bucket": found["word"][starts] % buckets, "occurrences": packed(found, lengths)}
 
 
 def _move(words: pa.Table, dealt: pa.Table, transitions: np.ndarray) -> Columns:
     words, found = words.sort_by("word"), unpacked(dealt["occurrences"], OCCURRENCE)
-    owners = pc.index_in(pa.array(found["word"].copy()), pa.array(hash_strings(contiguous(words["word"]))))
-    owners = owners.fill_null(-1).to_numpy()
-    found, owners = found[owners >= 0], owners[owners >= 0]
+    owners = _places_in(words, found["word"])
+    wanted = np.flatnonzero(owners >= 0)
+    wanted = wanted[np.argsort(owners[wanted])]
+    contexts, owners = found.take(wanted)["context"], owners[wanted]
 
     profiles = np.zeros((words.num_rows, 3, len(transitions)))
-    for side, neighbours in ((BEFORE, found["before"]), (AFTER, found["after"])):
+    for side, neighbours in ((BEFORE, contexts["before"]), (AFTER, contexts["after"])):
         is_other = neighbours != SAME_WORD
         np.add.at(profiles[:, side], (owners[is_other], neighbours[is_other]), 1)
-    profiles[:, ITSELF, 0] = np.bincount(owners[found["after"] == SAME_WORD], minlength=words.num_rows)
+    profiles[:, ITSELF, 0] = np.bincount(owners[contexts["after"] == SAME_WORD], minlength=words.num_rows)
 
     sources = words["source"].to_numpy()
     targets = exchanged(profiles, sources, transitions, np.argsort(-profiles.sum(axis=(1, 2)), kind="stable"))
-    moved = words.filter(targets != sources)
-    return {"target": targets[targets != sources], **{name: moved[name] for name in ("word", "rank", "source")}}
+    has_moved = targets != sources
+    moved, lengths = words.filter(has_moved), np.bincount(owners, minlength=words.num_rows)
+    return {
+        "target": targets[has_moved],
+        "contexts": packed(contexts.compress(has_moved[owners]), lengths[has_moved]),
+        **{name: moved[name] for name in ("word", "rank", "source", "bucket")},
+    }
+
+
+def _places_in(words: pa.Table, hashes: np.ndarray) -> np.ndarray:
+    """For each hash, the row of its `word`, or -1."""
+    known = pa.array(hash_strings(contiguous(words["word"])))
+    return pc.index_in(pa.array(hashes.copy()), known).fill_null(-1).to_numpy()
+
+
+def _moved_tokens(moved: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The context, source and target of each occurrence."""
+    data, offsets = bytes_of(moved["contexts"])
+    lengths = np.diff(offsets) // CONTEXT.itemsize
+    return data.view(CONTEXT), *(np.repeat(moved[name].to_numpy(), lengths) for name in ("source", "target"))
+
+
+def _changes_alone(moved: pa.RecordBatch, classes: int) -> Columns:
+    contexts, source, target = _moved_tokens(moved)
+    # In a run of one word, the tokens move from left to right.
+    before = np.where(contexts["before"] == SAME_WORD, target, contexts["before"])
+    after = np.where(contexts["after"] == SAME_WORD, source, contexts["after"])
+    return _balance([(before, target), (target, after)], [(before, source), (source, after)], classes)
+
+
+def _followers(moved: pa.RecordBatch, buckets: int) -> Columns:
+    contexts, source, target = _moved_tokens(moved)
+    places = np.flatnonzero(contexts["previous"] != STAYS)
+    places = places[np.argsort(contexts["previous"][places] % buckets)]
+    found = np.empty(len(places), FOLLOWER)
+    found["word"], found["source"], found["target"] = contexts["previous"][places], source[places], target[places]
+    starts, lengths = runs(found["word"] % buckets)
+    return {"bucket": found["word"][starts] % buckets, "followers": packed(found, lengths)}
+
+
+def _changes_together(moved: pa.Table, dealt: pa.Table, classes: int) -> Columns:
+    found = unpacked(dealt["followers"], FOLLOWER)
+    owners = _places_in(moved, found["word"])
+    source, target = (moved[name].to_numpy()[owners[owners >= 0]] for name in ("source", "target"))
+    old, new = (found[name][owners >= 0] for name in ("source", "target"))
+    return _balance([(target, new), (source, old)], [(target, old), (source, new)], classes)
+
+
+def _balance(gained: Bigrams, lost: Bigrams, classes: int) -> Columns:
+    """The net `count` of each `cell` that changes."""
+    cells = np.zeros(classes * classes, np.int64)
+    for sign, bigrams in ((1, gained), (-1, lost)):
+        for first, second in bigrams:
+            cells += sign * np.bincount(first * classes + second, minlength=len(cells))
+    return {"cell": np.flatnonzero(cells), "count": cells[cells != 0]}

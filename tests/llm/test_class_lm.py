@@ -118,6 +118,50 @@ def test_words_beyond_the_clustered_ones_get_their_class_from_their_own_contexts
     assert right == pytest.approx(wanted)
 
 
+@pytest.fixture(scope="module")
+def crowded(spark):
+    """Made-up texts whose words mostly lie beyond the head, a model of them, and how often it read them."""
+    chance, words = random.Random(3), prose("crowd", 60)
+    texts = [" ".join(f"{word} " * chance.choice([1, 1, 1, 3]) for word in chance.sample(words, 6)) for _ in range(60)]
+    texts += [sentence(seed) for seed in range(200)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, enumerate(texts))
+    settings = replace(SMALL, clustered_words=23, head_words=30, steps=2)
+    return texts, ClassBigramModel.fit(docs.mapInArrow(counted, docs.schema), settings), reads.value / len(texts)
+
+
+def test_moved_words_cost_no_further_pass_over_the_texts_and_no_further_rows(spark, crowded):
+    texts, model, passes = crowded
+    assert model.moved.where("rank < 0").count() > 10
+    assert passes == 3
+    plan = model.score(documents(spark, enumerate(texts)))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate ") == 1
+
+
+def test_runs_of_moved_words_are_counted_and_scored_exactly(spark, crowded):
+    texts, model, _ = crowded
+    probes = [*texts, *[text.replace("  ", " unseen ", 2) for text in texts[:10]]]
+    stream = [token for text in probes for token in tokens(text)]
+    class_of = dict(zip(stream, model.class_of[encode(pa.array(probes), Head(*model.head.value)).units], strict=True))
+    class_of |= dict(rows_of(model.moved, "word", "target"))
+    learned = [token for text in texts for token in tokens(text)]
+    classes, pairs = [class_of[token] for token in learned], np.zeros_like(model.transitions)
+    np.add.at(pairs, (np.roll(classes, 1), classes), 1)
+    assert (model.transitions == pairs).all()
+
+    counts, terms = Counter(learned), model._class_terms()
+    steps = [zip(["", *own], own, strict=False) for own in map(tokens, probes)]
+    wanted = [sum(terms[class_of[a], class_of[b]] + math.log10(counts[b] + 0.5) for a, b in own) for own in steps]
+    scored = rows_of(model.score(documents(spark, enumerate(probes))), "doc_id", "score")
+    assert [score for _, score in scored] == pytest.approx(wanted)
+
+
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
     chance = np.random.default_rng(0)
     stream, class_of = chance.integers(0, 12, 400), chance.integers(0, 4, 12)
