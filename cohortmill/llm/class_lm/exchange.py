@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.llm.arrays import mix, packed, runs, unpacked
+from cohortmill.llm.arrays import mix, offsets_of, packed, runs, unpacked
 from cohortmill.llm.class_lm.vocabulary import END_UNIT
 from cohortmill.llm.tasks import Columns, map_groups, map_partitions
 from cohortmill.runtime import materialize
@@ -28,6 +30,10 @@ TALLIES = "bucket int, tallies binary"
 PAIR_BITS = 2 * UNIT_BITS
 # Columns of a unit's profile: the classes after it, the classes before it, and how often it follows itself.
 AFTER, BEFORE, ITSELF = range(3)
+UNITS_PER_BLOCK = 256
+# A class's own cell receives all three counts at once, not one after the other, which four terms make up for.
+# Two more are the class's total with and without the unit.
+OWN_WEIGHTS = np.array([[1.0], [-1], [-1], [1], [-2], [2]])
 
 
 def tallied(pairs: np.ndarray, buckets: int) -> Columns:
@@ -77,14 +83,8 @@ def log_likelihood(transitions: np.ndarray) -> float:
 
 def gains(transitions: np.ndarray, after: np.ndarray, before: np.ndarray, itself: float) -> np.ndarray:
     """What `log_likelihood` would gain if a unit that `transitions` leaves out joined each class."""
-    columns, rows = transitions[:, after > 0], transitions[before > 0]
-    gain = (_xlogx(columns + after[after > 0]) - _xlogx(columns)).sum(axis=1)
-    gain += (_xlogx(rows + before[before > 0, None]) - _xlogx(rows)).sum(axis=0)
-    # A class's own cell receives all three counts at once, not one after the other.
-    own = transitions.diagonal()
-    gain += _xlogx(own + after + before + itself) - _xlogx(own + after) - _xlogx(own + before) + _xlogx(own)
-    totals = transitions.sum(axis=0) + after
-    return gain - 2 * (_xlogx(totals + before.sum() + itself) - _xlogx(totals))
+    (addition,) = _additions(after[None], before[None], np.array([itself]))
+    return _ClassCounts(transitions).gains(addition)
 
 
 def _deal(bucket: pa.Table, shards: int) -> Columns:
@@ -147,23 +147,83 @@ def _moves(
 
 def exchanged(profiles: np.ndarray, class_of: np.ndarray, transitions: np.ndarray, units: np.ndarray) -> np.ndarray:
     """The classes after each of `units` in turn has moved to the one in which the corpus is likeliest."""
-    transitions, targets = transitions.copy(), class_of.copy()
-
-    def book(unit: int, sign: int) -> None:
-        after, before, itself = sign * profiles[unit]
-        transitions[targets[unit]] += after
-        transitions[:, targets[unit]] += before
-        transitions[targets[unit], targets[unit]] += itself.sum()
-
-    for unit in units:
-        book(unit, -1)
-        gain = gains(transitions, profiles[unit, AFTER], profiles[unit, BEFORE], profiles[unit, ITSELF].sum())
-        gain[END_CLASS] = -np.inf
-        if gain.max() > gain[targets[unit]]:
-            targets[unit] = gain.argmax()
-        book(unit, +1)
+    counts, targets = _ClassCounts(transitions), class_of.copy()
+    for start in range(0, len(units), UNITS_PER_BLOCK):
+        block = units[start : start + UNITS_PER_BLOCK]
+        additions = _additions(profiles[block, AFTER], profiles[block, BEFORE], profiles[block, ITSELF].sum(axis=1))
+        for unit, source, addition in zip(block.tolist(), class_of[block].tolist(), additions, strict=True):
+            counts.book(addition, source, -1)
+            gain = counts.gains(addition)
+            gain[END_CLASS] = -np.inf
+            best = gain.argmax()
+            targets[unit] = target = best if gain[best] > gain[source] else source
+            counts.book(addition, target, +1)
     return targets
 
 
+class _Addition(NamedTuple):
+    """What a unit adds to the class that it joins.
+
+    Its gain depends on some `lines` of `_ClassCounts`. The first receive its `neighbours`, the counts of `after`
+    and from `split` on of `before` that are not zero, and the last receive `own`.
+    """
+
+    after: np.ndarray
+    before: np.ndarray
+    itself: float
+    total: float
+    lines: np.ndarray
+    neighbours: np.ndarray
+    split: int
+    own: np.ndarray
+
+
+def _additions(after: np.ndarray, before: np.ndarray, itself: np.ndarray) -> Iterator[_Addition]:
+    """All that does not depend on earlier moves, worked out for many units at once."""
+    neighbours, totals = np.hstack([after, before]), before.sum(axis=1) + itself
+    own = [after + before + itself[:, None], after, before, np.zeros_like(after), after + totals[:, None], after]
+    is_met = neighbours > 0
+    is_used = np.hstack([is_met, is_met, np.ones((len(after), len(own)), bool)])
+    lines, counts = _by_row(is_used.nonzero()[1].copy(), is_used), _by_row(neighbours[is_met, None], is_met)
+    splits = np.count_nonzero(after, axis=1).tolist()
+    return map(_Addition, after, before, itself.tolist(), totals.tolist(), lines, counts, splits, np.stack(own, 1))
+
+
+def _by_row(values: np.ndarray, mask: np.ndarray) -> list[np.ndarray]:
+    return [values[start:stop] for start, stop in pairwise(offsets_of(mask.sum(axis=1)).tolist())]
+
+
+class _ClassCounts:
+    """Class bigrams and their totals in one array, so that all counts behind a unit's gains are fetched at once.
+
+    Each of the `lines` has a cell for every class that a unit may join. They are the columns and the rows, to
+    take with the unit's counts, the same again to take without them, and one line for each of `OWN_WEIGHTS`.
+    """
+
+    def __init__(self, transitions: np.ndarray) -> None:
+        self.cells = np.vstack([transitions, transitions.sum(axis=0)], dtype=np.float64)
+        (*self.rows, self.totals), self.columns = self.cells, list(self.cells[:-1].T)
+        places = np.arange(self.cells.size).reshape(self.cells.shape)
+        bigrams, totals = places[:-1], places[-1]
+        self.lines = np.vstack([bigrams.T, bigrams] * 2 + [bigrams.diagonal()] * 4 + [totals] * 2)
+
+    def book(self, unit: _Addition, target: int, sign: int) -> None:
+        change = np.add if sign > 0 else np.subtract
+        row, column = self.rows[target], self.columns[target]
+        change(row, unit.after, out=row)
+        change(column, unit.before, out=column)
+        change(self.totals, unit.after, out=self.totals)
+        row[target] += sign * unit.itself
+        self.totals[target] += sign * unit.total
+
+    def gains(self, unit: _Addition) -> np.ndarray:
+        counts, met = self.cells.ravel()[self.lines.take(unit.lines, axis=0)], len(unit.neighbours)
+        counts[:met] += unit.neighbours
+        counts[2 * met :] += unit.own
+        terms, total = _xlogx(counts), np.add.reduce
+        grown, own = terms[:met] - terms[met : 2 * met], terms[2 * met :] * OWN_WEIGHTS
+        return total(grown[: unit.split]) + total(grown[unit.split :]) + total(own[:4]) + (own[4] + own[5])
+
+
 def _xlogx(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

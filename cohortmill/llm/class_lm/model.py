@@ -32,7 +32,15 @@ from cohortmill.llm.class_lm.tail import (
     rare_tokens,
     with_gains,
 )
-from cohortmill.llm.class_lm.vocabulary import ENDING_UNITS, Head, count_words, encode, head_of, words_per_unit
+from cohortmill.llm.class_lm.vocabulary import (
+    ENDING_UNITS,
+    Head,
+    count_words,
+    encode,
+    head_of,
+    spectrum_of,
+    words_per_unit,
+)
 from cohortmill.llm.documents import id_column, text_column
 from cohortmill.llm.tasks import Columns, map_partitions, map_texts, text_slices
 from cohortmill.runtime import materialize
@@ -86,17 +94,18 @@ class ClassBigramModel:
             raise ValueError(f"at least 2 classes are needed, and at most {most_words} words can form them")
         texts = docs.select(text_column())
         vocabulary = count_words(texts)
-        tokens, distinct = vocabulary.agg(F.sum("count"), F.count("*")).first()
-        head = head_of(vocabulary, settings.head_words, settings.clustered_words, settings.min_count)
+        spectrum = spectrum_of(vocabulary)
+        distinct, tokens = spectrum.totals()
+        head = head_of(vocabulary, spectrum, settings.head_words, settings.clustered_words, settings.min_count)
         shared = docs.sparkSession.sparkContext.broadcast(tuple(head))
 
-        count_pairs = partial(_count_pairs, head=shared, buckets=max(MIN_BUCKETS, (tokens or 0) // TOKENS_PER_BUCKET))
+        count_pairs = partial(_count_pairs, head=shared, buckets=max(MIN_BUCKETS, tokens // TOKENS_PER_BUCKET))
         bigrams = map_partitions(texts, count_pairs, TALLIES)
         units = head.own_units + ENDING_UNITS
         class_of, transitions = cluster(bigrams, units, settings.classes, settings.steps, settings.shards)
 
         # Buckets do not see each other's moves. If together they made the corpus less likely, ever fewer count.
-        buckets = count_buckets(vocabulary, head, settings.min_count)
+        buckets = count_buckets(spectrum, head, settings.min_count)
         proposal = moved_words(texts, vocabulary, shared, class_of, transitions, settings.min_count, buckets)
         for bits in range(32, -2, -1):
             moved = proposal.where(F.crc32("word") + 1 <= 2**bits)
@@ -115,7 +124,7 @@ class ClassBigramModel:
         for source, target, count in moved.groupBy("source", "target").count().collect():
             words[source] -= count
             words[target] += count
-        return cls(vocabulary, shared, class_of, moved, head_moves, transitions, words, tokens or 0, distinct, settings)
+        return cls(vocabulary, shared, class_of, moved, head_moves, transitions, words, tokens, distinct, settings)
 
     def word_classes(self) -> dict[str, int]:
         """The class of each of the `clustered_words`; `moved` has the other words that left their ending's class."""

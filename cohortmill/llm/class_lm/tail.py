@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.llm.arrays import bytes_of, contiguous, hash_strings, lists_of, offsets_of, packed, runs, unpacked
 from cohortmill.llm.class_lm.exchange import AFTER, BEFORE, ITSELF, exchanged
-from cohortmill.llm.class_lm.vocabulary import Head, Tokens, encode
+from cohortmill.llm.class_lm.vocabulary import Head, Spectrum, Tokens, encode, ranks_in
 from cohortmill.llm.tasks import Columns, map_batches, map_cogroups, map_texts
 from cohortmill.runtime import local_frame, materialize
 
@@ -39,10 +39,10 @@ FOLLOWER = np.dtype([("word", np.uint64), ("source", np.int16), ("target", np.in
 RARE = "rare array<struct<word: string, place: int, before: int, after: int>>"
 
 
-def count_buckets(vocabulary: DataFrame, head: Head, min_count: int) -> int:
+def count_buckets(spectrum: Spectrum, head: Head, min_count: int) -> int:
     """Enough buckets to bound both the words and the occurrences of each; none if no word may move."""
-    words, tokens = vocabulary.where(F.col("count") >= min_count).agg(F.count("*"), F.sum("count")).first()
-    tokens = (tokens or 0) - sum(count for count in head.counts[: head.own_units].tolist() if count >= min_count)
+    words, tokens = spectrum.totals(min_count)
+    tokens -= sum(count for count in head.counts[: head.own_units].tolist() if count >= min_count)
     return max(MIN_BUCKETS, words // WORDS_PER_BUCKET, tokens // TOKENS_PER_BUCKET) if tokens else 0
 
 
@@ -122,12 +122,12 @@ def rare_tokens(tokens: Tokens, classes: np.ndarray) -> pa.ListArray:
 
 
 def _movable(words: pa.RecordBatch, head: Broadcast, class_of: np.ndarray, buckets: int) -> Columns:
-    known = Head(*head.value)
-    rank = pc.index_in(words["word"], known.words).fill_null(-1).to_numpy()
+    known, hashes = Head(*head.value), hash_strings(words["word"])
+    rank = ranks_in(known, words["word"], hashes)
     is_pooled = (rank < 0) | (rank >= known.own_units)
     words = words.filter(is_pooled)
     return {
-        "bucket": hash_strings(words["word"]) % buckets,
+        "bucket": hashes[is_pooled] % buckets,
         "word": words["word"],
         "rank": rank[is_pooled],
         "source": class_of[known.own_units + words["ending"].to_numpy()],
@@ -140,7 +140,7 @@ def _occurrences(batch: pa.RecordBatch, head: Broadcast, class_of: np.ndarray, b
     # No word beyond the head, with its rank of -1, is commoner than the head's last.
     may_be_common = (known.counts[tokens.rank] >= min_count) | (len(known.counts) == 1)
     is_movable = may_be_common & ((tokens.rank < 0) | (tokens.rank >= known.own_units))
-    places, hashes = np.flatnonzero(is_movable[tokens.word_of]), hash_strings(tokens.words)
+    places, hashes = np.flatnonzero(is_movable[tokens.word_of]), tokens.hashes
     by_bucket_and_word = (hashes % buckets).astype(np.int64) * len(hashes) + np.arange(len(hashes))
     places = places[np.argsort(by_bucket_and_word[tokens.word_of[places]])]
     words = tokens.word_of[places]

@@ -7,6 +7,7 @@ ones too, share a unit with those that end alike, from whose class `tail` moves
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,45 +16,75 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.llm.arrays import END, bytes_of, contiguous, mix, read_bytes, tokens_of
-from cohortmill.llm.tasks import Columns, map_texts
+from cohortmill.llm.arrays import END, bytes_of, contiguous, hash_strings, mix, read_bytes, tokens_of
+from cohortmill.llm.tasks import Columns, map_partitions, text_slices
 from cohortmill.runtime import materialize
 
 ENDING_BYTES = 3
 ENDING_UNITS = 2048
 END_UNIT = 0
+TOKEN_BYTES_PER_TALLY = 40 << 20
+
+
+class Spectrum(NamedTuple):
+    """The distinct `counts` from the largest down, and how many `words` have each. N tokens make under sqrt(2N)."""
+
+    counts: np.ndarray
+    words: np.ndarray
+
+    def totals(self, min_count: int = 1) -> tuple[int, int]:
+        """How many words occur at least `min_count` times, and how many tokens they make."""
+        words = self.words * (self.counts >= min_count)
+        return int(words.sum()), int(words @ self.counts)
 
 
 class Head(NamedTuple):
-    """The end token and then the commonest words, with their counts; the first `own_units` are units."""
+    """The end token and then the commonest words, with their counts; the first `own_units` are units.
+
+    Their sorted `hashes` and the `ranks` in that order are an index, built once for all slices of text.
+    """
 
     words: pa.StringArray
     counts: np.ndarray
     own_units: int
+    hashes: np.ndarray
+    ranks: np.ndarray
 
 
 class Tokens(NamedTuple):
-    """The tokens of a slice of texts: `word_of` points into its distinct `words`, which have a `rank` or -1."""
+    """The tokens of a slice of texts: `word_of` points into its distinct `words`, with `hashes` and a `rank` or -1."""
 
     lengths: np.ndarray
     word_of: np.ndarray
     words: pa.StringArray
+    hashes: np.ndarray
     rank: np.ndarray
     units: np.ndarray
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """Store the `count` and `ending` of every distinct `word`, the end token included."""
-    counted = map_texts(texts, _count, "word string, ending int, count bigint")
+    # The tasks have added up their words already, so Spark need not try that again before the shuffle.
+    counted = map_partitions(texts, _count, "word string, ending int, count bigint").repartition("word")
     return materialize(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
 
 
-def head_of(vocabulary: DataFrame, head_words: int, clustered_words: int, min_count: int) -> Head:
-    commonest = vocabulary.orderBy(F.col("word") != END, F.desc("count"), "word").limit(head_words + 1).toArrow()
+def spectrum_of(vocabulary: DataFrame) -> Spectrum:
+    table = vocabulary.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
+    return Spectrum(table["count"].to_numpy(), table["words"].to_numpy())
+
+
+def head_of(vocabulary: DataFrame, spectrum: Spectrum, head_words: int, clustered_words: int, min_count: int) -> Head:
+    # One task merges the commonest words of all partitions, so those too rare for the head are kept from it.
+    least = int(spectrum.counts[np.cumsum(spectrum.words) > head_words].max(initial=0))
+    contenders = vocabulary.where((F.col("count") >= least) | (F.col("word") == END))
+    commonest = contenders.orderBy(F.col("word") != END, F.desc("count"), "word").limit(head_words + 1).toArrow()
     if not commonest.num_rows:
-        return Head(pa.array([END]), np.zeros(1, np.int64), 1)
-    counts = commonest["count"].to_numpy()
-    return Head(contiguous(commonest["word"]), counts, 1 + min(clustered_words, int((counts[1:] >= min_count).sum())))
+        commonest = pa.table({"word": [END], "count": [0]})
+    words, counts = contiguous(commonest["word"]), commonest["count"].to_numpy()
+    hashes = hash_strings(words)
+    ranks = np.argsort(hashes).astype(np.int32)
+    return Head(words, counts, 1 + min(clustered_words, int((counts[1:] >= min_count).sum())), hashes[ranks], ranks)
 
 
 def words_per_unit(vocabulary: DataFrame, head: Head) -> np.ndarray:
@@ -68,14 +99,41 @@ def encode(texts: pa.Array, head: Head) -> Tokens:
     tokens, lengths = tokens_of(pc.ascii_lower(texts))
     encoded = tokens.dictionary_encode()
     words, word_of = encoded.dictionary, encoded.indices.to_numpy()
-    rank = pc.index_in(words, head.words).fill_null(-1).to_numpy()
+    hashes = hash_strings(words)
+    rank = ranks_in(head, words, hashes)
     unit = np.where((0 <= rank) & (rank < head.own_units), rank, head.own_units + _endings(words))
-    return Tokens(lengths, word_of, words, rank, unit[word_of])
-
-
-def _count(batch: pa.RecordBatch) -> Columns:
-    words, counts = tokens_of(pc.ascii_lower(batch["text"]))[0].value_counts().flatten()
-    return {"word": words, "ending": _endings(words), "count": counts}
+    return Tokens(lengths, word_of, words, hashes, rank, unit[word_of])
+
+
+def ranks_in(head: Head, words: pa.StringArray, hashes: np.ndarray) -> np.ndarray:
+    """Each word's rank in the head, or -1. Its hash only finds the place; the words themselves decide."""
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    places = np.searchsorted(head.hashes[:-1], hashes)
+    rank = np.empty(len(words), np.int32)
+    rank[order] = np.where(head.hashes[places] == hashes, head.ranks[places], -1)
+    if head.words.take(rank[rank >= 0]).equals(words.filter(rank >= 0)):
+        return rank
+    return pc.index_in(words, head.words).fill_null(-1).to_numpy()
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    pending, size = [], 0
+    for batch in text_slices(batches):
+        pending.append(tokens_of(pc.ascii_lower(batch["text"]))[0])
+        size += pending[-1].nbytes
+        if size >= TOKEN_BYTES_PER_TALLY:
+            yield _tallied(pending)
+            pending, size = [], 0
+    if pending:
+        yield _tallied(pending)
+
+
+def _tallied(tokens: list[pa.StringArray]) -> Columns:
+    by_word = pa.table({"word": pa.chunked_array(tokens)}).group_by("word", use_threads=False)
+    counted = by_word.aggregate([([], "count_all")])
+    words = contiguous(counted["word"])
+    return {"word": words, "ending": _endings(words), "count": counted["count_all"]}
 
 
 def _endings(words: pa.StringArray) -> np.ndarray:

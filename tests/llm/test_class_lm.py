@@ -5,13 +5,15 @@ import random
 import zlib
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from cohortmill.llm import queries
-from cohortmill.llm.class_lm import ClassBigramModel, Settings
+from cohortmill.llm.class_lm import ClassBigramModel, Settings, exchange, vocabulary
 from cohortmill.llm.class_lm.exchange import gains, log_likelihood
 from cohortmill.llm.class_lm.vocabulary import Head, encode
 from tests.comparing import rows_of
@@ -177,6 +179,63 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
     assert np.diff(gain) == pytest.approx(np.diff(likelihoods))
 
 
+def test_units_move_in_turn_to_their_likeliest_class_with_one_batch_of_logarithms_each(monkeypatch):
+    chance, units, classes = np.random.default_rng(1), 300, 5
+    stream, class_of = chance.integers(0, units, 6000), chance.integers(1, classes, units)
+    bigrams, members = np.zeros((units, units)), np.eye(classes)[class_of]
+    np.add.at(bigrams, (np.roll(stream, 1), stream), 1)
+    itself, transitions = np.diag(bigrams.diagonal()), members.T @ bigrams @ members
+    profiles = np.stack([(bigrams - itself) @ members, (bigrams - itself).T @ members, itself @ members], axis=1)
+    order, wanted, counts = chance.permutation(units), class_of.copy(), transitions
+    for unit in order:
+        after, before, own = profiles[unit]
+        joining = [np.outer(one, after) + np.outer(before + own.sum() * one, one) for one in np.eye(classes)]
+        outcomes = counts - joining[class_of[unit]] + joining
+        wanted[unit] = 1 + np.argmax([*map(log_likelihood, outcomes[1:])])
+        counts = outcomes[wanted[unit]]
+
+    monkeypatch.setattr(exchange, "_xlogx", logarithms := Mock(wraps=exchange._xlogx))
+    assert (exchange.exchanged(profiles, class_of, transitions, order) == wanted).all()
+    assert logarithms.call_count <= units
+
+
+def test_the_head_is_not_indexed_anew_for_each_slice_of_text(model, monkeypatch):
+    head, text = Head(*model.head.value), f"{sentence(1, 300)} unseen"
+    ranks = {word: rank for rank, word in enumerate(head.words.to_pylist())}
+    monkeypatch.setattr(pc, "index_in", indexing := Mock(wraps=pc.index_in))
+    encoded = encode(pa.array([text]), head)
+    assert encoded.rank[encoded.word_of].tolist() == [ranks.get(token, -1) for token in tokens(text)]
+    indexing.assert_not_called()
+
+
+@pytest.mark.parametrize("text", ["a ccc", "a b", "z dd ccc"])
+def test_words_that_hash_alike_are_told_apart(spark, monkeypatch, text):
+    counted = spark.createDataFrame([("", 1), ("a", 4), ("b", 3), ("ccc", 2)], "word string, count bigint")
+    monkeypatch.setattr(vocabulary, "hash_strings", lambda words: pc.binary_length(words).to_numpy())
+    encoded = encode(pa.array([text]), vocabulary.head_of(counted, vocabulary.spectrum_of(counted), 3, 3, 1))
+    ranks = {"": 0, "a": 1, "b": 2, "ccc": 3}
+    assert encoded.rank[encoded.word_of].tolist() == [ranks.get(token, -1) for token in tokens(text)]
+
+
+@pytest.mark.parametrize("head_words", [0, 2, 4, 9])
+def test_the_head_has_the_end_and_the_commonest_words_with_ties_in_order(spark, head_words):
+    counted = vocabulary.count_words(documents(spark, [(1, "e e e e d d d c c c b b b a a")]))
+    head = vocabulary.head_of(counted, vocabulary.spectrum_of(counted), head_words, 0, 1)
+    wanted = [("", 1), ("e", 4), ("b", 3), ("c", 3), ("d", 3), ("a", 2)][: head_words + 1]
+    assert [*zip(head.words.to_pylist(), head.counts.tolist(), strict=True)] == wanted
+
+
+def test_a_task_adds_up_the_words_of_its_slices_in_tallies_of_bounded_size(monkeypatch):
+    def tallies() -> list[dict[str, int]]:
+        batches = [pa.record_batch({"text": pa.array([text], pa.string())}) for text in ("a B a", "b " * 50, None)]
+        tables = [pa.table(tally).to_pylist() for tally in vocabulary._count(iter(batches))]
+        return [{row["word"]: row["count"] for row in rows} for rows in tables]
+
+    assert tallies() == [{"a": 2, "b": 51, "": 3}]
+    monkeypatch.setattr(vocabulary, "TOKEN_BYTES_PER_TALLY", 100)
+    assert tallies() == [{"a": 2, "b": 51, "": 2}, {"": 1}]
+
+
 def test_a_model_of_no_rows_knows_nothing_and_no_rows_get_no_scores(spark):
     blank = ClassBigramModel.fit(documents(spark, []), replace(SMALL, steps=1))
     (row,) = blank.score(documents(spark, [(1, "two words")])).collect()
