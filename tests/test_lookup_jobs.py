@@ -26,8 +26,8 @@ from cohortmill.operators.campaigns import STATEMENT_PROGRAM
 from cohortmill.operators.deliveries import input_folders
 from cohortmill.plans import lookups
 from cohortmill.plans.rules import rule_validation
-from cohortmill.runtime import local_frame, overridden
-from cohortmill.sources import schemas
+from cohortmill.runtime import OPEN_FILES, local_frame, overridden
+from cohortmill.sources import lookup_store, schemas
 from tests.building import arrow_table, deliver, feb, files_in, frame, profile, rule, write_tables
 from tests.comparing import expected_rows, rows_of
 from tests.crosscheck import statement_named
@@ -309,6 +309,61 @@ def test_a_stopped_backfill_goes_on_with_the_unfinished_days(deployment, monkeyp
     ]
 
 
+def test_no_task_of_a_backfill_meets_so_many_folders_that_it_sorts_its_rows(spark, tmp_path, monkeypatch):
+    write_partitioned, open_files = lookup_store.write_partitioned, []
+
+    def counting_open_files(rows, path, keys):
+        by_task = rows.groupBy(F.spark_partition_id()).agg(F.count_distinct(*keys))
+        open_files.extend(files for _, files in by_task.collect())
+        write_partitioned(rows, path, keys)
+
+    monkeypatch.setattr(lookup_store, "write_partitioned", counting_open_files)
+    wanted = [(feb(day), locale, f"{day}@{locale}.test") for day in range(1, 29) for locale in ("en_us", "es_us")]
+    profiles = [
+        profile(address, day.day, searches_30d=1, extract_path=f"extracts/US/{locale}/{day:%Y/%m/%d}")
+        for day, locale, address in wanted
+    ]
+    deployment = deployment_in(spark, tmp_path, traveler_profiles=profiles)
+    backfill_segments(deployment, "prod", days_per_pass=28)
+
+    stored = deployment.store.read_with_origin(deployment.store.folders("backfill/segmentLookUp"))
+    assert rows_of(stored, "folder_date", "folder_locale", "email_address") == wanted
+    assert max(open_files) < OPEN_FILES
+
+
+def test_a_backfill_of_many_folders_keeps_nulls_and_repeats_and_leaves_nothing_staged(spark, tmp_path):
+    days = range(1, OPEN_FILES + 1)
+    odd = [
+        {"address": None, "test_keys": "", "searches_30d": 1, "e_member_tier_id": 2},
+        {"address": "", "tpid": None, "searches_30d": 1},
+        *[{"address": "ann", "test_keys": "4#0", "searches_30d": 1}] * 2,
+        {"address": "ann", "e_member_tier_id": 2},
+        {"address": "unmatched"},
+        {"address": "undecided", "mer_status": None, "searches_30d": 1},
+    ]
+    profiles = [profile(day=day, **values) for values in odd for day in days]
+    without_matches = [profile(day=27), profile(day=28, mer_status=0)]
+    deployment = deployment_in(spark, tmp_path, traveler_profiles=profiles + without_matches)
+    stored = lookups.segment_backfill(spark, deployment.catalog, deployment.output_root)
+
+    lookup = [
+        (None, "", "12", "3#12"),
+        (None, "", "3", "3#12"),
+        ("", None, "12", "12"),
+        ("ann", None, "3", "3"),
+        *[("ann", "4#0", "12", "12")] * 2,
+    ]
+    assert rows_of(stored) == [(feb(day), "1", "0", "en_us", *row) for day in days for row in lookup]
+    assert rows_of(deployment.audit.central.read(), "row_counts") == [(0,)] * 2 + [(len(lookup),)] * len(days)
+    assert list(Path(deployment.output_root).glob("_staging*")) == []
+
+
+def test_regrouping_no_rows_gives_none(spark, deployment):
+    no_rows = local_frame(spark, [], "folder_index int, email_address string")
+    with deployment.store.regrouped(no_rows, OPEN_FILES) as rows:
+        assert (rows.columns, rows.collect()) == (no_rows.columns, [])
+
+
 def test_delivered_folders_are_read_where_the_log_says_and_a_mistyped_one_fails_alone(spark, tmp_path):
     root = tmp_path / "delivered here"
     for row in TABLES["traveler_profiles"]:
