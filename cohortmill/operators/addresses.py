Shuffle ordinary addresses only once in shared_address_report

Symptom: shared_address_report shuffled about three times as many bytes as it read.
Evidence: Grouping sets doubled each row and both copies crossed two shuffles, with little to combine: 1.9 million profiles became 3.6 and then 3.1 million shuffled rows.
Fix: Find hot addresses by counting rows in a fixed number of hash buckets, and keep the two-step grouping for those only. All other rows are shuffled once and counted by windows. Nothing is broadcast and results are unchanged.
Effect: at 1 GB of input CPU 621 -> 538 s, shuffle 2.41 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.54 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 638 -> 377 MB; at 6 GB of input CPU 2252 -> 1554 s, shuffle 14.56 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 9.26 GB, longest task 42 -> 26 s, peak JVM execution memory of a task 805 -> 386 MB; with hot keys, at 1 GB of input CPU 505 -> 542 s, shuffle 2.10 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.45 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 638 -> 386 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmill.functions.id_lists import join_ids
@@ -10,34 +10,28 @@ from cohortmill.functions.profiles import folded_address, has_address, is_active
 from cohortmill.operators.components import connected_components
 from cohortmill.operators.joins import join_lookup
 from cohortmill.operators.rulebook import Rulebook
-from cohortmill.runtime import materialize
+from cohortmill.runtime import collect_bounded, materialize
+
+FOLDER_ADDRESS = ("extract_path", "email_address")
+# Hot addresses are found by counting rows in so many hash buckets, however many addresses there are.
+ADDRESS_BUCKETS = 1 << 14
 
 
 def shared_addresses(profiles: DataFrame, rulebook: Rulebook) -> DataFrame:
     """Addresses with several rows in one extract folder, and how far those rows disagree.
 
-    An address's rows are first grouped by traveler and by set of segments, which spreads a
-    placeholder over all tasks. Counting those groups then gives both distinct counts. A folder may
-    hold rows of several tenants, so sets are compared by their ids rather than as masks.
+    The rows of an ordinary address are shuffled once and counted by one task. Hot addresses, such as
+    placeholders, take a longer way that spreads them over all tasks. A folder may hold rows of
+    several tenants, so sets are compared by their ids rather than as masks.
     """
-    address = ["extract_path", "email_address"]
-    by_traveler = F.grouping("traveler_id") == 0
-    groups = (
-        rulebook.assign(profiles.where(has_address()))
+    addressed = profiles.where(has_address())
+    rows = (
+        rulebook.assign(addressed)
         .withColumn("segment_set", F.when(is_active(), join_ids(F.col("segment_ids"))))
-        .groupingSets([[*address, "traveler_id"], [*address, "segment_set"]], *address, "traveler_id", "segment_set")
-        .agg(F.when(by_traveler, F.count("*")).alias("rows"), F.when(~by_traveler, F.count("*")).alias("set_rows"))
-    )
-    return (
-        groups.groupBy(*address)
-        .agg(
-            F.sum("rows").alias("profile_rows"),
-            F.sum(F.when(F.col("segment_set").isNotNull(), F.col("set_rows")).otherwise(0)).alias("active_rows"),
-            F.count("traveler_id").alias("travelers"),
-            F.count("segment_set").alias("segment_sets"),
-        )
-        .where(F.col("profile_rows") > 1)
+        .select(*FOLDER_ADDRESS, "traveler_id", "segment_set")
     )
+    hot = _may_be_hot(addressed)
+    return _shared_ordinary_addresses(rows.where(~hot)).unionByName(_shared_hot_addresses(rows.where(hot)))
 
 
 def latest_consent(profiles: DataFrame) -> DataFrame:
@@ -100,3 +94,56 @@ def identity_groups(accounts: DataFrame) -> DataFrame:
     totals = linked.groupBy("group_id").agg(F.count("*").alias("travelers"), F.sum("addresses").alias("addresses"))
     grouped = join_lookup(linked.drop("addresses"), totals, ["group_id"])
     return grouped.unionByName(alone).select("traveler_id", "group_id", "travelers", "addresses")
+
+
+def _may_be_hot(profiles: DataFrame) -> Column:
+    """Whether a row lies in a bucket that exceeds the mean by half of a task's fair share of all rows."""
+    bucket = F.pmod(F.xxhash64(*FOLDER_ADDRESS), F.lit(ADDRESS_BUCKETS))
+    sizes = dict(collect_bounded(profiles.groupBy(bucket).count(), ADDRESS_BUCKETS, "buckets"))
+    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_rows = sum(sizes.values())
+    limit = all_rows / ADDRESS_BUCKETS + all_rows / tasks / 2
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
+def _shared_ordinary_addresses(rows: DataFrame) -> DataFrame:
+    """Count distinct values by where they change in sorted order. All windows share one shuffle."""
+    # The address comes first because folder names begin alike, which makes them slow to sort by.
+    address = Window.partitionBy("email_address", "extract_path")
+    by_traveler, by_set = address.orderBy("traveler_id"), address.orderBy("segment_set")
+    return (
+        rows.withColumn("new_traveler", ~F.col("traveler_id").eqNullSafe(F.lag("traveler_id").over(by_traveler)))
+        .withColumn("profile_rows", F.count("*").over(address))
+        .where(F.col("profile_rows") > 1)
+        .withColumn("new_set", ~F.col("segment_set").eqNullSafe(F.lag("segment_set").over(by_set)))
+        .withColumn("position", F.row_number().over(by_set))
+        .select(
+            *FOLDER_ADDRESS,
+            "profile_rows",
+            F.count("segment_set").over(address).alias("active_rows"),
+            F.count_if("new_traveler").over(address).alias("travelers"),
+            F.count_if("new_set").over(address).alias("segment_sets"),
+            "position",
+        )
+        .where(F.col("position") == 1)
+        .drop("position")
+    )
+
+
+def _shared_hot_addresses(rows: DataFrame) -> DataFrame:
+    """Group an address's rows by traveler and by set of segments first, then count those groups."""
+    by_traveler = F.grouping("traveler_id") == 0
+    groupings = [[*FOLDER_ADDRESS, "traveler_id"], [*FOLDER_ADDRESS, "segment_set"]]
+    groups = rows.groupingSets(groupings, *FOLDER_ADDRESS, "traveler_id", "segment_set").agg(
+        F.when(by_traveler, F.count("*")).alias("rows"), F.when(~by_traveler, F.count("*")).alias("set_rows")
+    )
+    return (
+        groups.groupBy(*FOLDER_ADDRESS)
+        .agg(
+            F.sum("rows").alias("profile_rows"),
+            F.sum(F.when(F.col("segment_set").isNotNull(), F.col("set_rows")).otherwise(0)).alias("active_rows"),
+            F.count("traveler_id").alias("travelers"),
+            F.count("segment_set").alias("segment_sets"),
+        )
+        .where(F.col("profile_rows") > 1)
+    )
